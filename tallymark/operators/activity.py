@@ -26,10 +26,14 @@ def timeliness(tolerance_seconds: int) -> Column:
 
 
 def sliding_counts(panes: DataFrame, window_seconds: int, slide_seconds: int) -> DataFrame:
-    """Sum counts per ``pane_start`` into overlapping windows, so no record is handled twice."""
+    """Sum counts per ``pane_start`` into overlapping windows.
+
+    A value's panes are brought together first, so that each is shuffled once, not once per window.
+    """
     window = F.window("pane_start", f"{window_seconds} seconds", f"{slide_seconds} seconds")
     return (
-        panes.select(window["start"].alias("window_start"), "value_text", "n")
+        panes.repartition("value_text")
+        .select(window["start"].alias("window_start"), "value_text", "n")
         .groupBy("window_start", "value_text")
         .agg(F.sum("n").alias("n"))
     )

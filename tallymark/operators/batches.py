@@ -31,9 +31,9 @@ def span_of(rows: DataFrame, column: str = "batch_id") -> range:
 def repeat_for(rows: DataFrame, name: str, first: Column, last: Column) -> DataFrame:
     """Repeat each row for every number from ``first`` through ``last``, as the column ``name``."""
     first, last, piece = first.cast("bigint"), last.cast("bigint"), F.col("_piece")
+    pieces = F.when(first <= last, F.sequence(first, last, F.lit(PIECE_LENGTH)))
     return (
-        rows.where(first <= last)
-        .withColumn("_piece", F.explode(F.sequence(first, last, F.lit(PIECE_LENGTH))))
+        rows.withColumn("_piece", F.explode(pieces))
         .withColumn(name, F.explode(F.sequence(piece, F.least(piece + PIECE_LENGTH - 1, last))))
         .drop("_piece")
     )

@@ -3,7 +3,7 @@
 This is a shortest-path search in a graph whose nodes are offsets and whose edges all point forward.
 A chain may have millions of links, so it is not walked link by link. Each block of offsets replaces
 its ranges by shortcuts from where chains enter it to where they leave it, and the shortcuts are
-shortened again in ever wider blocks. The number of shuffles is fixed.
+shortened again in ever wider blocks, until what is left of each reader fits one task.
 """
 
 from __future__ import annotations
@@ -18,10 +18,12 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallymark.operators.scans import has_large_key
 from tallymark.schemas import READER
+from tallymark.storage import store
 
 # The widths of the blocks, as powers of two, that come before the last pass over a whole reader.
-BLOCK_BITS = (16, 32)
+BLOCK_BITS = (16, 28, 40, 52)
 
 Link = tuple[int, int, int]
 Outgoing = dict[int, list[tuple[int, int]]]
@@ -91,10 +93,13 @@ def _shorten(links: DataFrame, start_block: Column, end_block: Column) -> DataFr
 
 def longest_chains(ranges: DataFrame) -> DataFrame:
     """For each reader, the furthest offset that exact chains reach from its lowest range."""
-    links = ranges.distinct().withColumn("n_links", F.lit(1).cast("bigint"))
+    links = store(ranges.distinct().withColumn("n_links", F.lit(1).cast("bigint")))
     for bits in BLOCK_BITS:
-        links = _shorten(links, F.shiftright("from_offset", bits), F.shiftright("end_offset", bits))
-    chains = _shorten(links, F.lit(0), F.lit(0))
+        if not has_large_key(links, READER):
+            break
+        blocks = (F.shiftright(end, bits) for end in ("from_offset", "end_offset"))
+        links = store(_shorten(links.rows, *blocks))
+    chains = _shorten(links.rows, F.lit(0), F.lit(0))
     furthest = ranges.groupBy(READER).agg(F.max("end_offset").alias("furthest"))
     return chains.join(furthest, READER).select(
         *READER,

@@ -46,7 +46,7 @@ def _with_previous(instants: DataFrame) -> DataFrame:
         "previous_time": highest("time"),
         "previous_offset": at_highest("committed_offset", "previous_time"),
     }
-    return running(instants, READER, time_order("time"), before=previous)
+    return running(store(instants), READER, time_order("time"), before=previous)
 
 
 def _with_log_end(rows: DataFrame, time: str, records: DataFrame) -> DataFrame:
@@ -58,7 +58,6 @@ def _with_log_end(rows: DataFrame, time: str, records: DataFrame) -> DataFrame:
         PARTITION,
         time_order("arrival"),
         below={"log_end": highest(F.col("record_offset") + 1)},
-        unique_positions=False,
     ).select(*rows.columns, "then.log_end")
 
 
@@ -87,7 +86,7 @@ def stalls(commits: DataFrame, records: DataFrame, min_seconds: int) -> DataFram
         _with_previous(_instants(commits)).select(
             *READER, "time", "committed_offset", moved.cast("bigint").alias("moved")
         )
-    ).rows
+    )
     # The commits of one spell have the same number of moves still ahead of them.
     spells = (
         running(steps, READER, time_order("time"), after={"moves_ahead": total("moved")})
@@ -160,7 +159,7 @@ def _done_ranges(commits: DataFrame) -> DataFrame:
         F.min("committed_at").alias("committed_at")
     )
     return running(
-        first_commits,
+        store(first_commits),
         READER,
         offset_order("end_offset"),
         before={"from_offset": highest("end_offset")},
@@ -184,7 +183,7 @@ def commit_delays(
         join_ranges(records.select(*RECORD_ID, "arrived_at"), _done_ranges(commits))
         .groupBy(*GROUP_TOPIC, millis_between("arrived_at", "done_at").alias("delay"))
         .agg(F.count("*").alias("n"))
-    ).rows
+    )
     shares = running(
         histogram,
         GROUP_TOPIC,

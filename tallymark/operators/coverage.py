@@ -37,13 +37,13 @@ def depth_segments(ranges: DataFrame) -> DataFrame:
         .where(F.col("step") != 0)
     )
     so_far = {"from_offset": highest("end_offset"), "depth": total("step")}
-    segments = running(store(steps).rows, READER, offset_order("end_offset"), before=so_far)
+    segments = running(store(steps), READER, offset_order("end_offset"), before=so_far)
     return segments.where(F.col("from_offset").isNotNull()).select(*LEDGER_COLUMNS, "depth")
 
 
 def stretches(ranges: DataFrame, min_depth: int) -> DataFrame:
     """Maximal stretches covered by at least ``min_depth`` ranges, with their ``max_depth``."""
-    segments = store(depth_segments(ranges)).rows
+    segments = store(depth_segments(ranges))
     shallow = F.col("depth") < min_depth
     breaks = {"stretch_no": total(shallow.cast("bigint"))}
     return (

@@ -23,7 +23,8 @@ def _is_hot(rows: DataFrame, keys: Sequence[str]) -> Column:
     """A test that passes every hot key and at most ``1 / HOT_SHARE`` key hashes in all."""
     if rows.isStreaming:
         return F.lit(True)
-    key = F.xxhash64(*keys)
+    # Equal numbers of different types hash differently, so both sides hash in these types.
+    key = F.xxhash64(*(F.col(name).try_cast(rows.schema[name].dataType) for name in keys))
     return key.isin(rows.select(key.alias("key")).freqItems(["key"], HOT_SHARE).first()[0])
 
 

@@ -14,7 +14,7 @@ from tallymark.schemas import PARTITION, READER, RECORD_COLUMNS
 from tallymark.storage import Stored
 
 # A block of a source partition is shared out among all new partitions, so it is cut wider.
-SOURCE_ORDER = Order("record_offset", block_bits=(36, 16), leading=("partition_id",))
+SOURCE_ORDER = Order("record_offset", block_bits=16, leading=("partition_id",))
 
 
 def _with_settings(records: DataFrame, topic_settings: Stored) -> DataFrame:
@@ -94,8 +94,8 @@ def sweep_report(records: DataFrame, cuts: Stored, starts: DataFrame) -> DataFra
 def repartition_by_key(records: DataFrame, n_partitions: int) -> DataFrame:
     """The log over a new number of partitions, with fresh offsets from 0.
 
-    A key stays together and the records of one source partition keep their order. Each record
-    remembers its ``source_partition`` and ``source_offset``.
+    A key stays together. A new partition holds its records source partition by source partition,
+    each in offset order, and every record remembers its ``source_partition`` and ``source_offset``.
     """
     target = hashed_partition(n_partitions, "partition_id", "record_offset")
     placed = records.withColumn("new_partition", target)

@@ -77,7 +77,6 @@ def match_replies(
         time_order("time"),
         below={"n": row_count()},
         onward={"earliest": lowest("time")},
-        unique_positions=False,
     )
     n_replies = between_probes("n")
     wait = floor_div(F.col("low.earliest") - F.col("time"), 1_000)

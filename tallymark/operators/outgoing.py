@@ -15,7 +15,8 @@ from tallymark.operators.scans import number_rows, offset_order
 from tallymark.schemas import PARTITION
 from tallymark.storage import Stored, store
 
-# Gives outgoing messages a partition_id and record_offset, knowing each partition's log_end.
+# Gives outgoing messages a partition_id and a record_offset. It is told each partition's log_end
+# when publishing began, null for a partition made since, and the number n_sent to it from then on.
 Placement = Callable[[DataFrame, Stored], DataFrame]
 
 
@@ -53,17 +54,24 @@ def hashed_partition(n_partitions: int, *identity: str) -> Column:
 
 
 def in_turn(new_topic_partitions: int = 2) -> Placement:
-    """Deal a topic's messages, in order of ``message_id``, over the partitions it has."""
+    """Deal a topic's messages, in order of ``message_id``, over the partitions it has.
+
+    The turns go on from one delivery to the next, so a trickle of messages is spread evenly too.
+    """
 
     def place(outgoing: DataFrame, ends: Stored) -> DataFrame:
         seat = F.row_number().over(Window.partitionBy("topic").orderBy("partition_id")) - 1
-        seats = store(ends.rows.withColumn("seat", seat.cast("bigint")))
-        sizes = store(ends.rows.groupBy("topic").agg(F.count("*").alias("n_seats")))
-
+        seats = store(ends.rows.dropna().select(*PARTITION, "log_end", seat.alias("seat")))
+        topics = store(
+            ends.rows.groupBy("topic").agg(
+                F.nullifzero(F.count("log_end")).alias("n_seats"), F.sum("n_sent").alias("n_sent")
+            )
+        )
         numbered = number_rows(outgoing, ["topic"], offset_order("message_id"), "turn")
         seated = (
-            join_side(numbered, sizes, ["topic"], "left", spread_by="message_id")
-            .fillna(new_topic_partitions, ["n_seats"])
+            join_side(numbered, topics, ["topic"], "left", spread_by="message_id")
+            .fillna({"n_seats": new_topic_partitions, "n_sent": 0})
+            .withColumn("turn", F.col("n_sent") + F.col("turn"))
             .withColumn("seat", F.col("turn") % F.col("n_seats"))
         )
         offset = F.zeroifnull("log_end") + floor_div(F.col("turn"), F.col("n_seats"))
@@ -82,7 +90,7 @@ def by_key(n_partitions: int) -> Placement:
     def place(outgoing: DataFrame, ends: Stored) -> DataFrame:
         hashed = outgoing.withColumn("partition_id", hashed_partition(n_partitions, "message_id"))
         numbered = number_rows(hashed, PARTITION, offset_order("message_id"), "turn")
-        offset = F.zeroifnull("log_end") + F.col("turn")
+        offset = F.zeroifnull("log_end") + F.zeroifnull("n_sent") + F.col("turn")
         return join_side(numbered, ends, PARTITION, "left", spread_by="message_id").select(
             *hashed.columns, offset.alias("record_offset")
         )

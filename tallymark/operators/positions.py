@@ -132,7 +132,7 @@ def rows_at_any_maximum(ledger: DataFrame) -> DataFrame:
 
 
 def audit_shared_lookup(ledger: DataFrame) -> DataFrame:
-    """Judge, per group and partition, a restart from :func:`rows_at_any_maximum`."""
+    """Tell, per group and partition, how a restart from :func:`rows_at_any_maximum` would go."""
     matched = join_side(with_group(ledger), _shared_maxima(ledger), ["from_offset"], "left")
     readers = matched.groupBy(READER).agg(
         F.max("from_offset").alias("correct_offset"),

@@ -66,7 +66,9 @@ def split_keys(records: DataFrame) -> DataFrame:
     )
     split = store(
         keyed.groupBy(key)
-        .agg(F.count_distinct("partition_id").alias("n_partitions"), F.count("*").alias("n_records"))
+        .agg(
+            F.count_distinct("partition_id").alias("n_partitions"), F.count("*").alias("n_records")
+        )
         .where(F.col("n_partitions") > 1)
     )
     # Records of one instant are taken in partition order, so its ends and its variety suffice.
@@ -78,7 +80,7 @@ def split_keys(records: DataFrame) -> DataFrame:
             F.max("partition_id").alias("last"),
             (F.count_distinct("partition_id") - 1).alias("n_within"),
         )
-    ).rows
+    )
     previous = {"previous_time": highest("time"), "previous": at_highest("last", "previous_time")}
     on_entry = F.count_if(F.col("first") != F.col("previous"))
     switches = (

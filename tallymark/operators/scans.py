@@ -8,18 +8,20 @@ seeded with one row that sums up the other blocks. The seeds come from the same
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallymark.operators.folds import Folds, contributions, highest, merge_by, row_count
-from tallymark.storage import store
+from tallymark.storage import Stored, store
 
-# A block spans 2**14 offsets, and 2**20 blocks are summed up together.
-OFFSET_BLOCK_BITS = (34, 14)
-# A block spans 2**24 microseconds, about 17 seconds: a key has 5,150 blocks a day.
-TIME_BLOCK_BITS = (24,)
+# A block spans 2**11 offsets, few enough for a window's in-memory buffer.
+OFFSET_BLOCK_BITS = 11
+# A block spans 2**24 microseconds, about 17 seconds.
+TIME_BLOCK_BITS = 24
+# A stored table whose largest key has no more rows than this needs no blocks.
+MAX_WINDOW_ROWS = 2**17
 
 
 @dataclass(frozen=True)
@@ -31,17 +33,21 @@ class Order:
     """
 
     position: str
-    block_bits: tuple[int, ...]
+    block_bits: int
     leading: tuple[str, ...] = ()
+    position_bits: int = 64
 
     @property
-    def blocks(self) -> dict[str, Column]:
-        return {f"_block{bits}": F.shiftright(self.position, bits) for bits in self.block_bits}
+    def block(self) -> str:
+        return f"_{self.position}_block"
 
-    @property
-    def levels(self) -> list[str]:
-        """The columns that order the rows, from coarse to fine."""
-        return [*self.leading, *self.blocks, self.position]
+    def with_block(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn(self.block, F.shiftright(self.position, self.block_bits))
+
+    def of_blocks(self) -> Order:
+        """The order of the blocks themselves."""
+        bits_left = self.position_bits - self.block_bits
+        return replace(self, position=self.block, block_bits=16, position_bits=bits_left)
 
 
 def offset_order(position: str = "record_offset") -> Order:
@@ -66,19 +72,33 @@ def _scan_groups(
     return rows.withColumns(folded).where(F.col(order[0]).isNotNull())
 
 
-def _scan(
-    rows: DataFrame, keys: Sequence[str], levels: Sequence[str], before: Folds, after: Folds
+def _scan_blocks(
+    rows: DataFrame, keys: Sequence[str], order: Order, before: Folds, after: Folds
+) -> DataFrame:
+    rows, block = order.with_block(rows), [order.block, *keys, *order.leading]
+    totals = store(merge_by(rows, block, {**before, **after}))
+    seeds = _scan_stored(totals, keys, order.of_blocks(), before, after)
+    seeded = rows.unionByName(seeds, allowMissingColumns=True)
+    return _scan_groups(seeded, block, [order.position], before, after).drop(order.block)
+
+
+def has_large_key(table: Stored, keys: Sequence[str]) -> bool:
+    """Whether some key has too many rows for one task. A tiny file is not worth counting."""
+    if table.size_in_bytes <= MAX_WINDOW_ROWS:
+        return False
+    return not table.rows.groupBy(*keys).count().where(F.col("count") > MAX_WINDOW_ROWS).isEmpty()
+
+
+def _scan_stored(
+    table: Stored, keys: Sequence[str], order: Order, before: Folds, after: Folds
 ) -> DataFrame:
-    *blocks, position = levels
-    if blocks:
-        totals = merge_by(rows, [*keys, *blocks], {**before, **after})
-        seeds = _scan(totals, keys, blocks, before, after)
-        rows = rows.unionByName(seeds, allowMissingColumns=True)
-    return _scan_groups(rows, [*keys, *blocks], [position], before, after)
+    if order.position_bits > 0 and has_large_key(table, keys):
+        return _scan_blocks(table.rows, keys, order, before, after)
+    return _scan_groups(table.rows, keys, [*order.leading, order.position], before, after)
 
 
 def running(
-    rows: DataFrame,
+    table: DataFrame | Stored,
     keys: Sequence[str],
     order: Order,
     before: Folds | None = None,
@@ -86,12 +106,16 @@ def running(
 ) -> DataFrame:
     """Add folds over the key's rows strictly before, and strictly after, each row.
 
-    A fold over no rows is null. Positions must be unique within a key. ``rows`` is read twice,
-    so store it first if it is costly to compute.
+    A fold over no rows is null. Positions must be unique within a key. A DataFrame is read twice
+    and always cut into blocks. Store rows that are costly to compute: they are then measured, and
+    cut only if some key turns out to be large.
     """
     before, after = before or {}, after or {}
-    rows = rows.select("*", *contributions({**before, **after})).withColumns(order.blocks)
-    return _scan(rows, keys, order.levels, before, after).drop(*order.blocks)
+    shares = contributions({**before, **after})
+    if isinstance(table, Stored):
+        table = replace(table, rows=table.rows.select("*", *shares))
+        return _scan_stored(table, keys, order, before, after)
+    return _scan_blocks(table.select("*", *shares), keys, order, before, after)
 
 
 def number_rows(rows: DataFrame, keys: Sequence[str], order: Order, name: str) -> DataFrame:
@@ -108,36 +132,35 @@ def probe(
     order: Order,
     below: Folds | None = None,
     onward: Folds | None = None,
-    unique_positions: bool = True,
 ) -> DataFrame:
     """Fold the facts on either side of given positions: an as-of join without any pairs.
 
     For each name in ``at``, every question gains a struct of that name. It holds the ``below``
     folds over the key's facts under that position and the ``onward`` folds over those at or above
-    it; a fold over no facts is null. Pass ``unique_positions=False`` if facts can share a position.
+    it; a fold over no facts is null. Any number of facts and questions may share a position.
 
-    Only blocks that hold a question need their facts one by one. While the questions are small
-    enough to broadcast, all other blocks are reduced to a total before anything is shuffled.
+    Only blocks that hold a question need their facts one by one. While those blocks are few enough
+    to broadcast, all others are reduced to a total and never shuffled.
     """
     below, onward = below or {}, onward or {}
     folds = {**below, **onward}
-    position, block = order.position, [*keys, *order.blocks]
+    position, block = order.position, [order.block, *keys]
 
     asked = store(questions.withColumns({f"_{name}": place for name, place in at.items()}))
-    points = (
-        asked.rows.select(*keys, F.explode(F.array(*(f"_{name}" for name in at))).alias(position))
-        .dropna()
-        .withColumns({**order.blocks, "_asked": F.lit(True)})
-    )
-    facts = facts.select(*keys, position, *contributions(folds)).withColumns(order.blocks)
-
-    both = facts.unionByName(points, allowMissingColumns=True)
-    totals = merge_by(both, block, {**folds, "_asked": highest("_asked")})
-    seeds = _scan(totals, keys, list(order.blocks), below, onward).where("_asked")
-
-    if asked.fits_broadcast:
-        facts = facts.join(F.broadcast(points.select(block).distinct()), block, "left_semi")
-    if not unique_positions:
+    places = F.explode(F.array(*(f"_{name}" for name in at))).alias(position)
+    points = asked.rows.select(*keys, places, F.lit(True).alias("_asked"))
+    points = order.with_block(points.dropna())
+    facts = order.with_block(facts.select(*keys, position, *contributions(folds)))
+
+    both = facts.withColumn("_n_facts", F.lit(1)).unionByName(points, allowMissingColumns=True)
+    tallies = {"_asked": highest("_asked"), "_n_facts": row_count()}
+    totals = store(merge_by(both, block, {**folds, **tallies}))
+    seeds = _scan_stored(totals, keys, order.of_blocks(), below, onward).where("_asked")
+
+    asked_blocks = totals.rows.where("_asked")
+    if asked.fits_broadcast or totals.fits_broadcast:
+        facts = facts.join(F.broadcast(asked_blocks), block, "left_semi")
+    if not asked_blocks.where(F.col("_n_facts") > MAX_WINDOW_ROWS).isEmpty():
         facts = merge_by(facts, [*block, position], folds)
     timeline = (
         facts.unionByName(points.distinct(), allowMissingColumns=True)
@@ -154,8 +177,7 @@ def probe(
 
     result = asked.rows
     for name in at:
-        found = answers.select(
-            *keys, F.col(position).alias(f"_{name}"), F.struct(*folds).alias(name)
-        )
-        result = result.join(found, [*keys, f"_{name}"], "left")
+        place = F.col(position).alias(f"_{name}")
+        found = answers.select(*keys, place, F.struct(*folds).alias(name))
+        result = result.join(found, [f"_{name}", *keys], "left")
     return result.select(*questions.columns, *at)

@@ -72,7 +72,6 @@ def offsets_for_times(requests: DataFrame, records: DataFrame) -> DataFrame:
             "found_offset": lowest("record_offset"),
             "found_ts": at_lowest("record_ts", "found_offset"),
         },
-        unique_positions=False,
     ).select("request_id", "found.*")
 
 

@@ -129,17 +129,25 @@ def delay_quantiles(records: DataFrame, percents: Sequence[int]) -> DataFrame:
 def sample_topics(records: DataFrame, size: int, seed: int = 0) -> DataFrame:
     """A fair and repeatable sample of each topic: the records whose place in the log hashes lowest.
 
-    Only places compete, ``size`` per topic in each task; payloads are fetched for the winners.
+    The hashes are first counted by order of magnitude. That shows exactly how low a hash must be
+    to have a chance, so only about twice the sample is ever sorted.
     """
+    lot = F.shiftrightunsigned(F.xxhash64(F.lit(seed), *RECORD_ID), 1)
+    records = records.withColumns({"lot": lot, "magnitude": F.floor(F.log1p(lot))})
     topic = Window.partitionBy("topic")
-    lot = F.row_number().over(topic.orderBy(F.xxhash64(F.lit(seed), *RECORD_ID), *RECORD_ID))
-    totals = records.groupBy("topic").agg(F.count("*").alias("topic_total"))
-    drawn = store(
-        records.select(*RECORD_ID, lot.alias("lot"))
-        .where(F.col("lot") <= size)
-        .select(*RECORD_ID, F.row_number().over(topic.orderBy(RECORD_ID)).alias("sample_no"))
-        .join(totals, "topic")
+    n_lower = F.sum("count").over(topic.orderBy("magnitude")) - F.col("count")
+    limits = store(
+        records.groupBy("topic", "magnitude")
+        .count()
+        .withColumn("needed", F.when(n_lower < size, F.col("magnitude")))
+        .groupBy("topic")
+        .agg(F.max("needed").alias("needed"), F.sum("count").alias("topic_total"))
     )
-    return join_side(records, drawn, RECORD_ID).select(
-        "topic", "sample_no", "topic_total", "partition_id", "record_offset", value_text()
+    sample_no = F.row_number().over(topic.orderBy(RECORD_ID)).alias("sample_no")
+    return (
+        join_side(records, limits, ["topic"], spread_by="record_offset")
+        .where(F.col("magnitude") <= F.col("needed"))
+        .withColumn("place", F.row_number().over(topic.orderBy("lot", *RECORD_ID)))
+        .where(F.col("place") <= size)
+        .select("topic", sample_no, "topic_total", "partition_id", "record_offset", value_text())
     )

@@ -24,17 +24,22 @@ from tallymark.storage import store
 # A cycle is tried only if the training period holds it this many times.
 MIN_CYCLES = 3
 REWEIGHTINGS = 12
+RECENT_MINUTES = 10
 
 
 def _candidate_models(n_training: int, n_minutes: int) -> Iterator[np.ndarray]:
-    """Design matrices: a level, a trend, and for each period a smooth and a free-form cycle."""
+    """Design matrices: a level, a trend, and for each period smooth and free-form cycles.
+
+    The trend is held at its last value, which backtests better than extending it.
+    """
     minute = np.arange(n_minutes)
-    level, trend = np.ones(n_minutes), minute / n_training
+    level, trend = np.ones(n_minutes), np.minimum(minute, n_training - 1) / n_training
     yield level[:, None]
     yield np.column_stack([level, trend])
     for half_minutes in range(4, 2 * n_training // MIN_CYCLES + 1):
         period = half_minutes / 2
         wave = [np.sin(2 * np.pi * minute / period), np.cos(2 * np.pi * minute / period)]
+        yield np.column_stack([level, *wave])
         yield np.column_stack([level, trend, *wave])
         yield np.column_stack([level, trend, *wave, *(trend * part for part in wave)])
         if period.is_integer():
@@ -49,13 +54,21 @@ def _fit(design: np.ndarray, counts: np.ndarray) -> tuple[float, np.ndarray]:
         weighted = known.T / np.maximum(misses, 0.5)
         terms = np.linalg.solve(weighted @ known + 1e-12 * np.eye(n_terms), weighted @ counts)
         misses = np.abs(counts - known @ terms)
-    return 2 * n * np.log(misses.mean() + 1e-6) + n_terms * np.log(n), design[n:] @ terms
+    return 2 * n * np.log(misses.mean() + 1e-6) + n_terms * np.log(n), design @ terms
+
+
+def _level_shift(counts: np.ndarray, fitted: np.ndarray) -> float:
+    """The factor by which traffic has jumped or dropped, if all recent minutes agree."""
+    ratios = counts[-RECENT_MINUTES:] / np.maximum(fitted[-RECENT_MINUTES:], 1.0)
+    return float(np.median(ratios)) if (ratios > 1).all() or (ratios < 1).all() else 1.0
 
 
 def forecast_counts(counts: np.ndarray, n_ahead: int) -> np.ndarray:
-    """Continue a series of counts with the candidate model that explains it best."""
-    fits = (_fit(model, counts) for model in _candidate_models(len(counts), len(counts) + n_ahead))
-    return np.maximum(min(fits, key=lambda fit: fit[0])[1], 0.0)
+    """Continue a series of counts, at its latest level, with the model that explains it best."""
+    n = len(counts)
+    fits = (_fit(model, counts) for model in _candidate_models(n, n + n_ahead))
+    curve = np.maximum(min(fits, key=lambda fit: fit[0])[1], 0.0)
+    return curve[n:] * _level_shift(counts, curve[:n])
 
 
 def forecast_throughput(
@@ -87,7 +100,8 @@ def forecast_throughput(
 
     arrived = F.col("arrived_at")
     return (
-        records.where((arrived >= time_of(-training_minutes)) & (arrived < time_of(forecast_minutes)))
+        records.where(arrived >= time_of(-training_minutes))
+        .where(arrived < time_of(forecast_minutes))
         .groupBy("topic", floor_div(micros_between(start, arrived), minute_micros).alias("minute"))
         .count()
         .groupBy("topic")

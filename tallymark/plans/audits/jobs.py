@@ -100,7 +100,8 @@ def merge_commit_positions(
     """Carry committed offsets over into a copy of the ledger wherever they are further on."""
     data = Dataset(spark, data_dir)
     ledger = ParquetLedger.written(output_folder(spark, output) / "ledger", data.ledger_rows)
-    merged = store(ledger_repair.merge_positions(ledger.read(), committed_starts(data.commits))).rows
+    committed = committed_starts(data.commits)
+    merged = store(ledger_repair.merge_positions(ledger.read(), committed)).rows
     ledger.append(idle_rows(merged.where(F.col("outcome") != "kept"), "merged_offset"))
     return merged
 

@@ -3,7 +3,8 @@ WITH counts AS (
            to_timestamp(batch_15 * 15) < TIMESTAMPTZ '2025-03-15 00:00:00+00' AS history
     FROM (
         SELECT topic,
-               unnest((SELECT generate_series(min(batch_15), max(batch_15)) FROM batched)) AS batch_15
+               unnest((SELECT generate_series(min(batch_15), max(batch_15)) FROM batched))
+                   AS batch_15
         FROM (SELECT DISTINCT topic FROM bounds)
     )
     LEFT JOIN batched USING (topic, batch_15)

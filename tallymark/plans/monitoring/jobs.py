@@ -30,8 +30,8 @@ def _follow_with_restart(
 ) -> DataFrame:
     """Build a summary of the log in two runs, the second starting from what the first stored."""
     out = output_folder(spark, output)
-    for log in growing_log(Dataset(spark, data_dir).log):
-        table = SummaryJob(log.stream(), summary, out).run()
+    for records in growing_log(Dataset(spark, data_dir).log):
+        table = SummaryJob(records, summary, out).run()
     return table
 
 

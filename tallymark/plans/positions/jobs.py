@@ -49,7 +49,7 @@ def ledger_database_scan(
     output: str | None = None,
     url: str | None = None,
     table: str = JdbcLedger.table,
-    connections: int = 4,
+    connections: int = 8,
 ) -> DataFrame:
     """Load the ledger into a new table of a relational database, and sum up what it then holds.
 
@@ -57,7 +57,9 @@ def ledger_database_scan(
     local Spark uses an embedded Derby database in the output.
     """
     url = url or spark.conf.get(DATABASE_SETTING, None)
-    url = url or embedded_database(output_folder(spark, output) / "database")
+    if not url:
+        # Writers to an embedded table only get in each other's way.
+        url, connections = embedded_database(output_folder(spark, output) / "database"), 1
     ledger = JdbcLedger(spark, url, table, connections=connections).create(exist_ok=False)
     ledger.append(Dataset(spark, data_dir).ledger_rows)
     return ledger_repair.summarise(ledger.read())
@@ -106,7 +108,7 @@ def position_upsert(spark: SparkSession, data_dir: str, output: str | None = Non
 
     The rows are divided between the two runs by hash, so that many arrive after newer ones.
     """
-    rows, out = Dataset(spark, data_dir).ledger_rows, output_folder(spark, output)
-    for folder in drills.in_two(rows, F.xxhash64(*LEDGER_COLUMNS) < 0):
-        table = SummaryJob(ParquetLedger(folder).stream(), reader_positions(), out).run()
+    ledger, out = Dataset(spark, data_dir).ledger, output_folder(spark, output)
+    for rows in drills.Split.where(F.xxhash64(*LEDGER_COLUMNS) < 0).stages(ledger.stream):
+        table = SummaryJob(rows, reader_positions(), out).run()
     return table

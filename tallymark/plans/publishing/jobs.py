@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallymark.functions.text import key_text, value_text
 from tallymark.operators.outgoing import by_key, encode, is_accepted
-from tallymark.schemas import MESSAGE_SCHEMA, RECORD_ID, RECORD_SCHEMA
+from tallymark.schemas import RECORD_ID, RECORD_SCHEMA
 from tallymark.sources.count_tables import TrackedCounts
 from tallymark.sources.dataset import Dataset
 from tallymark.sources.kafka import KafkaLog
@@ -22,7 +22,7 @@ BROKERS_SETTING = "spark.tallymark.bootstrapServers"
 
 
 def encode_records(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Encode queued messages as records, and quarantine those with a bad topic or too many bytes."""
+    """Encode queued messages as records, and quarantine those with a bad topic or size."""
     data, out = Dataset(spark, data_dir), output_folder(spark, output)
     outgoing = store(encode(data.messages, limits=data.topic_settings)).rows
     accepted = outgoing.where(is_accepted()).select(
@@ -54,11 +54,12 @@ def stream_publish(
     spark: SparkSession, data_dir: str, output: str | None = None, n_partitions: int = 16
 ) -> DataFrame:
     """Publish the growing queue by key to a new log, restarting once, and read the log back."""
-    messages, out = Dataset(spark, data_dir).messages, output_folder(spark, output)
+    data, out = Dataset(spark, data_dir), output_folder(spark, output)
     log = LogTable.create(out / "log", placement=by_key(n_partitions))
     number = F.col("message_id")
-    for queue in drills.in_two(messages, number < drills.midpoint(messages, number)):
-        Publisher(log, out, keyed=True).start(queue.stream(MESSAGE_SCHEMA)).awaitTermination()
+    split = drills.Split.where(number < drills.midpoint(data.messages, number))
+    for messages in split.stages(data.message_stream):
+        Publisher(log, out, keyed=True).start(messages).awaitTermination()
     return log.folder.read(PUBLISHED_SCHEMA).select(
         "message_id", "topic", key_text(), value_text(), "partition_id", "record_offset"
     )
@@ -67,7 +68,7 @@ def stream_publish(
 def publish_and_count(
     spark: SparkSession, data_dir: str, output: str | None = None, topic: str = "signals"
 ) -> DataFrame:
-    """Publish a topic's messages, dated as they were queued, while the resumable job counts them."""
+    """Publish a topic's messages, dated as queued, while the resumable job counts them."""
     out = output_folder(spark, output)
     messages = Dataset(spark, data_dir).messages.where(F.col("topic") == topic)
     publisher = Publisher(LogTable.create(out / "log"), out, backdated=True)
@@ -95,7 +96,7 @@ def live_broker_counts(
     log = KafkaLog(spark, brokers) if brokers else LogTable.create(out / "log")
     ledger = ParquetLedger.written(out / "ledger", data.ledger_rows)
     counter = TrackedCounter(ledger, TrackedCounts(out), group_id, [topic], batch_seconds)
-    messages = data.outbox.stream(MESSAGE_SCHEMA).where(F.col("topic") == topic)
+    messages = data.message_stream().where(F.col("topic") == topic)
     publish_while_counting(messages, Publisher(log, out), counter, batch_seconds)
     return (
         counter.results.value_counts()

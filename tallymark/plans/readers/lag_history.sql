@@ -3,7 +3,8 @@ WITH marks AS (
                + INTERVAL 1 MINUTE AS mark_at
     FROM records
 ), standing AS (
-    SELECT group_id, topic, partition_id, mark_at, arg_max(committed_offset, committed_at) AS at_offset
+    SELECT group_id, topic, partition_id, mark_at,
+           arg_max(committed_offset, committed_at) AS at_offset
     FROM commits JOIN marks ON committed_at < mark_at GROUP BY ALL
 ), ends AS (
     SELECT topic, partition_id, mark_at, max(record_offset) + 1 AS log_end

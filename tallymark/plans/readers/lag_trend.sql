@@ -1,4 +1,5 @@
-SELECT group_id, topic, partition_id, count(*) AS n_commits, arg_max(behind, committed_at) AS last_lag,
+SELECT group_id, topic, partition_id, count(*) AS n_commits,
+       arg_max(behind, committed_at) AS last_lag,
        CASE WHEN min(behind) = max(behind) THEN 0
             ELSE regr_slope(behind, epoch_us(committed_at)) * 1e6 END AS slope,
        CASE WHEN last_lag = 0 THEN 0 WHEN slope < 0 THEN last_lag / -slope END AS catchup_seconds

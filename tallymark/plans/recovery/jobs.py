@@ -15,8 +15,8 @@ from tallymark.operators.commits import committed_starts
 from tallymark.schemas import PARTITION
 from tallymark.sources.dataset import Dataset
 from tallymark.sources.log import Start
-from tallymark.sources.log_table import LogTable
-from tallymark.storage import output_folder, store
+from tallymark.sources.log_table import LogTable, from_start
+from tallymark.storage import output_folder
 from tallymark.streaming import drills
 from tallymark.streaming.exports import LineExport
 from tallymark.streaming.summaries import SummaryJob, partition_totals
@@ -71,7 +71,7 @@ def tracked_cold_start(
     topics: str = "signals, page_views,scratch_tmp,telemetry,signals",
     start_at: str = "2025-03-14 23:30:00",
 ) -> DataFrame:
-    """Start a new group at the latest offsets of a given moment, and sum up the ledger it builds."""
+    """Start a new group at the latest offsets of a moment, and sum up the ledger it builds."""
     log = Dataset(spark, data_dir).log
     job = TrackedCounter.in_folder(output_folder(spark, output), DRILL_GROUP, topics=topics)
     job.open_run(log.as_of(instant(start_at))).start(log).awaitTermination()
@@ -150,7 +150,7 @@ def recover_failed_batch(
     """
     log, out = Dataset(spark, data_dir).log, output_folder(spark, output)
     job = TrackedCounter.in_folder(out, DRILL_GROUP, offset_reset="earliest", resume="next")
-    undisturbed, _ = log.split_at(instant(fail_at))
+    undisturbed = log.only(drills.Split.in_offset_order(log.read(), instant(fail_at)).early)
     job.open_run(log).start(undisturbed).awaitTermination()
     drills.run_into_ledger_outage(job, log)
     job.start(log).awaitTermination()
@@ -167,11 +167,11 @@ def auto_commit_resume(
     """Export from a group's last commits in three runs, of which the second finds nothing new."""
     data = Dataset(spark, data_dir)
     commits = data.commits.where(F.col("group_id") == group_id)
-    start = Start.assign(store(committed_starts(commits).drop("group_id")))
     export = LineExport(output_folder(spark, output), group_id)
+    start = Start.assign(export.first_offsets(lambda: committed_starts(commits)))
 
-    growing = drills.in_two(data.records, F.col("arrived_at") < instant(pause_at))
-    for folder, n_runs in zip(growing, (2, 1)):
-        for _ in range(n_runs):
-            export.start(LogTable(folder), start).awaitTermination()
+    split = drills.Split.where(F.col("arrived_at") < instant(pause_at))
+    paused, grown = split.stages(data.log.stream)
+    for records in (paused, paused, grown):
+        export.start(from_start(records, start)).awaitTermination()
     return export.read()

@@ -4,7 +4,8 @@ SELECT topic, partition_id, from_offset, max(record_offset) + 1 AS end_offset,
 FROM batched
 JOIN (
     SELECT topic, partition_id,
-           coalesce(max(record_offset) FILTER (arrived_at < TIMESTAMPTZ '2025-03-14 23:30:00+00') + 1,
+           coalesce(max(record_offset)
+                        FILTER (arrived_at < TIMESTAMPTZ '2025-03-14 23:30:00+00') + 1,
                     min(record_offset)) AS from_offset
     FROM topic_records
     WHERE topic IN ('signals', 'page_views', 'scratch_tmp', 'telemetry')

@@ -12,7 +12,8 @@ texts AS (
             || '|(?:F0[9AB].|F48.|F[1-3][89AB].)(?:[89AB].){0,2}'
             || '|..')
     ], '')) AS text
-    FROM (SELECT record_key AS bytes FROM topic_records UNION SELECT record_value FROM topic_records)
+    FROM (SELECT record_key AS bytes FROM topic_records
+          UNION SELECT record_value FROM topic_records)
     WHERE bytes IS NOT NULL
 ),
 records AS (
@@ -44,7 +45,8 @@ batch_ranges AS (
            coalesce(max(batch_end) OVER turn, log_start) AS end_offset,
            coalesce(n, 0) AS n_records
     FROM (
-        SELECT *, unnest((SELECT generate_series(min(batch_5), max(batch_5)) FROM batched)) AS batch_id
+        SELECT *, unnest((SELECT generate_series(min(batch_5), max(batch_5)) FROM batched))
+                      AS batch_id
         FROM bounds
     )
     LEFT JOIN (

@@ -14,7 +14,7 @@ from tallymark.sources.dataset import Dataset
 from tallymark.sources.ledger import ParquetLedger
 from tallymark.sources.log_table import LogTable
 from tallymark.storage import output_folder, store
-from tallymark.streaming.drills import growing_log
+from tallymark.streaming.drills import Split, growing_log, half_time
 from tallymark.streaming.exports import ARCHIVE_LAYOUT, Archive
 from tallymark.streaming.matching import RetryFilter
 
@@ -22,8 +22,8 @@ from tallymark.streaming.matching import RetryFilter
 def log_archive(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Stream the log into an archive by topic, date and hour, restarting once, and sum that up."""
     archive = Archive(output_folder(spark, output))
-    for log in growing_log(Dataset(spark, data_dir).log):
-        archive.start(log.stream()).awaitTermination()
+    for records in growing_log(Dataset(spark, data_dir).log):
+        archive.start(records).awaitTermination()
     return (
         archive.read()
         .groupBy(ARCHIVE_LAYOUT)
@@ -40,9 +40,10 @@ def stream_drop_retries(
     spark: SparkSession, data_dir: str, output: str | None = None, within_seconds: int = 600
 ) -> DataFrame:
     """Stream the log into one without producer retries, restarting once on the way."""
+    log = Dataset(spark, data_dir).log
     job = RetryFilter(output_folder(spark, output), within_seconds)
-    for log in growing_log(Dataset(spark, data_dir).log):
-        job.start(log.stream()).awaitTermination()
+    for records in Split.in_offset_order(log.read(), half_time(log.read())).stages(log.stream):
+        job.start(records).awaitTermination()
     return job.kept.read().select(*RECORD_ID, value_text())
 
 

@@ -9,8 +9,9 @@ READER = ["group_id", *PARTITION]
 LEDGER_COLUMNS = [*READER, "from_offset", "end_offset"]
 RECORD_COLUMNS = [*RECORD_ID, "record_key", "record_value", "record_ts", "ts_type", "arrived_at"]
 
-# Values of ts_type: who set a record's own time.
-NO_TIME, PRODUCER_TIME, BROKER_TIME = -1, 0, 1
+# ts_type tells who set a record's own time: nobody, the producer, or else (1) the broker.
+NO_TIME = -1
+PRODUCER_TIME = 0
 
 RECORD_SCHEMA = (
     "topic string, partition_id bigint, record_offset bigint, record_key binary, "

@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from tallymark.operators.batches import across_partitions, repeat_for
 from tallymark.operators.joins import join_side
 from tallymark.schemas import PARTITION, START_SCHEMA
-from tallymark.storage import Folder, Stored, empty_table, store
+from tallymark.sources.stream_tables import read_deliveries
+from tallymark.storage import Folder, Stored, store
 
 _RUN_COUNT_SCHEMA = (
     "batch_id bigint, topic string, partition_id bigint, value_text string, n_records bigint, "
@@ -43,10 +44,7 @@ class TrackedCounts:
         return self.folder / table / f"run_no={run_no}"
 
     def _read(self, table: str, schema: str) -> DataFrame:
-        folder = self.folder / table
-        if not folder.exists():
-            return empty_table(folder.spark, schema)
-        return folder.read(schema).drop("delivery")
+        return read_deliveries(self.folder / table, schema)
 
     def progress(self) -> DataFrame:
         """Per run, batch and partition: the offset range, its records and the batch's total."""

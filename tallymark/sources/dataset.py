@@ -43,13 +43,12 @@ class Dataset:
     def seek_requests(self) -> DataFrame:
         return self.table("seek_requests").read(schemas.SEEK_REQUEST_SCHEMA)
 
-    @property
-    def outbox(self) -> Folder:
-        return self.table("outbox_messages")
-
     @property
     def messages(self) -> DataFrame:
-        return self.outbox.read(schemas.MESSAGE_SCHEMA)
+        return self.table("outbox_messages").read(schemas.MESSAGE_SCHEMA)
+
+    def message_stream(self, **options) -> DataFrame:
+        return self.table("outbox_messages").stream(schemas.MESSAGE_SCHEMA, **options)
 
     @property
     def job_settings(self) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tallymark.operators.positions import reader_options
@@ -14,14 +14,25 @@ from tallymark.schemas import NO_TIME, PARTITION
 from tallymark.sources.log import Sender, Start, Topics
 from tallymark.storage import scratch_folder, store
 
+CONNECTOR = "kafka"
+# In the connector's JSON, this offset stands for a partition's beginning.
+EARLIEST_OFFSET = -2
+
 
 def _subscription(topics: Topics) -> dict[str, str]:
     return {"subscribePattern": ".*"} if topics is None else {"subscribe": ",".join(topics)}
 
 
+def _as_json(offsets: DataFrame) -> Row:
+    """A negative start reads the whole partition, although to the connector -1 means its end."""
+    start = F.col("start_offset")
+    first = F.when(start < 0, EARLIEST_OFFSET).otherwise(start)
+    return reader_options(offsets.withColumn("start_offset", first)).first()
+
+
 def start_options(start: Start) -> dict[str, str]:
     """The source options that say which partitions to read, and from where."""
-    listed = reader_options(start.offsets.rows).first() if start.offsets else None
+    listed = _as_json(start.offsets.rows) if start.offsets else None
     if not (listed and listed.n_partitions):
         if start.assigned:
             raise ValueError("there is no partition to assign")
@@ -59,11 +70,11 @@ class KafkaLog:
         return {"kafka.bootstrap.servers": self.bootstrap_servers, **self.options, **more}
 
     def _source(self, **options: str) -> DataFrame:
-        return self.spark.readStream.format("kafka").options(**self._options(**options)).load()
+        return self.spark.readStream.format(CONNECTOR).options(**self._options(**options)).load()
 
     def read(self, topics: Topics = None) -> DataFrame:
         options = self._options(**_subscription(topics))
-        return _as_records(self.spark.read.load(format="kafka", **options), F.col("timestamp"))
+        return _as_records(self.spark.read.load(format=CONNECTOR, **options), F.col("timestamp"))
 
     def _ends(self, topics: Topics) -> DataFrame:
         """Ask for every partition's end by running a stream from ``latest`` for one trigger."""
@@ -108,6 +119,6 @@ class KafkaLog:
                 F.col("record_key").alias("key"),
                 F.col("record_value").alias("value"),
                 F.array(header).alias("headers"),
-            ).write.save(format="kafka", mode="append", **self._options())
+            ).write.save(format=CONNECTOR, mode="append", **self._options())
 
         return send

@@ -49,13 +49,8 @@ class Ledger(ABC):
         """Add rows and leave the existing ones untouched. A failure is raised, never swallowed."""
 
     def read_group(self, group_id: str) -> DataFrame:
-        """The rows of exactly one group.
-
-        The first test is pushed into the store. The second holds it to the exact bytes, since a
-        database may compare names without regard to case or trailing spaces.
-        """
-        name = F.col("group_id")
-        return self.read().where(name == group_id).where(F.hex(name) == F.hex(F.lit(group_id)))
+        """The rows of exactly one group; the filter is pushed into the store."""
+        return self.read().where(F.col("group_id") == group_id)
 
 
 @dataclass(frozen=True)
@@ -79,9 +74,9 @@ class ParquetLedger(Ledger):
     def read(self) -> DataFrame:
         return _from_stored(self.folder.read(_ANY_SPELLING_SCHEMA))
 
-    def stream(self) -> DataFrame:
-        """The rows as a stream, following later appends."""
-        return _from_stored(self.folder.stream(_ANY_SPELLING_SCHEMA))
+    def stream(self, **options) -> DataFrame:
+        """The rows as a stream that follows later appends; options go to Spark's file source."""
+        return _from_stored(self.folder.stream(_ANY_SPELLING_SCHEMA, **options))
 
     def append(self, rows: DataFrame) -> None:
         self.folder.add_files(_to_stored(rows))
@@ -126,6 +121,15 @@ class JdbcLedger(Ledger):
         share = f"ABS(MOD({quote}{self._column('from_offset')}{quote}, {self.connections}))"
         return _from_stored(self._scan([f"{share} = {n}" for n in range(self.connections)]))
 
+    def read_group(self, group_id: str) -> DataFrame:
+        """A database may ignore case or trailing spaces, so Spark compares the bytes again.
+
+        The pushed filter is a range because an equality would let Spark optimize that test away.
+        """
+        name = F.col("group_id")
+        same_bytes = F.hex(name) == F.hex(F.lit(group_id))
+        return self.read().where(name.between(group_id, group_id) & same_bytes)
+
     def append(self, rows: DataFrame) -> None:
         stored = _to_stored(rows, self._column(*PARTITION_SPELLINGS))
         parts = [stored]
@@ -135,14 +139,15 @@ class JdbcLedger(Ledger):
             parts = [stored.where(~unnamed), stored.where(unnamed).drop("group_id")]
         properties = {"batchsize": "10000", **self.properties}
         for part in parts:
-            part.repartition(self.connections).write.jdbc(self.url, self.table, "append", properties)
+            writer = part.repartition(self.connections).write
+            writer.jdbc(self.url, self.table, "append", properties)
 
 
 def embedded_database(folder: Folder) -> str:
     """The URL of a Derby database in a local folder. It runs inside Spark and opens no port."""
     spark = folder.spark
     if not runs_in_one_process(spark):
-        raise ValueError("executors cannot reach an embedded database; give the URL of a shared one")
+        raise ValueError("executors cannot reach an embedded database; give a shared JDBC URL")
     path = folder.local_path()
     settings = spark._jvm.java.lang.System.getProperties()
     settings.putIfAbsent("derby.stream.error.file", f"{path}.log")

@@ -3,19 +3,18 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallymark.operators import Transform
 from tallymark.operators.joins import join_partitions
 from tallymark.operators.outgoing import Placement, in_turn
 from tallymark.operators.records import partition_bounds
-from tallymark.operators.seeks import offsets_at_arrival
 from tallymark.schemas import NO_TIME, PARTITION, PRODUCER_TIME, RECORD_COLUMNS, RECORD_SCHEMA
 from tallymark.sources.log import Sender, Start, Topics
-from tallymark.storage import Folder, OwnFolders, Stored, scratch_folder, store
+from tallymark.storage import Folder, OwnFolders, Stored, scratch_folder
 
 # Records published by this library also carry the number of their message.
 PUBLISHED_SCHEMA = f"{RECORD_SCHEMA}, message_id bigint"
@@ -37,6 +36,24 @@ def _scan_filter(offsets: DataFrame) -> Column:
     return wanted
 
 
+def from_start(records: DataFrame, start: Start) -> DataFrame:
+    """Reduce all records of a log to those that a reader with the given start is to get."""
+    records = _of_topics(records, start.topics)
+    if start.arrived_after_micros is not None:
+        skipped_until = F.timestamp_micros(F.lit(start.arrived_after_micros))
+        records = records.where(F.col("arrived_at") > skipped_until)
+    if start.offsets is None:
+        return records
+    if start.assigned:
+        records = records.where(_scan_filter(start.offsets.rows))
+    first = F.col("start_offset")
+    return (
+        join_partitions(records, start.offsets, "inner" if start.assigned else "left")
+        .where(first.isNull() | (F.col("record_offset") >= first))
+        .select(RECORD_COLUMNS)
+    )
+
+
 @dataclass(frozen=True)
 class LogTable:
     """A file or folder of records; a folder may be laid out in ``topic=...`` subfolders.
@@ -49,7 +66,7 @@ class LogTable:
     folder: Folder
     files_per_delivery: int | None = None
     placement: Placement = in_turn()
-    view: Callable[[DataFrame], DataFrame] | None = None
+    filters: tuple[Transform, ...] = ()
 
     @classmethod
     def create(cls, folder: Folder, **settings) -> LogTable:
@@ -64,30 +81,21 @@ class LogTable:
         log.append(records, "first")
         return log
 
-    def as_of(self, time: Column) -> LogTable:
-        """The log reduced to the records that arrived before a time."""
-        return replace(self, view=lambda rows: self._seen(rows).where(F.col("arrived_at") < time))
-
-    def split_at(self, time: Column) -> tuple[LogTable, LogTable]:
-        """The log before and from each partition's first offset that arrived at or after a time.
-
-        The cut is made in offsets, so the parts follow each other even if arrival times do not.
-        """
-        cuts = store(offsets_at_arrival(self.read(), time, "cut"))
+    def only(self, wanted: Transform) -> LogTable:
+        """A view of the log with just the records that a filter lets through."""
+        return replace(self, filters=(*self.filters, wanted))
 
-        def part(wanted: Column) -> LogTable:
-            return replace(
-                self, view=lambda rows: join_partitions(self._seen(rows), cuts).where(wanted)
-            )
-
-        is_early = F.col("record_offset") < F.col("cut")
-        return part(is_early), part(~is_early)
+    def as_of(self, time: Column) -> LogTable:
+        """A view of the log with just the records that arrived before a time."""
+        return self.only(lambda records: records.where(F.col("arrived_at") < time))
 
-    def _seen(self, rows: DataFrame) -> DataFrame:
-        return (self.view(rows) if self.view else rows).select(RECORD_COLUMNS)
+    def _visible(self, records: DataFrame) -> DataFrame:
+        for wanted in self.filters:
+            records = wanted(records)
+        return records.select(RECORD_COLUMNS)
 
     def read(self, topics: Topics = None) -> DataFrame:
-        return _of_topics(self._seen(self.folder.read(RECORD_SCHEMA)), topics)
+        return _of_topics(self._visible(self.folder.read(RECORD_SCHEMA)), topics)
 
     def reset_offsets(self, topics: Topics, offset_reset: str) -> DataFrame:
         bound = {"earliest": "log_start", "latest": "log_end"}[offset_reset]
@@ -98,23 +106,11 @@ class LogTable:
         newest = self.read(topics).agg(F.unix_micros(F.max("arrived_at"))).first()[0]
         return Start(topics, arrived_after_micros=newest)
 
-    def stream(self, start: Start = Start()) -> DataFrame:
-        options = {"maxFilesPerTrigger": self.files_per_delivery} if self.files_per_delivery else {}
-        records = _of_topics(self._seen(self.folder.stream(RECORD_SCHEMA, **options)), start.topics)
-
-        if start.arrived_after_micros is not None:
-            skipped_until = F.timestamp_micros(F.lit(start.arrived_after_micros))
-            records = records.where(F.col("arrived_at") > skipped_until)
-        if start.offsets is None:
-            return records
-        if start.assigned:
-            records = records.where(_scan_filter(start.offsets.rows))
-        first = F.col("start_offset")
-        return (
-            join_partitions(records, start.offsets, "inner" if start.assigned else "left")
-            .where(first.isNull() | (F.col("record_offset") >= first))
-            .select(RECORD_COLUMNS)
-        )
+    def stream(self, start: Start = Start(), **options) -> DataFrame:
+        """The records from a start on; any options go to Spark's file source."""
+        if self.files_per_delivery:
+            options["maxFilesPerTrigger"] = self.files_per_delivery
+        return from_start(self._visible(self.folder.stream(RECORD_SCHEMA, **options)), start)
 
     def segment(self, name: str) -> Folder:
         return self.folder / f"segment={name}"
@@ -139,14 +135,12 @@ class _TableSender:
         self._log = log
         self._notes = scratch_folder(log.folder.spark)
         self._own = OwnFolders()
-        self._ends = self._ends_of(log.read())
-
-    @staticmethod
-    def _ends_of(records: DataFrame) -> DataFrame:
-        return records.select(*PARTITION, (F.col("record_offset") + 1).alias("log_end"))
+        self._ends = partition_bounds(log.read()).withColumn("n_sent", F.lit(0))
 
     def _current_ends(self) -> Stored:
-        ends = self._ends.groupBy(PARTITION).agg(F.max("log_end").alias("log_end"))
+        ends = self._ends.groupBy(PARTITION).agg(
+            F.max("log_end").alias("log_end"), F.sum("n_sent").alias("n_sent")
+        )
         folder = self._notes / uuid.uuid4().hex
         self._own.commit(folder, ends)
         self._own.retire_all_but([folder])
@@ -163,4 +157,5 @@ class _TableSender:
         ts_type = F.when(F.col("record_ts").isNull(), NO_TIME).otherwise(PRODUCER_TIME)
         placed = self._log.placement(outgoing, self._current_ends()).withColumn("ts_type", ts_type)
         self._log.append(placed.select(*RECORD_COLUMNS, "message_id"), name)
-        self._ends = self._ends.unionByName(self._ends_of(segment.read(RECORD_SCHEMA)))
+        sent = segment.read(RECORD_SCHEMA).select(*PARTITION, F.lit(1).alias("n_sent"))
+        self._ends = self._ends.unionByName(sent, allowMissingColumns=True)

@@ -6,7 +6,7 @@ the same number; each table here recognises the number and takes the delivery on
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, field
 from functools import reduce
 
@@ -14,24 +14,28 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from tallymark.functions.clock import interval_no
+from tallymark.operators import Transform
 from tallymark.storage import Folder, OwnFolders, empty_table
 
-Transform = Callable[[DataFrame], DataFrame]
-
 # A table is rewritten with every delivery while it is smaller than this. A larger one waits until
 # the changes beside it have reached a quarter of its size, or have become this many.
 ALWAYS_REWRITE_BYTES = 256 * 2**20
 MAX_WAITING_CHANGES = 32
 
 
-def append_delivery(
-    table: Folder, delivery: int, rows: DataFrame, partition_by: Sequence[str] = ()
-) -> DataFrame:
+def append_delivery(table: Folder, delivery: int, rows: DataFrame) -> DataFrame:
     """Add a delivery's rows to an append-only table, and return them as stored."""
     folder = table / f"delivery={delivery}"
     if not folder.exists():
-        folder.commit(rows, partition_by)
-    return folder.read(rows.schema).select(rows.columns)
+        folder.commit(rows)
+    return folder.read(rows.schema)
+
+
+def read_deliveries(table: Folder, schema: str) -> DataFrame:
+    """All rows of an append-only table, which is empty until its first delivery."""
+    if not table.exists():
+        return empty_table(table.spark, schema)
+    return table.read(schema).drop("delivery")
 
 
 @dataclass

@@ -17,7 +17,7 @@ from tallymark.operators.folds import row_count
 from tallymark.operators.joins import join_side
 from tallymark.operators.positions import subscriptions
 from tallymark.operators.reports import console_reports
-from tallymark.sources.stream_tables import MergedTable, append_delivery
+from tallymark.sources.stream_tables import MergedTable, append_delivery, read_deliveries
 from tallymark.storage import Folder, scratch_folder, store
 from tallymark.streaming.runner import Echo, each_delivery, echo_rows
 from tallymark.streaming.summaries import Summary, folded
@@ -57,7 +57,7 @@ class PlainCounter:
 
     def counts(self) -> DataFrame:
         """The run's counts so far; a batch that came in several deliveries is summed."""
-        counts = self._counts.read("batch_id bigint, value_text string, n bigint").drop("delivery")
+        counts = read_deliveries(self._counts, "batch_id bigint, value_text string, n bigint")
         if self._counts.count_entries() > 1:
             counts = counts.groupBy("batch_id", "value_text").agg(F.sum("n").alias("n"))
         return counts

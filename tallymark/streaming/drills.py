@@ -2,27 +2,61 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
-from dataclasses import replace
+from collections.abc import Callable
+from dataclasses import dataclass, replace
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallymark.operators import Transform
+from tallymark.operators.joins import join_partitions
+from tallymark.operators.seeks import offsets_at_arrival
 from tallymark.sources.ledger import Ledger
 from tallymark.sources.log import Log
 from tallymark.sources.log_table import LogTable
-from tallymark.storage import Folder, scratch_folder
+from tallymark.storage import store
 from tallymark.streaming.tracked import TrackedCounter
 
+# A file name filter that lets no data file through, since Spark skips such names anyway.
+_NO_FILES = "_none"
 
-def instalments(parts: Iterable[DataFrame]) -> Iterator[Folder]:
-    """Add the parts to one new folder in turn, yielding it after each for a run of the job."""
-    folder = None
-    for number, rows in enumerate(parts):
-        folder = folder or scratch_folder(rows.sparkSession)
-        (folder / f"segment={number}").write(rows)
-        yield folder
+
+@dataclass(frozen=True)
+class Split:
+    """Divides a table into the rows that a job sees before it is stopped and those that follow."""
+
+    early: Transform
+    late: Transform
+
+    @classmethod
+    def where(cls, is_early: Column) -> Split:
+        """Divide by a condition that is never null."""
+        return cls(lambda rows: rows.where(is_early), lambda rows: rows.where(~is_early))
+
+    @classmethod
+    def in_offset_order(cls, records: DataFrame, time: Column) -> Split:
+        """Divide each partition at its first offset that arrived at or after a time.
+
+        The parts follow each other in offsets even where arrival times do not.
+        """
+        cuts = store(offsets_at_arrival(records, time, "cut"))
+
+        def part(wanted: Column) -> Transform:
+            return lambda rows: join_partitions(rows, cuts).where(wanted).select(rows.columns)
+
+        is_early = F.col("record_offset") < F.col("cut")
+        return cls(part(is_early), part(~is_early))
+
+    def stages(self, open_stream: Callable[..., DataFrame]) -> list[DataFrame]:
+        """The table as a stream before and after it has grown, for runs that share a checkpoint.
+
+        Nothing is copied. Each part has its own file source, and at first that of the late part is
+        shown no file. On restart only the checkpoint keeps the early part from being read again.
+        """
+        early = self.early(open_stream())
+        lates = (self.late(open_stream(pathGlobFilter=shown)) for shown in (_NO_FILES, "*"))
+        return [early.unionByName(late) for late in lates]
 
 
 def midpoint(rows: DataFrame, number: Column) -> Column:
@@ -31,15 +65,14 @@ def midpoint(rows: DataFrame, number: Column) -> Column:
     return F.lit(0 if low is None else (low + high + 1) // 2)
 
 
-def in_two(rows: DataFrame, comes_first: Column) -> Iterator[Folder]:
-    """All rows in two instalments, divided by a condition that is never null."""
-    return instalments([rows.where(comes_first), rows.where(~comes_first)])
+def half_time(records: DataFrame) -> Column:
+    """The moment halfway between a log's first and last arrival."""
+    return F.timestamp_micros(midpoint(records, F.unix_micros("arrived_at")))
 
 
-def growing_log(log: LogTable) -> Iterator[LogTable]:
-    """A copy of the log, first as it stood halfway through its time and then whole."""
-    halfway = F.timestamp_micros(midpoint(log.read(), F.unix_micros("arrived_at")))
-    return map(LogTable, instalments(part.read() for part in log.split_at(halfway)))
+def growing_log(log: LogTable) -> list[DataFrame]:
+    """A log as a stream, first as it stood halfway through its time and then whole."""
+    return Split.where(F.col("arrived_at") < half_time(log.read())).stages(log.stream)
 
 
 class _LedgerOutage(Ledger):

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass, replace
+from collections.abc import Callable
+from dataclasses import dataclass
 from urllib.parse import quote
 
 from pyspark.sql import DataFrame
@@ -12,9 +13,9 @@ from pyspark.sql.streaming import StreamingQuery
 from tallymark.functions.clock import DAY, HOUR, interval_no
 from tallymark.functions.text import record_line
 from tallymark.schemas import RECORD_ID, RECORD_SCHEMA, START_SCHEMA
-from tallymark.sources.log import Log, Start
-from tallymark.storage import Folder
-from tallymark.streaming.runner import to_files
+from tallymark.sources.stream_tables import append_delivery, read_deliveries
+from tallymark.storage import Folder, Stored
+from tallymark.streaming.runner import Echo, each_delivery, echo_rows, to_files
 
 _LINE_SCHEMA = "topic string, partition_id bigint, record_offset bigint, run_no int, line string"
 ARCHIVE_LAYOUT = ["topic", "arrival_date", "arrival_hour"]
@@ -33,27 +34,35 @@ class LineExport:
 
     output: Folder
     group_id: str
+    echo: Echo | None = None
 
     @property
     def _home(self) -> Folder:
         return self.output / f"group-{quote(self.group_id, safe='')}"
 
-    def start(self, log: Log, start: Start, trigger_seconds: int | None = None) -> StreamingQuery:
-        """Start a run. The offsets of the group's first run are kept and hold for all others."""
-        if start.offsets is not None:
-            first_offsets = self._home / "start"
-            if not first_offsets.exists():
-                first_offsets.commit(start.offsets.rows)
-            start = replace(start, offsets=first_offsets.measured(START_SCHEMA))
+    def first_offsets(self, offsets: Callable[[], DataFrame]) -> Stored:
+        """The start offsets of the group's first run. They are asked for once, and then kept."""
+        kept = self._home / "start"
+        if not kept.exists():
+            kept.commit(offsets())
+        return kept.measured(START_SCHEMA)
+
+    def start(self, records: DataFrame, trigger_seconds: int | None = None) -> StreamingQuery:
+        """Start the group's next run, which goes on where the last one stopped."""
         run = (self._home / "runs").next_numbered("run_no")
         run.make()
         run_no = F.lit(run.number).alias("run_no")
-        lines = log.stream(start).select(*RECORD_ID, run_no, record_line())
-        return to_files(lines, self._home / "lines", self._home / "checkpoint", trigger_seconds)
+        lines = records.select(*RECORD_ID, run_no, record_line())
+        return each_delivery(lines, self._write, self._home / "checkpoint", trigger_seconds)
+
+    def _write(self, lines: DataFrame, delivery: int) -> None:
+        written = append_delivery(self._home / "lines", delivery, lines)
+        if self.echo:
+            echo_rows(written.orderBy(RECORD_ID).select("line"), self.echo)
 
     def read(self) -> DataFrame:
         """The exported lines. They are stored as Parquet, since a value may hold line breaks."""
-        return (self._home / "lines").read(_LINE_SCHEMA)
+        return read_deliveries(self._home / "lines", _LINE_SCHEMA)
 
 
 @dataclass(frozen=True)

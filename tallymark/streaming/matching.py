@@ -25,6 +25,10 @@ MIN_SLOT_SECONDS = 600
 _MATCH_SCHEMA = "partition_id bigint, record_offset bigint, n_replies bigint, reply_ms bigint"
 
 
+def _memory(output: Folder, reach_seconds: int) -> Timeline:
+    return Timeline(output / "seen", max(reach_seconds, MIN_SLOT_SECONDS))
+
+
 @dataclass(frozen=True)
 class RetryFilter:
     """Copies a stream to the log ``kept``, without the records that a producer sent again.
@@ -44,7 +48,7 @@ class RetryFilter:
     def _filter(self, records: DataFrame, delivery: int) -> None:
         if self.kept.segment(str(delivery)).exists():
             return
-        memory = Timeline(self.output / "seen", max(self.within_seconds, MIN_SLOT_SECONDS))
+        memory = _memory(self.output, self.within_seconds)
         seen = memory.add_and_recall(delivery, sightings(records))
         dropped = store(retries(seen, self.within_seconds))
         self.kept.append(join_side(records, dropped, RECORD_ID, "left_anti"), str(delivery))
@@ -63,7 +67,7 @@ class ReplyMatcher:
 
     def __init__(self, output: Folder, early_seconds: int, late_seconds: int) -> None:
         self._match = partial(match_replies, early_seconds=early_seconds, late_seconds=late_seconds)
-        self._memory = Timeline(output / "seen", max(early_seconds + late_seconds, MIN_SLOT_SECONDS))
+        self._memory = _memory(output, early_seconds + late_seconds)
         self._checkpoint = output / "checkpoint"
         best = {"n_replies": highest("n_replies"), "reply_ms": lowest("reply_ms")}
         merge = partial(merge_by, keys=["partition_id", "record_offset"], folds=best)

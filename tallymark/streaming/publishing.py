@@ -88,8 +88,9 @@ def publish_while_counting(
             publisher.start(messages).awaitTermination()
         else:
             publisher.publish(messages)
-        # The first wait may end on a look at the log that began before the last append.
-        counting.processAllAvailable()
+        if counting.status["isTriggerActive"]:
+            # This wait may end on a look at the log that began before the last append.
+            counting.processAllAvailable()
         counting.processAllAvailable()
     finally:
         counting.stop()

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import signal
+import time
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
@@ -9,6 +11,9 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tallymark.storage import Folder, scratch_scope
 
+# How long a stream that is told to stop may take to finish its delivery.
+STOP_PATIENCE_SECONDS = 30
+
 # Receives text meant for a person, as print does.
 Echo = Callable[[str], None]
 
@@ -50,6 +55,30 @@ def to_files(
     return writer.partitionBy(*partition_by).start(folder.path)
 
 
+def _stop_between_deliveries(query: StreamingQuery) -> None:
+    deadline = time.monotonic() + STOP_PATIENCE_SECONDS
+    while query.isActive and query.status["isTriggerActive"] and time.monotonic() < deadline:
+        time.sleep(0.05)
+    query.stop()
+
+
+def run_until_stopped(*queries: StreamingQuery) -> None:
+    """Wait until a stream ends or fails, or SIGINT or SIGTERM comes; then stop all, in order."""
+    received = []
+    handlers = {
+        number: signal.signal(number, lambda number, frame: received.append(number))
+        for number in (signal.SIGINT, signal.SIGTERM)
+    }
+    try:
+        while not received and not any(query.awaitTermination(0.2) for query in queries):
+            pass
+    finally:
+        for number, handler in handlers.items():
+            signal.signal(number, handler)
+        for query in queries:
+            _stop_between_deliveries(query)
+
+
 def echo_rows(texts: DataFrame, echo: Echo) -> None:
     """Show the rows of a single text column in order, fetching one partition at a time."""
     for (text,) in texts.toLocalIterator():

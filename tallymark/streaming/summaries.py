@@ -17,10 +17,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallymark.functions.clock import batch_id, interval_no, interval_start, minute_start
 from tallymark.functions.text import key_text, value_text
-from tallymark.operators import sketches
+from tallymark.operators import Transform, sketches
 from tallymark.operators.folds import Folds, contributions, highest, lowest, merge_by, row_count
 from tallymark.schemas import PARTITION, READER
-from tallymark.sources.stream_tables import MergedTable, Transform
+from tallymark.sources.stream_tables import MergedTable
 from tallymark.storage import Folder, empty_table
 from tallymark.streaming.runner import each_delivery
 

@@ -15,15 +15,18 @@ from tallymark.functions.topics import topic_names
 from tallymark.operators import batches
 from tallymark.operators.positions import RESUME_MODES, idle_rows, start_offsets
 from tallymark.operators.reports import progress_lines, progress_text, with_batch_totals
-from tallymark.schemas import LEDGER_COLUMNS, PARTITION, RECORD_ID
+from tallymark.schemas import PARTITION, RECORD_ID
 from tallymark.sources.count_tables import TrackedCounts
 from tallymark.sources.ledger import Ledger, ParquetLedger
 from tallymark.sources.log import OFFSET_RESETS, Log, Start
 from tallymark.sources.stream_tables import append_delivery
-from tallymark.storage import scratch_folder, store
+from tallymark.storage import Folder, scratch_folder
 from tallymark.streaming.counting import DEFAULT_BATCH_SECONDS, echo_counts
 from tallymark.streaming.runner import Echo, each_delivery, echo_rows
 
+# A job that is catching up stores every batch, but prints only the last few of each delivery.
+MAX_SHOWN_BATCHES = 12
+
 logger = logging.getLogger(__name__)
 
 
@@ -75,7 +78,7 @@ class TrackedCounter:
         if topics:
             listed = starts.rows.where(F.col("topic").isin(*topics)).agg(F.collect_set("topic"))
             if ignored := sorted(set(topics).difference(listed.first()[0])):
-                logger.warning("group %s has no position in %s; not reading", self.group_id, ignored)
+                logger.warning("%s has no position in %s; not reading", self.group_id, ignored)
         return TrackedRun(self, run_no, Start.assign(starts))
 
     def start(self, log: Log, trigger_seconds: int | None = None) -> StreamingQuery:
@@ -104,19 +107,23 @@ class TrackedRun:
         counted = batches.partition_activity(records, job.batch_seconds, value_text())
         counts = self._store("counts", delivery, counted)
 
-        activity = store(batches.merge_activity(counts)).rows
-        span = batches.span_of(activity)
+        span = batches.span_of(counts)
         if not span:
             return
         if self._next_batch is not None:
             span = range(min(span.start, self._next_batch), span.stop)
-        ranges = batches.offset_ranges(activity, span, self._positions)
-        progress = self._store("progress", delivery, with_batch_totals(ranges, activity))
-        job.ledger.append(progress.withColumn("group_id", F.lit(job.group_id)).select(LEDGER_COLUMNS))
+        ranges = batches.offset_ranges(batches.merge_activity(counts), span, self._positions)
+        progress = self._store("progress", delivery, with_batch_totals(ranges, counts))
+        job.ledger.append(progress.withColumn("group_id", F.lit(job.group_id)))
 
         newest = progress.where(F.col("batch_id") == span[-1])
         self._positions = newest.select(*PARTITION, F.col("end_offset").alias("start_offset"))
         self._next_batch = span.stop
         if job.echo:
-            echo_rows(progress_text(progress_lines(newest).orderBy(PARTITION)), job.echo)
-            echo_counts(batches.across_partitions(counts), job.batch_seconds, job.echo)
+            self._show(counts, progress, span[-MAX_SHOWN_BATCHES:])
+
+    def _show(self, counts: DataFrame, progress: DataFrame, span: range) -> None:
+        job, shown = self._job, F.col("batch_id") >= span.start
+        lines = progress_lines(progress.where(shown)).orderBy("batch_id", *PARTITION)
+        echo_rows(progress_text(lines), job.echo)
+        echo_counts(batches.across_partitions(counts.where(shown)), job.batch_seconds, job.echo)
