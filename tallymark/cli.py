@@ -4,14 +4,14 @@ from __future__ import annotations
 
 import argparse
 import inspect
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from tallymark.functions.topics import topic_names
 from tallymark.operators.outgoing import by_key, in_turn
 from tallymark.operators.positions import RESUME_MODES
-from tallymark.plans.catalog import Job, all_jobs
+from tallymark.plans.catalog import all_jobs
 from tallymark.schemas import MESSAGE_SCHEMA, START_SCHEMA
 from tallymark.session import build_session
 from tallymark.sources.count_tables import TrackedCounts
@@ -21,9 +21,11 @@ from tallymark.sources.log import OFFSET_RESETS, Log, Start
 from tallymark.sources.log_table import LogTable
 from tallymark.storage import Folder, output_folder
 from tallymark.streaming.counting import DEFAULT_BATCH_SECONDS, PLAIN_BATCH_SECONDS, PlainCounter
-from tallymark.streaming.exports import LineExport
+from tallymark.streaming.exports import Archive, LineExport
+from tallymark.streaming.matching import RetryFilter
 from tallymark.streaming.publishing import Publisher, publish_while_counting
 from tallymark.streaming.runner import run_until_stopped
+from tallymark.streaming.summaries import MONITORS, SummaryJob
 from tallymark.streaming.tracked import TrackedCounter
 
 KAFKA_PREFIX = "kafka://"
@@ -49,6 +51,10 @@ def _trigger(args: Arguments, seconds: int) -> int | None:
     return None if args.once else seconds
 
 
+def _show(rows: DataFrame) -> None:
+    rows.show(truncate=60)
+
+
 def _counter(spark: SparkSession, args: Arguments) -> TrackedCounter:
     return TrackedCounter(
         _open_ledger(spark, args),
@@ -71,7 +77,7 @@ def _publisher(spark: SparkSession, args: Arguments) -> Publisher:
 
 def count(spark: SparkSession, args: Arguments) -> None:
     """Count the values of each batch and print them, keeping no position."""
-    log, topics = _open_log(spark, args), topic_names(args.topics)
+    log, topics = _open_log(spark, args), args.topics
     records = log.stream(log.tail(topics) if args.start == "latest" else Start(topics))
     counter = PlainCounter(records, output_folder(spark, args.output), args.batch_seconds)
     run_until_stopped(counter.start(_trigger(args, args.batch_seconds)))
@@ -89,7 +95,7 @@ def _export(job: LineExport, log: Log, start: Start, args: Arguments) -> None:
 
 def export(spark: SparkSession, args: Arguments) -> None:
     """Write each record's offset, key and value, going on where the group last stopped."""
-    log, topics = _open_log(spark, args), topic_names(args.topics)
+    log, topics = _open_log(spark, args), args.topics
     job = LineExport(Folder(spark, args.output), args.group, print if args.print else None)
     offsets = job.first_offsets(lambda: log.reset_offsets(topics, args.start))
     _export(job, log, Start(topics, offsets), args)
@@ -123,7 +129,7 @@ def publish_and_count(spark: SparkSession, args: Arguments) -> None:
     run_until_stopped(publisher.start(messages, PUBLISH_TRIGGER_SECONDS), counting)
 
 
-def job_settings(job: Job, given: dict[str, str]) -> dict[str, object]:
+def typed_settings(job: Callable, given: dict[str, str]) -> dict[str, object]:
     """Convert settings typed as text to the types of a job's defaults; lists take commas."""
     defaults = {
         name: parameter.default
@@ -144,16 +150,40 @@ def job_settings(job: Job, given: dict[str, str]) -> dict[str, object]:
         raise SystemExit(f"{job.__name__}: {error}") from None
 
 
+def _whole_stream(spark: SparkSession, args: Arguments) -> DataFrame:
+    return _open_log(spark, args).stream(Start(args.topics))
+
+
+def watch(spark: SparkSession, args: Arguments) -> None:
+    """Keep totals, windows, sessions or alerts up to date, and show what changes."""
+    monitor = MONITORS[args.monitor]
+    summary = monitor(**typed_settings(monitor, dict(args.set)))
+    job = SummaryJob(_whole_stream(spark, args), summary, Folder(spark, args.output), _show)
+    run_until_stopped(job.start(_trigger(args, args.every)))
+
+
+def archive(spark: SparkSession, args: Arguments) -> None:
+    """Copy every record once into folders by topic, date and hour."""
+    job = Archive(Folder(spark, args.output))
+    run_until_stopped(job.start(_whole_stream(spark, args), _trigger(args, args.every)))
+
+
+def drop_retries(spark: SparkSession, args: Arguments) -> None:
+    """Copy the log without the records that a producer sent twice."""
+    job = RetryFilter(Folder(spark, args.output), args.within)
+    run_until_stopped(job.start(_whole_stream(spark, args), _trigger(args, args.every)))
+
+
 def run(spark: SparkSession, args: Arguments) -> None:
     """Run a ready-made job on a folder of tables, and store or show its result."""
     job = all_jobs()[args.job]
-    settings = job_settings(job, dict(args.set))
+    settings = typed_settings(job, dict(args.set))
     if args.output and "output" in inspect.signature(job).parameters:
         settings["output"] = args.output
     result = job(spark, args.data, **settings)
     if args.output:
         result = (Folder(spark, args.output) / "result").next_numbered("run_no").save(result)
-    result.show(truncate=60)
+    _show(result)
 
 
 def list_jobs() -> None:
@@ -198,6 +228,12 @@ def _add_subscription_options(command: argparse.ArgumentParser) -> None:
     add("--start", choices=OFFSET_RESETS, default="latest", help="start without a stored position")
 
 
+def _add_following_options(command: argparse.ArgumentParser) -> None:
+    add = command.add_argument
+    add("--topics", type=topic_names, help="comma list; all topics if left out")
+    add("--every", type=positive_number, default=60, metavar="SECONDS", help="trigger interval")
+
+
 def _add_tracking_options(command: argparse.ArgumentParser) -> None:
     _add_subscription_options(command)
     add = command.add_argument
@@ -246,6 +282,14 @@ def build_parser() -> argparse.ArgumentParser:
     command(publish, _add_log_options, _add_publishing_options)
     command(publish_and_count, _add_log_options, _add_publishing_options, _add_tracking_options)
 
+    watching = command(watch, _add_log_options, _add_following_options)
+    watching.add_argument("monitor", choices=MONITORS)
+    _add_pairs(watching, "--set", "setting of the monitor")
+    command(archive, _add_log_options, _add_following_options)
+    command(drop_retries, _add_log_options, _add_following_options).add_argument(
+        "--within", type=positive_number, default=600, metavar="SECONDS", help="longest retry delay"
+    )
+
     running = command(run)
     running.add_argument("job", choices=all_jobs(), metavar="JOB", help="see the command jobs")
     running.add_argument("--data", required=True, help="folder of NAME.parquet tables")

@@ -9,7 +9,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallymark.functions.clock import MICROS_PER_SECOND, MINUTE, interval_no, micros_between
+from tallymark.functions.clock import (
+    MICROS_PER_SECOND,
+    MINUTE,
+    floor_div,
+    interval_no,
+    micros_between,
+)
 from tallymark.schemas import PARTITION
 
 
@@ -30,10 +36,12 @@ def sliding_counts(panes: DataFrame, window_seconds: int, slide_seconds: int) ->
 
     A value's panes are brought together first, so that each is shuffled once, not once per window.
     """
-    window = F.window("pane_start", f"{window_seconds} seconds", f"{slide_seconds} seconds")
+    first = floor_div(F.unix_seconds("pane_start") - window_seconds, slide_seconds) + 1
+    last = interval_no(slide_seconds, "pane_start")
     return (
         panes.repartition("value_text")
-        .select(window["start"].alias("window_start"), "value_text", "n")
+        .withColumn("slide", F.explode(F.when(first <= last, F.sequence(first, last))))
+        .withColumn("window_start", F.timestamp_seconds(F.col("slide") * slide_seconds))
         .groupBy("window_start", "value_text")
         .agg(F.sum("n").alias("n"))
     )
@@ -78,7 +86,7 @@ def silences(bursts: DataFrame, min_seconds: int) -> DataFrame:
 
 
 def trending(
-    minute_counts: DataFrame, history_minutes: int = 5, min_count: int = 5, factor: int = 3
+    minute_counts: DataFrame, history_minutes: int, min_count: int, factor: int
 ) -> DataFrame:
     """Values whose count in a minute is ``factor`` times their mean over the minutes before.
 

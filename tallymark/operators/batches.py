@@ -120,8 +120,8 @@ def offset_ranges(activity: DataFrame, span: range, starts: DataFrame | None = N
         )
         activity = activity.unionByName(just_before)
 
-    partition = Window.partitionBy(PARTITION)
-    in_turn = partition.orderBy("batch_id")
+    in_turn = Window.partitionBy(PARTITION).orderBy("batch_id")
+    partition = in_turn.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     read_so_far = F.max("last_offset").over(in_turn.rowsBetween(Window.unboundedPreceding, -1)) + 1
     busy = activity.select(
         *PARTITION,

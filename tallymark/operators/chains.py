@@ -13,6 +13,7 @@ import sys
 from collections import defaultdict
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
@@ -25,6 +26,7 @@ from tallymark.storage import store
 # The widths of the blocks, as powers of two, that come before the last pass over a whole reader.
 BLOCK_BITS = (16, 28, 40, 52)
 
+LINK_COLUMNS = ["from_offset", "end_offset", "n_links"]
 Link = tuple[int, int, int]
 Outgoing = dict[int, list[tuple[int, int]]]
 
@@ -45,22 +47,27 @@ def _shortcuts_from(entry: int, outgoing: Outgoing, stops: set[int]) -> Iterator
         yield entry, offset, fewest[offset]
 
 
+def _fuse_runs(links: pa.Table, entries: np.ndarray) -> list[Link]:
+    """Fuse neighbouring links wherever one leads only to the next, as most of a ledger does."""
+    links = links.sort_by("from_offset")
+    starts, ends, lengths = (links[name].to_numpy() for name in LINK_COLUMNS)
+    offsets, n_uses = np.unique(np.concatenate([starts, ends, entries]), return_counts=True)
+    continues = (starts == np.roll(ends, 1)) & (n_uses[np.searchsorted(offsets, starts)] == 2)
+    heads, tails = np.flatnonzero(~continues), np.flatnonzero(~np.roll(continues, -1))
+    fused = starts[heads], ends[tails], np.add.reduceat(lengths, heads)
+    return list(zip(*(column.tolist() for column in fused)))
+
+
 def _shorten_block(block: pa.Table) -> pa.Table:
     """Replace the links that start in one block by shortcuts, unless those would be more."""
+    entered_at = block["from_offset"].filter(block["end_offset"].is_null()).to_numpy()
+    exits = set(block["end_offset"].filter(block["leaves"]).to_pylist())
+    links = _fuse_runs(block.select(LINK_COLUMNS).drop_null(), entered_at)
     outgoing: Outgoing = defaultdict(list)
-    links, entries, exits = [], set(), set()
-    columns = ("from_offset", "end_offset", "n_links", "leaves")
-    for start, end, n_links, leaves in zip(*(block[name].to_pylist() for name in columns)):
-        if end is None:
-            entries.add(start)
-            continue
-        links.append((start, end, n_links))
+    for start, end, n_links in links:
         outgoing[start].append((end, n_links))
-        if leaves:
-            exits.add(end)
-    if outgoing:
-        # The reader's very first range is among the lowest of some block.
-        entries.add(min(outgoing))
+    # The reader's very first range is the lowest of some block.
+    entries = {*entered_at.tolist(), *(start for start, _, _ in links[:1])}
 
     shortcuts: list[Link] = []
     stops = entries | exits
@@ -70,7 +77,7 @@ def _shorten_block(block: pa.Table) -> pa.Table:
             shortcuts = links
             break
     result = {name: pa.repeat(block[name][0], len(shortcuts)) for name in READER}
-    for place, name in enumerate(columns[:3]):
+    for place, name in enumerate(LINK_COLUMNS):
         result[name] = pa.array([link[place] for link in shortcuts], pa.int64())
     return pa.table(result)
 

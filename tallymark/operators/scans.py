@@ -64,7 +64,9 @@ def _scan_groups(
     rows: DataFrame, group: Sequence[str], order: Sequence[str], before: Folds, after: Folds
 ) -> DataFrame:
     """Fold each row's predecessors and successors. A seed has a null position and leads both."""
-    window = Window.partitionBy(*group).rowsBetween(Window.unboundedPreceding, -1)
+    # With a hash in front, the sort can tell most groups apart by its fast 8-byte prefix.
+    window = Window.partitionBy(F.xxhash64(*group), *group)
+    window = window.rowsBetween(Window.unboundedPreceding, -1)
     rising = window.orderBy(*map(F.asc_nulls_first, order))
     falling = window.orderBy(*map(F.desc_nulls_first, order))
     folded = {name: fold.merge(name).over(rising) for name, fold in before.items()}

@@ -124,8 +124,6 @@ def configured_stream_counts(
     jobs, runnable = checked_jobs(data.job_settings), F.col("rejection").isNull()
     (out / "rejected_jobs").next_numbered("run_no").write(jobs.where(~runnable))
     counts = SummaryJob(data.log.stream(), group_value_counts(jobs.where(runnable)), out).run()
-    # Spark reads an empty folder name back as null.
-    counts = counts.fillna({"group_id": ""})
     return counts.groupBy("group_id", "batch_id").agg(
         F.sum("n").alias("n_records"), F.count("*").alias("n_values"), F.max("n").alias("top_count")
     )

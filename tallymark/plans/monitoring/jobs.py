@@ -2,13 +2,8 @@
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tallymark.functions.text import decode_text
-from tallymark.operators import activity, sketches
 from tallymark.sources.dataset import Dataset
 from tallymark.sources.log import Start
 from tallymark.storage import output_folder
@@ -46,8 +41,7 @@ def stream_latest_by_key(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Keep each key's current value in a table, unharmed by late records and by a restart."""
-    newest = _follow_with_restart(spark, data_dir, output, summaries.newest_records())
-    return summaries.current_values(newest)
+    return _follow_with_restart(spark, data_dir, output, summaries.latest_values())
 
 
 def sliding_value_counts(
@@ -58,9 +52,7 @@ def sliding_value_counts(
     slide_seconds: int = 15,
 ) -> DataFrame:
     """Count each value in overlapping windows of arrival time."""
-    summary = summaries.pane_counts(math.gcd(window_seconds, slide_seconds))
-    panes = _follow(spark, data_dir, output, summary)
-    return activity.sliding_counts(panes, window_seconds, slide_seconds)
+    return _follow(spark, data_dir, output, summaries.sliding_counts(window_seconds, slide_seconds))
 
 
 def event_time_counts(
@@ -77,21 +69,19 @@ def key_sessions(
     spark: SparkSession, data_dir: str, output: str | None = None, gap_seconds: int = 60
 ) -> DataFrame:
     """Group each key's records into sessions that longer silences keep apart."""
-    bursts = _follow(spark, data_dir, output, summaries.key_bursts(gap_seconds))
-    return activity.sessions(bursts, gap_seconds)
+    return _follow(spark, data_dir, output, summaries.sessions(gap_seconds))
 
 
 def silent_partitions(
     spark: SparkSession, data_dir: str, output: str | None = None, min_seconds: int = 300
 ) -> DataFrame:
     """List every long silence of a partition, including those that have not ended."""
-    bursts = _follow(spark, data_dir, output, summaries.partition_bursts(min_seconds))
-    return activity.silences(bursts, min_seconds)
+    return _follow(spark, data_dir, output, summaries.silences(min_seconds))
 
 
 def trending_values(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Flag values whose count in a minute is three times their rate of the five minutes before."""
-    return activity.trending(_follow(spark, data_dir, output, summaries.minute_counts()))
+    return _follow(spark, data_dir, output, summaries.trends())
 
 
 def request_reply_match(
@@ -115,15 +105,11 @@ def approx_distinct_values(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Estimate each topic's distinct values per minute without keeping the values."""
-    summary = summaries.distinct_items(decode_text("record_value"))
-    return _follow(spark, data_dir, output, summary).select(
-        *sketches.TOPIC_MINUTE, "n_records", F.hll_sketch_estimate("sketch").alias("n_values")
-    )
+    return _follow(spark, data_dir, output, summaries.distinct_values())
 
 
 def heavy_hitter_values(
     spark: SparkSession, data_dir: str, output: str | None = None, share: float = 0.01
 ) -> DataFrame:
     """Find each topic's dominant values with a fixed number of counters per topic."""
-    counters = _follow(spark, data_dir, output, summaries.frequent_values(share))
-    return sketches.frequent_values(counters, share)
+    return _follow(spark, data_dir, output, summaries.frequent_values(share))

@@ -103,23 +103,25 @@ def replay_after_restart(
     log, out = Dataset(spark, data_dir).log, output_folder(spark, output)
     job = TrackedCounter.in_folder(out, DRILL_GROUP, offset_reset="earliest")
     job.start(log.as_of(instant(stop_at))).awaitTermination()
-    job.start(log).awaitTermination()
+    job.restarted().start(log).awaitTermination()
 
     def records_where(condition: Column) -> Column:
         return F.sum(F.when(condition, F.col("n_records")).otherwise(0))
 
     in_first_run = F.col("run_no") == 1
     before_stop = F.timestamp_seconds(F.col("batch_id") * job.batch_seconds) < instant(stop_at)
-    return (
+    read = (
         job.results.progress()
         .groupBy(PARTITION)
         .agg(
-            F.max(F.when(in_first_run, F.col("from_offset"))).alias("resume_offset"),
             records_where(in_first_run).alias("n_first"),
             records_where(~in_first_run).alias("n_second"),
             records_where(~in_first_run & before_stop).alias("n_replayed"),
         )
     )
+    resume_offset = F.col("start_offset").alias("resume_offset")
+    resumed = job.results.starts().where(~in_first_run).select(*PARTITION, resume_offset)
+    return resumed.join(read, PARTITION)
 
 
 def restart_without_replay(
@@ -133,6 +135,7 @@ def restart_without_replay(
     job = TrackedCounter.in_folder(out, DRILL_GROUP, offset_reset="earliest", resume="next")
     for visible in [*(log.as_of(instant(stop)) for stop in stops), log]:
         job.start(visible).awaitTermination()
+        job = job.restarted()
     counts = job.results.as_counted()
     return counts.groupBy("run_no", "value_text").agg(F.sum("n_records").alias("n"))
 
@@ -152,8 +155,8 @@ def recover_failed_batch(
     job = TrackedCounter.in_folder(out, DRILL_GROUP, offset_reset="earliest", resume="next")
     undisturbed = log.only(drills.Split.in_offset_order(log.read(), instant(fail_at)).early)
     job.open_run(log).start(undisturbed).awaitTermination()
-    drills.run_into_ledger_outage(job, log)
-    job.start(log).awaitTermination()
+    drills.run_into_ledger_outage(job.restarted(), log)
+    job.restarted().start(log).awaitTermination()
     return job.results.value_counts()
 
 

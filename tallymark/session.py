@@ -6,6 +6,16 @@ import os
 
 from pyspark.sql import SparkSession
 
+DEFAULTS = {
+    "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
+    "spark.sql.session.timeZone": "UTC",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A live job builds and compiles the same plans for every delivery; these make that cheap.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
+
 
 def runs_in_one_process(spark: SparkSession) -> bool:
     """Tell whether the executors are threads of this application rather than cluster nodes."""
@@ -13,15 +23,9 @@ def runs_in_one_process(spark: SparkSession) -> bool:
     return master == "local" or master.startswith("local[")
 
 
-def build_session(master: str | None = None, app_name: str = "tallymark") -> SparkSession:
-    """Open a session in UTC that always splits skewed joins. Sizing is left to spark-submit."""
-    builder = (
-        SparkSession.builder.appName(app_name)
-        .config("spark.ui.enabled", "false")
-        .config("spark.ui.showConsoleProgress", "false")
-        .config("spark.sql.session.timeZone", "UTC")
-        .config("spark.sql.adaptive.forceOptimizeSkewedJoin", "true")
-    )
+def build_session(master: str | None = None, settings: dict | None = None) -> SparkSession:
+    """Open a session with the library's defaults. Sizing a cluster is left to spark-submit."""
+    builder = SparkSession.builder.appName("tallymark").config(map=DEFAULTS | (settings or {}))
     spark = (builder.master(master) if master else builder).getOrCreate()
     if runs_in_one_process(spark) and spark.conf.get("spark.sql.shuffle.partitions", None) is None:
         spark.conf.set("spark.sql.shuffle.partitions", os.cpu_count() or 1)

@@ -46,6 +46,10 @@ class TrackedCounts:
     def _read(self, table: str, schema: str) -> DataFrame:
         return read_deliveries(self.folder / table, schema)
 
+    def starts(self) -> DataFrame:
+        """Per run and partition: the offset at which it began."""
+        return self._read("starts", f"{START_SCHEMA}, run_no int")
+
     def progress(self) -> DataFrame:
         """Per run, batch and partition: the offset range, its records and the batch's total."""
         return self._read("progress", _PROGRESS_SCHEMA)
@@ -57,7 +61,7 @@ class TrackedCounts:
     def _recount_offsets(self) -> DataFrame:
         """Per run and partition, the lowest offset from which any later run started."""
         newest_first = Window.partitionBy(PARTITION).orderBy(F.desc("run_no"))
-        starts = self._read("starts", f"{START_SCHEMA}, run_no int").select(
+        starts = self.starts().select(
             *PARTITION,
             F.min("start_offset").over(newest_first).alias("recount_offset"),
             F.lead("run_no", default=1).over(newest_first).alias("first_run"),

@@ -101,4 +101,6 @@ def group_value_counts(jobs: DataFrame) -> Summary:
         {"n": row_count()},
         lambda records: join_side(records, wanted, ["topic"], spread_by="record_offset"),
     )
-    return replace(counts, partition_by=["group_id"])
+    in_folders = replace(counts, partition_by=["group_id"])
+    # Spark reads an empty folder name back as null.
+    return in_folders.reporting(lambda table: table.fillna({"group_id": ""}))

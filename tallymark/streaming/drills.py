@@ -95,6 +95,6 @@ def run_into_ledger_outage(job: TrackedCounter, log: Log) -> None:
     outage = _LedgerOutage(job.ledger)
     try:
         replace(job, ledger=outage).start(log).awaitTermination()
-    except (StreamingQueryException, ConnectionError):
+    except StreamingQueryException:
         if not outage.was_hit:
             raise

@@ -7,8 +7,9 @@ late records are never dropped, open windows are never held back, and executors
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+import math
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, replace
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
@@ -16,8 +17,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallymark.functions.clock import batch_id, interval_no, interval_start, minute_start
-from tallymark.functions.text import key_text, value_text
-from tallymark.operators import Transform, sketches
+from tallymark.functions.text import decode_text, key_text, value_text
+from tallymark.operators import Transform, activity, sketches
 from tallymark.operators.folds import Folds, contributions, highest, lowest, merge_by, row_count
 from tallymark.schemas import PARTITION, READER
 from tallymark.sources.stream_tables import MergedTable
@@ -31,37 +32,57 @@ def _unchanged(rows: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class Summary:
-    """How a table follows from a stream.
+    """How a result follows from a stream.
 
     ``project`` runs on the stream, ``reduce`` turns a projected delivery into rows shaped like the
-    table's, and ``merge`` combines such rows.
+    stored table's, ``merge`` combines such rows, and ``report`` reads the result off the table.
     """
 
     project: Transform
     merge: Transform
     reduce: Transform = _unchanged
+    report: Transform = _unchanged
     partition_by: Sequence[str] = ()
 
+    def reporting(self, report: Transform) -> Summary:
+        return replace(self, report=report)
+
 
 class SummaryJob:
-    """Keeps a summary of a stream in a folder, and carries on from there when started again."""
+    """Keeps a summary of a stream in a folder, and carries on from there when started again.
+
+    After each delivery, ``on_change`` is given the rows of the result that are new or different.
+    """
 
-    def __init__(self, stream: DataFrame, summary: Summary, output: Folder) -> None:
-        self._rows, self._reduce = summary.project(stream), summary.reduce
+    def __init__(
+        self,
+        stream: DataFrame,
+        summary: Summary,
+        output: Folder,
+        on_change: Callable[[DataFrame], None] | None = None,
+    ) -> None:
+        self._rows, self._summary, self._on_change = summary.project(stream), summary, on_change
         self._checkpoint = output / "checkpoint"
         schema = summary.reduce(empty_table(output.spark, self._rows.schema)).schema
         self.table = MergedTable(output / "table", schema, summary.merge, summary.partition_by)
 
+    def _update(self, rows: DataFrame, delivery: int) -> None:
+        before = self.result() if self._on_change else None
+        self.table.upsert(delivery, self._summary.reduce(rows))
+        if self._on_change:
+            self._on_change(self.result().subtract(before))
+
     def start(self, trigger_seconds: int | None = None) -> StreamingQuery:
-        def upsert(rows: DataFrame, delivery: int) -> None:
-            self.table.upsert(delivery, self._reduce(rows))
+        return each_delivery(self._rows, self._update, self._checkpoint, trigger_seconds)
 
-        return each_delivery(self._rows, upsert, self._checkpoint, trigger_seconds)
+    def result(self) -> DataFrame:
+        """The result over everything delivered so far."""
+        return self._summary.report(self.table.read())
 
     def run(self) -> DataFrame:
-        """Take in what is waiting and return the table."""
+        """Take in what is waiting and return the result."""
         self.start().awaitTermination()
-        return self.table.read()
+        return self.result()
 
 
 def folded(keys: Sequence[Column | str], folds: Folds, prepare: Transform = _unchanged) -> Summary:
@@ -93,38 +114,44 @@ def reader_positions() -> Summary:
     return folded(READER, {**offsets, "n_rows": row_count()}, _having("group_id"))
 
 
-def value_totals(batch_seconds: int) -> Summary:
+def value_totals(batch_seconds: int = 5) -> Summary:
     """All-time counts per topic and value, with the first and last batch that held the value."""
     batch = batch_id(batch_seconds)
     folds = {"n": row_count(), "first_batch": lowest(batch), "last_batch": highest(batch)}
     return folded(["topic", value_text()], folds)
 
 
-def pane_counts(pane_seconds: int) -> Summary:
-    """Counts per value and short interval, from which sliding windows are summed."""
-    pane = interval_start(pane_seconds).alias("pane_start")
-    return folded([pane, value_text()], {"n": row_count()})
+def sliding_counts(window_seconds: int = 60, slide_seconds: int = 15) -> Summary:
+    """Counts per value in overlapping windows. The table holds the panes that they share."""
+    pane = interval_start(math.gcd(window_seconds, slide_seconds)).alias("pane_start")
+    return folded([pane, value_text()], {"n": row_count()}).reporting(
+        lambda panes: activity.sliding_counts(panes, window_seconds, slide_seconds)
+    )
 
 
-def minute_counts() -> Summary:
-    """Counts per topic, minute of arrival and value."""
-    return folded(["topic", minute_start(), value_text()], {"n": row_count()})
+def trends(history_minutes: int = 5, min_count: int = 5, factor: int = 3) -> Summary:
+    """Values whose count in a minute jumps. The table holds counts per topic, minute and value."""
+    return folded(["topic", minute_start(), value_text()], {"n": row_count()}).reporting(
+        lambda minutes: activity.trending(minutes, history_minutes, min_count, factor)
+    )
 
 
-def key_bursts(seconds: int) -> Summary:
-    """When and how often each key of a topic was active within each interval."""
-    keys = ["topic", key_text(), interval_no(seconds).alias("interval")]
-    return folded(keys, {**_arrival_span(), "n_records": row_count()}, _having("record_key"))
+def sessions(gap_seconds: int = 60) -> Summary:
+    """Each key's sessions. The table holds what a key did in each interval as long as the gap."""
+    keys = ["topic", key_text(), interval_no(gap_seconds).alias("interval")]
+    bursts = folded(keys, {**_arrival_span(), "n_records": row_count()}, _having("record_key"))
+    return bursts.reporting(lambda table: activity.sessions(table, gap_seconds))
 
 
-def partition_bursts(seconds: int) -> Summary:
-    """When each partition was active within each interval, and how far it got."""
-    keys = [*PARTITION, interval_no(seconds).alias("interval")]
-    return folded(keys, {**_arrival_span(), "last_offset": highest("record_offset")})
+def silences(min_seconds: int = 300) -> Summary:
+    """Each partition's long silences. The table holds what it did in each interval that long."""
+    keys = [*PARTITION, interval_no(min_seconds).alias("interval")]
+    bursts = folded(keys, {**_arrival_span(), "last_offset": highest("record_offset")})
+    return bursts.reporting(lambda table: activity.silences(table, min_seconds))
 
 
-def newest_records() -> Summary:
-    """Each key's ``newest`` record. A deletion stays, so that no late record revives the key."""
+def latest_values() -> Summary:
+    """Each key's current value. The table keeps deletions, so that no late record revives a key."""
     version = F.struct(
         F.coalesce("record_ts", "arrived_at").alias("updated_at"),
         "arrived_at",
@@ -132,25 +159,48 @@ def newest_records() -> Summary:
         "record_offset",
         value_text(),
     )
-    return folded(["topic", key_text()], {"newest": highest(version)}, _having("record_key"))
 
+    def not_deleted(table: DataFrame) -> DataFrame:
+        values = table.select("topic", "key_text", "newest.value_text", "newest.updated_at")
+        return values.where(F.col("value_text").isNotNull())
 
-def current_values(newest: DataFrame) -> DataFrame:
-    """The keys of a :func:`newest_records` table that are not deleted, with their values."""
-    values = newest.select("topic", "key_text", "newest.value_text", "newest.updated_at")
-    return values.where(F.col("value_text").isNotNull())
+    newest = folded(["topic", key_text()], {"newest": highest(version)}, _having("record_key"))
+    return newest.reporting(not_deleted)
 
 
-def distinct_items(item: Column) -> Summary:
-    """A sketch of the distinct items per topic and minute."""
-    project = partial(sketches.hashed_items, item=item)
-    return Summary(project, sketches.merge_minute_sketches, sketches.minute_sketches)
+def distinct_values() -> Summary:
+    """An estimate of the distinct values per topic and minute. The table holds their sketches."""
+    estimate = F.hll_sketch_estimate("sketch").alias("n_values")
+    return Summary(
+        project=lambda records: sketches.hashed_items(records, decode_text("record_value")),
+        reduce=sketches.minute_sketches,
+        merge=sketches.merge_minute_sketches,
+        report=lambda table: table.select(*sketches.TOPIC_MINUTE, "n_records", estimate),
+    )
 
 
-def frequent_values(share: float) -> Summary:
-    """A fixed number of counters per topic, enough to find the values with the given share."""
+def frequent_values(share: float = 0.01) -> Summary:
+    """The values with a given share of their topic. The table holds a fixed number of counters."""
     return Summary(
-        lambda records: records.select("topic", value_text()),
-        partial(sketches.merge_frequent_values, share=share),
-        partial(sketches.frequent_value_summary, share=share),
+        project=lambda records: records.select("topic", value_text()),
+        reduce=partial(sketches.frequent_value_summary, share=share),
+        merge=partial(sketches.merge_frequent_values, share=share),
+        report=partial(sketches.frequent_values, share=share),
+    )
+
+
+# The summaries of a record stream, by name.
+MONITORS: dict[str, Callable[..., Summary]] = {
+    monitor.__name__: monitor
+    for monitor in (
+        partition_totals,
+        value_totals,
+        sliding_counts,
+        trends,
+        sessions,
+        silences,
+        latest_values,
+        distinct_values,
+        frequent_values,
     )
+}

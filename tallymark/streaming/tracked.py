@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Iterable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -36,7 +36,7 @@ class TrackedCounter:
 
     A group with ledger rows reads exactly the partitions listed there: with ``resume="replay"``
     from the start of their last range, with ``"next"`` from its end. A new group subscribes to
-    ``topics`` (None for all) at the ``offset_reset`` end of the log.
+    ``topics`` (None for all) at the ``offset_reset`` end of the log; with None, it reads nothing.
 
     Counts are stored before their ranges, so the ledger never claims work that is not done, and
     :class:`TrackedCounts` discounts whatever a restart does again.
@@ -48,13 +48,13 @@ class TrackedCounter:
     topics: str | Iterable[str] | None = None
     batch_seconds: int = DEFAULT_BATCH_SECONDS
     resume: str = "replay"
-    offset_reset: str = "latest"
+    offset_reset: str | None = "latest"
     echo: Echo | None = None
 
     def __post_init__(self) -> None:
         if self.resume not in RESUME_MODES:
             raise ValueError(f"resume must be one of {RESUME_MODES}")
-        if self.offset_reset not in OFFSET_RESETS:
+        if self.offset_reset not in (*OFFSET_RESETS, None):
             raise ValueError(f"offset_reset must be one of {OFFSET_RESETS}")
 
     @classmethod
@@ -63,11 +63,15 @@ class TrackedCounter:
         ledger = ParquetLedger.create(folder / "ledger")
         return cls(ledger, TrackedCounts(folder), group_id, **settings)
 
+    def restarted(self) -> TrackedCounter:
+        """The same job, held to what its ledger lists even if that is nothing."""
+        return replace(self, offset_reset=None)
+
     def open_run(self, log: Log) -> TrackedRun:
         """Fix where the next run starts; later changes to ledger or log do not move it."""
         topics = topic_names(self.topics)
         history = self.ledger.read_group(self.group_id)
-        if history.isEmpty():
+        if self.offset_reset and history.isEmpty():
             run_no, starts = self.results.open_run(log.reset_offsets(topics, self.offset_reset))
             # Without these rows, a restart would forget a partition that has stayed quiet.
             placed = starts.rows.withColumn("group_id", F.lit(self.group_id))

@@ -4,9 +4,9 @@ import os
 from pathlib import Path
 
 import pytest
-from pyspark.sql import SparkSession
 
 from tallymark.operators import scans
+from tallymark.session import build_session
 from tallymark.storage import SHARED_FOLDER_SETTING, Folder
 
 BROADCAST_LIMIT = "spark.sql.autoBroadcastJoinThreshold"
@@ -14,19 +14,14 @@ BROADCAST_LIMIT = "spark.sql.autoBroadcastJoinThreshold"
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    session = (
-        SparkSession.builder.master("local[*]")
-        .config("spark.ui.enabled", "false")
-        .config("spark.ui.showConsoleProgress", "false")
-        .config("spark.driver.memory", "6g")
-        .config("spark.buffer.pageSize", "2m")
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
-        .config("spark.sql.codegen.cache.maxEntries", "5000")
-        .config("spark.sql.shuffle.partitions", "8")
+    settings = {
+        "spark.driver.memory": "6g",
+        "spark.buffer.pageSize": "2m",
+        "spark.sql.shuffle.partitions": "8",
         # No result may depend on the session's time zone, so the tests use an awkward one.
-        .config("spark.sql.session.timeZone", "Asia/Kathmandu")
-        .getOrCreate()
-    )
+        "spark.sql.session.timeZone": "Asia/Kathmandu",
+    }
+    session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("OFF")
     if not session.conf.get(SHARED_FOLDER_SETTING, None):
         session.sparkContext.setCheckpointDir(str(tmp_path_factory.mktemp("shared")))

@@ -5,6 +5,7 @@ import pytest
 from tallymark import cli
 from tallymark.plans.catalog import all_jobs
 from tallymark.schemas import MESSAGE_SCHEMA
+from tallymark.streaming.exports import Archive
 from tests.tables import add_file, bag, log_of, record, rows_of, write_dataset
 
 
@@ -56,6 +57,19 @@ def test_publish_and_count(command, folder):
     assert command(f"publish-and-count {places} --group g --once")[-1] == "(a,1)"
 
 
+def test_watch_shows_what_has_changed(command, folder):
+    log_of(folder, [record(0, key=b"k"), record(1, second=9, key=b"k")])
+    printed = command("watch sessions --log ~/log --output ~/out --once --set gap_seconds=5")
+    assert sum(line.endswith(" 1|") for line in printed) == 2
+
+
+def test_a_log_can_be_cleaned_of_retries_and_then_archived(command, folder):
+    log_of(folder, [record(0, made=0), record(1, made=0)])
+    command("drop-retries --log ~/log --output ~/clean --once")
+    command("archive --log ~/clean/kept --output ~/archive --once")
+    assert rows_of(Archive(folder / "archive").read(), "record_offset") == bag((0,))
+
+
 def test_run_passes_typed_settings_and_stores_the_result(command, folder, tmp_path):
     write_dataset(tmp_path / "data", topic_records=[record(0)])
     command("run batch_value_counts --data ~/data --output ~/out --set intervals=2,3")

@@ -3,12 +3,9 @@
 from __future__ import annotations
 
 import random
-from collections import Counter
 
 import pytest
-from pyspark.sql import functions as F
 
-from tallymark.operators import sketches
 from tallymark.schemas import RECORD_COLUMNS, RECORD_SCHEMA
 from tallymark.sources.log import Start
 from tallymark.sources.log_table import LogTable
@@ -19,31 +16,48 @@ from tallymark.streaming.matching import ReplyMatcher, RetryFilter
 from tallymark.streaming.summaries import SummaryJob
 from tests.tables import FIRST_BATCH, at, bag, forget_last_commit, frame, log_of, record, rows_of
 
-SUMMARIES = {
-    "partition totals": summaries.partition_totals,
-    "value totals": lambda: summaries.value_totals(5),
-    "panes": lambda: summaries.pane_counts(15),
-    "minutes": summaries.minute_counts,
-    "key bursts": lambda: summaries.key_bursts(60),
-    "partition bursts": lambda: summaries.partition_bursts(300),
-    "newest records": summaries.newest_records,
-}
 
-
-@pytest.mark.parametrize("name", SUMMARIES)
+@pytest.mark.parametrize("name", summaries.MONITORS)
 def test_a_summary_ignores_cuts_order_and_a_repeated_delivery(folder, name):
-    rng, summary = random.Random(1), SUMMARIES[name]()
+    rng, summary = random.Random(1), summaries.MONITORS[name]()
     payloads = [None, b"", b"a", b"b"]
+    seconds = [rng.choice([0, 50, 900, 900]) + rng.uniform(0, 50) for _ in range(90)]
     records = [
-        record(offset, rng.choice(payloads), rng.uniform(0, 900), key=rng.choice(payloads))
+        record(offset, rng.choice(payloads), seconds[offset], key=rng.choice(payloads))
         for offset in rng.sample(range(90), 90)
     ]
     SummaryJob(log_of(folder, records[:30], records[30:60]).stream(), summary, folder).run()
     forget_last_commit(folder / "checkpoint")
     log = log_of(folder, records[60:])
     table = SummaryJob(log.stream(), summary, folder).run()
-    at_once = summary.merge(summary.project(log.read()))
-    assert Counter(table.collect()) == Counter(at_once.collect())
+    at_once = summary.report(summary.merge(summary.reduce(summary.project(log.read()))))
+    assert rows_of(table) == rows_of(at_once) != bag()
+
+
+def test_an_alert_is_raised_once_and_again_when_it_changes(folder):
+    log = log_of(
+        folder,
+        [record(0), record(0, second=299, partition=1)],
+        [record(1, second=300, partition=1)],
+        [record(1, second=310)],
+        [record(2, second=320)],
+    )
+    alerts = []
+
+    def note(changed):
+        alerts.append(rows_of(changed, "silent_until", "ongoing"))
+
+    SummaryJob(log.stream(), summaries.silences(300), folder, note).run()
+    assert alerts == [bag(), bag((at(300), True)), bag((at(310), False)), bag()]
+
+
+@pytest.mark.parametrize(("window", "slide"), [(25, 10), (4, 10)])
+def test_windows_need_not_be_a_multiple_of_their_slide(folder, window, slide):
+    seconds = [0, 3.9, 4, 9, 24.9, 25]
+    log = log_of(folder, [record(n, second=second) for n, second in enumerate(seconds)])
+    counts = SummaryJob(log.stream(), summaries.sliding_counts(window, slide), folder).run()
+    sizes = {at(s): sum(s <= t < s + window for t in seconds) for s in range(-50, 50, slide)}
+    assert rows_of(counts, "window_start", "n") == bag(*(item for item in sizes.items() if item[1]))
 
 
 def test_a_late_record_neither_overwrites_nor_revives(folder):
@@ -52,18 +66,17 @@ def test_a_late_record_neither_overwrites_nor_revives(folder):
         [record(0, b"new", key=b"kept", made=50), record(1, None, key=b"deleted", made=50)],
         [record(2, b"old", 9, key=b"kept", made=10), record(3, b"old", 9, key=b"deleted", made=10)],
     )
-    table = SummaryJob(log.stream(), summaries.newest_records(), folder).run()
-    assert rows_of(summaries.current_values(table)) == bag(("t", "kept", "new", at(50)))
+    table = SummaryJob(log.stream(), summaries.latest_values(), folder).run()
+    assert rows_of(table) == bag(("t", "kept", "new", at(50)))
 
 
 def test_sketches_merge_across_deliveries(folder):
     values = [b"", *(b"%d" % number for number in range(30_000))]
     parts = [values[:20_000], values[10_000:]]
     log = log_of(folder, *([record(n, value) for n, value in enumerate(part)] for part in parts))
-    table = SummaryJob(log.stream(), summaries.distinct_items(F.col("record_value")), folder).run()
-    estimate, size = table.select(F.hll_sketch_estimate("sketch"), F.length("sketch")).first()
-    assert estimate == pytest.approx(len(values), rel=0.03)
-    assert size < 17_000
+    job = SummaryJob(log.stream(), summaries.distinct_values(), folder)
+    assert job.run().first().n_values == pytest.approx(len(values), rel=0.03)
+    assert len(job.table.read().first().sketch) < 17_000
 
 
 def test_frequent_values_are_found_with_a_bounded_summary(folder):
@@ -73,9 +86,9 @@ def test_frequent_values_are_found_with_a_bounded_summary(folder):
         for burst, n_noise in [([None] * 400, 440), ([], 840), ([], 840), ([b"late"] * 400, 440)]
     ]
     log = log_of(folder, *([record(0, value) for value in values] for values in deliveries))
-    counters = SummaryJob(log.stream(), summaries.frequent_values(0.1), folder).run()
-    assert counters.count() <= 41
-    found = rows_of(sketches.frequent_values(counters, 0.1), "value_text", "topic_total")
+    job = SummaryJob(log.stream(), summaries.frequent_values(0.1), folder)
+    found = rows_of(job.run(), "value_text", "topic_total")
+    assert job.table.read().count() <= 41
     assert found == bag(("steady", 4000), (None, 4000), ("late", 4000))
 
 
