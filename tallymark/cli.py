@@ -43,7 +43,8 @@ def _open_log(spark: SparkSession, args: Arguments, **table_settings) -> Log:
 
 def _open_ledger(spark: SparkSession, args: Arguments) -> Ledger:
     if args.ledger.startswith("jdbc:"):
-        return JdbcLedger(spark, args.ledger, args.ledger_table, dict(args.jdbc_option)).create()
+        settings = args.ledger_table, dict(args.jdbc_option), args.connections
+        return JdbcLedger(spark, args.ledger, *settings).create()
     return ParquetLedger.create(Folder(spark, args.ledger))
 
 
@@ -240,6 +241,7 @@ def _add_tracking_options(command: argparse.ArgumentParser) -> None:
     add("--group", required=True, help="consumer group")
     add("--ledger", required=True, help="Parquet folder or JDBC URL")
     add("--ledger-table", default=JdbcLedger.table, help="table name in a JDBC database")
+    add("--connections", type=positive_number, default=1, help="parallel JDBC connections")
     add("--batch-seconds", type=positive_number, default=DEFAULT_BATCH_SECONDS)
     add("--resume", choices=RESUME_MODES, default="replay", help="reread the last batch, or not")
     _add_pairs(command, "--jdbc-option", "connection property, such as user")

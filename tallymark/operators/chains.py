@@ -12,6 +12,8 @@ import heapq
 import sys
 from collections import defaultdict
 from collections.abc import Iterator
+from dataclasses import replace
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -21,10 +23,10 @@ from pyspark.sql import functions as F
 
 from tallymark.operators.scans import has_large_key
 from tallymark.schemas import READER
-from tallymark.storage import store
+from tallymark.storage import Stored, store
 
 # The widths of the blocks, as powers of two, that come before the last pass over a whole reader.
-BLOCK_BITS = (16, 28, 40, 52)
+BLOCK_BITS = range(16, 64, 8)
 
 LINK_COLUMNS = ["from_offset", "end_offset", "n_links"]
 Link = tuple[int, int, int]
@@ -98,14 +100,24 @@ def _shorten(links: DataFrame, start_block: Column, end_block: Column) -> DataFr
     )
 
 
+def _widest_even_blocks(links: Stored, choices: range) -> int:
+    """The widest blocks of which none is too large, so that sparse offsets make no tiny groups."""
+    for bits, wider in pairwise(choices):
+        blocked = links.rows.withColumn("block", F.shiftright("from_offset", wider))
+        if has_large_key(replace(links, rows=blocked), [*READER, "block"]):
+            return bits
+    return choices[-1]
+
+
 def longest_chains(ranges: DataFrame) -> DataFrame:
     """For each reader, the furthest offset that exact chains reach from its lowest range."""
     links = store(ranges.distinct().withColumn("n_links", F.lit(1).cast("bigint")))
-    for bits in BLOCK_BITS:
-        if not has_large_key(links, READER):
-            break
+    choices = BLOCK_BITS
+    while choices and has_large_key(links, READER):
+        bits = _widest_even_blocks(links, choices)
         blocks = (F.shiftright(end, bits) for end in ("from_offset", "end_offset"))
         links = store(_shorten(links.rows, *blocks))
+        choices = choices[choices.index(bits) + 1 :]
     chains = _shorten(links.rows, F.lit(0), F.lit(0))
     furthest = ranges.groupBy(READER).agg(F.max("end_offset").alias("furthest"))
     return chains.join(furthest, READER).select(

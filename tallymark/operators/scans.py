@@ -20,6 +20,8 @@ from tallymark.storage import Stored, store
 OFFSET_BLOCK_BITS = 11
 # A block spans 2**24 microseconds, about 17 seconds.
 TIME_BLOCK_BITS = 24
+# Where a key has too many blocks, 2**16 of them make a block of the next level.
+UPPER_BLOCK_BITS = 16
 # A stored table whose largest key has no more rows than this needs no blocks.
 MAX_WINDOW_ROWS = 2**17
 
@@ -47,7 +49,7 @@ class Order:
     def of_blocks(self) -> Order:
         """The order of the blocks themselves."""
         bits_left = self.position_bits - self.block_bits
-        return replace(self, position=self.block, block_bits=16, position_bits=bits_left)
+        return Order(self.block, UPPER_BLOCK_BITS, self.leading, bits_left)
 
 
 def offset_order(position: str = "record_offset") -> Order:
@@ -164,6 +166,7 @@ def probe(
         facts = facts.join(F.broadcast(asked_blocks), block, "left_semi")
     if not asked_blocks.where(F.col("_n_facts") > MAX_WINDOW_ROWS).isEmpty():
         facts = merge_by(facts, [*block, position], folds)
+    # At one position a question sorts before the facts, which puts them on its onward side.
     timeline = (
         facts.unionByName(points.distinct(), allowMissingColumns=True)
         .unionByName(seeds, allowMissingColumns=True)

@@ -11,6 +11,8 @@ DEFAULTS = {
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Unlike the default INT96, this type has statistics by which a scan skips old records.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # A live job builds and compiles the same plans for every delivery; these make that cheap.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "2000",

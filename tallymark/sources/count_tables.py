@@ -50,6 +50,10 @@ class TrackedCounts:
         """Per run and partition: the offset at which it began."""
         return self._read("starts", f"{START_SCHEMA}, run_no int")
 
+    def began_on_empty_log(self) -> bool:
+        """Whether there were runs, none of which found a partition to start in."""
+        return (self.folder / "starts").count_entries() > 0 and self.starts().isEmpty()
+
     def progress(self) -> DataFrame:
         """Per run, batch and partition: the offset range, its records and the batch's total."""
         return self._read("progress", _PROGRESS_SCHEMA)

@@ -100,9 +100,9 @@ class Folder:
         """The N of a folder called ``label=N``."""
         return int(self.path.rpartition("=")[2])
 
-    def read(self, schema: str | StructType, **options) -> DataFrame:
+    def read(self, schema: str | StructType) -> DataFrame:
         """Read Parquet with a declared schema."""
-        return self.spark.read.schema(schema).options(**options).parquet(self.path)
+        return self.spark.read.schema(schema).parquet(self.path)
 
     def measured(self, schema: str | StructType) -> Stored:
         """Read Parquet and measure it, for use as the side table of a join."""
@@ -236,8 +236,8 @@ class Stored:
         return self.size_in_bytes <= settings.autoBroadcastJoinThreshold()
 
 
-def store(rows: DataFrame, folder: Folder | None = None) -> Stored:
-    """Compute rows once and keep them in the given folder, or in shared scratch space."""
-    folder = folder or scratch_folder(rows.sparkSession) / "rows"
+def store(rows: DataFrame) -> Stored:
+    """Compute rows once and keep them in shared scratch space."""
+    folder = scratch_folder(rows.sparkSession) / "rows"
     folder.write(rows)
     return folder.measured(rows.schema)

@@ -1,4 +1,4 @@
-"""The resumable counting job, whose only memory is its ledger."""
+"""The resumable counting job, which restarts from its ledger."""
 
 from __future__ import annotations
 
@@ -18,7 +18,7 @@ from tallymark.operators.reports import progress_lines, progress_text, with_batc
 from tallymark.schemas import PARTITION, RECORD_ID
 from tallymark.sources.count_tables import TrackedCounts
 from tallymark.sources.ledger import Ledger, ParquetLedger
-from tallymark.sources.log import OFFSET_RESETS, Log, Start
+from tallymark.sources.log import OFFSET_RESETS, Log, Start, Topics
 from tallymark.sources.stream_tables import append_delivery
 from tallymark.storage import Folder, scratch_folder
 from tallymark.streaming.counting import DEFAULT_BATCH_SECONDS, echo_counts
@@ -72,12 +72,19 @@ class TrackedCounter:
         topics = topic_names(self.topics)
         history = self.ledger.read_group(self.group_id)
         if self.offset_reset and history.isEmpty():
-            run_no, starts = self.results.open_run(log.reset_offsets(topics, self.offset_reset))
-            # Without these rows, a restart would forget a partition that has stayed quiet.
-            placed = starts.rows.withColumn("group_id", F.lit(self.group_id))
-            self.ledger.append(idle_rows(placed, "start_offset"))
-            return TrackedRun(self, run_no, Start(topics, starts))
-
+            return self._subscribe(log, topics)
+        return self._resume(history, topics)
+
+    def _subscribe(self, log: Log, topics: Topics) -> TrackedRun:
+        # An empty log leaves no ledger row to resume from, yet all that has come since is due.
+        offset_reset = "earliest" if self.results.began_on_empty_log() else self.offset_reset
+        run_no, starts = self.results.open_run(log.reset_offsets(topics, offset_reset))
+        # Without these rows, a restart would forget a partition that has stayed quiet.
+        placed = starts.rows.withColumn("group_id", F.lit(self.group_id))
+        self.ledger.append(idle_rows(placed, "start_offset"))
+        return TrackedRun(self, run_no, Start(topics, starts))
+
+    def _resume(self, history: DataFrame, topics: Topics) -> TrackedRun:
         run_no, starts = self.results.open_run(start_offsets(history, self.resume))
         if topics:
             listed = starts.rows.where(F.col("topic").isin(*topics)).agg(F.collect_set("topic"))

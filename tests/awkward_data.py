@@ -16,7 +16,7 @@ PARTITIONS = [(topic, number) for topic in TOPICS for number in (0, 2, 10)]
 GROUPS = ["counter-main", "Counter-Main", "counter-main ", "archive-all", "console-tail", ""]
 PAYLOADS = [
     *(None, b"", b"a", b"A", b"a ", b"a b", b"null", b"two\nlines", b"\x00"),
-    *(text.encode() for text in ("é", "é", "�", "￿", "\U0001f600")),
+    *(text.encode() for text in ("\u00e9", "e\u0301", "\ufffd", "\uffff", "\U0001f600")),
     *(b"\xff", b"\xfe", b"\xff\xfe", b"a\xe6\x97", b"\xed\xa0\x80"),
 ]
 

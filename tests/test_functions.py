@@ -26,7 +26,8 @@ def test_decoding_replaces_what_a_standard_decoder_replaces(spark, payloads):
 
 
 def test_only_invalid_bytes_are_malformed(spark):
-    payloads = [None, b"", "�".encode(), b"\xff"]
+    # The stray byte is made up for the test.
+    payloads = [None, b"", "\ufffd".encode(), b"\xff"]
     assert evaluate(spark, text.is_malformed("x"), "binary", payloads) == [False] * 3 + [True]
 
 

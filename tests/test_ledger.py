@@ -38,6 +38,7 @@ def test_appends_come_back_unchanged_and_groups_match_exactly(spark, ledger):
         ledger.append(frame(spark, STORED_SCHEMA, rows))
     assert rows_of(ledger.read()) == bag(*ODD_ROWS)
     assert rows_of(ledger.read_group("g")) == bag(*ODD_ROWS[:2])
+    # An attempt at SQL injection, made up for the test.
     assert ledger.read_group("g' OR 'a' = 'a").isEmpty()
 
 

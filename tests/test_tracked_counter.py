@@ -75,6 +75,13 @@ def test_a_quiet_partition_survives_a_restart_and_a_new_one_is_not_read(spark, f
     assert "no position in ['other']" in caplog.text
 
 
+def test_a_group_that_began_on_an_empty_log_misses_nothing_while_it_is_stopped(folder):
+    job = counter(folder, offset_reset="latest")
+    job.start(log_of(folder)).awaitTermination()
+    job.start(log_of(folder, [record(0)])).awaitTermination()
+    assert counts(job) == {(0, "a"): 1}
+
+
 def test_a_failed_ledger_write_fails_the_stream(folder, monkeypatch):
     log = log_of(folder, [record(0)])
     run = counter(folder).open_run(log)
