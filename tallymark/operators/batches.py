@@ -20,6 +20,8 @@ from tallymark.storage import store
 
 # A long run of numbers is generated in pieces of this length, so that no row holds a huge array.
 PIECE_LENGTH = 4_096
+# A live job sees no more batches than this at once.
+SHORT_SPAN = 64
 
 
 def span_of(rows: DataFrame, column: str = "batch_id") -> range:
@@ -119,6 +121,10 @@ def offset_ranges(activity: DataFrame, span: range, starts: DataFrame | None = N
             (start - 1).alias("last_offset"),
         )
         activity = activity.unionByName(just_before)
+    if len(span) > SHORT_SPAN:
+        # A few busy rows can become very many idle ones, which adaptive coalescing cannot foresee.
+        n_tasks = activity.sparkSession.sparkContext.defaultParallelism
+        activity = activity.repartition(n_tasks, *PARTITION)
 
     in_turn = Window.partitionBy(PARTITION).orderBy("batch_id")
     partition = in_turn.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)

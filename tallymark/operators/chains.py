@@ -12,8 +12,6 @@ import heapq
 import sys
 from collections import defaultdict
 from collections.abc import Iterator
-from dataclasses import replace
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -21,9 +19,10 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallymark.operators.scans import has_large_key
+from tallymark.operators import scans
+from tallymark.operators.joins import join_side
 from tallymark.schemas import READER
-from tallymark.storage import Stored, store
+from tallymark.storage import store
 
 # The widths of the blocks, as powers of two, that come before the last pass over a whole reader.
 BLOCK_BITS = range(16, 64, 8)
@@ -96,28 +95,41 @@ def _shorten(links: DataFrame, start_block: Column, end_block: Column) -> DataFr
     return (
         placed.unionByName(entries, allowMissingColumns=True)
         .groupBy(*READER, "block")
-        .applyInArrow(_shorten_block, links.schema.toNullable())
+        .applyInArrow(_shorten_block, links.select(*READER, *LINK_COLUMNS).schema.toNullable())
     )
 
 
-def _widest_even_blocks(links: Stored, choices: range) -> int:
-    """The widest blocks of which none is too large, so that sparse offsets make no tiny groups."""
-    for bits, wider in pairwise(choices):
-        blocked = links.rows.withColumn("block", F.shiftright("from_offset", wider))
-        if has_large_key(replace(links, rows=blocked), [*READER, "block"]):
-            return bits
-    return choices[-1]
+def _block(offset: str) -> Column:
+    return F.call_function("shiftright", F.col(offset), F.col("bits"))
+
+
+def _block_widths(links: DataFrame, narrowest: int) -> DataFrame:
+    """Each reader's widest blocks that all fit a task, so that sparse offsets make no tiny ones."""
+    choices = [bits for bits in BLOCK_BITS if bits >= narrowest]
+    fits = (F.col("largest") <= scans.MAX_WINDOW_ROWS) | (F.col("bits") == narrowest)
+    return (
+        links.groupBy(*READER, F.shiftright("from_offset", narrowest))
+        .agg(F.min("from_offset").alias("from_offset"), F.count("*").alias("n"))
+        .withColumn("bits", F.explode(F.lit(choices)))
+        .groupBy(*READER, "bits", _block("from_offset"))
+        .agg(F.sum("n").alias("n"))
+        .groupBy(*READER, "bits")
+        .agg(F.max("n").alias("largest"))
+        .where(fits)
+        .groupBy(READER)
+        .agg(F.max("bits").alias("bits"))
+    )
 
 
 def longest_chains(ranges: DataFrame) -> DataFrame:
     """For each reader, the furthest offset that exact chains reach from its lowest range."""
     links = store(ranges.distinct().withColumn("n_links", F.lit(1).cast("bigint")))
-    choices = BLOCK_BITS
-    while choices and has_large_key(links, READER):
-        bits = _widest_even_blocks(links, choices)
-        blocks = (F.shiftright(end, bits) for end in ("from_offset", "end_offset"))
-        links = store(_shorten(links.rows, *blocks))
-        choices = choices[choices.index(bits) + 1 :]
+    for narrowest in BLOCK_BITS:
+        if not scans.has_large_key(links, READER):
+            break
+        widths = store(_block_widths(links.rows, narrowest))
+        sized = join_side(links.rows, widths, READER, spread_by="from_offset")
+        links = store(_shorten(sized, _block("from_offset"), _block("end_offset")))
     chains = _shorten(links.rows, F.lit(0), F.lit(0))
     furthest = ranges.groupBy(READER).agg(F.max("end_offset").alias("furthest"))
     return chains.join(furthest, READER).select(

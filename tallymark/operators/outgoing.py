@@ -13,7 +13,7 @@ from tallymark.functions.topics import is_legal_topic
 from tallymark.operators.joins import join_side
 from tallymark.operators.scans import number_rows, offset_order
 from tallymark.schemas import PARTITION
-from tallymark.storage import Stored, store
+from tallymark.storage import Stored
 
 # Gives outgoing messages a partition_id and a record_offset. It is told each partition's log_end
 # when publishing began, null for a partition made since, and the number n_sent to it from then on.
@@ -61,8 +61,8 @@ def in_turn(new_topic_partitions: int = 2) -> Placement:
 
     def place(outgoing: DataFrame, ends: Stored) -> DataFrame:
         seat = F.row_number().over(Window.partitionBy("topic").orderBy("partition_id")) - 1
-        seats = store(ends.rows.dropna().select(*PARTITION, "log_end", seat.alias("seat")))
-        topics = store(
+        seats = ends.derived(ends.rows.dropna().select(*PARTITION, "log_end", seat.alias("seat")))
+        topics = ends.derived(
             ends.rows.groupBy("topic").agg(
                 F.nullifzero(F.count("log_end")).alias("n_seats"), F.sum("n_sent").alias("n_sent")
             )

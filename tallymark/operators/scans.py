@@ -8,7 +8,7 @@ seeded with one row that sums up the other blocks. The seeds come from the same
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -117,7 +117,7 @@ def running(
     before, after = before or {}, after or {}
     shares = contributions({**before, **after})
     if isinstance(table, Stored):
-        table = replace(table, rows=table.rows.select("*", *shares))
+        table = table.derived(table.rows.select("*", *shares))
         return _scan_stored(table, keys, order, before, after)
     return _scan_blocks(table.select("*", *shares), keys, order, before, after)
 

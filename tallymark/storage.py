@@ -229,6 +229,10 @@ class Stored:
     rows: DataFrame
     size_in_bytes: int
 
+    def derived(self, rows: DataFrame) -> Stored:
+        """Rows made from these, at most one from each, for which the same measure still serves."""
+        return Stored(rows, self.size_in_bytes)
+
     @property
     def fits_broadcast(self) -> bool:
         """Whether the files are within ``spark.sql.autoBroadcastJoinThreshold``."""
