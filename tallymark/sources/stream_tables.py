@@ -17,10 +17,8 @@ from tallymark.functions.clock import interval_no
 from tallymark.operators import Transform
 from tallymark.storage import Folder, OwnFolders, empty_table
 
-# A table is rewritten with every delivery while it is smaller than this. A larger one waits until
-# the changes beside it have reached a quarter of its size, or have become this many.
-ALWAYS_REWRITE_BYTES = 256 * 2**20
-MAX_WAITING_CHANGES = 32
+# A table, or a part of one, that is no larger than this is rewritten with every delivery.
+ALWAYS_REWRITE_BYTES = 128 * 2**20
 
 
 def append_delivery(table: Folder, delivery: int, rows: DataFrame) -> DataFrame:
@@ -42,8 +40,10 @@ def read_deliveries(table: Folder, schema: str) -> DataFrame:
 class MergedTable:
     """A table with one row per key, into which each delivery is upserted by ``merge``.
 
-    ``merge`` must reduce any mix of table rows and changes to table rows, in any order. The table
-    is its newest ``snapshot=N`` folder together with the later ``changes=N`` folders, if any.
+    ``merge`` must reduce any mix of table rows and changes to table rows, in any order. A small
+    table is simply rewritten. A large one consists of parts called ``deliveries=FIRST-LAST``, and a
+    part is rewritten only once the later ones outweigh it. The number of parts, and of rewrites of
+    any row, thus grows with the logarithm of the table's size.
     """
 
     folder: Folder
@@ -53,39 +53,48 @@ class MergedTable:
     always_rewrite_bytes: int = ALWAYS_REWRITE_BYTES
     _own: OwnFolders = field(default_factory=OwnFolders, init=False)
 
-    def _parts(self) -> dict[int, Folder]:
-        snapshots = self.folder.numbers("snapshot")
-        if not snapshots:
-            return {}
-        newest = snapshots[-1]
-        later = [number for number in self.folder.numbers("changes") if number > newest]
-        parts = {newest: self.folder / f"snapshot={newest}"}
-        return parts | {number: self.folder / f"changes={number}" for number in later}
+    def _part(self, first: int, last: int) -> Folder:
+        return self.folder / f"deliveries={first}-{last}"
+
+    def _spans(self) -> list[tuple[int, int]]:
+        """The first and last delivery of each part that no later one has absorbed, oldest first."""
+        names = (name.partition("=")[2].split("-") for name in self.folder.names("deliveries=*"))
+        spans: list[tuple[int, int]] = []
+        for last, first in sorted((int(last), int(first)) for first, last in names):
+            spans = [*(span for span in spans if span[1] < first), (first, last)]
+        return spans
 
     def _union(self, parts: Iterable[Folder], *more: DataFrame) -> DataFrame:
         return reduce(DataFrame.unionByName, [*(part.read(self.schema) for part in parts), *more])
 
-    def _rewrite_is_due(self, snapshot: Folder, *changes: Folder) -> bool:
-        waiting = sum(part.size_in_bytes() for part in changes)
-        affordable = max(self.always_rewrite_bytes, 4 * waiting)
-        return len(changes) >= MAX_WAITING_CHANGES or snapshot.size_in_bytes() <= affordable
+    def _n_left_alone(self, parts: Sequence[Folder]) -> int:
+        sizes = [part.size_in_bytes() for part in parts]
+        for place, size in enumerate(sizes):
+            if size <= max(self.always_rewrite_bytes, sum(sizes[place + 1 :])):
+                return place
+        return len(parts)
 
     def upsert(self, delivery: int, changes: DataFrame) -> None:
         """Insert the delivery's new keys and update the existing ones, all or nothing."""
-        numbered = self._parts()
-        if any(number >= delivery for number in numbered):
+        spans = self._spans()
+        newest = spans[-1][1] if spans else -1
+        if delivery == newest:
             return
-        parts = list(numbered.values())
-        if not parts or self._rewrite_is_due(*parts):
-            target, rows = self.folder / f"snapshot={delivery}", self._union(parts, changes)
-        else:
-            target, rows = self.folder / f"changes={delivery}", changes
-        self._own.commit(target, self.merge(rows), self.partition_by)
+        if delivery < newest:
+            raise ValueError(f"{self.folder.path} is ahead of its stream; was the checkpoint lost?")
+        parts = [self._part(*span) for span in spans]
+        n_kept = self._n_left_alone(parts)
+        target = self._part(spans[n_kept][0] if spans[n_kept:] else delivery, delivery)
+        merged = self.merge(self._union(parts[n_kept:], changes))
+        self._own.commit(target, merged, self.partition_by)
         # The version before stays for the sake of whoever is reading it.
         self._own.retire_all_but([*parts, target])
 
+    def is_new(self) -> bool:
+        return not self._spans()
+
     def read(self) -> DataFrame:
-        parts = list(self._parts().values())
+        parts = [self._part(*span) for span in self._spans()]
         if not parts:
             return empty_table(self.folder.spark, self.schema)
         rows = self._union(parts)

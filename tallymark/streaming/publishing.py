@@ -10,13 +10,22 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallymark.operators.outgoing import encode, is_accepted
-from tallymark.sources.log import Log
-from tallymark.sources.stream_tables import append_delivery
+from tallymark.sources.log import Log, Sender
+from tallymark.sources.stream_tables import MergedTable
 from tallymark.storage import Folder, Stored, store
 from tallymark.streaming.runner import each_delivery
 from tallymark.streaming.tracked import TrackedCounter
 
 
+def _not_in(done: MergedTable, messages: DataFrame) -> DataFrame:
+    """The messages not handled before. Numbers mostly rise, so the scan skips nearly all files."""
+    if done.is_new():
+        return messages
+    low, high = messages.agg(F.min("message_id"), F.max("message_id")).first()
+    nearby = done.read().where(F.col("message_id").between(low, high))
+    return messages.join(nearby, "message_id", "left_anti")
+
+
 @dataclass(frozen=True)
 class Publisher:
     """Sends each ``message_id`` once, and keeps what cannot be sent under ``rejected``.
@@ -42,38 +51,31 @@ class Publisher:
     def publish(self, messages: DataFrame) -> str:
         """Publish a table, and return the name under which it was sent."""
         name = uuid.uuid4().hex
-        outgoing = store(self._screen(messages)).rows
-        self._set_aside(outgoing, name)
-        self.log.sender()(outgoing.where(is_accepted()), name)
+        self._send(messages, self.log.sender(), name)
         return name
 
-    def _set_aside(self, outgoing: DataFrame, name: str) -> None:
-        rejected = self.output / f"rejected/segment={name}"
-        if not rejected.exists():
-            rejected.commit(outgoing.where(~is_accepted()))
-
-    def _not_yet_taken(self, messages: DataFrame) -> DataFrame:
-        taken = self.output / "taken"
-        if not taken.count_entries():
-            return messages
-        low, high = messages.agg(F.min("message_id"), F.max("message_id")).first()
-        nearby = taken.read("message_id bigint").where(F.col("message_id").between(low, high))
-        return messages.join(nearby, "message_id", "left_anti")
+    def _send(self, messages: DataFrame, send: Sender, name: str) -> DataFrame:
+        outgoing = store(self._screen(messages)).rows
+        rejected, aside = outgoing.where(~is_accepted()), self.output / f"rejected/segment={name}"
+        if not (aside.exists() or rejected.isEmpty()):
+            aside.commit(rejected)
+        send(outgoing.where(is_accepted()), name)
+        return outgoing
 
     def start(self, messages: DataFrame, trigger_seconds: int | None = None) -> StreamingQuery:
         """Publish a stream, carrying on from the last run with the same output.
 
-        A delivery's new messages are stored under ``taken`` before they are sent, so a retry sends
-        the same ones under the same name. A log table ignores that repeat; Kafka gets it again.
+        Message numbers are noted after sending, so a crash in between sends the same messages again
+        under the same name. A log table ignores that repeat; Kafka gets it.
         """
         send = self.log.sender()
+        numbers = messages.select("message_id").schema
+        done = MergedTable(self.output / "done", numbers, lambda rows: rows.distinct())
 
         def handle(rows: DataFrame, delivery: int) -> None:
-            fresh = self._screen(self._not_yet_taken(rows))
-            outgoing = append_delivery(self.output / "taken", delivery, fresh)
             stream_id = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-            self._set_aside(outgoing, f"{stream_id}-{delivery}")
-            send(outgoing.where(is_accepted()), f"{stream_id}-{delivery}")
+            outgoing = self._send(_not_in(done, rows), send, f"{stream_id}-{delivery}")
+            done.upsert(delivery, outgoing.select("message_id"))
 
         return each_delivery(messages, handle, self.output / "checkpoint", trigger_seconds)
 

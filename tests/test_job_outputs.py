@@ -149,6 +149,6 @@ def test_unusable_seek_requests_are_quarantined(run):
 def test_configured_jobs_are_stored_apart_and_bad_ones_reported(run):
     jobs = [("a", "t", None), ("b", "t", 60), ("c", "t", 0), ("d", " ,", 5)]
     _, out = run("configured_stream_counts", topic_records=LOG, job_settings=jobs)
-    assert (out / "table/snapshot=0").names("group_id=*") == ["group_id=a", "group_id=b"]
+    assert (out / "table/deliveries=0-0").names("group_id=*") == ["group_id=a", "group_id=b"]
     refused = (out / "rejected_jobs/run_no=1").read("group_id string, rejection string")
     assert rows_of(refused) == bag(("c", "bad_interval"), ("d", "no_topic"))

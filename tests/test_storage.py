@@ -65,22 +65,25 @@ def test_a_repeated_delivery_is_appended_once(spark, folder):
 @pytest.mark.parametrize("always_rewrite_bytes", [0, 2**30])
 def test_upserts_add_up_and_repeats_change_nothing(spark, folder, always_rewrite_bytes):
     filler = [(f"key {number * 7919}", number) for number in range(3000)]
-    deliveries = [[("a", 1), ("a", 1), *filler], [("a", 3), (None, 1)], [(None, 4), ("b", 1)]]
+    deliveries = [[("a", 1), ("a", 1), *filler], [("a", 3)], [(None, 4), ("b", 1)], [(None, 1)]]
     table = totals_table(folder, always_rewrite_bytes=always_rewrite_bytes)
     assert table.read().isEmpty()
-    for number in (0, 1, 1, 2, 2, 0):
+    for number in (0, 1, 1, 2, 3, 3):
         table.upsert(number, frame(spark, TOTALS, deliveries[number]))
     assert rows_of(table.read()) == bag(("a", 5), (None, 5), ("b", 1), *filler)
-    assert folder.numbers("changes") == ([] if always_rewrite_bytes else [1, 2])
+    in_use = {Path(file).parent.name.partition("=")[2] for file in table.read().inputFiles()}
+    assert in_use == ({"0-3"} if always_rewrite_bytes else {"0-0", "1-3"})
+    with pytest.raises(ValueError, match="checkpoint lost"):
+        table.upsert(0, frame(spark, TOTALS, []))
 
 
-def test_a_run_retires_only_the_snapshots_it_wrote_itself(spark, folder):
+def test_a_run_retires_only_the_versions_it_wrote_itself(spark, folder):
     changes = frame(spark, TOTALS, [("a", 1)])
     totals_table(folder).upsert(0, changes)
     restarted = totals_table(folder)
     for number in (1, 2, 3):
         restarted.upsert(number, changes)
-    assert folder.numbers("snapshot") == [0, 2, 3]
+    assert folder.names("*") == [f"deliveries=0-{last}" for last in (0, 2, 3)]
 
 
 def test_a_timeline_recalls_only_the_neighbouring_slots(spark, folder):
