@@ -26,8 +26,9 @@ def encode(messages: DataFrame, keyed: bool = True, limits: Stored | None = None
     ``limits`` are topic settings; a topic without a ``max_message_bytes`` there has no limit.
     """
     key = encode_text("message_key") if keyed else F.lit(None).cast("binary")
+    number = F.coalesce("message_id", F.raise_error("every message needs a message_id"))
     outgoing = messages.select(
-        "message_id",
+        number.alias("message_id"),
         "topic",
         key.alias("record_key"),
         encode_text("message_value").alias("record_value"),

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from concurrent.futures import Future
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -71,13 +72,16 @@ class Publisher:
         send = self.log.sender()
         numbers = messages.select("message_id").schema
         done = MergedTable(self.output / "done", numbers, lambda rows: rows.distinct())
+        # The stream's id lasts across restarts, but is known only once the stream is under way.
+        stream_id: Future[str] = Future()
 
         def handle(rows: DataFrame, delivery: int) -> None:
-            stream_id = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-            outgoing = self._send(_not_in(done, rows), send, f"{stream_id}-{delivery}")
+            outgoing = self._send(_not_in(done, rows), send, f"{stream_id.result()}-{delivery}")
             done.upsert(delivery, outgoing.select("message_id"))
 
-        return each_delivery(messages, handle, self.output / "checkpoint", trigger_seconds)
+        query = each_delivery(messages, handle, self.output / "checkpoint", trigger_seconds)
+        stream_id.set_result(query.id)
+        return query
 
 
 def publish_while_counting(

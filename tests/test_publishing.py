@@ -1,8 +1,12 @@
 from __future__ import annotations
 
+import pytest
+from pyspark.errors import StreamingQueryException
+
 from tallymark.operators.outgoing import by_key
 from tallymark.schemas import MESSAGE_SCHEMA, RECORD_SCHEMA, TOPIC_SETTINGS_SCHEMA
 from tallymark.sources.log_table import PUBLISHED_SCHEMA, LogTable
+from tallymark.sources.stream_tables import MergedTable
 from tallymark.storage import store
 from tallymark.streaming.publishing import Publisher, publish_while_counting
 from tallymark.streaming.tracked import TrackedCounter
@@ -69,6 +73,36 @@ def test_a_stream_sends_each_message_once_despite_repeats_and_a_crash(folder):
     assert rejected(folder) == bag((0, "bad_topic"))
 
 
+def test_a_crash_between_sending_and_noting_it_sends_nothing_twice(folder, monkeypatch):
+    log, queue = LogTable.create(folder / "log"), folder / "queue"
+    add_file(queue, MESSAGE_SCHEMA, [message(1)])
+
+    def crash(self, delivery, changes):
+        raise OSError("power cut")
+
+    with monkeypatch.context() as broken, pytest.raises(StreamingQueryException, match="power cut"):
+        broken.setattr(MergedTable, "upsert", crash)
+        Publisher(log, folder).start(queue.stream(MESSAGE_SCHEMA)).awaitTermination()
+    assert places(log) == bag((1, 0, 0))
+    Publisher(log, folder).start(queue.stream(MESSAGE_SCHEMA)).awaitTermination()
+    assert places(log) == bag((1, 0, 0))
+
+
+def test_another_publishers_delivery_is_not_taken_for_a_repeat(folder):
+    log = LogTable.create(folder / "log")
+    for number in (1, 2):
+        home = folder / f"publisher-{number}"
+        add_file(home / "queue", MESSAGE_SCHEMA, [message(number)])
+        Publisher(log, home).start((home / "queue").stream(MESSAGE_SCHEMA)).awaitTermination()
+    assert places(log) == bag((1, 0, 0), (2, 0, 1))
+
+
+def test_a_message_without_a_number_fails_the_publish(spark, folder):
+    publisher = Publisher(LogTable.create(folder / "log"), folder)
+    with pytest.raises(Exception, match="needs a message_id"):
+        publisher.publish(frame(spark, MESSAGE_SCHEMA, [message(None)]))
+
+
 def test_counting_while_publishing_leaves_the_ledger_at_each_partitions_end(spark, folder):
     messages = frame(spark, MESSAGE_SCHEMA, [message(number) for number in range(5)])
     counter = TrackedCounter.in_folder(folder, "g", topics="t")
