@@ -13,7 +13,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallymark.functions.clock import batch_id, floor_div
+from tallymark.functions.clock import batch_id, interval_no
 from tallymark.functions.text import value_text
 from tallymark.schemas import PARTITION
 from tallymark.storage import store
@@ -22,6 +22,8 @@ from tallymark.storage import store
 PIECE_LENGTH = 4_096
 # A live job sees no more batches than this at once.
 SHORT_SPAN = 64
+# The most batches that are counted side by side in one row.
+MAX_COUNTERS = 16
 
 
 def span_of(rows: DataFrame, column: str = "batch_id") -> range:
@@ -53,18 +55,35 @@ def value_counts(records: DataFrame, batch_seconds: int) -> DataFrame:
 
 
 def value_counts_by_interval(records: DataFrame, intervals: Sequence[int]) -> DataFrame:
-    """Value counts for several batch lengths, all summed from one count of the log."""
-    step = math.gcd(*intervals)
-    finest = value_counts(records, step)
-
-    def at_length(seconds: int) -> DataFrame:
-        counts = finest
-        if seconds != step:
-            longer_batch = floor_div(F.col("batch_id"), seconds // step).alias("batch_id")
-            counts = finest.groupBy(longer_batch, "value_text").agg(F.sum("n").alias("n"))
-        return counts.select(F.lit(seconds).alias("batch_seconds"), "*")
-
-    return reduce(DataFrame.unionByName, map(at_length, sorted(set(intervals))))
+    """Value counts for several batch lengths.
+
+    The batches of all lengths line up after a common cycle. While that holds few of them, each
+    gets a counter in one row per cycle and value, so one scan and one shuffle serve all lengths.
+    """
+    intervals, cycle = sorted(set(intervals)), math.lcm(*intervals)
+    if intervals[0] < 1:
+        raise ValueError(f"a batch must last at least one second, not {intervals[0]}")
+    if sum(cycle // seconds for seconds in intervals) > MAX_COUNTERS:
+        apart = (value_counts_by_interval(records, [seconds]) for seconds in intervals)
+        return reduce(DataFrame.unionByName, apart)
+
+    counters = [
+        F.struct(
+            F.lit(seconds).alias("batch_seconds"),
+            (F.col("cycle") * (cycle // seconds) + start // seconds).alias("batch_id"),
+            F.count_if(F.col("second").between(start, start + seconds - 1)).alias("n"),
+        )
+        for seconds in intervals
+        for start in range(0, cycle, seconds)
+    ]
+    return (
+        records.withColumn("second", F.pmod(F.unix_seconds("arrived_at"), F.lit(cycle)))
+        .groupBy(interval_no(cycle).alias("cycle"), value_text())
+        .agg(F.array(*counters).alias("counters"))
+        .select("value_text", F.inline("counters"))
+        .where(F.col("n") > 0)
+        .select("batch_seconds", "batch_id", "value_text", "n")
+    )
 
 
 def with_idle_batches(per_batch: DataFrame) -> DataFrame:

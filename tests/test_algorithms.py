@@ -1,4 +1,4 @@
-"""Chains, components, balancing, clustering and forecasting on inputs built to be hard."""
+"""Counts, chains, components, balancing, clustering and forecasts on inputs built to be hard."""
 
 from __future__ import annotations
 
@@ -11,7 +11,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tallymark.functions.clock import instant
-from tallymark.operators import balancing, clustering, commits, sketches, traffic
+from tallymark.operators import balancing, batches, clustering, commits, sketches, traffic
 from tallymark.operators.chains import longest_chains
 from tallymark.operators.migration import migration_units
 from tallymark.schemas import COMMIT_SCHEMA, RECORD_SCHEMA
@@ -20,6 +20,15 @@ from tests.tables import at, bag, frame, record, rows_of
 RANGES = "group_id string, topic string, partition_id bigint, from_offset bigint, end_offset bigint"
 
 
+@pytest.mark.parametrize("intervals", [(2, 3, 3), (7, 3600)])
+def test_counts_for_any_mix_of_batch_lengths(spark, intervals):
+    seconds = [-2e9, -0.5, 0, 1.999, 2, 3, 3, 3599, 3600]
+    records = frame(spark, RECORD_SCHEMA, [record(0, None, second) for second in seconds])
+    expected = Counter((n, at(s).timestamp() // n, None) for n in set(intervals) for s in seconds)
+    counts = batches.value_counts_by_interval(records, intervals)
+    assert rows_of(counts) == bag(*((*key, n) for key, n in expected.items()))
+
+
 def walk(ranges):
     start = min(ranges)[0]
     fewest = {start: 0}

@@ -38,6 +38,11 @@ def test_counting_reads_two_columns_and_shuffles_partial_counts_once(data, plan_
     assert plan.count("hashpartitioning") == 1
 
 
+def test_counting_two_batch_lengths_takes_one_shuffle(data, plan_of):
+    plan = plan_of(batches.value_counts_by_interval(data.records, (5, 15)))
+    assert plan.count("hashpartitioning") == 1
+
+
 def test_a_preview_is_cut_down_before_it_is_shuffled_by_batch(data, plan_of):
     plan = plan_of(reports.preview(batches.value_counts(data.records, 15)))
     assert "row_number(), 11, Partial" in plan
