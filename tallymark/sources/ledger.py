@@ -14,8 +14,8 @@ from tallymark.schemas import LEDGER_COLUMNS
 from tallymark.session import runs_in_one_process
 from tallymark.storage import Folder, empty_table
 
-# Existing ledgers call the partition column "prtition", as PARTITION is reserved in SQL.
-# New ledgers keep that name, and every spelling here can be read.
+# Existing ledgers spell the partition column "prtition". New ones keep that name, and every
+# spelling here can be read.
 PARTITION_SPELLINGS = ("prtition", "partition", "partition_id")
 STORED_SCHEMA = (
     "group_id string, topic string, prtition bigint, from_offset bigint, end_offset bigint"
@@ -118,7 +118,8 @@ class JdbcLedger(Ledger):
             return _from_stored(self._scan())
         quote = "`" if self.url.startswith(("jdbc:mysql:", "jdbc:mariadb:")) else '"'
         # Offsets share the rows out evenly, where ranges of partitions would follow the hot one.
-        share = f"ABS(MOD({quote}{self._column('from_offset')}{quote}, {self.connections}))"
+        offset = f"COALESCE({quote}{self._column('from_offset')}{quote}, 0)"
+        share = f"ABS(MOD({offset}, {self.connections}))"
         return _from_stored(self._scan([f"{share} = {n}" for n in range(self.connections)]))
 
     def read_group(self, group_id: str) -> DataFrame:

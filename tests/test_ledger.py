@@ -15,6 +15,7 @@ ODD_ROWS = [
     ("G", "t", 1, 2**62, 2**62 + 1),
     ("g ", "t", 1, -7, None),
     (None, "é", 2, 3, 1),
+    ("", "t", 2, None, None),
 ]
 
 
