@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from tallymark.functions.clock import floor_div
 from tallymark.operators.folds import highest, lowest, row_count
-from tallymark.operators.joins import join_side
+from tallymark.operators.joins import join_partitions, join_side
 from tallymark.operators.positions import start_offsets
 from tallymark.operators.scans import number_rows, offset_order, probe
 from tallymark.schemas import PARTITION, READER, RECORD_ID
-from tallymark.storage import store
+from tallymark.storage import Stored, store
 
 
 def locate(starts: DataFrame, records: DataFrame) -> DataFrame:
@@ -54,10 +54,22 @@ def consumer_lag(ledger: DataFrame, records: DataFrame) -> DataFrame:
     )
 
 
+def _number_unread(records: DataFrame, backlogs: Stored) -> DataFrame:
+    """Give each record that some reader still needs its ``record_no`` within the partition."""
+    slowest = backlogs.rows.groupBy(PARTITION).agg(
+        F.min("start_offset").alias("start_offset"), F.min("n_read").alias("n_read")
+    )
+    unread = join_partitions(records.select(RECORD_ID), backlogs.derived(slowest)).where(
+        F.col("record_offset") >= F.col("start_offset")
+    )
+    numbered = number_rows(unread, PARTITION, offset_order(), "place")
+    return numbered.select(*RECORD_ID, (F.col("n_read") + F.col("place")).alias("record_no"))
+
+
 def catch_up_batches(starts: DataFrame, records: DataFrame, batch_records: int) -> DataFrame:
     """Cut each reader's backlog into offset ranges of ``batch_records`` records, holes or not.
 
-    The log is numbered once for all readers. A reader's cuts are the records whose number has a
+    Records are numbered once for all readers. A reader's cuts are the records whose number has a
     certain remainder, so the join yields one row per batch rather than per reader and record.
     """
     if batch_records < 1:
@@ -69,7 +81,7 @@ def catch_up_batches(starts: DataFrame, records: DataFrame, batch_records: int)
         .select(*READER, "start_offset", "n_read", "n_unread", "log_end")
         .withColumn("phase", F.pmod("n_read", size))
     )
-    numbered = number_rows(records.select(RECORD_ID), PARTITION, offset_order(), "record_no")
+    numbered = _number_unread(records, backlogs)
     phased = numbered.withColumn("phase", F.pmod(F.col("record_no") + 1, size))
 
     n_taken, n_unread = F.col("record_no") + 1 - F.col("n_read"), F.col("n_unread")

@@ -20,11 +20,29 @@ from tallymark.storage import store
 
 
 def offset_gaps(records: DataFrame) -> DataFrame:
-    """The holes between a partition's neighbouring offsets, and when records resumed."""
-    offset, gap_from = F.col("record_offset"), F.col("gap_from")
-    places = records.select(*RECORD_ID, "arrived_at")
+    """The holes between a partition's neighbouring offsets, and when records resumed.
+
+    Holes between blocks of offsets show in the blocks' ends, and a block's count tells whether it
+    has any inside. Only the records of such blocks are compared one by one.
+    """
+    order = offset_order()
+    block, offset, gap_from = [order.block, *PARTITION], F.col("record_offset"), F.col("gap_from")
+    places = order.with_block(records.select(*RECORD_ID, "arrived_at"))
+    blocks = store(
+        places.groupBy(block).agg(
+            F.min(offset).alias("record_offset"),
+            F.min_by("arrived_at", offset).alias("arrived_at"),
+            (F.max(offset) + 1).alias("end"),
+            F.count("*").alias("n"),
+        )
+    )
+    between = running(blocks, PARTITION, order.of_blocks(), before={"gap_from": highest("end")})
+
+    holed = store(blocks.rows.where(F.col("n") < F.col("end") - offset).select(block))
+    previous = F.lag(offset).over(Window.partitionBy(block).orderBy(offset))
+    inside = join_side(places, holed, block, "left_semi").withColumn("gap_from", previous + 1)
     return (
-        running(places, PARTITION, offset_order(), before={"gap_from": highest(offset + 1)})
+        between.unionByName(inside, allowMissingColumns=True)
         .where(gap_from < offset)
         .select(
             *PARTITION,

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from functools import partial
 
 import pytest
 
@@ -58,8 +59,11 @@ def test_assigned_offsets_reach_the_log_scan(spark, data, plan_of):
     assert "EqualTo(topic,t)" in plan and "GreaterThanOrEqual(record_offset,70)" in plan
 
 
-def test_a_window_over_records_never_spans_a_whole_partition(data, plan_of):
-    plan = plan_of(profiles.offset_gaps(data.records))
+@pytest.mark.parametrize(
+    "profile", [profiles.offset_gaps, partial(profiles.lateness_profile, late_seconds=60)]
+)
+def test_a_window_over_records_never_spans_a_whole_partition(data, plan_of, profile):
+    plan = plan_of(profile(data.records))
     groups = re.findall(r"windowspecdefinition\(([^()]*), record_offset#\d+L ASC", plan)
     assert groups and all("_record_offset_block" in group for group in groups)
 
