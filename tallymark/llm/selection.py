@@ -14,10 +14,10 @@ def row_key(id_col: str, *content: str) -> Column:
 
 
 def take_copies(docs: DataFrame, key: Column, decisions: DataFrame) -> DataFrame:
-    """Return each document as many times as was decided, with all its columns.
+    """Return documents as many times as was decided, with all their columns.
 
-    ``decisions`` has ``key`` and ``copies`` for every row of ``docs``. Rows that share a key are
-    interchangeable, and deal the sum of their copies out among themselves. Texts move once.
+    ``decisions`` has ``key`` and ``copies``. Rows that share a key are interchangeable: as many of
+    them as the key has decisions deal the sum of its copies out among themselves. Texts move once.
     """
     wanted = (
         decisions.groupBy("key")
@@ -26,6 +26,6 @@ def take_copies(docs: DataFrame, key: Column, decisions: DataFrame) -> DataFrame
     )
     keyed = docs.select(key.alias("key"), F.struct(*map(column_named, docs.columns)).alias("row"))
     turn = F.row_number().over(Window.partitionBy("key").orderBy("key"))
-    share = F.floor((F.col("copies") + F.col("twins") - turn) / F.col("twins")).cast("int")
-    dealt = keyed.join(wanted, "key").select("row", share.alias("share"))
-    return dealt.select("row", F.explode(positions(F.col("share")))).select("row.*")
+    dealt = keyed.join(wanted, "key").withColumn("turn", turn).where("turn <= twins")
+    share = F.expr("int((copies + twins - turn) DIV twins)")
+    return dealt.select("row", F.explode(positions(share))).select("row.*")
