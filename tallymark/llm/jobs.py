@@ -6,20 +6,71 @@ and ``pages.parquet`` (``page_id``, ``url``, ``html``).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import os
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallymark.llm import mixing, quality, sharding
+from tallymark.llm import language, mixing, pii, quality, sharding, simhash, url_filter
+from tallymark.llm.bpe import BytePairTokenizer
 from tallymark.llm.expressions import or_empty, with_fields
+from tallymark.llm.line_templates import TemplateTree
+from tallymark.llm.segmentation import unigram_model
+from tallymark.llm.url_filter import ALLOW, BLOCK, UrlRule
 
 SOURCE_WEIGHT_CYCLE = (5, 2, 1)
 RECORD_HEADER_BYTES = 8
+RANK_FILE = "byte_bpe_50k.tiktoken"
+URL_RULES = (
+    UrlRule(BLOCK, "net"),
+    UrlRule(ALLOW, "example.net", "/en/"),
+    UrlRule(BLOCK, "example.com", "/de/"),
+    UrlRule(ALLOW, "org", "/fr/"),
+)
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
+def load_tokenizer(folder: str | None = None) -> BytePairTokenizer:
+    """The tokenizer of ``RANK_FILE`` in a folder; by default the one that TOKENIZER_DIR names."""
+    return BytePairTokenizer.from_file(os.path.join(folder or os.environ["TOKENIZER_DIR"], RANK_FILE))
+
+
+def token_digests(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Encode and decode each text, and give its token count and digests of the ids and bytes."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    coded = with_fields(docs, load_tokenizer(tokenizer_dir).round_trip(F.col("text")))
+    return coded.select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def language_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predict each document's language, having learned from the two thirds not ``held_out``."""
+    fold = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3
+    docs = read_table(spark, data_dir, "documents").withColumn("held_out", fold.eqNullSafe(1))
+    model = language.fit(docs.where(~F.col("held_out")))
+    return model.identify(docs).select("doc_id", "held_out", "lang_pred", "score")
+
+
+def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each text without the lines whose templates recur across documents."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return TemplateTree().drop_lines(docs, count_col="n_dropped_lines")
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's SimHash in hex, and the smallest id among its near duplicates."""
+    classes = simhash.near_duplicate_classes(read_table(spark, data_dir, "documents"))
+    return classes.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mix the sources with weights 5, 2, 1 in turn, and tell how many words each document gives."""
     docs = read_table(spark, data_dir, "documents")
@@ -55,3 +106,34 @@ def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     base_failed = quality.is_too_short(n_words) | quality.is_repetitive(n_repeated, n_words)
     verdicts = {"base_failed": base_failed, "kept": ~base_failed & F.col("failed_rule").isNull()}
     return measured.withColumns(verdicts).drop("text", "failed_rule")
+
+
+def personal_data_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count each text's pattern spans by kind, digest them, and list them with the model's spans."""
+    docs = read_table(spark, data_dir, "documents")
+    model = pii.fit(pii.bootstrap_examples(docs))
+    found = with_fields(docs, F.struct(model.find(F.col("text")).alias("spans")))
+    by_pattern = F.filter("spans", lambda span: span["by_pattern"])
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter(by_pattern, lambda span: span["kind"] == kind)).cast("long")
+
+    def listed(spans: Column) -> Column:
+        entries = F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
+        return F.array_join(entries, ",")
+
+    return found.select(
+        "doc_id",
+        *(count(kind).alias(f"n_{kind}") for kind in pii.PATTERN_KINDS),
+        F.sha2(listed(by_pattern), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
+
+
+def url_verdicts(
+    spark: SparkSession, data_dir: str, rules: Sequence[UrlRule] = URL_RULES
+) -> DataFrame:
+    """Allow or block every page by its URL. The pages' own text supplies the vocabulary."""
+    pages = read_table(spark, data_dir, "pages")
+    text = url_filter.visible_text(F.col("html"))
+    return url_filter.judge(pages, rules, unigram_model(pages, text, url_filter.UNWANTED_WORDS))

@@ -89,13 +89,7 @@ class TemplateTree:
         return keyed.join(drops, "key", "left").select(F.inline(F.array(row)))
 
     def _recurring(self, docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-        content = or_empty(F.col(text_col)).cast("binary")
-
-        def parser(texts: pa.Array) -> pa.Array:
-            parsed = [list(_parse(text, self.depth, self.max_fields)) for text in texts.to_pylist()]
-            return pa.array(parsed, _PARSED_ARROW)
-
-        parsed = in_batches(content, lambda: parser, _PARSED_TYPE)
+        parsed = _parsed_lines(F.col(text_col), self.depth, self.max_fields)
         per_text = docs.select(row_key(id_col, text_col).alias("key"), parsed.alias("lines"))
         lines = store(per_text.select("key", F.inline_outer("lines"))).rows.dropna(subset="line")
 
@@ -151,6 +145,14 @@ def _spread(lines: DataFrame, *columns: str) -> DataFrame:
     )
 
 
+def _parsed_lines(text: Column, depth: int, max_fields: int) -> Column:
+    def parser(texts: pa.Array) -> pa.Array:
+        parsed = [list(_parse(content, depth, max_fields)) for content in texts.to_pylist()]
+        return pa.array(parsed, _PARSED_ARROW)
+
+    return in_batches(or_empty(text).cast("binary"), lambda: parser, _PARSED_TYPE)
+
+
 def _parse(text: bytes, depth: int, max_fields: int) -> Iterator[tuple]:
     """For each line with a token: its number, and hashes of its leaf, its tokens and its fields."""
     for number, line in enumerate(text.split(b"\n")):
