@@ -182,5 +182,9 @@ def _located(url: Column) -> list[Column]:
 
 
 def _tokens() -> Column:
-    """The words of a tokenized URL, marked so that one in the host differs from one in the path."""
-    return F.concat("host_words", F.transform("path_words", lambda word: F.concat(F.lit("/"), word)))
+    """The words of a tokenized URL, marked so that one in the host differs from one in the path.
+
+    A word counts once per URL, so that one endlessly repeating name cannot tilt a whole class.
+    """
+    in_path = F.transform("path_words", lambda word: F.concat(F.lit("/"), word))
+    return F.array_union("host_words", in_path)
