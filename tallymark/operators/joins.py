@@ -34,26 +34,31 @@ def join_side(
     keys: Sequence[str],
     how: str = "inner",
     spread_by: str | None = None,
+    like: DataFrame | None = None,
 ) -> DataFrame:
     """Join a large table or a stream to a side table; ``how`` is inner, left, semi or anti.
 
     The side is broadcast only if its measured size allows. Otherwise both are shuffled, and the
     column ``spread_by`` deals the rows of each hot key out over copies of that key's side rows.
-    A stream cannot be looked at in advance, so all its keys are taken to be hot.
+    A stream cannot be looked at in advance. Its hot keys are those of the stored rows ``like`` it,
+    and without any, all its keys are taken to be hot.
     """
     if side.fits_broadcast:
         return rows.join(F.broadcast(side.rows), list(keys), how)
+    # Left to itself, Spark would go by the compressed size and might broadcast after all.
     if spread_by is None:
-        return rows.join(side.rows, list(keys), how)
-    n_salts = F.when(_is_hot(rows, keys), SALTS).otherwise(1)
+        return rows.join(side.rows.hint("merge"), list(keys), how)
+    n_salts = F.when(_is_hot(rows if like is None else like, keys), SALTS).otherwise(1)
     dealt = rows.withColumn("_salt", F.pmod(F.hash(spread_by), n_salts))
     copies = side.rows.withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
-    return dealt.join(copies, [*keys, "_salt"], how).drop("_salt")
+    return dealt.join(copies.hint("merge"), [*keys, "_salt"], how).drop("_salt")
 
 
-def join_partitions(records: DataFrame, side: Stored, how: str = "inner") -> DataFrame:
+def join_partitions(
+    records: DataFrame, side: Stored, how: str = "inner", like: DataFrame | None = None
+) -> DataFrame:
     """Join records to a table that is keyed by topic and partition."""
-    return join_side(records, side, PARTITION, how, spread_by="record_offset")
+    return join_side(records, side, PARTITION, how, spread_by="record_offset", like=like)
 
 
 def _at_scale(cell: str) -> Column:

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallymark.operators.folds import Folds, contributions, highest, merge_by, row_count
-from tallymark.storage import Stored, store
+from tallymark.storage import Stored, fits_broadcast, store
 
 # A block spans 2**11 offsets, few enough for a window's in-memory buffer.
 OFFSET_BLOCK_BITS = 11
@@ -162,8 +162,8 @@ def probe(
     seeds = _scan_stored(totals, keys, order.of_blocks(), below, onward).where("_asked")
 
     asked_blocks = totals.rows.where("_asked")
-    if asked.fits_broadcast or totals.fits_broadcast:
-        facts = facts.join(F.broadcast(asked_blocks), block, "left_semi")
+    if fits_broadcast(asked_blocks.select(block)):
+        facts = facts.join(F.broadcast(asked_blocks.select(block)), block, "left_semi")
     if not asked_blocks.where(F.col("_n_facts") > MAX_WINDOW_ROWS).isEmpty():
         facts = merge_by(facts, [*block, position], folds)
     # At one position a question sorts before the facts, which puts them on its onward side.

@@ -15,12 +15,18 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import BooleanType, DatetimeType, NumericType, StructType
 
 from tallymark.session import runs_in_one_process
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# By default Spark's file source skips any file that is a week older than the newest it has seen.
+NO_FILE_EXPIRES = {"maxFileAge": "3650000d"}
+
+# What a row takes in Spark's memory format besides the content of its strings, bytes and nests.
+BYTES_PER_FIELD = 8
+
 _scope: ContextVar[list[Folder] | None] = ContextVar("scratch_scope", default=None)
 
 
@@ -114,7 +120,7 @@ class Folder:
         if self.is_file():
             # The file source accepts a single file only when a glob names it.
             path = (self.parent / f"{{{self._location.getName()}}}").path
-        reader = self.spark.readStream.schema(schema).options(**options)
+        reader = self.spark.readStream.schema(schema).options(**NO_FILE_EXPIRES | options)
         return reader.parquet(path, recursiveFileLookup=self.is_segmented())
 
     def write(
@@ -134,8 +140,8 @@ class Folder:
             staging.write(rows, partition_by=partition_by)
             staging.move_to(self)
 
-    def add_files(self, rows: DataFrame) -> None:
-        """Append rows to a flat Parquet folder.
+    def add_files(self, rows: DataFrame, prefix: str = "") -> None:
+        """Append rows to a flat Parquet folder, file by file, with a prefix to the files' names.
 
         Spark's append mode lets concurrent writers share, and clear, one temporary folder. Here
         each writer has its own, so any number of jobs can append at once.
@@ -143,7 +149,7 @@ class Folder:
         with self.staging() as staging:
             staging.write(rows)
             for name in staging.names("*.parquet"):
-                (staging / name).move_to(self / name)
+                (staging / name).move_to(self / f"{prefix}{name}")
 
     @contextmanager
     def staging(self) -> Iterator[Folder]:
@@ -233,11 +239,29 @@ class Stored:
         """Rows made from these, at most one from each, for which the same measure still serves."""
         return Stored(rows, self.size_in_bytes)
 
-    @property
+    @cached_property
     def fits_broadcast(self) -> bool:
-        """Whether the files are within ``spark.sql.autoBroadcastJoinThreshold``."""
-        settings = self.rows.sparkSession._jsparkSession.sessionState().conf()
-        return self.size_in_bytes <= settings.autoBroadcastJoinThreshold()
+        """Whether the rows are small enough to broadcast. Large files need no closer look."""
+        return self.size_in_bytes <= _broadcast_limit(self.rows) and fits_broadcast(self.rows)
+
+
+def _broadcast_limit(rows: DataFrame) -> int:
+    return rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether the decoded rows are within ``spark.sql.autoBroadcastJoinThreshold``.
+
+    This scans them. File sizes cannot tell, since Parquet may pack a row into a fraction of a byte.
+    """
+    fixed_width = (NumericType, BooleanType, DatetimeType)
+    contents = [
+        F.zeroifnull(F.octet_length(rows[place].cast("string")))
+        for place, field in enumerate(rows.schema)
+        if not isinstance(field.dataType, fixed_width)
+    ]
+    width = sum(contents, F.lit(BYTES_PER_FIELD * (len(rows.columns) + 1)).cast("bigint"))
+    return (rows.agg(F.sum(width)).first()[0] or 0) <= _broadcast_limit(rows)
 
 
 def store(rows: DataFrame) -> Stored:
