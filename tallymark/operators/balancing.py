@@ -2,10 +2,19 @@
 
 from __future__ import annotations
 
+import sys
+from collections.abc import Iterator
+from functools import partial
+from itertools import accumulate
+
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallymark.operators.folds import row_count
+from tallymark.operators.joins import join_side
+from tallymark.operators.scans import OFFSET_BLOCK_BITS, Order, running
 from tallymark.schemas import PARTITION
 from tallymark.storage import store
 
@@ -28,31 +37,40 @@ def hand_out(loads: list[int], size: int, count: int) -> list[int]:
     return shares
 
 
+def _seat_limits(n_readers: int, sizes: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each size, largest first, the running total of the readers' shares of its partitions."""
+    loads = [0] * n_readers
+    for batch in sizes:
+        limits = []
+        for size, count in zip(batch["n_records"].to_pylist(), batch["count"].to_pylist()):
+            shares = hand_out(loads, size, count)
+            loads = [load + share * size for load, share in zip(loads, shares)]
+            limits.append(list(accumulate(shares)))
+        yield pa.record_batch({"n_records": batch["n_records"], "seat_limits": limits})
+
+
 def assign_readers(records: DataFrame, n_readers: int) -> DataFrame:
     """Give partitions, largest first, to whichever reader is lightest at the time.
 
     No reader then exceeds the lightest by more than its own smallest partition. The rule is
-    sequential, so it is applied to the distinct sizes alone, of which N records allow fewer than
-    sqrt(2N). Spark then matches the partitions of each size to the readers' shares.
+    sequential, so one task streams through the distinct sizes alone, of which N records allow fewer
+    than sqrt(2N), and holds only the readers' loads. Partitions are ranked and seated in parallel.
     """
-    partitions = store(records.groupBy(PARTITION).agg(F.count("*").alias("n_records"))).rows
-    sizes = sorted(partitions.groupBy("n_records").count().collect(), reverse=True)
-
-    loads, plan = [0] * n_readers, []
-    for size, count in sizes:
-        shares = hand_out(loads, size, count)
-        loads = [load + share * size for load, share in zip(loads, shares)]
-        plan.append({"n_records": size, "shares": shares})
-    schema = pa.schema({"n_records": pa.int64(), "shares": pa.list_(pa.int32())})
-    readers = F.transform("shares", lambda share, reader: F.array_repeat(reader, share))
-    seats = records.sparkSession.createDataFrame(pa.Table.from_pylist(plan, schema)).select(
-        "n_records", F.posexplode(F.flatten(readers)).alias("seat", "reader_no")
+    partitions = store(records.groupBy(PARTITION).agg(F.count("*").alias("n_records")))
+    sizes = partitions.rows.groupBy("n_records").count().repartition(1)
+    limits = sizes.sortWithinPartitions(F.desc("n_records")).mapInArrow(
+        partial(_seat_limits, n_readers), "n_records bigint, seat_limits array<bigint>"
     )
+    order = Order("partition_id", OFFSET_BLOCK_BITS, leading=("topic",))
+    ranked = running(partitions, ["n_records"], order, before={"seat": row_count()})
+    reader = F.size(F.filter("seat_limits", lambda limit: limit <= F.zeroifnull("seat")))
+    seated = join_side(ranked, store(limits), ["n_records"], spread_by="seat")
+    seated = store(seated.withColumn("reader_no", reader)).rows
+    # One row per reader.
+    loads = seated.groupBy("reader_no").agg(F.sum("n_records").alias("reader_load"))
+    loaded = seated.join(F.broadcast(loads), "reader_no")
+    return loaded.select(*PARTITION, "n_records", "reader_no", "reader_load")
 
-    seat = F.row_number().over(Window.partitionBy("n_records").orderBy(PARTITION)) - 1
-    reader_load = F.lit(loads).cast("array<bigint>")[F.col("reader_no")]
-    return (
-        partitions.withColumn("seat", seat)
-        .join(seats, ["n_records", "seat"])
-        .select(*PARTITION, "n_records", "reader_no", reader_load.alias("reader_load"))
-    )
+
+# Tasks carry the helpers with them, so executors need no copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

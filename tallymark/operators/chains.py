@@ -4,6 +4,7 @@ This is a shortest-path search in a graph whose nodes are offsets and whose edge
 A chain may have millions of links, so it is not walked link by link. Each block of offsets replaces
 its ranges by shortcuts from where chains enter it to where they leave it, and the shortcuts are
 shortened again in ever wider blocks, until what is left of each reader fits one task.
+Joins remove the links that no best chain can use, and search whatever is too large for a task.
 """
 
 from __future__ import annotations
@@ -16,16 +17,18 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tallymark.operators import scans
 from tallymark.operators.joins import join_side
 from tallymark.schemas import READER
-from tallymark.storage import store
+from tallymark.storage import Stored, store
 
 # The widths of the blocks, as powers of two, that come before the last pass over a whole reader.
 BLOCK_BITS = range(16, 64, 8)
+# No block or reader with more links than this is searched in Python.
+MAX_GROUP_LINKS = 2**18
 
 LINK_COLUMNS = ["from_offset", "end_offset", "n_links"]
 Link = tuple[int, int, int]
@@ -83,10 +86,13 @@ def _shorten_block(block: pa.Table) -> pa.Table:
     return pa.table(result)
 
 
-def _shorten(links: DataFrame, start_block: Column, end_block: Column) -> DataFrame:
-    """Run one pass. A link that leaves its block tells the block it lands in of that entry."""
+def _shorten(
+    links: DataFrame, start_block: Column, end_block: Column, chosen: Column | None = None
+) -> DataFrame:
+    """Run one pass over the ``chosen`` links. Any link that enters a block tells it of that entry."""
     leaves = start_block != end_block
     placed = links.withColumns({"block": start_block, "leaves": leaves})
+    placed = placed if chosen is None else placed.where(chosen)
     entries = (
         links.where(leaves)
         .select(*READER, end_block.alias("block"), F.col("end_offset").alias("from_offset"))
@@ -121,16 +127,78 @@ def _block_widths(links: DataFrame, narrowest: int) -> DataFrame:
     )
 
 
-def longest_chains(ranges: DataFrame) -> DataFrame:
-    """For each reader, the furthest offset that exact chains reach from its lowest range."""
-    links = store(ranges.distinct().withColumn("n_links", F.lit(1).cast("bigint")))
+def _crowds(links: DataFrame, keys: list[str]) -> Stored:
+    crowded = links.groupBy(keys).count().where(F.col("count") > MAX_GROUP_LINKS)
+    return store(crowded.select(*keys, F.lit(True).alias("crowded")))
+
+
+def _shorten_blocks(links: DataFrame, narrowest: int) -> DataFrame:
+    """Shorten each block that fits a task, and leave the links of the others as they are."""
+    sized = join_side(links, store(_block_widths(links, narrowest)), READER, spread_by="from_offset")
+    block, crowded = [*READER, "block"], F.col("crowded").isNotNull()
+    sized = sized.withColumn("block", _block("from_offset"))
+    marked = join_side(sized, _crowds(sized, block), block, "left", spread_by="end_offset")
+    shortened = _shorten(marked, F.col("block"), _block("end_offset"), chosen=~crowded)
+    return shortened.unionByName(marked.where(crowded).select(shortened.columns))
+
+
+def _origins(links: DataFrame) -> DataFrame:
+    return links.groupBy(READER).agg(F.min("from_offset").alias("from_offset"))
+
+
+def _pruned(links: DataFrame) -> DataFrame:
+    """Drop links that nothing leads to, and of an offset's dead ends all but the furthest."""
+    start, end = [*READER, "from_offset"], [*READER, "end_offset"]
+    arrivals = store(_origins(links).union(links.select(end)).distinct())
+    departures = store(links.select(start).distinct().toDF(*end).withColumn("goes_on", F.lit(True)))
+    entered = join_side(links, arrivals, start, "left_semi", "end_offset")
+    marked = join_side(entered, departures, end, "left", "from_offset", like=links)
+    return _best(marked.groupBy(*start, F.when(F.col("goes_on"), F.col("end_offset"))))
+
+
+def _best(links: GroupedData) -> DataFrame:
+    """Of each group of links with a common start, the furthest; among equals, the shortest."""
+    best = links.agg(F.max(F.struct("end_offset", (-F.col("n_links")).alias("merit"))).alias("best"))
+    n_links = (-F.col("best.merit")).alias("n_links")
+    return best.select(*READER, "from_offset", "best.end_offset", n_links)
+
+
+def _search_by_joins(links: DataFrame) -> DataFrame:
+    """Each reader's best chain, by extending all newly improved chains by one link per step."""
+    start, end = [*READER, "from_offset"], [*READER, "end_offset"]
+    first_links = join_side(links, store(_origins(links)), start, spread_by="end_offset")
+    known = improved = store(first_links)
+    while not improved.rows.isEmpty():
+        tips = improved.rows.select(*end, "from_offset", "n_links").toDF(*start, "origin", "so_far")
+        longer = join_side(links, improved.derived(tips), start, spread_by="end_offset").select(
+            *end, F.col("origin").alias("from_offset"), F.expr("so_far + n_links AS n_links")
+        )
+        earlier = known.rows.withColumn("before", F.col("n_links"))
+        known = store(
+            longer.unionByName(earlier, allowMissingColumns=True)
+            .groupBy(*end, "from_offset")
+            .agg(F.min("n_links").alias("n_links"), F.min("before").alias("before"))
+        )
+        improved = known.derived(known.rows.where("NOT n_links <=> before"))
+    return _best(known.rows.groupBy(start))
+
+
+def _best_chains(links: Stored) -> DataFrame:
     for narrowest in BLOCK_BITS:
         if not scans.has_large_key(links, READER):
-            break
-        widths = store(_block_widths(links.rows, narrowest))
-        sized = join_side(links.rows, widths, READER, spread_by="from_offset")
-        links = store(_shorten(sized, _block("from_offset"), _block("end_offset")))
-    chains = _shorten(links.rows, F.lit(0), F.lit(0))
+            return _shorten(links.rows, F.lit(0), F.lit(0))
+        links = store(_pruned(store(_shorten_blocks(links.rows, narrowest)).rows))
+    crowds = _crowds(links.rows, READER)
+    large, small = (
+        store(join_side(links.rows, crowds, READER, how, "end_offset")).rows
+        for how in ("left_semi", "left_anti")
+    )
+    return _shorten(small, F.lit(0), F.lit(0)).unionByName(_search_by_joins(large))
+
+
+def longest_chains(ranges: DataFrame) -> DataFrame:
+    """For each reader, the furthest offset that exact chains reach from its lowest range."""
+    chains = _best_chains(store(ranges.distinct().withColumn("n_links", F.lit(1).cast("bigint"))))
     furthest = ranges.groupBy(READER).agg(F.max("end_offset").alias("furthest"))
     return chains.join(furthest, READER).select(
         *READER,

@@ -13,7 +13,6 @@ from tallymark.schemas import PARTITION
 from tallymark.storage import store
 
 FEATURES = ("log_records", "log_bytes", "busy_share")
-MAX_STEPS = 300
 # Statistics are cut to this many decimals, so that the order of summing cannot change the result.
 DECIMALS = 10
 
@@ -72,7 +71,8 @@ def k_means(rows: DataFrame, features: Sequence[str], k: int) -> DataFrame:
     """Add ``cluster_no``, rising with the first feature, by Lloyd's method on standardised data.
 
     Clusters are grown by splitting rather than from random seeds. The result thus depends neither
-    on row order nor on partitioning, and k distinct points always give k clusters.
+    on row order nor on partitioning, and k distinct points always give k clusters. The steps go on
+    until no centre moves. Should rounding ever make the centres go in a circle, that is an error.
     """
     rows = store(rows).rows
     scales = rows.agg(*(F.array(F.avg(name), F.stddev_pop(name)) for name in features)).first()
@@ -82,11 +82,11 @@ def k_means(rows: DataFrame, features: Sequence[str], k: int) -> DataFrame:
     ]
     points = rows.withColumn("point", F.array(*scaled))
 
-    centres = [[0.0] * len(features)]
-    for _ in range(MAX_STEPS):
+    centres, visited = [[0.0] * len(features)], []
+    while centres not in visited:
+        visited.append(centres)
         clusters = _describe(points, centres)
-        moved = _next_centres(clusters, k) if clusters else centres
-        if moved == centres:
-            break
-        centres = moved
+        centres = _next_centres(clusters, k) if clusters else centres
+    if centres != visited[-1]:
+        raise ArithmeticError(f"k-means goes in a circle after {len(visited)} steps")
     return points.withColumn("cluster_no", _nearest(centres)).drop("point")

@@ -21,8 +21,17 @@ def _with_settings(records: DataFrame, topic_settings: Stored) -> DataFrame:
     return join_side(records, topic_settings, ["topic"], "left", spread_by="record_offset")
 
 
-def _is_compacted() -> Column:
-    return F.col("cleanup_policy").eqNullSafe("compact")
+def _by_policy(records: DataFrame, topic_settings: Stored, compacted: bool) -> DataFrame:
+    """The records of the compacted topics, or of all others.
+
+    While the settings are small, the topics' names become a filter by which the scan skips files.
+    """
+    topics = topic_settings.rows.where(F.col("cleanup_policy") == "compact").select("topic")
+    if topic_settings.fits_broadcast:
+        is_listed = F.col("topic").isin(topics.agg(F.collect_set("topic")).first()[0])
+        return records.where(is_listed if compacted else ~is_listed)
+    how = "left_semi" if compacted else "left_anti"
+    return join_side(records, topic_settings.derived(topics), ["topic"], how, "record_offset")
 
 
 def compaction_survivors(records: DataFrame, topic_settings: Stored) -> DataFrame:
@@ -33,8 +42,7 @@ def compaction_survivors(records: DataFrame, topic_settings: Stored) -> DataFram
     key = [*PARTITION, "record_key"]
     rest = F.struct(*(name for name in RECORD_COLUMNS if name not in key))
     return (
-        _with_settings(records.dropna(subset="record_key"), topic_settings)
-        .where(_is_compacted())
+        _by_policy(records.dropna(subset="record_key"), topic_settings, compacted=True)
         .groupBy(key)
         .agg(F.max_by(rest, "record_offset").alias("last"), (F.count("*") - 1).alias("n_replaced"))
         .select(*key, "last.*", "n_replaced")
@@ -44,7 +52,7 @@ def compaction_survivors(records: DataFrame, topic_settings: Stored) -> DataFram
 
 def compacted_log(records: DataFrame, topic_settings: Stored, survivors: DataFrame) -> DataFrame:
     """The survivors of compaction together with all records of the other topics."""
-    others = _with_settings(records, topic_settings).where(~_is_compacted())
+    others = _by_policy(records, topic_settings, compacted=False)
     return others.select(RECORD_COLUMNS).unionByName(survivors.select(RECORD_COLUMNS))
 
 

@@ -20,6 +20,7 @@ TOPIC_MINUTE = ["topic", "minute_start"]
 
 # A frequent-value summary undercounts by less than this part of the share it looks for.
 UNDERCOUNT = 0.25
+TRIM_BUCKETS = 256
 
 
 def hashed_items(records: DataFrame, item: Column) -> DataFrame:
@@ -64,18 +65,22 @@ def roll_up_sketches(sketches: DataFrame) -> DataFrame:
     return hourly.rollup("topic", "hour_start").agg(grain.alias("grain"), *_merged_sketch())
 
 
+def _largest_counters(counts: DataFrame, n: int, *within: Column) -> DataFrame:
+    order = Window.partitionBy("topic", "is_total", *within).orderBy(F.desc("counter"))
+    return counts.withColumn("place", F.row_number().over(order)).where(F.col("place") <= n)
+
+
 def _trim_counters(counts: DataFrame, share: float) -> DataFrame:
-    """Keep a topic's largest counters, each lowered by the largest one that is let go."""
+    """Keep a topic's largest counters, each lowered by the largest one that is let go.
+
+    Buckets of values are trimmed first, so no task sorts all values of a topic.
+    """
     n_counters = math.ceil(1 / (share * UNDERCOUNT))
-    topic = Window.partitionBy("topic", "is_total")
-    first_out = F.max(F.when(F.col("place") > n_counters, F.col("counter"))).over(topic)
-    return (
-        counts.withColumn("place", F.row_number().over(topic.orderBy(F.desc("counter"))))
-        .where(F.col("place") <= n_counters + 1)
-        .withColumn("counter", F.col("counter") - F.zeroifnull(first_out))
-        .where(F.col("counter") > 0)
-        .drop("place")
-    )
+    bucket = F.pmod(F.hash("value_text"), F.lit(TRIM_BUCKETS))
+    leaders = _largest_counters(_largest_counters(counts, n_counters + 1, bucket), n_counters + 1)
+    first_out = F.max(F.when(F.col("place") > n_counters, F.col("counter")))
+    lowered = F.col("counter") - F.zeroifnull(first_out.over(Window.partitionBy("topic", "is_total")))
+    return leaders.withColumn("counter", lowered).where(F.col("counter") > 0).drop("place")
 
 
 def frequent_value_summary(values: DataFrame, share: float) -> DataFrame:

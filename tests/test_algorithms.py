@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 import random
 from collections import Counter
 
@@ -11,7 +12,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tallymark.functions.clock import instant
-from tallymark.operators import balancing, batches, clustering, commits, sketches, traffic
+from tallymark.operators import balancing, batches, chains, clustering, commits, sketches, traffic
 from tallymark.operators.chains import longest_chains
 from tallymark.operators.migration import migration_units
 from tallymark.schemas import COMMIT_SCHEMA, RECORD_SCHEMA
@@ -51,6 +52,31 @@ def test_chains_through_braids_dead_ends_and_many_blocks(spark, either_size):
     )
 
 
+def test_no_python_group_gets_the_links_of_an_oversized_reader(spark, as_if_large, monkeypatch):
+    def refuse_large_groups(block):
+        assert len(block["end_offset"].drop_null()) <= 30
+        return shorten(block)
+
+    shorten = chains._shorten_block
+    monkeypatch.setattr(chains, "_shorten_block", refuse_large_groups)
+    monkeypatch.setattr(chains, "MAX_GROUP_LINKS", 30)
+    monkeypatch.setattr(chains, "BLOCK_BITS", (16, 56))
+    fan = [(0, end) for end in range(1, 5_000)] + [(7, 2**20), (2**20, 2**21), (9_000, 2**22)]
+    braid = [(a, b) for a in range(30) for b in range(a + 1, a + 12)] + [(12, 2**17), (2**17, 2**18)]
+    readers = [fan, braid, [(0, 1), (1, 2)]]
+    rows = [("g", "t", number, *ends) for number, ranges in enumerate(readers) for ends in ranges]
+    assert rows_of(longest_chains(frame(spark, RANGES, rows))) == bag(
+        *(("g", "t", number, *walk(ranges)) for number, ranges in enumerate(readers))
+    )
+
+
+def test_k_means_does_not_stop_in_silence_without_converging(spark, monkeypatch):
+    steps = itertools.cycle([[[1.0]], [[2.0]]])
+    monkeypatch.setattr(clustering, "_next_centres", lambda clusters, k: next(steps))
+    with pytest.raises(ArithmeticError, match="circle"):
+        clustering.k_means(spark.range(5), ["id"], 1)
+
+
 def test_a_long_path_of_readings_is_one_unit(spark):
     ordered = [f"a{number:03}" for number in range(100)]
     shuffled = [f"b{number:03}" for number in random.Random(2).sample(range(100), 100)]
