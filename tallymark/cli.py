@@ -7,6 +7,7 @@ import inspect
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from tallymark.functions.topics import topic_names
 from tallymark.operators.outgoing import by_key, in_turn
@@ -22,9 +23,10 @@ from tallymark.sources.log_table import LogTable
 from tallymark.storage import Folder, output_folder
 from tallymark.streaming.counting import DEFAULT_BATCH_SECONDS, PLAIN_BATCH_SECONDS, PlainCounter
 from tallymark.streaming.exports import Archive, LineExport
+from tallymark.streaming.ingest import TypedIngest
 from tallymark.streaming.matching import RetryFilter
 from tallymark.streaming.publishing import Publisher, publish_while_counting
-from tallymark.streaming.runner import run_until_stopped
+from tallymark.streaming.runner import Echo, run_until_stopped
 from tallymark.streaming.summaries import MONITORS, SummaryJob
 from tallymark.streaming.tracked import TrackedCounter
 
@@ -37,7 +39,8 @@ Arguments = argparse.Namespace
 
 def _open_log(spark: SparkSession, args: Arguments, **table_settings) -> Log:
     if args.log.startswith(KAFKA_PREFIX):
-        return KafkaLog(spark, args.log.removeprefix(KAFKA_PREFIX), dict(args.kafka_option))
+        brokers, group_id = args.log.removeprefix(KAFKA_PREFIX), getattr(args, "group", None)
+        return KafkaLog(spark, brokers, dict(args.kafka_option), group_id)
     return LogTable(Folder(spark, args.log), args.files_per_delivery, **table_settings)
 
 
@@ -56,6 +59,14 @@ def _show(rows: DataFrame) -> None:
     rows.show(truncate=60)
 
 
+def _echo(args: Arguments) -> Echo | None:
+    return None if args.quiet else print
+
+
+def _start_list(args: Arguments) -> list[tuple[str, int, int]]:
+    return [(*partition, offset) for partition, offset in dict(args.offsets).items()]
+
+
 def _counter(spark: SparkSession, args: Arguments) -> TrackedCounter:
     return TrackedCounter(
         _open_ledger(spark, args),
@@ -65,7 +76,7 @@ def _counter(spark: SparkSession, args: Arguments) -> TrackedCounter:
         args.batch_seconds,
         args.resume,
         args.start,
-        echo=print,
+        echo=_echo(args),
     )
 
 
@@ -80,7 +91,8 @@ def count(spark: SparkSession, args: Arguments) -> None:
     """Count the values of each batch and print them, keeping no position."""
     log, topics = _open_log(spark, args), args.topics
     records = log.stream(log.tail(topics) if args.start == "latest" else Start(topics))
-    counter = PlainCounter(records, output_folder(spark, args.output), args.batch_seconds)
+    output = output_folder(spark, args.output)
+    counter = PlainCounter(records, output, args.batch_seconds, _echo(args))
     run_until_stopped(counter.start(_trigger(args, args.batch_seconds)))
 
 
@@ -90,6 +102,19 @@ def track(spark: SparkSession, args: Arguments) -> None:
     run_until_stopped(_counter(spark, args).start(_open_log(spark, args), trigger))
 
 
+def recount(spark: SparkSession, args: Arguments) -> None:
+    """Count chosen partitions of a group again from the offsets given, replacing stored counts."""
+    log, starts = _open_log(spark, args), spark.createDataFrame(_start_list(args), START_SCHEMA)
+    run_until_stopped(_counter(spark, args).open_run_at(log, starts).start(log))
+
+
+def ingest(spark: SparkSession, args: Arguments) -> None:
+    """Load a topic's JSON messages into a typed table, and quarantine those that do not fit."""
+    ledger, members = _open_ledger(spark, args), StructType.fromDDL(args.members)
+    job = TypedIngest(ledger, Folder(spark, args.output), args.group, args.topic, members)
+    run_until_stopped(job.start(_open_log(spark, args), _trigger(args, args.every)))
+
+
 def _export(job: LineExport, log: Log, start: Start, args: Arguments) -> None:
     run_until_stopped(job.start(log.stream(start), _trigger(args, EXPORT_TRIGGER_SECONDS)))
 
@@ -105,7 +130,7 @@ def export(spark: SparkSession, args: Arguments) -> None:
 def assign(spark: SparkSession, args: Arguments) -> None:
     """Export chosen partitions from the offsets given."""
     job = LineExport(Folder(spark, args.output), args.group, print if args.print else None)
-    starts = [(*partition, offset) for partition, offset in dict(args.offsets).items()]
+    starts = _start_list(args)
     offsets = job.first_offsets(lambda: spark.createDataFrame(starts, START_SCHEMA))
     if sorted(map(tuple, offsets.rows.take(len(starts) + 1))) != sorted(starts):
         raise SystemExit(f"group {args.group} began at other offsets; choose a new --group")
@@ -123,6 +148,8 @@ def publish_and_count(spark: SparkSession, args: Arguments) -> None:
     """Run publish and track side by side on the same log."""
     messages = Folder(spark, args.messages).stream(MESSAGE_SCHEMA)
     publisher, counter = _publisher(spark, args), _counter(spark, args)
+    if args.topics and isinstance(publisher.log, LogTable):
+        publisher.log.create_topics(spark.createDataFrame(zip(args.topics), "topic string"))
     if args.once:
         publish_while_counting(messages, publisher, counter)
         return
@@ -156,7 +183,7 @@ def _whole_stream(spark: SparkSession, args: Arguments) -> DataFrame:
 
 
 def watch(spark: SparkSession, args: Arguments) -> None:
-    """Keep totals, windows, sessions or alerts up to date, and show what changes."""
+    """Keep totals, windows, sessions or alerts up to date; store and preview what changes."""
     monitor = MONITORS[args.monitor]
     summary = monitor(**typed_settings(monitor, dict(args.set)))
     job = SummaryJob(_whole_stream(spark, args), summary, Folder(spark, args.output), _show)
@@ -235,16 +262,35 @@ def _add_following_options(command: argparse.ArgumentParser) -> None:
     add("--every", type=positive_number, default=60, metavar="SECONDS", help="trigger interval")
 
 
-def _add_tracking_options(command: argparse.ArgumentParser) -> None:
-    _add_subscription_options(command)
+def _add_ledger_options(command: argparse.ArgumentParser) -> None:
     add = command.add_argument
     add("--group", required=True, help="consumer group")
     add("--ledger", required=True, help="Parquet folder or JDBC URL")
     add("--ledger-table", default=JdbcLedger.table, help="table name in a JDBC database")
     add("--connections", type=positive_number, default=1, help="parallel JDBC connections")
+    _add_pairs(command, "--jdbc-option", "connection property, such as user")
+
+
+def _add_tracking_options(command: argparse.ArgumentParser) -> None:
+    _add_subscription_options(command)
+    _add_ledger_options(command)
+    add = command.add_argument
     add("--batch-seconds", type=positive_number, default=DEFAULT_BATCH_SECONDS)
     add("--resume", choices=RESUME_MODES, default="replay", help="reread the last batch, or not")
-    _add_pairs(command, "--jdbc-option", "connection property, such as user")
+    add("--quiet", action="store_true", help="print nothing")
+
+
+def _add_ingest_options(command: argparse.ArgumentParser) -> None:
+    add = command.add_argument
+    add("--topic", required=True)
+    add("--members", required=True, help="names and types, as in 'mode string, charge bigint'")
+    add("--every", type=positive_number, default=60, metavar="SECONDS", help="trigger interval")
+
+
+def _add_offset_list(command: argparse.ArgumentParser) -> None:
+    command.add_argument(
+        "offsets", type=partition_offset, nargs="+", metavar="TOPIC:PARTITION:OFFSET"
+    )
 
 
 def _add_export_options(command: argparse.ArgumentParser) -> None:
@@ -276,11 +322,13 @@ def build_parser() -> argparse.ArgumentParser:
     counting = command(count, _add_subscription_options)
     _add_log_options(counting, needs_output=False)
     counting.add_argument("--batch-seconds", type=positive_number, default=PLAIN_BATCH_SECONDS)
+    counting.add_argument("--group", help="consumer group to present to Kafka")
+    counting.add_argument("--quiet", action="store_true", help="print nothing")
     command(track, _add_log_options, _add_tracking_options)
+    command(recount, _add_log_options, _add_tracking_options, _add_offset_list)
+    command(ingest, _add_log_options, _add_ledger_options, _add_ingest_options)
     command(export, _add_log_options, _add_subscription_options, _add_export_options)
-    command(assign, _add_log_options, _add_export_options).add_argument(
-        "offsets", type=partition_offset, nargs="+", metavar="TOPIC:PARTITION:OFFSET"
-    )
+    command(assign, _add_log_options, _add_export_options, _add_offset_list)
     command(publish, _add_log_options, _add_publishing_options)
     command(publish_and_count, _add_log_options, _add_publishing_options, _add_tracking_options)
 

@@ -25,6 +25,9 @@ SHORT_SPAN = 64
 # The most batches that are counted side by side in one row.
 MAX_COUNTERS = 16
 
+_BLOCK_BITS = 6
+_LAST_IN_BLOCK = 2**_BLOCK_BITS - 1
+
 
 def span_of(rows: DataFrame, column: str = "batch_id") -> range:
     """All numbers from a column's lowest to its highest; empty for a table without rows."""
@@ -34,13 +37,18 @@ def span_of(rows: DataFrame, column: str = "batch_id") -> range:
 
 def repeat_for(rows: DataFrame, name: str, first: Column, last: Column) -> DataFrame:
     """Repeat each row for every number from ``first`` through ``last``, as the column ``name``."""
-    first, last, piece = first.cast("bigint"), last.cast("bigint"), F.col("_piece")
-    pieces = F.when(first <= last, F.sequence(first, last, F.lit(PIECE_LENGTH)))
-    return (
-        rows.withColumn("_piece", F.explode(pieces))
-        .withColumn(name, F.explode(F.sequence(piece, F.least(piece + PIECE_LENGTH - 1, last))))
-        .drop("_piece")
-    )
+    return _fill_pieces(_pieces(rows, first, last), name, last)
+
+
+def _pieces(rows: DataFrame, first: Column, last: Column) -> DataFrame:
+    starts = F.sequence(first.cast("bigint"), last.cast("bigint"), F.lit(PIECE_LENGTH))
+    return rows.withColumn("_piece", F.explode(F.when(first <= last, starts)))
+
+
+def _fill_pieces(pieces: DataFrame, name: str, last: Column) -> DataFrame:
+    piece = F.col("_piece")
+    numbers = F.sequence(piece, F.least(piece + PIECE_LENGTH - 1, last.cast("bigint")))
+    return pieces.withColumn(name, F.explode(numbers)).drop("_piece")
 
 
 def weighted_values(records: DataFrame, *kept: Column | str) -> DataFrame:
@@ -86,10 +94,11 @@ def value_counts_by_interval(records: DataFrame, intervals: Sequence[int]) -> Da
     )
 
 
-def with_idle_batches(per_batch: DataFrame) -> DataFrame:
-    """Add a row of nulls for every batch missing between the first and the last."""
-    per_batch = store(per_batch).rows
-    span = span_of(per_batch)
+def with_idle_batches(per_batch: DataFrame, span: range | None = None) -> DataFrame:
+    """Add a row of nulls for every batch missing in a span; by default, from first to last."""
+    if span is None:
+        per_batch = store(per_batch).rows
+        span = span_of(per_batch)
     every_batch = per_batch.sparkSession.range(span.start, span.stop).toDF("batch_id")
     return every_batch.join(per_batch, "batch_id", "left")
 
@@ -100,13 +109,48 @@ def record_counts(records: DataFrame, batch_seconds: int) -> DataFrame:
     return with_idle_batches(busy).fillna(0)
 
 
-def partition_activity(records: DataFrame, batch_seconds: int, *finer: Column) -> DataFrame:
-    """Record count and first and last offset per batch and partition, and per ``finer`` keys."""
-    return records.groupBy(batch_id(batch_seconds), *PARTITION, *finer).agg(
+def _extent() -> list[Column]:
+    return [
         F.count("*").alias("n_records"),
         F.min("record_offset").alias("first_offset"),
         F.max("record_offset").alias("last_offset"),
-    )
+    ]
+
+
+def partition_activity(records: DataFrame, batch_seconds: int) -> DataFrame:
+    """Record count and first and last offset per batch and partition."""
+    return records.groupBy(batch_id(batch_seconds), *PARTITION).agg(*_extent())
+
+
+def traceable_counts(records: DataFrame, batch_seconds: int) -> DataFrame:
+    """Activity per value and block of 64 offsets, with the block's counted offsets as bits.
+
+    From ``offset_bits``, :func:`without_offsets` can take any range of offsets out of a count.
+    """
+    offset = F.col("record_offset")
+    block = F.shiftright(offset, _BLOCK_BITS).alias("block")
+    bits = F.bit_or(_shifted(1, offset.bitwiseAND(_LAST_IN_BLOCK))).alias("offset_bits")
+    counts = records.groupBy(batch_id(batch_seconds), *PARTITION, value_text(), block)
+    return counts.agg(*_extent(), bits).drop("block")
+
+
+def without_offsets(counts: DataFrame, spans: Column) -> DataFrame:
+    """Traceable counts less the records in ``spans``: structs of inclusive ``low`` and ``high``."""
+    block_end = F.col("first_offset").bitwiseOR(_LAST_IN_BLOCK)
+    block_start = block_end - _LAST_IN_BLOCK
+
+    def cleared(bits: Column, span: Column) -> Column:
+        low, high = F.greatest(span["low"], block_start), F.least(span["high"], block_end)
+        inside = _shifted(-1, low - block_start).bitwiseXOR(_shifted(-2, high - block_start))
+        return F.when(low <= high, bits.bitwiseAND(F.bitwise_not(inside))).otherwise(bits)
+
+    left = F.bit_count(F.aggregate(spans, F.col("offset_bits"), cleared))
+    reduced = counts.withColumn("n_records", F.coalesce(left, "n_records"))
+    return reduced.where(F.col("n_records") > 0)
+
+
+def _shifted(bits: int, places: Column) -> Column:
+    return F.call_function("shiftleft", F.lit(bits).cast("bigint"), places.cast("int"))
 
 
 def merge_activity(activity: DataFrame) -> DataFrame:
@@ -140,9 +184,9 @@ def offset_ranges(activity: DataFrame, span: range, starts: DataFrame | None = N
             (start - 1).alias("last_offset"),
         )
         activity = activity.unionByName(just_before)
+    n_tasks = activity.sparkSession.sparkContext.defaultParallelism
     if len(span) > SHORT_SPAN:
         # A few busy rows can become very many idle ones, which adaptive coalescing cannot foresee.
-        n_tasks = activity.sparkSession.sparkContext.defaultParallelism
         activity = activity.repartition(n_tasks, *PARTITION)
 
     in_turn = Window.partitionBy(PARTITION).orderBy("batch_id")
@@ -158,9 +202,14 @@ def offset_ranges(activity: DataFrame, span: range, starts: DataFrame | None = N
         F.greatest(read_so_far, F.col("last_offset") + 1).alias("closing"),
     )
 
+    pieces = _pieces(busy, F.col("first_batch"), F.col("last_batch"))
+    if len(span) > PIECE_LENGTH:
+        # One stray arrival time can leave a single partition millions of idle batches.
+        pieces = pieces.repartition(n_tasks, *PARTITION, "_piece")
+
     batch, busy_batch = F.col("batch_id"), F.col("busy_batch")
     opening, closing = F.col("opening"), F.col("closing")
-    return repeat_for(busy, "batch_id", F.col("first_batch"), F.col("last_batch")).select(
+    return _fill_pieces(pieces, "batch_id", F.col("last_batch")).select(
         "batch_id",
         *PARTITION,
         F.when(batch <= busy_batch, opening).otherwise(closing).alias("from_offset"),

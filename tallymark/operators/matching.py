@@ -6,13 +6,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallymark.functions.clock import MICROS_PER_SECOND, floor_div, interval_no, micros_between
-from tallymark.operators.folds import lowest, row_count
+from tallymark.functions.text import decode_text, key_text, value_text
+from tallymark.operators.folds import highest, lowest, row_count
 from tallymark.operators.joins import join_side
 from tallymark.operators.records import between_probes
 from tallymark.operators.scans import probe, time_order
 from tallymark.schemas import PARTITION, PRODUCER_TIME, RECORD_ID
 from tallymark.storage import store
 
+# A state's fields are in the order that tells which of two is the newer.
+STATE_SCHEMA = (
+    "record_key binary, state struct<arrived_at: timestamp, partition_id: bigint, "
+    "record_offset: bigint, record_value: binary>"
+)
+
 
 def _fingerprint() -> Column:
     """A SHA-256 of what a retry repeats. The lengths keep fields, and null and empty, apart."""
@@ -86,3 +93,35 @@ def match_replies(
         n_replies.alias("n_replies"),
         F.when(n_replies > 0, wait).alias("reply_ms"),
     )
+
+
+def as_states(records: DataFrame) -> DataFrame:
+    """Each record with a key as that key's ``state``."""
+    state = F.struct("arrived_at", "partition_id", "record_offset", "record_value")
+    return records.dropna(subset="record_key").select("record_key", state.alias("state"))
+
+
+def with_state_at_arrival(records: DataFrame, states: DataFrame) -> DataFrame:
+    """Decode each record beside the newest state of its key that arrived no later than it did.
+
+    The ``status`` is ``unknown`` without a state, ``deleted`` if its value is null, else ``matched``.
+    """
+    probed = probe(
+        records,
+        {"seen": F.unix_micros("arrived_at") + 1},
+        states.withColumn("time", F.unix_micros("state.arrived_at")),
+        ["record_key"],
+        time_order("time"),
+        below={"state": highest("state")},
+    )
+    state = F.col("seen.state")
+    status = F.when(state.isNull(), "unknown").when(state["record_value"].isNull(), "deleted")
+    return probed.select(
+        "partition_id",
+        "record_offset",
+        key_text(),
+        value_text(),
+        status.otherwise("matched").alias("status"),
+        decode_text("seen.state.record_value").alias("state_text"),
+        state["arrived_at"].alias("state_at"),
+    )

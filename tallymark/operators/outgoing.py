@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -15,9 +16,17 @@ from tallymark.operators.scans import number_rows, offset_order
 from tallymark.schemas import PARTITION
 from tallymark.storage import Stored
 
-# Gives outgoing messages a partition_id and a record_offset. It is told each partition's log_end
-# when publishing began, null for a partition made since, and the number n_sent to it from then on.
-Placement = Callable[[DataFrame, Stored], DataFrame]
+
+@dataclass(frozen=True)
+class Placement:
+    """How outgoing messages get a ``partition_id`` and a ``record_offset``.
+
+    ``place`` is told each partition's ``log_end`` when publishing began, null for a partition made
+    since, and the number ``n_sent`` to it from then on.
+    """
+
+    place: Callable[[DataFrame, Stored], DataFrame]
+    new_topic_partitions: int
 
 
 def encode(messages: DataFrame, keyed: bool = True, limits: Stored | None = None) -> DataFrame:
@@ -82,7 +91,7 @@ def in_turn(new_topic_partitions: int = 2) -> Placement:
             offset.alias("record_offset"),
         )
 
-    return place
+    return Placement(place, new_topic_partitions)
 
 
 def by_key(n_partitions: int) -> Placement:
@@ -96,4 +105,4 @@ def by_key(n_partitions: int) -> Placement:
             *hashed.columns, offset.alias("record_offset")
         )
 
-    return place
+    return Placement(place, n_partitions)

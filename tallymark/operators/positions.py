@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tallymark.functions.topics import topic_array
 from tallymark.operators.joins import join_side
 from tallymark.operators.records import partition_bounds
+from tallymark.operators.reports import listed_positions
 from tallymark.schemas import LEDGER_COLUMNS, PARTITION, READER
 from tallymark.storage import Stored, store
 
@@ -73,9 +74,27 @@ def subscriptions(jobs: DataFrame) -> DataFrame:
     return jobs.withColumn("topic", F.explode(topic_array("topic_list"))).drop("topic_list")
 
 
+def _ledger_keeping(jobs: DataFrame) -> DataFrame:
+    return jobs.where(~F.col("auto_commit").eqNullSafe(True))
+
+
+def start_summaries(jobs: DataFrame, ledger: DataFrame) -> DataFrame:
+    """For each ledger-keeping job, its ``start_mode`` and the number and list of its positions."""
+    jobs = _ledger_keeping(jobs)
+    starts = start_offsets(ledger).join(jobs, "group_id", "left_semi")
+    listed = starts.groupBy("group_id").agg(F.count("*").alias("n_partitions"), listed_positions())
+    reset = F.when(F.col("offset_reset") == "earliest", "earliest").otherwise("latest")
+    mode = F.when(F.col("n_partitions") > 0, "assign").otherwise(reset)
+    return (
+        jobs.join(listed, "group_id", "left")
+        .select("group_id", mode.alias("start_mode"), "n_partitions", "positions")
+        .fillna({"n_partitions": 0, "positions": ""})
+    )
+
+
 def start_plan(jobs: DataFrame, ledger: DataFrame, records: DataFrame) -> DataFrame:
     """Where each ledger-keeping job starts: at its positions if it has any, else by subscribing."""
-    jobs = jobs.where(~F.col("auto_commit").eqNullSafe(True))
+    jobs = _ledger_keeping(jobs)
     starts = store(start_offsets(ledger)).rows
     assigned = starts.join(jobs, "group_id", "left_semi").select(
         *READER, F.lit("assign").alias("start_mode"), "start_offset"

@@ -2,23 +2,25 @@
 
 from __future__ import annotations
 
-import sys
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tallymark.operators.joins import join_side
 from tallymark.operators.positions import subscriptions
 from tallymark.operators.records import decode
 from tallymark.operators.seeks import newest_starts
+from tallymark.schemas import PARTITION
 from tallymark.sources.count_tables import TrackedCounts
 from tallymark.sources.dataset import Dataset
 from tallymark.sources.ledger import ParquetLedger
 from tallymark.sources.log import Start
 from tallymark.storage import output_folder, store
 from tallymark.streaming.counting import PlainCounter, checked_jobs, group_value_counts
+from tallymark.streaming.drills import Split, half_time
 from tallymark.streaming.exports import drain
+from tallymark.streaming.ingest import TypedIngest
+from tallymark.streaming.runner import to_standard_error
 from tallymark.streaming.summaries import SummaryJob, partition_totals
 from tallymark.streaming.tracked import TrackedCounter
 
@@ -37,7 +39,7 @@ def topic_subscribe_multi(
     """Report what each job's comma list of topics delivers; all jobs share one read of the log."""
     data = Dataset(spark, data_dir)
     wanted = store(subscriptions(data.job_settings).select("group_id", "topic"))
-    records = join_side(data.log.stream(), wanted, ["topic"], "left_semi", "record_offset")
+    records = join_side(data.log.stream(), wanted, ["topic"], "left_semi", "record_offset", data.records)
     partitions = SummaryJob(records, partition_totals(), output_folder(spark, output)).run()
     delivered = partitions.groupBy("topic").agg(
         F.count("*").alias("n_partitions"), F.sum("n_records").alias("n_records")
@@ -65,8 +67,7 @@ def stream_value_counts(
 ) -> DataFrame:
     """Count one topic's values per batch from its start, printing each batch to standard error."""
     records = Dataset(spark, data_dir).log.stream(Start((topic,)))
-    echo = partial(print, file=sys.stderr)
-    counter = PlainCounter(records, output_folder(spark, output), batch_seconds, echo)
+    counter = PlainCounter(records, output_folder(spark, output), batch_seconds, to_standard_error)
     counter.start().awaitTermination()
     return counter.counts()
 
@@ -100,8 +101,11 @@ def batch_fanout(
         out, "fanout", topics=topics, batch_seconds=batch_seconds, offset_reset="earliest"
     )
     job.start(Dataset(spark, data_dir).log).awaitTermination()
+    # Ledger rows carry no batch, so each batch's ranges count only where the ledger has them.
+    a_range = [*PARTITION, "from_offset", "end_offset"]
     recorded = (
         job.results.progress()
+        .join(job.ledger.read().select(a_range).distinct(), a_range, "left_semi")
         .groupBy("batch_id")
         .agg(
             F.count("*").alias("n_ranges"),
@@ -113,7 +117,7 @@ def batch_fanout(
         .groupBy("batch_id")
         .agg(F.count("*").alias("n_values"), F.sum("n").alias("n_counted"))
     )
-    return recorded.join(counted, "batch_id", "left").fillna(0)
+    return recorded.join(counted, "batch_id", "full").fillna(0)
 
 
 def configured_stream_counts(
@@ -127,3 +131,22 @@ def configured_stream_counts(
     return counts.groupBy("group_id", "batch_id").agg(
         F.sum("n").alias("n_records"), F.count("*").alias("n_values"), F.max("n").alias("top_count")
     )
+
+
+def stream_typed_ingest(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    topic: str = "device_state",
+    group_id: str = "typed-ingest",
+    members: str = "mode string, charge bigint, build bigint",
+) -> DataFrame:
+    """Load a topic's JSON into a typed table, restarting once, and quarantine what does not fit."""
+    log, out = Dataset(spark, data_dir).log, output_folder(spark, output)
+    ledger = ParquetLedger.create(out / "ledger")
+    job = TypedIngest(ledger, out, group_id, topic, StructType.fromDDL(members))
+    records = log.read((topic,))
+    for visible in (log.only(Split.in_offset_order(records, half_time(records)).early), log):
+        job.start(visible).awaitTermination()
+    set_aside = job.quarantine().drop("record_key", "record_value")
+    return job.table().unionByName(set_aside, allowMissingColumns=True)

@@ -10,6 +10,7 @@ from tallymark.storage import output_folder
 from tallymark.streaming import summaries
 from tallymark.streaming.counting import EventTimeCounter
 from tallymark.streaming.drills import growing_log
+from tallymark.streaming.enrichment import StateEnricher
 from tallymark.streaming.matching import ReplyMatcher
 from tallymark.streaming.summaries import Summary, SummaryJob
 
@@ -84,6 +85,20 @@ def trending_values(spark: SparkSession, data_dir: str, output: str | None = Non
     return _follow(spark, data_dir, output, summaries.trends())
 
 
+def stream_state_enrichment(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    topic: str = "telemetry",
+    state_topic: str = "device_state",
+) -> DataFrame:
+    """Attach to each record of a topic the state another held for its key, restarting once."""
+    enricher = StateEnricher(output_folder(spark, output), topic, state_topic)
+    for records in growing_log(Dataset(spark, data_dir).log):
+        enricher.start(records).awaitTermination()
+    return enricher.read()
+
+
 def request_reply_match(
     spark: SparkSession,
     data_dir: str,

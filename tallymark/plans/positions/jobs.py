@@ -6,11 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymark.operators import ledger_repair, positions
+from tallymark.operators.reports import start_line
 from tallymark.schemas import LEDGER_COLUMNS, PARTITION
 from tallymark.sources.dataset import Dataset
 from tallymark.sources.ledger import JdbcLedger, ParquetLedger, embedded_database
-from tallymark.storage import output_folder
+from tallymark.storage import output_folder, store
 from tallymark.streaming import drills
+from tallymark.streaming.runner import echo_rows, to_standard_error
 from tallymark.streaming.summaries import SummaryJob, reader_positions
 
 DATABASE_SETTING = "spark.tallymark.ledgerUrl"
@@ -56,13 +58,45 @@ def ledger_database_scan(
     The database is the JDBC ``url`` or that in ``spark.tallymark.ledgerUrl``. Without either, a
     local Spark uses an embedded Derby database in the output.
     """
+    ledger = _loaded_database(spark, data_dir, output, url, table, connections)
+    return ledger_repair.summarise(ledger.read())
+
+
+def database_start_report(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    url: str | None = None,
+    table: str = JdbcLedger.table,
+    connections: int = 8,
+) -> DataFrame:
+    """Have a database look up every job's positions, and print how and where each job starts.
+
+    The ledger is first loaded into the database, as in :func:`ledger_database_scan`.
+    """
+    ledger = _loaded_database(spark, data_dir, output, url, table, connections)
+    jobs = Dataset(spark, data_dir).job_settings
+    starts = store(positions.start_summaries(jobs, ledger.highest_offsets())).rows
+    line = start_line(F.col("group_id"), F.col("start_mode"), F.col("positions"))
+    echo_rows(starts.orderBy("group_id").select(line), to_standard_error)
+    return starts
+
+
+def _loaded_database(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None,
+    url: str | None,
+    table: str,
+    connections: int,
+) -> JdbcLedger:
     url = url or spark.conf.get(DATABASE_SETTING, None)
     if not url:
         # Writers to an embedded table only get in each other's way.
         url, connections = embedded_database(output_folder(spark, output) / "database"), 1
     ledger = JdbcLedger(spark, url, table, connections=connections).create(exist_ok=False)
     ledger.append(Dataset(spark, data_dir).ledger_rows)
-    return ledger_repair.summarise(ledger.read())
+    return ledger
 
 
 def partition_max_offset(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymark.functions.text import key_text, value_text
-from tallymark.operators.outgoing import by_key, encode, is_accepted
-from tallymark.schemas import RECORD_ID, RECORD_SCHEMA
+from tallymark.functions.topics import is_legal_topic
+from tallymark.operators.joins import join_side
+from tallymark.operators.outgoing import by_key, encode, in_turn, is_accepted
+from tallymark.schemas import PARTITION, RECORD_ID, RECORD_SCHEMA
 from tallymark.sources.count_tables import TrackedCounts
 from tallymark.sources.dataset import Dataset
 from tallymark.sources.kafka import KafkaLog
@@ -16,6 +18,7 @@ from tallymark.sources.log_table import PUBLISHED_SCHEMA, LogTable
 from tallymark.storage import output_folder, store
 from tallymark.streaming import drills
 from tallymark.streaming.publishing import Publisher, publish_while_counting
+from tallymark.streaming.runner import to_standard_error
 from tallymark.streaming.tracked import TrackedCounter
 
 BROKERS_SETTING = "spark.tallymark.bootstrapServers"
@@ -77,6 +80,35 @@ def publish_and_count(
     return counter.results.value_counts()
 
 
+def track_empty_partitions(
+    spark: SparkSession, data_dir: str, output: str | None = None, n_partitions: int = 16
+) -> DataFrame:
+    """Publish and count across a restart, losing no partition that was still empty at the stop.
+
+    The first run sends one message to each newly created topic, and the second run all the others.
+    """
+    messages, out = Dataset(spark, data_dir).messages, output_folder(spark, output)
+    sendable = messages.where(is_legal_topic())
+    firsts = store(sendable.groupBy("topic").agg(F.min("message_id").alias("message_id")))
+    log = LogTable.create(out / "log", placement=in_turn(n_partitions))
+    log.create_topics(firsts.rows)
+    job = TrackedCounter.in_folder(out, "counter", echo=to_standard_error)
+
+    def run(counter: TrackedCounter, how: str, name: str) -> DataFrame:
+        opened = counter.open_run(log)
+        Publisher(log, out).publish(join_side(messages, firsts, ["message_id"], how))
+        opened.start(log).awaitTermination()
+        return store(job.ledger.read().groupBy(PARTITION).agg(F.max("end_offset").alias(name))).rows
+
+    at_stop = run(job, "left_semi", "stop_offset")
+    at_end = run(job.restarted(), "left_anti", "end_offset")
+    counted = job.results.in_force().groupBy(PARTITION).agg(
+        F.sum("n_records").alias("n_records"),
+        F.count_distinct(F.struct("value_text")).alias("n_values"),
+    )
+    return at_stop.join(at_end, PARTITION).join(counted, PARTITION, "left").fillna(0)
+
+
 def live_broker_counts(
     spark: SparkSession,
     data_dir: str,

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tallymark.functions.clock import instant
 from tallymark.operators.commits import committed_starts
+from tallymark.operators.seeks import newest_starts
 from tallymark.schemas import PARTITION
 from tallymark.sources.dataset import Dataset
 from tallymark.sources.log import Start
@@ -36,12 +37,12 @@ def start_from_latest(
     """Show what a job without a stored position reads and misses when it is stopped for a while."""
     log, out = Dataset(spark, data_dir).log, output_folder(spark, output)
 
-    def run(at_start: LogTable, at_stop: LogTable) -> DataFrame:
-        records = at_stop.stream(at_start.tail(None))
-        return SummaryJob(records, partition_totals(), out.next_numbered("run_no")).run()
+    def run(while_up: LogTable) -> DataFrame:
+        """A stored log is cut by arrival, since its offsets need not rise with time."""
+        return SummaryJob(while_up.stream(), partition_totals(), out.next_numbered("run_no")).run()
 
-    first = run(log.as_of(instant(start_at)), log.as_of(instant(stop_at)))
-    second = run(log.as_of(instant(restart_at)), log)
+    first = run(log.since(instant(start_at)).as_of(instant(stop_at)))
+    second = run(log.since(instant(restart_at)))
     runs = first.unionByName(
         second.withColumn("restart_offset", F.col("first_offset")), allowMissingColumns=True
     )
@@ -160,6 +161,24 @@ def recover_failed_batch(
     return job.results.value_counts()
 
 
+def reprocess_from_offsets(
+    spark: SparkSession, data_dir: str, output: str | None = None, group_id: str = DRILL_GROUP
+) -> DataFrame:
+    """Count the log, then count it again from requested offsets, replacing what was stored.
+
+    ``n_recounted`` is the part of each final count that comes from the second run.
+    """
+    data = Dataset(spark, data_dir)
+    job = TrackedCounter.in_folder(output_folder(spark, output), group_id, offset_reset="earliest")
+    job.start(data.log).awaitTermination()
+    recount = job.open_run_at(data.log, newest_starts(data.seek_requests))
+    recount.start(data.log).awaitTermination()
+
+    recounted = F.when(F.col("run_no") == recount.run_no, F.col("n_records")).otherwise(0)
+    counts = job.results.in_force().groupBy("batch_id", "value_text")
+    return counts.agg(F.sum("n_records").alias("n"), F.sum(recounted).alias("n_recounted"))
+
+
 def auto_commit_resume(
     spark: SparkSession,
     data_dir: str,
@@ -176,5 +195,5 @@ def auto_commit_resume(
     split = drills.Split.where(F.col("arrived_at") < instant(pause_at))
     paused, grown = split.stages(data.log.stream)
     for records in (paused, paused, grown):
-        export.start(from_start(records, start)).awaitTermination()
+        export.start(from_start(records, start, data.records)).awaitTermination()
     return export.read()

@@ -8,10 +8,10 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallymark.operators.batches import across_partitions, repeat_for
+from tallymark.operators.batches import across_partitions, without_offsets
 from tallymark.operators.joins import join_side
 from tallymark.schemas import PARTITION, START_SCHEMA
 from tallymark.sources.stream_tables import read_deliveries
@@ -19,7 +19,7 @@ from tallymark.storage import Folder, Stored, store
 
 _RUN_COUNT_SCHEMA = (
     "batch_id bigint, topic string, partition_id bigint, value_text string, n_records bigint, "
-    "first_offset bigint, last_offset bigint, run_no int"
+    "first_offset bigint, last_offset bigint, offset_bits bigint, run_no int"
 )
 _PROGRESS_SCHEMA = (
     "batch_id bigint, topic string, partition_id bigint, from_offset bigint, end_offset bigint, "
@@ -59,33 +59,39 @@ class TrackedCounts:
         return self._read("progress", _PROGRESS_SCHEMA)
 
     def as_counted(self) -> DataFrame:
-        """Every run's counts per batch, partition and value, replays included."""
+        """Every run's counts per batch, partition, value and block of offsets, replays included."""
         return self._read("counts", _RUN_COUNT_SCHEMA)
 
-    def _recount_offsets(self) -> DataFrame:
-        """Per run and partition, the lowest offset from which any later run started."""
-        newest_first = Window.partitionBy(PARTITION).orderBy(F.desc("run_no"))
-        starts = self.starts().select(
-            *PARTITION,
-            F.min("start_offset").over(newest_first).alias("recount_offset"),
-            F.lead("run_no", default=1).over(newest_first).alias("first_run"),
-            (F.col("run_no") - 1).alias("last_run"),
+    def _recounted_spans(self) -> DataFrame:
+        """Per run and partition, the spans of its offsets for which later runs have stored counts."""
+        spans = store(
+            self.as_counted()
+            .groupBy(*PARTITION, "run_no")
+            .agg(F.min("first_offset").alias("low"), F.max("last_offset").alias("high"))
+        ).rows
+        later = spans.select(*PARTITION, F.struct("run_no", "low", "high").alias("later"))
+        return (
+            spans.join(later.hint("merge"), PARTITION)
+            .where("later.run_no > run_no AND later.low <= high AND later.high >= low")
+            .groupBy(*PARTITION, "run_no")
+            .agg(F.collect_list("later").alias("recounted"))
         )
-        runs = repeat_for(starts, "run_no", F.col("first_run"), F.col("last_run"))
-        return runs.drop("first_run", "last_run")
 
-    def value_counts(self) -> DataFrame:
-        """Counts per batch and value, in which a record that was read again counts once.
+    def in_force(self) -> DataFrame:
+        """The stored counts, with each record credited only to the last ``run_no`` that stored it.
 
-        A run takes over each partition from its start offset on, and voids what earlier runs
-        counted from there.
+        A run takes over just the offsets it has stored, wherever it started or stopped.
         """
         counts = self.as_counted()
-        if len((self.folder / "starts").numbers("run_no")) > 1:
-            recounts, recount = store(self._recount_offsets()), F.col("recount_offset")
+        if len((self.folder / "counts").numbers("run_no")) > 1:
+            recounts = store(self._recounted_spans())
             counts = join_side(counts, recounts, [*PARTITION, "run_no"], "left", "first_offset")
-            counts = counts.where(recount.isNull() | (F.col("first_offset") < recount))
-        return across_partitions(counts)
+            counts = without_offsets(counts, F.col("recounted"))
+        return counts.select("run_no", "batch_id", *PARTITION, "value_text", "n_records")
+
+    def value_counts(self) -> DataFrame:
+        """Counts per batch and value, in which a record that was read again counts once."""
+        return across_partitions(self.in_force())
 
 
 @dataclass(frozen=True)

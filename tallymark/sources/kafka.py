@@ -9,12 +9,12 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tallymark.operators.positions import reader_options
-from tallymark.operators.records import partition_bounds
-from tallymark.schemas import NO_TIME, PARTITION
-from tallymark.sources.log import Sender, Start, Topics
-from tallymark.storage import scratch_folder, store
+from tallymark.schemas import NO_TIME, START_SCHEMA
+from tallymark.sources.log import Log, Sender, Start, Topics
+from tallymark.storage import empty_table, scratch_folder
 
 CONNECTOR = "kafka"
+STEP_OPTION = "maxOffsetsPerTrigger"
 # In the connector's JSON, this offset stands for a partition's beginning.
 EARLIEST_OFFSET = -2
 
@@ -55,56 +55,61 @@ def _as_records(rows: DataFrame, arrived_at: Column) -> DataFrame:
 
 
 @dataclass(frozen=True)
-class KafkaLog:
+class KafkaLog(Log):
     """The topics of one cluster. ``options`` go to the connector, as ``maxOffsetsPerTrigger`` does.
 
     Kafka does not keep arrival times. A streamed record arrives when its trigger fires, so batches
-    follow the wall clock; in a batch read the record's own timestamp stands in.
+    follow the wall clock; in a batch read the record's own timestamp stands in. Readers present
+    themselves to the brokers as ``group_id``, if that is given.
     """
 
     spark: SparkSession
     bootstrap_servers: str
     options: Mapping[str, str] = field(default_factory=dict)
+    group_id: str | None = None
 
-    def _options(self, **more: str) -> dict[str, str]:
-        return {"kafka.bootstrap.servers": self.bootstrap_servers, **self.options, **more}
+    @property
+    def delivers_in_steps(self) -> bool:
+        return any(name.lower() == STEP_OPTION.lower() for name in self.options)
+
+    def _options(self) -> dict[str, str]:
+        return {"kafka.bootstrap.servers": self.bootstrap_servers, **self.options}
+
+    def _reader_options(self, **more: str) -> dict[str, str]:
+        group = {"kafka.group.id": self.group_id} if self.group_id else {}
+        return group | self._options() | more
 
     def _source(self, **options: str) -> DataFrame:
-        return self.spark.readStream.format(CONNECTOR).options(**self._options(**options)).load()
+        return self.spark.readStream.load(format=CONNECTOR, **self._reader_options(**options))
 
     def read(self, topics: Topics = None) -> DataFrame:
-        options = self._options(**_subscription(topics))
+        options = self._reader_options(**_subscription(topics))
         return _as_records(self.spark.read.load(format=CONNECTOR, **options), F.col("timestamp"))
 
-    def _ends(self, topics: Topics) -> DataFrame:
-        """Ask for every partition's end by running a stream from ``latest`` for one trigger."""
+    def reset_offsets(self, topics: Topics, offset_reset: str) -> DataFrame:
+        """Run a stream that may take no record for one trigger, and see where it stands."""
+        options = {**_subscription(topics), "startingOffsets": offset_reset, STEP_OPTION: "0"}
         query = (
-            self._source(**_subscription(topics), startingOffsets="latest")
+            self._source(**options)
             .writeStream.format("noop")
             .trigger(availableNow=True)
             .start(checkpointLocation=scratch_folder(self.spark).path)
         )
         query.awaitTermination()
-        ends = F.from_json(
+        if any(progress.numInputRows for progress in query.recentProgress):
+            raise RuntimeError(f"the connector went past the {offset_reset} offsets")
+        offsets = F.from_json(
             F.lit(query.lastProgress.sources[0].endOffset), "map<string, map<string, bigint>>"
         )
         return (
-            self.spark.tvf.explode(ends)
+            self.spark.tvf.explode(offsets)
             .toDF("topic", "partitions")
-            .select("topic", F.explode("partitions").alias("partition_id", "log_end"))
+            .select("topic", F.explode("partitions").alias("partition_id", "start_offset"))
             .withColumn("partition_id", F.col("partition_id").cast("bigint"))
         )
 
-    def reset_offsets(self, topics: Topics, offset_reset: str) -> DataFrame:
-        partitions, start = self._ends(topics), F.col("log_end")
-        if offset_reset == "earliest":
-            firsts = partition_bounds(self.read(topics)).drop("log_end")
-            partitions = partitions.join(firsts, PARTITION, "left")
-            start = F.least("log_start", "log_end")
-        return partitions.select(*PARTITION, start.alias("start_offset"))
-
-    def tail(self, topics: Topics) -> Start:
-        return Start(topics, store(self.reset_offsets(topics, "latest")))
+    def created_partitions(self, topics: Topics) -> DataFrame:
+        return empty_table(self.spark, START_SCHEMA)
 
     def stream(self, start: Start = Start()) -> DataFrame:
         return _as_records(self._source(**start_options(start)), F.current_timestamp())

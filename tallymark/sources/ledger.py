@@ -2,9 +2,14 @@
 
 from __future__ import annotations
 
+import heapq
+import itertools
+import re
+import uuid
 from abc import ABC, abstractmethod
-from collections.abc import Mapping
-from dataclasses import dataclass, field
+from collections import defaultdict
+from collections.abc import Iterator, Mapping
+from dataclasses import dataclass, field, replace
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,6 +30,14 @@ _ANY_SPELLING_SCHEMA = f"{STORED_SCHEMA}, partition bigint, partition_id bigint"
 # Without these, some databases get text columns that cannot be compared or indexed.
 NAME_COLUMN_TYPES = "group_id VARCHAR(255), topic VARCHAR(255)"
 
+# What tells apart the names that a database takes as equal, by the kind in its JDBC URL. Where no
+# kind is listed, only trailing spaces are ignored, and the length does.
+EXACT_NAME = {"mysql": "HEX({})", "mariadb": "HEX({})", "sqlserver": "CAST({} AS VARBINARY(510))"}
+EXACT_NAME_ELSEWHERE = "LENGTH({})"
+
+# The files of a run's appends carry the run's id and the number of the append.
+_RUN_FILE = r"run-([0-9a-f]{32})-([0-9]+)-[^/]*$"
+
 
 def _from_stored(rows: DataFrame) -> DataFrame:
     spelled = [name for name in rows.columns if name.lower() in PARTITION_SPELLINGS]
@@ -52,12 +65,25 @@ class Ledger(ABC):
         """The rows of exactly one group; the filter is pushed into the store."""
         return self.read().where(F.col("group_id") == group_id)
 
+    def append_at_once(self, rows: DataFrame) -> None:
+        """Add all of a few rows, such as one per partition, or else none of them."""
+        self.append(rows.repartition(1))
+
+    def leading_rows(self, group_id: str) -> DataFrame:
+        """As few rows as the store can give that have the same highest offsets as the group's."""
+        return self.read_group(group_id)
+
+    def for_run(self) -> Ledger:
+        """The ledger for one run, whose every append lists all its partitions, none going back."""
+        return self
+
 
 @dataclass(frozen=True)
 class ParquetLedger(Ledger):
     """A ledger in a Parquet file or folder."""
 
     folder: Folder
+    _file_prefixes: Iterator[str] = field(default=itertools.repeat(""), repr=False, compare=False)
 
     @classmethod
     def create(cls, folder: Folder) -> ParquetLedger:
@@ -79,7 +105,23 @@ class ParquetLedger(Ledger):
         return _from_stored(self.folder.stream(_ANY_SPELLING_SCHEMA, **options))
 
     def append(self, rows: DataFrame) -> None:
-        self.folder.add_files(_to_stored(rows))
+        self.folder.add_files(_to_stored(rows), next(self._file_prefixes))
+
+    def for_run(self) -> ParquetLedger:
+        run_id = uuid.uuid4().hex
+        return replace(self, _file_prefixes=(f"run-{run_id}-{n}-" for n in itertools.count()))
+
+    def leading_rows(self, group_id: str) -> DataFrame:
+        """Of each run's appends only the last two are opened; the very last may be incomplete."""
+        rows = self.folder.read(_ANY_SPELLING_SCHEMA)
+        appends = defaultdict(lambda: defaultdict(list))
+        for address in rows.inputFiles():
+            if file := re.search(_RUN_FILE, address):
+                appends[file[1]][int(file[2])].append(file[0])
+        last = [name for run in appends.values() for n in heapq.nlargest(2, run) for name in run[n]]
+        name = F.col("_metadata.file_name")
+        rows = rows.where(name.isin(last) | ~name.rlike(_RUN_FILE))
+        return _from_stored(rows).where(F.col("group_id") == group_id)
 
 
 @dataclass(frozen=True)
@@ -100,10 +142,14 @@ class JdbcLedger(Ledger):
         )
         return self
 
-    def _scan(self, predicates: list[str] | None = None) -> DataFrame:
+    def _scan(self, predicates: list[str] | None = None, query: str | None = None) -> DataFrame:
         properties = {"fetchsize": "10000", **self.properties}
-        reader = self.spark.read
-        return reader.jdbc(self.url, self.table, predicates=predicates, properties=properties)
+        table = f"({query}) answer" if query else self.table
+        return self.spark.read.jdbc(self.url, table, predicates=predicates, properties=properties)
+
+    @property
+    def _kind(self) -> str:
+        return self.url.split(":")[1]
 
     @cached_property
     def _columns(self) -> list[str]:
@@ -113,28 +159,40 @@ class JdbcLedger(Ledger):
         """A column's name as the database has it."""
         return next(name for name in self._columns if name.lower() in spellings)
 
+    def _quoted(self, *spellings: str) -> str:
+        quote = "`" if self._kind in ("mysql", "mariadb") else '"'
+        return f"{quote}{self._column(*spellings)}{quote}"
+
     def read(self) -> DataFrame:
         if self.connections == 1:
             return _from_stored(self._scan())
-        quote = "`" if self.url.startswith(("jdbc:mysql:", "jdbc:mariadb:")) else '"'
         # Offsets share the rows out evenly, where ranges of partitions would follow the hot one.
-        offset = f"COALESCE({quote}{self._column('from_offset')}{quote}, 0)"
-        share = f"ABS(MOD({offset}, {self.connections}))"
+        share = f"ABS(MOD(COALESCE({self._quoted('from_offset')}, 0), {self.connections}))"
         return _from_stored(self._scan([f"{share} = {n}" for n in range(self.connections)]))
 
     def read_group(self, group_id: str) -> DataFrame:
-        """A database may ignore case or trailing spaces, so Spark compares the bytes again.
+        return _of_exactly(self.read(), group_id)
+
+    def highest_offsets(self) -> DataFrame:
+        """Have the database reduce its rows to the highest offsets of each group and partition."""
+        names = [self._quoted("group_id"), self._quoted("topic")]
+        keys = ", ".join([*names, self._quoted(*PARTITION_SPELLINGS)])
+        exact = ", ".join(map(EXACT_NAME.get(self._kind, EXACT_NAME_ELSEWHERE).format, names))
+        offsets = (self._quoted(name) for name in ("from_offset", "end_offset"))
+        highest = ", ".join(f"MAX({offset}) AS {offset}" for offset in offsets)
+        query = f"SELECT {keys}, {highest} FROM {self.table} GROUP BY {keys}, {exact}"
+        return _from_stored(self._scan(query=query))
+
+    def leading_rows(self, group_id: str) -> DataFrame:
+        return _of_exactly(self.highest_offsets(), group_id)
 
-        The pushed filter is a range because an equality would let Spark optimize that test away.
-        """
-        name = F.col("group_id")
-        same_bytes = F.hex(name) == F.hex(F.lit(group_id))
-        return self.read().where(name.between(group_id, group_id) & same_bytes)
+    def append_at_once(self, rows: DataFrame) -> None:
+        replace(self, connections=1).append(rows)
 
     def append(self, rows: DataFrame) -> None:
         stored = _to_stored(rows, self._column(*PARTITION_SPELLINGS))
         parts = [stored]
-        if self.url.startswith("jdbc:derby:"):
+        if self._kind == "derby":
             # Spark binds a null string as a CLOB, which Derby refuses for a VARCHAR column.
             unnamed = F.col("group_id").isNull()
             parts = [stored.where(~unnamed), stored.where(unnamed).drop("group_id")]
@@ -144,6 +202,15 @@ class JdbcLedger(Ledger):
             writer.jdbc(self.url, self.table, "append", properties)
 
 
+def _of_exactly(rows: DataFrame, group_id: str) -> DataFrame:
+    """A database may ignore case or trailing spaces, so Spark compares the bytes again.
+
+    The pushed filter is a range because an equality would let Spark optimize that test away.
+    """
+    name = F.col("group_id")
+    return rows.where(name.between(group_id, group_id) & (F.hex(name) == F.hex(F.lit(group_id))))
+
+
 def embedded_database(folder: Folder) -> str:
     """The URL of a Derby database in a local folder. It runs inside Spark and opens no port."""
     spark = folder.spark

@@ -8,7 +8,7 @@ from typing import Protocol
 
 from pyspark.sql import DataFrame
 
-from tallymark.storage import Stored
+from tallymark.storage import Stored, store
 
 OFFSET_RESETS = ("latest", "earliest")
 
@@ -31,7 +31,6 @@ class Start:
     topics: Topics = None
     offsets: Stored | None = None
     assigned: bool = False
-    arrived_after_micros: int | None = None
 
     @classmethod
     def assign(cls, offsets: Stored) -> Start:
@@ -41,14 +40,22 @@ class Start:
 class Log(Protocol):
     """A partitioned log whose records have the library's record schema."""
 
+    @property
+    def delivers_in_steps(self) -> bool:
+        """Whether records that are waiting together may come in several deliveries."""
+
     def read(self, topics: Topics = None) -> DataFrame:
         """The records that the log holds now."""
 
     def reset_offsets(self, topics: Topics, offset_reset: str) -> DataFrame:
         """Each existing partition's ``latest`` or ``earliest`` offset as its ``start_offset``."""
 
+    def created_partitions(self, topics: Topics) -> DataFrame:
+        """Partitions known to exist without asking for records, with their first ``start_offset``."""
+
     def tail(self, topics: Topics) -> Start:
-        """A start that skips everything that has arrived so far."""
+        """A start just after the last offset that each partition has so far."""
+        return Start(topics, store(self.reset_offsets(topics, "latest")))
 
     def stream(self, start: Start = Start()) -> DataFrame:
         """The records from a start on, as a stream."""

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import uuid
 from dataclasses import dataclass, replace
 
@@ -13,14 +14,16 @@ from tallymark.operators.joins import join_partitions
 from tallymark.operators.outgoing import Placement, in_turn
 from tallymark.operators.records import partition_bounds
 from tallymark.schemas import NO_TIME, PARTITION, PRODUCER_TIME, RECORD_COLUMNS, RECORD_SCHEMA
-from tallymark.sources.log import Sender, Start, Topics
-from tallymark.storage import Folder, OwnFolders, Stored, scratch_folder
+from tallymark.sources.log import Log, Sender, Start, Topics
+from tallymark.storage import Folder, OwnFolders, Stored, empty_table, scratch_folder
 
 # Records published by this library also carry the number of their message.
 PUBLISHED_SCHEMA = f"{RECORD_SCHEMA}, message_id bigint"
 
-# Start offsets become a scan filter with one clause per topic, up to this many.
-MAX_PUSHED_TOPICS = 64
+_PARTITION_SCHEMA = "topic string, partition_id bigint"
+
+# Start offsets become a scan filter with this many clauses for topics, and as many for partitions.
+FILTER_CLAUSES = 16
 
 
 def _of_topics(records: DataFrame, topics: Topics) -> DataFrame:
@@ -28,39 +31,49 @@ def _of_topics(records: DataFrame, topics: Topics) -> DataFrame:
 
 
 def _scan_filter(offsets: DataFrame) -> Column:
-    """A literal condition that every assigned record meets, so that Parquet can skip the rest."""
-    floors = offsets.groupBy("topic").agg(F.min("start_offset")).take(MAX_PUSHED_TOPICS + 1)
-    wanted = F.lit(len(floors) > MAX_PUSHED_TOPICS)
-    for topic, floor in floors:
-        wanted |= (F.col("topic") == topic) & (F.col("record_offset") >= floor)
+    """A literal condition that every assigned record meets, so that Parquet can skip the rest.
+
+    Topics with similar lowest starts share a clause. One slow partition keeps its topic's floor
+    low, so the partitions that have come furthest also get floors of their own.
+    """
+    topic, offset = F.col("topic"), F.col("record_offset")
+    floors = sorted(offsets.groupBy("topic").agg(F.min("start_offset")).collect(), key=lambda r: r[1])
+    wanted, step = F.lit(False), max(math.ceil(len(floors) / FILTER_CLAUSES), 1)
+    for first in range(0, len(floors), step):
+        names, starts = zip(*floors[first : first + step])
+        wanted |= topic.isin(*names) & (offset >= starts[0])
+    for row in offsets.orderBy(F.desc("start_offset"), *PARTITION).take(FILTER_CLAUSES):
+        is_other = (topic != row.topic) | (F.col("partition_id") != row.partition_id)
+        wanted &= is_other | (offset >= row.start_offset)
     return wanted
 
 
-def from_start(records: DataFrame, start: Start) -> DataFrame:
-    """Reduce all records of a log to those that a reader with the given start is to get."""
+def from_start(records: DataFrame, start: Start, stored: DataFrame | None = None) -> DataFrame:
+    """Reduce all records of a log to those that a reader with the given start is to get.
+
+    If the records are a stream, the ``stored`` ones tell which partitions are hot.
+    """
     records = _of_topics(records, start.topics)
-    if start.arrived_after_micros is not None:
-        skipped_until = F.timestamp_micros(F.lit(start.arrived_after_micros))
-        records = records.where(F.col("arrived_at") > skipped_until)
     if start.offsets is None:
         return records
     if start.assigned:
         records = records.where(_scan_filter(start.offsets.rows))
     first = F.col("start_offset")
     return (
-        join_partitions(records, start.offsets, "inner" if start.assigned else "left")
+        join_partitions(records, start.offsets, "inner" if start.assigned else "left", stored)
         .where(first.isNull() | (F.col("record_offset") >= first))
         .select(RECORD_COLUMNS)
     )
 
 
 @dataclass(frozen=True)
-class LogTable:
+class LogTable(Log):
     """A file or folder of records; a folder may be laid out in ``topic=...`` subfolders.
 
     A stream takes files in the order in which they were written, all that are waiting or
     ``files_per_delivery`` at a time. Logs written by this library consist of ``segment=...``
-    subfolders that appear in one step, so a reader never meets half of an append.
+    subfolders that appear in one step, so a reader never meets half of an append. The hidden
+    folder ``_partitions`` lists the partitions of the topics it created, empty ones included.
     """
 
     folder: Folder
@@ -89,6 +102,14 @@ class LogTable:
         """A view of the log with just the records that arrived before a time."""
         return self.only(lambda records: records.where(F.col("arrived_at") < time))
 
+    def since(self, time: Column) -> LogTable:
+        """A view of the log with just the records that arrived at or after a time."""
+        return self.only(lambda records: records.where(F.col("arrived_at") >= time))
+
+    @property
+    def delivers_in_steps(self) -> bool:
+        return bool(self.files_per_delivery)
+
     def _visible(self, records: DataFrame) -> DataFrame:
         for wanted in self.filters:
             records = wanted(records)
@@ -97,20 +118,42 @@ class LogTable:
     def read(self, topics: Topics = None) -> DataFrame:
         return _of_topics(self._visible(self.folder.read(RECORD_SCHEMA)), topics)
 
+    def create_topics(self, wanted: DataFrame, existing: DataFrame | None = None) -> None:
+        """Make empty partitions, as many as the placement says, for each new ``topic`` wanted.
+
+        A caller that has a table of the ``existing`` partitions can spare the log a scan.
+        """
+        existing = self.bounds() if existing is None else existing
+        topics = wanted.select("topic").distinct().exceptAll(existing.select("topic"))
+        if not topics.isEmpty():
+            last = F.lit(self.placement.new_topic_partitions - 1).cast("bigint")
+            numbers = F.explode(F.sequence(F.lit(0), last)).alias("partition_id")
+            partitions = topics.repartition(1).select("topic", numbers)
+            (self.folder / "_partitions/created").add_files(partitions)
+
+    def created_partitions(self, topics: Topics) -> DataFrame:
+        listing = self.folder / "_partitions/created"
+        if not self.folder.is_file() and listing.exists():
+            partitions = listing.read(_PARTITION_SCHEMA)
+        else:
+            partitions = empty_table(self.folder.spark, _PARTITION_SCHEMA)
+        return _of_topics(partitions, topics).withColumn("start_offset", F.lit(0).cast("bigint"))
+
+    def bounds(self, topics: Topics = None) -> DataFrame:
+        """Every partition's ``log_start`` and ``log_end``; both are 0 if it is still empty."""
+        held = partition_bounds(self.read(topics))
+        return held.join(self.created_partitions(topics).select(PARTITION), PARTITION, "full").fillna(0)
+
     def reset_offsets(self, topics: Topics, offset_reset: str) -> DataFrame:
         bound = {"earliest": "log_start", "latest": "log_end"}[offset_reset]
-        bounds = partition_bounds(self.read(topics))
-        return bounds.select(*PARTITION, F.col(bound).alias("start_offset"))
-
-    def tail(self, topics: Topics) -> Start:
-        newest = self.read(topics).agg(F.unix_micros(F.max("arrived_at"))).first()[0]
-        return Start(topics, arrived_after_micros=newest)
+        return self.bounds(topics).select(*PARTITION, F.col(bound).alias("start_offset"))
 
     def stream(self, start: Start = Start(), **options) -> DataFrame:
         """The records from a start on; any options go to Spark's file source."""
         if self.files_per_delivery:
             options["maxFilesPerTrigger"] = self.files_per_delivery
-        return from_start(self._visible(self.folder.stream(RECORD_SCHEMA, **options)), start)
+        records = self._visible(self.folder.stream(RECORD_SCHEMA, **options))
+        return from_start(records, start, start.offsets and self.read(start.topics))
 
     def segment(self, name: str) -> Folder:
         return self.folder / f"segment={name}"
@@ -135,7 +178,7 @@ class _TableSender:
         self._log = log
         self._notes = scratch_folder(log.folder.spark)
         self._own = OwnFolders()
-        self._ends = partition_bounds(log.read()).withColumn("n_sent", F.lit(0))
+        self._ends = log.bounds().withColumn("n_sent", F.lit(0))
 
     def _current_ends(self) -> Stored:
         ends = self._ends.groupBy(PARTITION).agg(
@@ -155,7 +198,9 @@ class _TableSender:
         if "arrived_at" not in outgoing.columns:
             outgoing = outgoing.withColumn("arrived_at", F.current_timestamp())
         ts_type = F.when(F.col("record_ts").isNull(), NO_TIME).otherwise(PRODUCER_TIME)
-        placed = self._log.placement(outgoing, self._current_ends()).withColumn("ts_type", ts_type)
+        ends = self._current_ends()
+        self._log.create_topics(outgoing, ends.rows)
+        placed = self._log.placement.place(outgoing, ends).withColumn("ts_type", ts_type)
         self._log.append(placed.select(*RECORD_COLUMNS, "message_id"), name)
         sent = segment.read(RECORD_SCHEMA).select(*PARTITION, F.lit(1).alias("n_sent"))
         self._ends = self._ends.unionByName(sent, allowMissingColumns=True)

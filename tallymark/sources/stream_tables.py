@@ -6,6 +6,7 @@ the same number; each table here recognises the number and takes the delivery on
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, field
 from functools import reduce
@@ -56,12 +57,13 @@ class MergedTable:
     def _part(self, first: int, last: int) -> Folder:
         return self.folder / f"deliveries={first}-{last}"
 
-    def _spans(self) -> list[tuple[int, int]]:
+    def _spans(self, before: float = math.inf) -> list[tuple[int, int]]:
         """The first and last delivery of each part that no later one has absorbed, oldest first."""
         names = (name.partition("=")[2].split("-") for name in self.folder.names("deliveries=*"))
         spans: list[tuple[int, int]] = []
         for last, first in sorted((int(last), int(first)) for first, last in names):
-            spans = [*(span for span in spans if span[1] < first), (first, last)]
+            if last < before:
+                spans = [*(span for span in spans if span[1] < first), (first, last)]
         return spans
 
     def _union(self, parts: Iterable[Folder], *more: DataFrame) -> DataFrame:
@@ -93,8 +95,9 @@ class MergedTable:
     def is_new(self) -> bool:
         return not self._spans()
 
-    def read(self) -> DataFrame:
-        parts = [self._part(*span) for span in self._spans()]
+    def read(self, before: float = math.inf) -> DataFrame:
+        """The table as it is, or as it was ``before`` the newest delivery or the next one."""
+        parts = [self._part(*span) for span in self._spans(before)]
         if not parts:
             return empty_table(self.folder.spark, self.schema)
         rows = self._union(parts)
@@ -108,8 +111,8 @@ class Timeline:
     folder: Folder
     slot_seconds: int
 
-    def add_and_recall(self, delivery: int, rows: DataFrame) -> DataFrame:
-        """File a delivery; return it with at least all rows that arrived within a slot's length."""
+    def add_and_recall(self, delivery: int, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """File a delivery. Return it, and at least all others' rows within a slot's length of it."""
         with self.folder.staging() as staging:
             slotted = rows.withColumn("slot", interval_no(self.slot_seconds))
             staging.write(slotted, partition_by=["slot"])
@@ -118,9 +121,11 @@ class Timeline:
                 target = self.folder / f"slot={slot}/delivery={delivery}"
                 if not target.exists():
                     (staging / f"slot={slot}").move_to(target)
-        if not touched:
-            return empty_table(self.folder.spark, rows.schema)
         near = sorted({slot + step for slot in touched for step in (-1, 0, 1)})
-        slots = (self.folder / f"slot={slot}" for slot in near)
-        reader = self.folder.spark.read.schema(rows.schema).option("recursiveFileLookup", True)
-        return reader.parquet(*(slot.path for slot in slots if slot.exists()))
+        slots = [self.folder / f"slot={slot}" for slot in near]
+        if not slots:
+            return (empty_table(self.folder.spark, rows.schema),) * 2
+        reader = self.folder.spark.read.schema(rows.schema).option("basePath", self.folder.path)
+        filed = reader.parquet(*(slot.path for slot in slots if slot.exists()))
+        is_own = filed["delivery"] == delivery
+        return filed.where(is_own).select(rows.columns), filed.where(~is_own).select(rows.columns)

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import replace
+from functools import reduce
+from threading import Lock
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,27 +15,69 @@ from tallymark.functions.clock import MINUTE, batch_id, interval_start
 from tallymark.functions.text import value_text
 from tallymark.functions.topics import topic_array
 from tallymark.operators.activity import timeliness
-from tallymark.operators.batches import value_counts
+from tallymark.operators.batches import span_of, value_counts
 from tallymark.operators.folds import row_count
 from tallymark.operators.joins import join_side
 from tallymark.operators.positions import subscriptions
 from tallymark.operators.reports import console_reports
 from tallymark.sources.stream_tables import MergedTable, append_delivery, read_deliveries
 from tallymark.storage import Folder, scratch_folder, store
-from tallymark.streaming.runner import Echo, each_delivery, echo_rows
+from tallymark.streaming.runner import Echo, FinishingQuery, each_delivery, echo_rows
 from tallymark.streaming.summaries import Summary, folded
 
 PLAIN_BATCH_SECONDS = 15
 DEFAULT_BATCH_SECONDS = 5
 
 
-def echo_counts(counts: DataFrame, batch_seconds: int, echo: Echo) -> None:
-    """Show the ten most frequent values of each batch as ``(value,count)`` under its time."""
-    echo_rows(console_reports(counts, batch_seconds).orderBy("batch_id").select("report"), echo)
+class BatchGate:
+    """Passes whole batches on, each once, however the deliveries cut them.
+
+    The newest batch may still grow, so its rows wait until a later batch begins or the run ends.
+    ``close`` is given the rows of a span of batches, and the span, which takes in idle batches too.
+    Only a log that is out of arrival order can bring a batch that was closed before.
+    """
+
+    def __init__(self, close: Callable[[DataFrame, range], None]) -> None:
+        self._close = close
+        self._held: list[DataFrame] = []
+        self._open: list[int] = []
+        # Stopping a stream does not wait for the delivery that Python is handling.
+        self._lock = Lock()
+
+    def add(self, rows: DataFrame, is_last: bool = False) -> None:
+        """Take a delivery's stored rows. After one that ``is_last``, nothing needs to wait."""
+        with self._lock:
+            span = span_of(rows)
+            if not span:
+                return
+            ends = [span[0], span[-1], *self._open]
+            newest = max(ends)
+            self._pass([*self._held, rows], range(min(ends), newest + is_last))
+            still_held = self._held if self._open == [newest] else []
+            fresh = [rows.where(F.col("batch_id") == newest)] if newest in span else []
+            self._held, self._open = ([], []) if is_last else (still_held + fresh, [newest])
+
+    def finish(self) -> None:
+        """Pass the newest batch on as it is."""
+        with self._lock:
+            for newest in self._open:
+                self._pass(self._held, range(newest, newest + 1))
+            self._held, self._open = [], []
+
+    def _pass(self, parts: list[DataFrame], span: range) -> None:
+        if span:
+            self._close(reduce(DataFrame.union, parts).where(F.col("batch_id") < span.stop), span)
+
+
+def _summed(counts: DataFrame) -> DataFrame:
+    return counts.groupBy("batch_id", "value_text").agg(F.sum("n").alias("n"))
 
 
 class PlainCounter:
-    """One run of the job that counts values per batch. The next run knows nothing of this one."""
+    """One run of the job that counts values per batch. The next run knows nothing of this one.
+
+    Counts are stored at once. A batch's ten most frequent values are shown when it is complete.
+    """
 
     def __init__(
         self,
@@ -45,22 +90,26 @@ class PlainCounter:
         self._counts = (output / "counts").next_numbered("run_no")
         self._counts.make()
         self._batch_seconds, self._echo = batch_seconds, echo
+        self._gate = BatchGate(self._show)
 
     def _count(self, records: DataFrame, delivery: int) -> None:
         counts = append_delivery(self._counts, delivery, value_counts(records, self._batch_seconds))
         if self._echo:
-            echo_counts(counts, self._batch_seconds, self._echo)
+            self._gate.add(counts)
 
-    def start(self, trigger_seconds: int | None = None) -> StreamingQuery:
+    def _show(self, counts: DataFrame, span: range) -> None:
+        reports = console_reports(_summed(counts), self._batch_seconds, span=span)
+        echo_rows(reports.orderBy("batch_id").select("report"), self._echo)
+
+    def start(self, trigger_seconds: int | None = None) -> FinishingQuery:
         checkpoint = scratch_folder(self._counts.spark)
-        return each_delivery(self._records, self._count, checkpoint, trigger_seconds)
+        query = each_delivery(self._records, self._count, checkpoint, trigger_seconds)
+        return FinishingQuery(query, self._gate.finish)
 
     def counts(self) -> DataFrame:
         """The run's counts so far; a batch that came in several deliveries is summed."""
         counts = read_deliveries(self._counts, "batch_id bigint, value_text string, n bigint")
-        if self._counts.count_entries() > 1:
-            counts = counts.groupBy("batch_id", "value_text").agg(F.sum("n").alias("n"))
-        return counts
+        return _summed(counts) if self._counts.count_entries() > 1 else counts
 
 
 class EventTimeCounter:

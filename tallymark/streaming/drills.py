@@ -43,7 +43,10 @@ class Split:
         cuts = store(offsets_at_arrival(records, time, "cut"))
 
         def part(wanted: Column) -> Transform:
-            return lambda rows: join_partitions(rows, cuts).where(wanted).select(rows.columns)
+            def keep(rows: DataFrame) -> DataFrame:
+                return join_partitions(rows, cuts, like=records).where(wanted).select(rows.columns)
+
+            return keep
 
         is_early = F.col("record_offset") < F.col("cut")
         return cls(part(is_early), part(~is_early))
@@ -95,6 +98,6 @@ def run_into_ledger_outage(job: TrackedCounter, log: Log) -> None:
     outage = _LedgerOutage(job.ledger)
     try:
         replace(job, ledger=outage).start(log).awaitTermination()
-    except StreamingQueryException:
+    except (StreamingQueryException, ConnectionError):
         if not outage.was_hit:
             raise

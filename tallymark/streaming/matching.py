@@ -29,6 +29,15 @@ def _memory(output: Folder, reach_seconds: int) -> Timeline:
     return Timeline(output / "seen", max(reach_seconds, MIN_SLOT_SECONDS))
 
 
+def _recall_kin(memory: Timeline, delivery: int, rows: DataFrame, key: str) -> DataFrame:
+    """File a delivery, and return it with just those nearby rows that share a key with it."""
+    own, earlier = memory.add_and_recall(delivery, rows)
+    if delivery == 0:
+        return own
+    keys = store(own.select(key).distinct())
+    return own.unionByName(join_side(earlier, keys, [key], "left_semi", "record_offset"))
+
+
 @dataclass(frozen=True)
 class RetryFilter:
     """Copies a stream to the log ``kept``, without the records that a producer sent again.
@@ -49,7 +58,7 @@ class RetryFilter:
         if self.kept.segment(str(delivery)).exists():
             return
         memory = _memory(self.output, self.within_seconds)
-        seen = memory.add_and_recall(delivery, sightings(records))
+        seen = _recall_kin(memory, delivery, sightings(records), "fingerprint")
         dropped = store(retries(seen, self.within_seconds))
         self.kept.append(join_side(records, dropped, RECORD_ID, "left_anti"), str(delivery))
 
@@ -61,8 +70,8 @@ class ReplyMatcher:
     """Keeps a table with every request, its number of replies and the wait for the earliest.
 
     A stream-stream join would emit every pair of a hot key and hold back unanswered requests.
-    Instead each delivery has the requests near it matched again. More replies can only raise a
-    count and shorten a wait, so the table simply keeps the best answer that it has been given.
+    Instead each delivery has the nearby requests with its keys matched again. More replies can only
+    raise a count and shorten a wait, so the table keeps the best answer that it has been given.
     """
 
     def __init__(self, output: Folder, early_seconds: int, late_seconds: int) -> None:
@@ -74,7 +83,8 @@ class ReplyMatcher:
         self.table = MergedTable(output / "table", StructType.fromDDL(_MATCH_SCHEMA), merge)
 
     def _update(self, events: DataFrame, delivery: int) -> None:
-        near, is_request = self._memory.add_and_recall(delivery, events), F.col("is_request")
+        near = _recall_kin(self._memory, delivery, events, "record_key")
+        is_request = F.col("is_request")
         self.table.upsert(delivery, self._match(near.where(is_request), near.where(~is_request)))
 
     def start(

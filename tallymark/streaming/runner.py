@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import signal
+import sys
 import time
 from collections.abc import Callable, Sequence
 
@@ -43,6 +44,35 @@ def each_delivery(
     return _writer(stream, checkpoint, trigger_seconds).foreachBatch(handle_and_tidy).start()
 
 
+class FinishingQuery:
+    """A streaming query with a last step, taken once it is seen to have ended without failing."""
+
+    def __init__(self, query: StreamingQuery, finish: Callable[[], None]) -> None:
+        self._query, self._steps_left = query, [finish]
+
+    def __getattr__(self, name: str):
+        return getattr(self._query, name)
+
+    def awaitTermination(self, timeout: float | None = None) -> bool | None:
+        ended = self._query.awaitTermination(timeout)
+        if timeout is None or ended:
+            self._finish()
+        return ended
+
+    def stop(self) -> None:
+        self._query.stop()
+        if self._query.exception() is None:
+            self._finish()
+
+    def _finish(self) -> None:
+        while self._steps_left:
+            with scratch_scope():
+                self._steps_left.pop()()
+
+
+Query = StreamingQuery | FinishingQuery
+
+
 def to_files(
     stream: DataFrame,
     folder: Folder,
@@ -55,14 +85,14 @@ def to_files(
     return writer.partitionBy(*partition_by).start(folder.path)
 
 
-def _stop_between_deliveries(query: StreamingQuery) -> None:
+def _stop_between_deliveries(query: Query) -> None:
     deadline = time.monotonic() + STOP_PATIENCE_SECONDS
     while query.isActive and query.status["isTriggerActive"] and time.monotonic() < deadline:
         time.sleep(0.05)
     query.stop()
 
 
-def run_until_stopped(*queries: StreamingQuery) -> None:
+def run_until_stopped(*queries: Query) -> None:
     """Wait until a stream ends or fails, or SIGINT or SIGTERM comes; then stop all, in order."""
     received = []
     handlers = {
@@ -79,6 +109,10 @@ def run_until_stopped(*queries: StreamingQuery) -> None:
             _stop_between_deliveries(query)
 
 
+def to_standard_error(text: str) -> None:
+    print(text, file=sys.stderr)
+
+
 def echo_rows(texts: DataFrame, echo: Echo) -> None:
     """Show the rows of a single text column in order, fetching one partition at a time."""
     for (text,) in texts.toLocalIterator():

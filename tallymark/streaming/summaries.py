@@ -21,7 +21,7 @@ from tallymark.functions.text import decode_text, key_text, value_text
 from tallymark.operators import Transform, activity, sketches
 from tallymark.operators.folds import Folds, contributions, highest, lowest, merge_by, row_count
 from tallymark.schemas import PARTITION, READER
-from tallymark.sources.stream_tables import MergedTable
+from tallymark.sources.stream_tables import MergedTable, append_delivery
 from tallymark.storage import Folder, empty_table
 from tallymark.streaming.runner import each_delivery
 
@@ -51,7 +51,8 @@ class Summary:
 class SummaryJob:
     """Keeps a summary of a stream in a folder, and carries on from there when started again.
 
-    After each delivery, ``on_change`` is given the rows of the result that are new or different.
+    With ``on_change``, the rows of the result that a delivery makes new or different are all
+    appended to the table ``changes``, and then handed to it.
     """
 
     def __init__(
@@ -62,15 +63,15 @@ class SummaryJob:
         on_change: Callable[[DataFrame], None] | None = None,
     ) -> None:
         self._rows, self._summary, self._on_change = summary.project(stream), summary, on_change
-        self._checkpoint = output / "checkpoint"
+        self._checkpoint, self._changes = output / "checkpoint", output / "changes"
         schema = summary.reduce(empty_table(output.spark, self._rows.schema)).schema
         self.table = MergedTable(output / "table", schema, summary.merge, summary.partition_by)
 
     def _update(self, rows: DataFrame, delivery: int) -> None:
-        before = self.result() if self._on_change else None
         self.table.upsert(delivery, self._summary.reduce(rows))
         if self._on_change:
-            self._on_change(self.result().subtract(before))
+            before = self._summary.report(self.table.read(before=delivery))
+            self._on_change(append_delivery(self._changes, delivery, self.result().subtract(before)))
 
     def start(self, trigger_seconds: int | None = None) -> StreamingQuery:
         return each_delivery(self._rows, self._update, self._checkpoint, trigger_seconds)

@@ -2,30 +2,25 @@
 
 from __future__ import annotations
 
+import itertools
 import logging
 from collections.abc import Iterable
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
-from tallymark.functions.text import value_text
 from tallymark.functions.topics import topic_names
-from tallymark.operators import batches
+from tallymark.operators import batches, reports
 from tallymark.operators.positions import RESUME_MODES, idle_rows, start_offsets
-from tallymark.operators.reports import progress_lines, progress_text, with_batch_totals
 from tallymark.schemas import PARTITION, RECORD_ID
 from tallymark.sources.count_tables import TrackedCounts
 from tallymark.sources.ledger import Ledger, ParquetLedger
 from tallymark.sources.log import OFFSET_RESETS, Log, Start, Topics
 from tallymark.sources.stream_tables import append_delivery
-from tallymark.storage import Folder, scratch_folder
-from tallymark.streaming.counting import DEFAULT_BATCH_SECONDS, echo_counts
-from tallymark.streaming.runner import Echo, each_delivery, echo_rows
-
-# A job that is catching up stores every batch, but prints only the last few of each delivery.
-MAX_SHOWN_BATCHES = 12
+from tallymark.storage import Folder, Stored, scratch_folder
+from tallymark.streaming.counting import DEFAULT_BATCH_SECONDS, BatchGate
+from tallymark.streaming.runner import Echo, FinishingQuery, each_delivery, echo_rows
 
 logger = logging.getLogger(__name__)
 
@@ -39,7 +34,8 @@ class TrackedCounter:
     ``topics`` (None for all) at the ``offset_reset`` end of the log; with None, it reads nothing.
 
     Counts are stored before their ranges, so the ledger never claims work that is not done, and
-    :class:`TrackedCounts` discounts whatever a restart does again.
+    :class:`TrackedCounts` discounts whatever a restart does again. A run records and reports each
+    batch once, when a later batch has begun or the run ends.
     """
 
     ledger: Ledger
@@ -70,71 +66,118 @@ class TrackedCounter:
     def open_run(self, log: Log) -> TrackedRun:
         """Fix where the next run starts; later changes to ledger or log do not move it."""
         topics = topic_names(self.topics)
-        history = self.ledger.read_group(self.group_id)
+        history = self.ledger.leading_rows(self.group_id)
         if self.offset_reset and history.isEmpty():
             return self._subscribe(log, topics)
-        return self._resume(history, topics)
+        run_no, starts = self.results.open_run(start_offsets(history, self.resume))
+        if self.offset_reset:
+            self._warn_of_unread(log, topics, starts.rows)
+        self._announce("assign", starts)
+        return TrackedRun(self, run_no, Start.assign(starts))
+
+    def open_run_at(self, log: Log, offsets: DataFrame) -> TrackedRun:
+        """Open a run that counts just the given partitions again, from their ``start_offset``.
+
+        An offset outside the log is moved to its nearer end, and an unknown partition is ignored,
+        so that the ledger never gets a position that does not exist.
+        """
+        first, end = (
+            log.reset_offsets(None, side).withColumnRenamed("start_offset", side)
+            for side in ("earliest", "latest")
+        )
+        inside = F.least(F.greatest("start_offset", "earliest"), "latest")
+        known = offsets.join(first, PARTITION).join(end, PARTITION)
+        run_no, starts = self.results.open_run(known.withColumn("start_offset", inside))
+        self._announce("assign", starts)
+        return TrackedRun(self, run_no, Start.assign(starts))
+
+    def start(self, log: Log, trigger_seconds: int | None = None) -> FinishingQuery:
+        return self.open_run(log).start(log, trigger_seconds)
 
     def _subscribe(self, log: Log, topics: Topics) -> TrackedRun:
         # An empty log leaves no ledger row to resume from, yet all that has come since is due.
         offset_reset = "earliest" if self.results.began_on_empty_log() else self.offset_reset
         run_no, starts = self.results.open_run(log.reset_offsets(topics, offset_reset))
-        # Without these rows, a restart would forget a partition that has stayed quiet.
-        placed = starts.rows.withColumn("group_id", F.lit(self.group_id))
-        self.ledger.append(idle_rows(placed, "start_offset"))
+        self.record_starts(starts.rows)
+        self._announce(offset_reset, starts)
         return TrackedRun(self, run_no, Start(topics, starts))
 
-    def _resume(self, history: DataFrame, topics: Topics) -> TrackedRun:
-        run_no, starts = self.results.open_run(start_offsets(history, self.resume))
+    def record_starts(self, starts: DataFrame) -> None:
+        """List partitions in the ledger, all or none, so that no restart forgets a quiet one."""
+        placed = starts.withColumn("group_id", F.lit(self.group_id))
+        self.ledger.append_at_once(idle_rows(placed, "start_offset"))
+
+    def _announce(self, mode: str, starts: Stored) -> None:
+        if self.echo:
+            line = reports.start_line(F.lit(self.group_id), F.lit(mode), reports.listed_positions())
+            echo_rows(starts.rows.agg(line), self.echo)
+
+    def _warn_of_unread(self, log: Log, topics: Topics, starts: DataFrame) -> None:
         if topics:
-            listed = starts.rows.where(F.col("topic").isin(*topics)).agg(F.collect_set("topic"))
+            listed = starts.where(F.col("topic").isin(*topics)).agg(F.collect_set("topic"))
             if ignored := sorted(set(topics).difference(listed.first()[0])):
                 logger.warning("%s has no position in %s; not reading", self.group_id, ignored)
-        return TrackedRun(self, run_no, Start.assign(starts))
-
-    def start(self, log: Log, trigger_seconds: int | None = None) -> StreamingQuery:
-        return self.open_run(log).start(log, trigger_seconds)
+        unlisted = log.reset_offsets(topics, "latest").join(starts, PARTITION, "left_anti")
+        n_unlisted, example = unlisted.agg(F.count("*"), F.min(F.struct(*PARTITION))).first()
+        if n_unlisted:
+            message = "%s has no position in %d of the log's partitions, such as %s %d; not reading"
+            logger.warning(message, self.group_id, n_unlisted, *example)
 
 
 class TrackedRun:
     """One run of a :class:`TrackedCounter`. It takes a fresh checkpoint, so the ledger decides."""
 
     def __init__(self, job: TrackedCounter, run_no: int, start: Start) -> None:
-        self._job, self._run_no, self._start = job, run_no, start
+        self.run_no = run_no
+        self._job, self._start = job, start
+        self._ledger = job.ledger.for_run()
         self._positions = start.offsets.rows
-        self._next_batch: int | None = None
+        self._steps = itertools.count()
 
-    def start(self, log: Log, trigger_seconds: int | None = None) -> StreamingQuery:
-        records = log.stream(self._start).select(*RECORD_ID, "record_value", "arrived_at")
-        checkpoint = scratch_folder(records.sparkSession)
-        return each_delivery(records, self._handle, checkpoint, trigger_seconds)
+    def start(self, log: Log, trigger_seconds: int | None = None) -> FinishingQuery:
+        gate = BatchGate(self._record)
+        has_one_delivery = trigger_seconds is None and not log.delivers_in_steps
 
-    def _store(self, table: str, delivery: int, rows: DataFrame) -> DataFrame:
-        return append_delivery(self._job.results.of_run(table, self._run_no), delivery, rows)
+        def handle(records: DataFrame, delivery: int) -> None:
+            """Read the records once: all else is worked out from the counts as they were stored."""
+            counted = batches.traceable_counts(records, self._job.batch_seconds)
+            counts = self._store("counts", delivery, counted)
+            if not self._start.assigned:
+                self._adopt_new_partitions(log, counts, delivery)
+            gate.add(counts, is_last=has_one_delivery)
 
-    def _handle(self, records: DataFrame, delivery: int) -> None:
-        """Read the records once: the ranges are worked out from the counts as they were stored."""
+        records = log.stream(self._start).select(*RECORD_ID, "record_value", "arrived_at")
+        checkpoint = scratch_folder(records.sparkSession)
+        return FinishingQuery(each_delivery(records, handle, checkpoint, trigger_seconds), gate.finish)
+
+    def _store(self, table: str, number: int, rows: DataFrame) -> DataFrame:
+        return append_delivery(self._job.results.of_run(table, self.run_no), number, rows)
+
+    def _adopt_new_partitions(self, log: Log, counts: DataFrame, delivery: int) -> None:
+        """Give a start row to each partition that has appeared, with records or still without."""
+        busy = counts.select(*PARTITION, F.col("first_offset").alias("start_offset"))
+        met = busy.unionByName(log.created_partitions(self._start.topics))
+        new = (
+            met.unionByName(self._positions.withColumn("known", F.lit(True)), allowMissingColumns=True)
+            .groupBy(PARTITION)
+            .agg(F.min("start_offset").alias("start_offset"), F.count("known").alias("known"))
+            .where(F.col("known") == 0)
+            .drop("known")
+        )
+        if not new.isEmpty():
+            new = self._store("adopted", delivery, new)
+            self._job.record_starts(new)
+            self._positions = self._positions.unionByName(new)
+
+    def _record(self, counts: DataFrame, span: range) -> None:
+        """Store, record and report the ranges of some complete batches."""
         job = self._job
-        counted = batches.partition_activity(records, job.batch_seconds, value_text())
-        counts = self._store("counts", delivery, counted)
-
-        span = batches.span_of(counts)
-        if not span:
-            return
-        if self._next_batch is not None:
-            span = range(min(span.start, self._next_batch), span.stop)
         ranges = batches.offset_ranges(batches.merge_activity(counts), span, self._positions)
-        progress = self._store("progress", delivery, with_batch_totals(ranges, counts))
-        job.ledger.append(progress.withColumn("group_id", F.lit(job.group_id)))
+        progress = self._store("progress", next(self._steps), reports.with_batch_totals(ranges, counts))
+        self._ledger.append(progress.withColumn("group_id", F.lit(job.group_id)))
 
         newest = progress.where(F.col("batch_id") == span[-1])
         self._positions = newest.select(*PARTITION, F.col("end_offset").alias("start_offset"))
-        self._next_batch = span.stop
         if job.echo:
-            self._show(counts, progress, span[-MAX_SHOWN_BATCHES:])
-
-    def _show(self, counts: DataFrame, progress: DataFrame, span: range) -> None:
-        job, shown = self._job, F.col("batch_id") >= span.start
-        lines = progress_lines(progress.where(shown)).orderBy("batch_id", *PARTITION)
-        echo_rows(progress_text(lines), job.echo)
-        echo_counts(batches.across_partitions(counts.where(shown)), job.batch_seconds, job.echo)
+            values = batches.across_partitions(counts)
+            echo_rows(reports.batch_reports(progress, values, job.batch_seconds, span), job.echo)

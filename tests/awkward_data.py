@@ -19,6 +19,13 @@ PAYLOADS = [
     *(text.encode() for text in ("\u00e9", "e\u0301", "\ufffd", "\uffff", "\U0001f600")),
     *(b"\xff", b"\xfe", b"\xff\xfe", b"a\xe6\x97", b"\xed\xa0\x80"),
 ]
+JSON_PAYLOADS = [
+    *(b'{"mode":" a ","charge":-5,"build":9223372036854775807}', b" {}\n", b'{"mode":null}'),
+    *(b'{"charge":"x","charge":-0}', b'{"Mode":1,"other":{"a":1,"a":2}}', b'{"m\\u006fde":"\\n"}'),
+    *(b'{"mode":1}', b'{"charge":"1"}', b'{"charge":1.0}', b'{"charge":1e2}', b'{"build":true}'),
+    *(b'{"build":9223372036854775808}', b'{"mode":["a"]}', b'{"mode":"\xff"}', b'{"mode":"\t"}'),
+    *(b"{} {}", b"{}]", b"[{}]", b"{'mode':'a'}", b'{"charge":01}', b'{"x":NaN}', b'{"a":1,}'),
+]
 
 
 def _second(rng: random.Random) -> float:
@@ -46,6 +53,16 @@ def _records(rng: random.Random) -> list[tuple]:
     return rows
 
 
+def _device_records(rng: random.Random) -> list[tuple]:
+    """Readings, and states of the same keys, many of which arrive at the same instants."""
+    values = {"telemetry": PAYLOADS, "device_state": JSON_PAYLOADS + PAYLOADS[:3] * 3}
+    return [
+        (topic, n % 2, n, rng.choice(PAYLOADS[:4]), rng.choice(held), None, -1, at(_second(rng)))
+        for topic, held in values.items()
+        for n in range(200)
+    ]
+
+
 def _ledger(rng: random.Random, places: dict) -> list[tuple]:
     rows = []
     for group in [*GROUPS, None]:
@@ -129,6 +146,7 @@ def write_awkward_dataset(path: Path, seed: int = 1) -> str:
             ("007", "Compact", 5, 10),
         ],
     }
+    tables["topic_records"] += _device_records(rng)
     for rows in tables.values():
         rng.shuffle(rows)
     return write_dataset(path, **tables)

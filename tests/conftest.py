@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import os
+from contextlib import contextmanager
 from pathlib import Path
 
 import pytest
@@ -30,6 +31,8 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 
@@ -38,13 +41,22 @@ def folder(spark, tmp_path) -> Folder:
     return Folder(spark, str(tmp_path))
 
 
-@pytest.fixture
-def as_if_large(spark, monkeypatch):
+@contextmanager
+def large_input_paths(spark):
     """Make small inputs take the paths meant for large ones: no broadcasts, and many levels."""
-    monkeypatch.setattr(scans, "MAX_WINDOW_ROWS", 4)
-    spark.conf.set(BROADCAST_LIMIT, -1)
-    yield
-    spark.conf.unset(BROADCAST_LIMIT)
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(scans, "MAX_WINDOW_ROWS", 4)
+        spark.conf.set(BROADCAST_LIMIT, -1)
+        try:
+            yield
+        finally:
+            spark.conf.unset(BROADCAST_LIMIT)
+
+
+@pytest.fixture
+def as_if_large(spark):
+    with large_input_paths(spark):
+        yield
 
 
 @pytest.fixture(params=["small", "large"])

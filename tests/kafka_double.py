@@ -32,15 +32,16 @@ class _Reader:
             wanted = {topic: held[topic] for topic in options["subscribe"].split(",")}
         self.values = {t: {str(p): held[t][str(p)] for p in ps} for t, ps in wanted.items()}
         self.start = options.get("startingOffsets", "earliest")
+        self.may_advance = options.get("maxOffsetsPerTrigger") != "0"
 
     def _offsets(self, measure) -> dict:
         return {t: {p: measure(v) for p, v in ps.items()} for t, ps in self.values.items()}
 
     def latestOffset(self) -> dict:
-        return self._offsets(len)
+        return self._offsets(len) if self.may_advance else self.initialOffset()
 
     def initialOffset(self) -> dict:
-        named = {"earliest": self._offsets(lambda _: 0), "latest": self.latestOffset()}
+        named = {"earliest": self._offsets(lambda _: 0), "latest": self._offsets(len)}
         return named.get(self.start) or json.loads(self.start)
 
     def partitions(self, start=None, end=None):

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import math
 import re
 from collections import Counter, defaultdict
@@ -188,6 +189,28 @@ def live_broker_counts(result: Rows, data_dir: str) -> None:
     assert {row.value_text: row.n for row in result} == sent
 
 
+def stream_typed_ingest(result: Rows, data_dir: str) -> None:
+    def typed(payload: bytes | None) -> tuple:
+        nothing = (None,) * 3
+        if payload is None:
+            return "deleted", *nothing
+        try:
+            mode, *numbers = map(json.loads(payload.decode()).get, ("mode", "charge", "build"))
+        except (ValueError, AttributeError):
+            return "malformed", *nothing
+        if b":NaN" in payload:
+            return "malformed", *nothing
+        fit = [n is None or type(n) is int and -(2**63) <= n < 2**63 for n in numbers]
+        is_ok = all(fit) and isinstance(mode, str | None)
+        return ("ok", mode, *numbers) if is_ok else ("wrong_type", *nothing)
+
+    assert Counter(tuple(vars(row).values()) for row in result) == Counter(
+        (row.partition_id, row.record_offset, _text(row.record_key), *typed(row.record_value))
+        for row in _records(data_dir)
+        if row.topic == "device_state"
+    )
+
+
 PROPERTIES: dict[str, Callable[[Rows, str], None]] = {
     check.__name__: check
     for check in (
@@ -202,5 +225,6 @@ PROPERTIES: dict[str, Callable[[Rows, str], None]] = {
         keyed_repartition,
         stream_publish,
         live_broker_counts,
+        stream_typed_ingest,
     )
 }

@@ -5,6 +5,8 @@ import pytest
 from tallymark import cli
 from tallymark.plans.catalog import all_jobs
 from tallymark.schemas import MESSAGE_SCHEMA
+from tallymark.sources.count_tables import TrackedCounts
+from tallymark.sources.log_table import LogTable
 from tallymark.streaming.exports import Archive
 from tests.tables import add_file, bag, log_of, record, rows_of, write_dataset
 
@@ -48,7 +50,7 @@ def test_publish_then_track(command, folder):
     command("publish --messages ~/queue --log ~/log --output ~/sent --once --partitions 1")
     places = "--log ~/log --ledger ~/ledger --output ~/out"
     printed = command(f"track {places} --group g --once --start earliest")
-    assert printed[0].endswith("count 3: t 0 0 3") and printed[-1] == "(a,3)"
+    assert printed[1].endswith("count 3: t 0 0 3") and printed[-1] == "(a,3)"
 
 
 def test_publish_and_count(command, folder):
@@ -57,6 +59,50 @@ def test_publish_and_count(command, folder):
     assert command(f"publish-and-count {places} --group g --once")[-1] == "(a,1)"
 
 
+def messages(numbers):
+    return [(n, "t", f"key {n}", "a", None) for n in numbers]
+
+
+def test_a_restart_counts_the_partitions_that_were_empty_at_the_stop(command, folder):
+    places = "--messages ~/queue --log ~/log --ledger ~/ledger --output ~/out"
+    for numbers in (range(2), range(2, 202)):
+        add_file(folder / "queue", MESSAGE_SCHEMA, messages(numbers))
+        options = "--group g --keyed --partitions 16 --once --quiet"
+        assert command(f"publish-and-count {places} {options}") == []
+    assert TrackedCounts(folder / "out").value_counts().groupBy().sum("n").first()[0] == 202
+
+
+def test_a_new_topic_keeps_its_partitions_after_a_small_first_publish(command, folder):
+    for numbers in (range(1), range(1, 201)):
+        add_file(folder / "queue", MESSAGE_SCHEMA, messages(numbers))
+        command("publish --messages ~/queue --log ~/log --output ~/sent --once --partitions 16")
+    records = LogTable(folder / "log").read()
+    assert records.select("partition_id", "record_offset").distinct().count() == 201
+    assert records.select("partition_id").distinct().count() == 16
+
+
+def test_recount_replaces_counts_from_inside_a_batch(command, folder):
+    log_of(folder, [record(n) for n in range(10)])
+    places = "--log ~/log --ledger ~/ledger --output ~/out --group g"
+    command(f"track {places} --once --start earliest --quiet")
+    assert command(f"recount {places} t:0:5")[-1] == "(a,5)"
+    assert rows_of(TrackedCounts(folder / "out").value_counts(), "n") == bag((10,))
+
+
+def test_ingest_takes_the_names_and_types_of_members(command, folder):
+    log_of(folder, [record(0, b'{"on": true, "level": 2}')])
+    places = "--log ~/log --ledger ~/ledger --output ~/out"
+    command(f"ingest {places} --group g --topic t --members struct<on:boolean,level:double> --once")
+    stored = (folder / "out/records").read("members struct<on: boolean, level: double>")
+    assert rows_of(stored.select("members.*")) == bag((True, 2.0))
+
+
+def test_watch_stores_every_change_although_it_shows_only_some(command, folder):
+    log_of(folder, [*(record(0, partition=n) for n in range(50)), record(1, second=900)])
+    command("watch silences --log ~/log --output ~/out --once")
+    assert (folder / "out/changes").read("partition_id bigint").count() == 50
+
+
 def test_watch_shows_what_has_changed(command, folder):
     log_of(folder, [record(0, key=b"k"), record(1, second=9, key=b"k")])
     printed = command("watch sessions --log ~/log --output ~/out --once --set gap_seconds=5")

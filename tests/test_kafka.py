@@ -42,7 +42,14 @@ def test_start_options(spark):
     assert start_options(Start()) == {"subscribePattern": ".*", "startingOffsets": "earliest"}
 
 
-def test_the_earliest_offset_of_an_empty_partition_is_its_end(cluster_with):
+def test_readers_present_their_group_and_writers_do_not(spark):
+    log = KafkaLog(spark, "broker:9092", group_id="g")
+    assert log._reader_options()["kafka.group.id"] == "g"
+    assert "kafka.group.id" not in log._options()
+
+
+def test_earliest_offsets_are_found_without_reading_records(cluster_with, monkeypatch):
+    monkeypatch.setattr(KafkaLog, "read", None)
     log = cluster_with(t={"0": ["a", "b"], "1": []})
     assert rows_of(log.reset_offsets(("t",), "earliest")) == bag(("t", 0, 0), ("t", 1, 0))
 

@@ -7,8 +7,8 @@ from functools import partial
 
 import pytest
 
-from tallymark.operators import batches, profiles, reports
-from tallymark.operators.joins import join_partitions
+from tallymark.operators import batches, log_rewrites, profiles, reports, sketches
+from tallymark.operators.joins import join_partitions, join_side
 from tallymark.operators.records import partition_bounds
 from tallymark.schemas import START_SCHEMA
 from tallymark.sources.dataset import Dataset
@@ -77,3 +77,33 @@ def test_a_side_table_that_is_too_large_is_salted_instead(data, plan_of, as_if_l
     plan = plan_of(join_partitions(data.records, store(partition_bounds(data.records))))
     assert "Broadcast" not in plan
     assert re.search(r"hashpartitioning\(topic#\d+, partition_id#\d+L, _salt", plan)
+
+
+def test_a_well_compressed_table_of_many_rows_is_not_broadcast(spark, plan_of):
+    side = store(spark.range(2_000_000).selectExpr("id DIV 500000 AS block"))
+    assert side.size_in_bytes < 100_000
+    assert "Broadcast" not in plan_of(join_side(spark.range(9).toDF("block"), side, ["block"]))
+
+
+def test_only_the_stored_log_s_hot_partitions_are_salted_in_a_stream(data, as_if_large):
+    stream = data.log.stream(Start(offsets=store(data.log.reset_offsets(None, "earliest"))))
+    assert re.search(r"CASE WHEN xxhash64\(.* IN ", stream._jdf.queryExecution().analyzed().toString())
+
+
+def test_offsets_reach_the_log_scan_however_many_topics_there_are(spark, data, plan_of):
+    starts = store(frame(spark, START_SCHEMA, [(f"t{n}", 0, 100 + n) for n in range(65)]))
+    pushed = re.search("PushedFilters: .*", plan_of(from_start(data.records, Start.assign(starts))))
+    assert "In(topic, [t0," in pushed[0] and "GreaterThanOrEqual(record_offset,100)" in pushed[0]
+
+
+def test_compaction_reads_only_the_topics_it_needs(data, plan_of):
+    plan = plan_of(log_rewrites.compaction_survivors(data.records, data.topic_settings))
+    assert re.search(r"PushedFilters: .*(In|EqualTo)\(topic,", plan)
+
+
+def test_rare_heavy_hitters_are_trimmed_in_buckets_before_a_topic_meets(data, plan_of):
+    values = data.records.selectExpr("topic", "string(record_value) AS value_text")
+    windows = re.findall(r"row_number\(\) windowspecdefinition\((.*?) DESC", plan_of(
+        sketches.frequent_value_summary(values, 0.001)
+    ))
+    assert [window.count(",") for window in windows] == [3, 2]

@@ -89,11 +89,11 @@ def test_a_run_retires_only_the_versions_it_wrote_itself(spark, folder):
 def test_a_timeline_recalls_only_the_neighbouring_slots(spark, folder):
     def deliver(number, *seconds):
         rows = frame(spark, "arrived_at timestamp", [(at(second),) for second in seconds])
-        return rows_of(Timeline(folder, 600).add_and_recall(number, rows))
+        return [rows_of(part) for part in Timeline(folder, 600).add_and_recall(number, rows)]
 
     deliver(0, 0, 700, 9000)
-    assert deliver(1, 1300) == deliver(1, 1300) == bag((at(700),), (at(1300),))
-    assert deliver(2) == bag()
+    assert deliver(1, 1300) == deliver(1, 1300) == [bag((at(1300),)), bag((at(700),))]
+    assert deliver(2) == [bag(), bag()]
     assert not list(Path(folder.path).glob("_staging*"))
 
 

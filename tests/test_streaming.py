@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import random
 
 import pytest
@@ -99,8 +100,29 @@ def test_the_plain_counter_starts_each_batch_from_zero_and_prints_it(folder):
     counter.start().awaitTermination()
 
     assert rows_of(counter.counts().where("value_text IS NULL")) == bag((FIRST_BATCH // 3, None, 2))
-    assert printed[0].splitlines() == ["-" * 43, "Time: 1741993215000 ms", "-" * 43, "(null,1)"]
-    assert printed[2].splitlines()[3:] == [*(f"({n:02},1)" for n in range(10)), "..."]
+    assert printed[0].splitlines() == ["-" * 43, "Time: 1741993215000 ms", "-" * 43, "(null,2)"]
+    assert printed[1].splitlines()[3:] == [*(f"({n:02},1)" for n in range(10)), "..."]
+    assert len(printed) == 2
+
+
+def test_the_tail_is_an_offset_so_new_records_count_whatever_their_time(folder):
+    start = log_of(folder, [record(0, b"old", 60)]).tail(None)
+    log = log_of(folder, [record(1, second=60), record(2, second=0), record(3, second=61)])
+    counter = PlainCounter(log.stream(start), folder, echo=None)
+    counter.start().awaitTermination()
+    assert rows_of(counter.counts().groupBy("value_text").sum("n")) == bag(("a", 3))
+
+
+def test_a_restored_file_with_an_old_date_is_read(folder):
+    def total():
+        job = SummaryJob(log_of(folder).stream(), summaries.partition_totals(), folder / "totals")
+        return job.run().first().n_records
+
+    log_of(folder, [record(0)])
+    assert total() == 1
+    log_of(folder, [record(1)])
+    os.utime(f"{folder.path}/log/0001.parquet", (at(-8 * 86_400).timestamp(),) * 2)
+    assert total() == 2
 
 
 def test_a_start_at_the_tail_skips_what_has_arrived(folder):

@@ -7,10 +7,11 @@ from dataclasses import replace
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from tallymark.schemas import START_SCHEMA
 from tallymark.sources.ledger import JdbcLedger, ParquetLedger, embedded_database
 from tallymark.streaming.drills import run_into_ledger_outage
 from tallymark.streaming.tracked import TrackedCounter
-from tests.tables import FIRST_BATCH, bag, log_of, record, rows_of
+from tests.tables import FIRST_BATCH, bag, frame, log_of, record, rows_of
 
 
 def counter(folder, **settings):
@@ -42,11 +43,53 @@ def test_ranges_meet_across_deliveries_idle_batches_and_holes(folder):
 
     assert counts(job) == {(0, "a"): 3, (0, "b"): 1, (2, "a"): 1}
     assert ranges(job) == bag(
-        *[(0, 0, 0), (0, 0, 2), (0, 2, 6), (0, 6, 6), (0, 6, 7)],
-        *[(1, 7, 7), (1, 7, 8), (1, 8, 8), (1, 8, 8), (1, 8, 8)],
+        *[(0, 0, 0), (0, 0, 6), (0, 6, 6), (0, 6, 7)],
+        *[(1, 7, 7), (1, 7, 8), (1, 8, 8), (1, 8, 8)],
     )
-    assert printed[:2] == [f"batch {FIRST_BATCH} count 3: t {line}" for line in ("0 0 2", "1 7 8")]
-    assert printed[2].splitlines()[3:] == ["(a,2)", "(b,1)"]
+    assert printed[0] == "group g subscribes at the earliest offsets: (t,0,0), (t,1,7)"
+    assert printed[1:3] == [f"batch {FIRST_BATCH} count 4: t {line}" for line in ("0 0 6", "1 7 8")]
+    assert printed[3].splitlines()[3:] == ["(a,3)", "(b,1)"]
+
+    printed_at_once = []
+    at_once = counter(folder / "at once", echo=printed_at_once.append)
+    at_once.start(replace(log, files_per_delivery=None)).awaitTermination()
+    assert (ranges(at_once), printed_at_once) == (ranges(job), printed)
+
+
+def test_every_waiting_batch_is_reported_after_a_line_on_where_the_job_resumes(folder):
+    log, printed = log_of(folder, [record(n, second=5 * n) for n in range(30)]), []
+    counter(folder).open_run(log)
+    counter(folder, echo=printed.append).start(log).awaitTermination()
+    assert printed[0] == "group g resumes at assigned offsets: (t,0,0)"
+    assert sum("Time: " in text for text in printed) == 30
+
+
+def test_a_live_run_records_its_open_batch_when_it_is_stopped(folder):
+    job = counter(folder)
+    query = job.start(log_of(folder, [record(0)]), trigger_seconds=0)
+    query.processAllAvailable()
+    assert (counts(job), ranges(job)) == ({(0, "a"): 1}, bag((0, 0, 0)))
+    query.stop()
+    assert ranges(job) == bag((0, 0, 0), (0, 0, 1))
+
+
+def test_a_recount_replaces_exactly_the_offsets_that_it_has_stored(spark, folder):
+    def recount(offset):
+        return job.open_run_at(log, frame(spark, START_SCHEMA, [("t", 0, offset), ("t", 9, 0)]))
+
+    def by_run():
+        return dict(job.results.in_force().groupBy("run_no").sum("n_records").collect())
+
+    job, log = counter(folder), log_of(folder, [record(n) for n in range(200)])
+    job.start(log).awaitTermination()
+    recount(5)
+    assert by_run() == {1: 200}
+    recount(5).start(log.only(lambda rows: rows.where("record_offset < 128"))).awaitTermination()
+    assert by_run() == {1: 77, 3: 123}
+    recount(63).start(log.only(lambda rows: rows.where("record_offset < 150"))).awaitTermination()
+    assert by_run() == {1: 55, 3: 58, 4: 87}
+    assert counts(job) == {(0, "a"): 200}
+    assert {partition for partition, _, _ in ranges(job)} == {0}
 
 
 @pytest.mark.parametrize(
@@ -73,6 +116,7 @@ def test_a_quiet_partition_survives_a_restart_and_a_new_one_is_not_read(spark, f
     job.start(log).awaitTermination()
     assert counts(job) == {(1, "new"): 1}
     assert "no position in ['other']" in caplog.text
+    assert "no position in 1 of the log's partitions, such as t 1" in caplog.text
 
 
 def test_a_group_that_began_on_an_empty_log_misses_nothing_while_it_is_stopped(folder):
@@ -82,15 +126,16 @@ def test_a_group_that_began_on_an_empty_log_misses_nothing_while_it_is_stopped(f
     assert counts(job) == {(0, "a"): 1}
 
 
-def test_a_failed_ledger_write_fails_the_stream(folder, monkeypatch):
-    log = log_of(folder, [record(0)])
+@pytest.mark.parametrize(("second", "error"), [(5, StreamingQueryException), (0, OSError)])
+def test_a_failed_ledger_write_fails_the_run(folder, monkeypatch, second, error):
+    log = log_of(folder, [record(0), record(1, second=second)])
     run = counter(folder).open_run(log)
 
     def refuse(self, rows):
         raise OSError("no space left")
 
     monkeypatch.setattr(ParquetLedger, "append", refuse)
-    with pytest.raises(StreamingQueryException, match="no space left"):
+    with pytest.raises(error, match="no space left"):
         run.start(log).awaitTermination()
 
 
@@ -99,14 +144,14 @@ def test_counts_stored_before_a_crash_are_replaced_however_the_rerun_is_cut(fold
     job.start(log_of(folder, [record(0)])).awaitTermination()
     recorded = ranges(job)
 
-    log = log_of(folder, [record(1, b"b", 5)], [record(2, b"b", 6)])
+    log = log_of(folder, [record(1, b"b", 5), record(2, b"c", 10)], [record(3, b"c", 11)])
     run_into_ledger_outage(job, log)
-    assert read_by_run(job, 2) == bag(("b", 1))
+    assert read_by_run(job, 2) == bag(("b", 1), ("c", 1))
     assert ranges(job) == recorded
 
     job.start(replace(log, files_per_delivery=None)).awaitTermination()
-    assert counts(job) == {(0, "a"): 1, (1, "b"): 2}
-    assert ranges(job) == recorded + bag((0, 1, 3))
+    assert counts(job) == {(0, "a"): 1, (1, "b"): 1, (2, "c"): 2}
+    assert ranges(job) == recorded + bag((0, 1, 2), (0, 2, 4))
 
 
 @pytest.mark.parametrize("setting", [{"resume": "skip"}, {"offset_reset": "middle"}])
