@@ -86,8 +86,8 @@ class BytePairTokenizer:
 
     def encode(self, text: Column) -> Column:
         """The token ids of a whole text."""
-        make_codec = self._make_codec
-        return in_batches(readable(text), lambda: make_codec().encode, "array<int>", TEXT_SLICE_BYTES)
+        make_codec, ids = self._make_codec, "array<int>"
+        return in_batches(readable(text), lambda: make_codec().encode, ids, TEXT_SLICE_BYTES)
 
     def decode(self, ids: Column) -> Column:
         """The bytes that ids stand for; null if the list is null or has a null or unknown id."""
@@ -129,7 +129,8 @@ class _Codec:
         tokens = ids.flatten()
         owners = pc.list_parent_indices(ids).cast(pa.int32())
         places = np.arange(len(tokens), dtype=np.int32)
-        found = self._query(JOIN_TOKENS, id_rows={"owner": owners, "place": places, "token": tokens})
+        rows = {"owner": owners, "place": places, "token": tokens}
+        found = self._query(JOIN_TOKENS, id_rows=rows)
         found = found.take(pc.index_in(np.arange(len(ids), dtype=np.int32), found["owner"]))
         complete = pc.equal(found["known"].fill_null(0), pc.list_value_length(ids))
         return pc.if_else(complete, found["content"].fill_null(b""), None).combine_chunks()
@@ -155,7 +156,8 @@ class _Codec:
     def _encode_words(self, words: pa.Array) -> pa.Array:
         """A word that is itself a token needs no contraction, and a giant one takes a heap."""
         spelled = words.cast(pa.binary()).to_pylist()
-        direct = np.array([w in self.ranks or len(w) > MAX_QUERIED_WORD_BYTES for w in spelled], bool)
+        is_direct = (w in self.ranks or len(w) > MAX_QUERIED_WORD_BYTES for w in spelled)
+        direct = np.fromiter(is_direct, bool, len(spelled))
         order = np.argsort(~direct, kind="stable")
         first, rest = np.split(order, [direct.sum()])
         parts = [pa.array([_contract_with_heap(spelled[i], self.ranks) for i in first], _IDS)]

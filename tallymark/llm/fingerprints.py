@@ -141,4 +141,4 @@ class OnePermutationMinHash:
             part = F.substring(digits, pack * PACK_DIGITS + 1, PACK_DIGITS)
             return F.conv(part, 16, 10).cast("long")
 
-        return let(fingerprint, lambda digits: F.transform(self._packs, lambda p: number(digits, p)))
+        return let(fingerprint, lambda whole: F.transform(self._packs, lambda p: number(whole, p)))

@@ -36,10 +36,13 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def load_tokenizer(folder: str | None = None) -> BytePairTokenizer:
     """The tokenizer of ``RANK_FILE`` in a folder; by default the one that TOKENIZER_DIR names."""
-    return BytePairTokenizer.from_file(os.path.join(folder or os.environ["TOKENIZER_DIR"], RANK_FILE))
+    folder = folder or os.environ["TOKENIZER_DIR"]
+    return BytePairTokenizer.from_file(os.path.join(folder, RANK_FILE))
 
 
-def token_digests(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+def token_digests(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
     """Encode and decode each text, and give its token count and digests of the ids and bytes."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     coded = with_fields(docs, load_tokenizer(tokenizer_dir).round_trip(F.col("text")))
@@ -109,7 +112,7 @@ def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def personal_data_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count each text's pattern spans by kind, digest them, and list them with the model's spans."""
+    """Count each text's pattern spans by kind, digest them, and list them with the model's."""
     docs = read_table(spark, data_dir, "documents")
     model = pii.fit(pii.bootstrap_examples(docs))
     found = with_fields(docs, F.struct(model.find(F.col("text")).alias("spans")))

@@ -204,7 +204,8 @@ def _moments(
         for batch in batches:
             blocks = spectra.blocks(batch["text"])
             kernels = np.concatenate([b @ landmarks.T / _norms(b) / landmark_norms for b in blocks])
-            targets = [[label == name for name in languages] for label in batch["label"].to_pylist()]
+            labels = batch["label"].to_pylist()
+            targets = [[label == name for name in languages] for label in labels]
             total += kernels.T @ np.hstack([kernels, targets])
         yield pa.record_batch({"moments": [total.tobytes()]})
 

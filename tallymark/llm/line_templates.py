@@ -1,4 +1,4 @@
-"""Line deduplication with a fixed-depth template tree, after the log parser of He and others (2017).
+"""Line deduplication with a fixed-depth template tree, as in log parsing (He and others, 2017).
 
 A line descends the tree by its token count and then by its leading tokens; tokens with digits are
 variables from the start. Within a leaf, the fields that many lines agree on are constant, and the
@@ -32,7 +32,12 @@ _DIGIT = re.compile(rb"[0-9]")
 _PARSED_TYPE = "array<struct<line: int, leaf: long, variant: long, fields: array<int>>>"
 _PARSED_ARROW = pa.list_(
     pa.struct(
-        {"line": pa.int32(), "leaf": pa.int64(), "variant": pa.int64(), "fields": pa.list_(pa.int32())}
+        {
+            "line": pa.int32(),
+            "leaf": pa.int64(),
+            "variant": pa.int64(),
+            "fields": pa.list_(pa.int32()),
+        }
     )
 )
 
@@ -62,7 +67,7 @@ class TemplateTree:
     def recurring_lines(
         self, docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     ) -> DataFrame:
-        """A row for each line to drop: id, ``line`` from 0, ``template`` and its ``n_documents``."""
+        """A row per line to drop: id, ``line`` from 0, ``template`` and its ``n_documents``."""
         found = self._recurring(docs, id_col, text_col)
         return found.select(F.col("key.id").alias(id_col), "line", "template", "n_documents")
 

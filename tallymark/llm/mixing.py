@@ -67,7 +67,7 @@ class Mixture:
     pieces: DataFrame
 
     def usage(self) -> DataFrame:
-        """Per input row: ``key``, ``source``, ``size``, ``source_size``, ``target`` and ``taken``."""
+        """Per input row: ``key``, ``source``, ``size``, ``source_size``, ``target``, ``taken``."""
         taken = self.pieces.groupBy("row_id").agg(F.sum("n_words").alias("taken"))
         used = self.laid_out.join(taken, "row_id", "left").fillna(0, "taken")
         return used.select("key", "source", "size", "source_size", "target", "taken")

@@ -1,7 +1,7 @@
 """Finds and redacts personal data with patterns and a skip-chain conditional random field.
 
 Patterns find the forms that can be checked: email and IP addresses, cards and international phone
-numbers. The field (Sutton and McCallum, 2004) adds names, secrets and looser phone and card numbers.
+numbers. The field (Sutton and McCallum, 2004) adds names, secrets and loose phone and card numbers.
 Besides linking neighbours, it links repeated and similar tokens anywhere in a document, so that one
 telling mention, as in "Dear Ms. X", labels the bare mentions far away from it.
 """

@@ -102,7 +102,7 @@ def _place(dice: random.Random) -> Iterator[Phrase]:
 
 
 def _false_cue(dice: random.Random) -> Iterator[Phrase]:
-    """A name's phrasing with other letters, so that punctuation and capitals alone prove nothing."""
+    """A name's phrasing with other letters, so that punctuation and capitals prove nothing."""
     scrambled = re.sub("[a-z]", lambda _: dice.choice("aeinthw"), dice.choice(NAME_CUES))
     return _proper_noun(dice, (scrambled,), None)
 

@@ -72,7 +72,8 @@ class GraphBuilder:
         self.classes = np.select(
             [test(characters) for test in tests], [_UPPER, _LOWER, _DIGIT, _UNDERSCORE]
         ).astype(np.uint8)
-        self.folded[:_CASED_SCRIPTS_END] = [ord(chr(c).lower()[0]) for c in range(_CASED_SCRIPTS_END)]
+        cased = map(chr, range(_CASED_SCRIPTS_END))
+        self.folded[:_CASED_SCRIPTS_END] = [ord(character.lower()[0]) for character in cased]
 
     def build(self, texts: Sequence[str], matched: Sequence[Sequence[Span]]) -> TokenGraph:
         """The graph of some texts, given the pattern spans of each."""
@@ -81,7 +82,8 @@ class GraphBuilder:
         classes = self.classes[codes]
         bounds = np.flatnonzero(np.diff(classes > 0)) + 1
         all_starts, all_ends = bounds[::2], bounds[1::2]
-        all_owners = np.repeat(np.arange(len(texts)), np.diff(np.searchsorted(all_starts, text_starts)))
+        tokens_per_text = np.diff(np.searchsorted(all_starts, text_starts))
+        all_owners = np.repeat(np.arange(len(texts)), tokens_per_text)
         mixes = np.bitwise_or.reduceat(classes, all_starts)
         nodes = np.flatnonzero(mixes & (_UPPER | _DIGIT))
         starts, ends, owners = all_starts[nodes], all_ends[nodes], all_owners[nodes]

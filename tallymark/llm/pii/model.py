@@ -17,12 +17,12 @@ from tallymark.llm.pii.graph import FEATURE_BITS, GraphBuilder, TokenGraph
 from tallymark.llm.pii.patterns import PATTERN_KINDS, Span, pattern_spans
 from tallymark.llm.sampling import sample_rows
 
-# A feature of fewer training texts would let the field learn examples by heart instead of their cues.
+# Rarer features would let the field learn its examples by heart instead of their cues.
 MIN_TEXTS_PER_FEATURE = 5
 
 _SPANS_TYPE = "array<struct<kind: string, start: int, end: int, by_pattern: boolean>>"
 _SPANS_ARROW = pa.list_(
-    pa.struct({"kind": pa.string(), "start": pa.int32(), "end": pa.int32(), "by_pattern": pa.bool_()})
+    pa.struct(dict(kind=pa.string(), start=pa.int32(), end=pa.int32(), by_pattern=pa.bool_()))
 )
 
 
@@ -74,7 +74,8 @@ def fit(examples: DataFrame, max_examples: int = 1000, max_example_chars: int =
     Without any span, the model finds what the patterns find.
     """
     short = examples.where(F.length("text") <= max_example_chars)
-    rows = sample_rows(short.select(readable(F.col("text")).alias("text"), "spans"), max_examples).collect()
+    usable = short.select(readable(F.col("text")).alias("text"), "spans")
+    rows = sample_rows(usable, max_examples).collect()
     texts = [row.text for row in rows]
     spans = [[(span.kind, span.start, span.end) for span in row.spans or ()] for row in rows]
     return _fit_in_memory(texts, spans)

@@ -36,7 +36,7 @@ def count_duplicate_lines(text: Column) -> Column:
 
 
 def count_repeated_words(tokens: Column) -> Column:
-    """How many words lie in a three-word window that occurs more than once, its first time included.
+    """How many words lie in a three-word window that occurs again, its first time included.
 
     Windows are sorted by their 64-bit hash, so the work is n log n even if all are equal.
     """

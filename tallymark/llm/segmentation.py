@@ -35,7 +35,8 @@ def unigram_model(texts: DataFrame, text: Column, known_words: Collection[str] =
 
     ``known_words`` are added, or raised, to ``KNOWN_WORD_PROBABILITY``.
     """
-    counts = store(texts.select(F.explode(letter_runs(text)).alias("word")).groupBy("word").count()).rows
+    occurrences = texts.select(F.explode(letter_runs(text)).alias("word"))
+    counts = store(occurrences.groupBy("word").count()).rows
     total = counts.agg(F.sum("count")).first()[0] or 1
     known = texts.sparkSession.range(1).select(
         F.explode(F.lit(sorted(known_words)).cast("array<string>")), F.lit(KNOWN_WORD_PROBABILITY)
@@ -45,7 +46,7 @@ def unigram_model(texts: DataFrame, text: Column, known_words: Collection[str] =
 
 
 def segment(names: DataFrame, model: DataFrame) -> DataFrame:
-    """For each distinct ``name`` from :func:`letter_runs`, its most probable split into ``words``."""
+    """For each distinct ``name`` from :func:`letter_runs`, its likeliest split into ``words``."""
     distinct = names.select("name").dropna().distinct()
     name, start = F.col("name"), F.col("start")
     pieces = (

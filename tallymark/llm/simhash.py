@@ -97,7 +97,8 @@ def spanning_links(fingerprints: DataFrame, max_distance: int = MAX_DISTANCE) ->
     """Pairs ``a``, ``b`` that connect distinct values of ``fingerprint`` just as all links do."""
     if not 0 <= max_distance <= MAX_DISTANCE:
         raise ValueError(f"the keys cover distances from 0 to {MAX_DISTANCE} bits")
-    keyed = fingerprints.select("fingerprint", F.explode(fuzzy_keys(F.col("fingerprint"))).alias("key"))
+    keys = F.explode(fuzzy_keys(F.col("fingerprint")))
+    keyed = fingerprints.select("fingerprint", keys.alias("key"))
     shared = store(keyed.groupBy("key").count().where(F.col("count") > 1)).rows
     sliced = shared.withColumn("slices", F.ceil(F.col("count") / TILE_SIDE).cast("int"))
     members = lookup(keyed, sliced, ["key"], "count")
@@ -155,13 +156,17 @@ def _classes(
     printed = store(docs.select(row_key(id_col, text_col).alias("key"), value)).rows
     precedence = F.struct(F.col("key.id").isNull().alias("unnamed"), "key")
     copies = store(
-        printed.groupBy("fingerprint").agg(F.min(precedence).alias("first"), F.count("*").alias("rows"))
+        printed.groupBy("fingerprint").agg(
+            F.min(precedence).alias("first"), F.count("*").alias("rows")
+        )
     ).rows
 
     roots = component_roots(spanning_links(copies, max_distance))
     rooted = copies.join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
     rooted = store(rooted.withColumn("root", F.coalesce("root", "fingerprint"))).rows
-    firsts = rooted.groupBy("root").agg(F.min("first").alias("first"), F.count("*").alias("members"))
+    firsts = rooted.groupBy("root").agg(
+        F.min("first").alias("first"), F.count("*").alias("members")
+    )
     named = store(lookup(rooted.drop("first"), firsts, ["root"], "members").drop("root")).rows
     return lookup(printed, named, ["fingerprint"], "rows")
 
@@ -176,7 +181,8 @@ def _verify_tiles(tiles: pa.Array, max_distance: int) -> pa.Array:
     left = np.arange(len(members))
     for gap in range(1, sizes.max()):
         left = left[left + gap < tile_end[left]]
-        near = left[np.bitwise_count((members[left] ^ members[left + gap]).view(np.uint64)) <= max_distance]
+        distances = np.bitwise_count((members[left] ^ members[left + gap]).view(np.uint64))
+        near = left[distances <= max_distance]
         roots = _united(roots, nodes[near], nodes[near + gap])
     moved = values != values[roots]
     forest = pa.StructArray.from_arrays([values[moved], values[roots][moved]], ["a", "b"])

@@ -48,7 +48,7 @@ class UrlRule:
 
 
 def host_of(url: Column) -> Column:
-    """What follows the first ``://`` up to ``/``, ``?`` or ``#``, A to Z lower-cased; else empty."""
+    """What follows the first ``://`` up to ``/``, ``?`` or ``#``, A to Z lower-cased; or empty."""
     host = F.regexp_extract(or_empty(url), "://([^/?#]*)", 1)
     return F.translate(host, string.ascii_uppercase, string.ascii_lowercase)
 
@@ -83,7 +83,8 @@ def tokenize(pages: DataFrame, unigrams: DataFrame, url_col: str = "url") -> Dat
 
     ``address`` is a digest of the two, which stands for them in tables that have a row per word.
     """
-    addresses = store(pages.groupBy(_located(F.col(url_col))).agg(F.count("*").alias("n_pages"))).rows
+    by_address = pages.groupBy(_located(F.col(url_col)))
+    addresses = store(by_address.agg(F.count("*").alias("n_pages"))).rows
 
     def names_in(part: str) -> DataFrame:
         names = F.posexplode(letter_runs(F.col(part))).alias("place", "name")
@@ -131,7 +132,8 @@ class UrlClassifier:
             return (1 - smoothing) * own + smoothing * F.count("*") / sum(tokens.values())
 
         occurrences = labelled.select("blocked", F.explode("tokens").alias("token"))
-        weights = occurrences.groupBy("token").agg(F.log(share(True) / share(False)).alias("weight"))
+        weight = F.log(share(True) / share(False)).alias("weight")
+        weights = occurrences.groupBy("token").agg(weight)
         return cls(math.log((urls[True] + 1) / (urls[False] + 1)), store(weights).rows)
 
     def score(self, tokenized: DataFrame) -> DataFrame:
@@ -155,7 +157,7 @@ def judge(
 ) -> DataFrame:
     """Per page: its id, ``host``, ``path``, ``rule`` or null, ``verdict`` and ``block_log_odds``.
 
-    Without a ``classifier``, one is fitted to all these URLs, labelled by :func:`has_unwanted_host`.
+    Without a ``classifier``, one is fitted to these URLs, labelled by :func:`has_unwanted_host`.
     A null or malformed URL has an empty host and path, and is judged by the prior alone. Even odds
     allow.
     """

@@ -32,7 +32,7 @@ def test_digests_equal_those_of_tiktoken(spark, corpus, expected_ids):
     def digests(doc_id, text):
         ids = expected_ids(text)
         listed = " ".join(map(str, ids))
-        return doc_id, len(ids), sha256(listed.encode()).hexdigest(), sha256(text.encode()).hexdigest()
+        return doc_id, len(ids), *(sha256(part.encode()).hexdigest() for part in (listed, text))
 
     found = Counter(map(tuple, jobs.token_digests(spark, corpus.path).collect()))
     assert found == Counter(digests(row["doc_id"], row["text"] or "") for row in corpus.rows)

@@ -14,7 +14,7 @@ ALPHABETS = {"latin": "abcdefgh", "greek": "αβγδεζηθ", "late": "stuvwxyz
 
 @pytest.fixture(scope="module")
 def model(spark):
-    rows = [(n, prose(n, 5 + n, letters), name) for name, letters in ALPHABETS.items() for n in range(40)]
+    rows = [(n, prose(n, 5 + n, ALPHABETS[name]), name) for name in ALPHABETS for n in range(40)]
     unusable = [(0, prose(0, 30, "жзийкл"), None), (1, "123", "digits"), (2, None, "nothing")]
     return language.fit(table(spark, rows + unusable), max_texts_per_language=30, landmarks=24)
 

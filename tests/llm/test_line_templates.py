@@ -42,7 +42,8 @@ def test_variable_fields_are_generalised(spark):
     docs = with_clashing_columns(table(spark, rows))
     cleaned = TREE.drop_lines(docs)
     assert cleaned.columns == docs.columns
-    assert sorted(row[:2] for row in cleaned.collect()) == [(n, "\n".join(content(n))) for n in range(80)]
+    expected = [(n, "\n".join(content(n))) for n in range(80)]
+    assert sorted(row[:2] for row in cleaned.collect()) == expected
 
 
 def test_only_different_texts_count_towards_recurrence(spark):

@@ -32,7 +32,8 @@ def assert_meets_targets(usage, rows) -> None:
         (doc_id, len(split_words(text))) for doc_id, text, _ in rows
     )
     for row in usage:
-        assert (row.source_size, row.target) == (sizes[row.source], pytest.approx(targets[row.source]))
+        assert row.source_size == sizes[row.source]
+        assert row.target == pytest.approx(targets[row.source])
         assert 0 <= row.taken <= 3 * row.size
         taken[row.source] += row.taken
     assert taken == pytest.approx(targets, abs=0.5)
@@ -49,7 +50,7 @@ def test_every_source_gets_its_target_to_the_word(spark, corpus):
     assert_meets_targets(jobs.source_mix(spark, corpus.path).collect(), rows)
 
 
-def test_the_excess_of_small_sources_is_reshared_alike_under_any_partitioning(spark, skewed, plan_of):
+def test_excess_is_reshared_alike_under_any_partitioning(spark, skewed, plan_of):
     docs, weights = table(spark, skewed), mixing.cyclic_weights((5, 2, 1))
     first, second = (
         mixing.mix(rows, weights).usage().selectExpr("key.id AS doc_id", "*")
@@ -77,7 +78,8 @@ def test_blocks_are_equal_and_every_prefix_has_the_target_proportions(spark, ske
 
 def test_the_mix_repeats_and_drops_whole_rows(spark):
     twins = [(1, "a b", None, "small")] * 2
-    docs = with_clashing_columns(table(spark, twins + [(n, "c d", None, "big") for n in range(2, 12)]))
+    others = [(n, "c d", None, "big") for n in range(2, 12)]
+    docs = with_clashing_columns(table(spark, twins + others))
     mixed = mixing.mix(docs, mixing.named_weights({}, default=1.0)).documents().collect()
     assert Counter(row.source for row in mixed) == {"small": 6, "big": 6}
     assert set(mixed) <= set(docs.collect())

@@ -59,7 +59,7 @@ def mentions(spark, model, *texts: str) -> list[list[tuple[str, str]]]:
 
 
 @settings(max_examples=400, deadline=None)
-@given(st.lists(st.sampled_from([*"a@.._ -+(é1", "a@b.c", "256", "1.2", "0001", "4111" + "1" * 12])))
+@given(st.lists(st.sampled_from([*"a@.._ -+(é1", "a@b.c", "256", "1.2", "0001", "4" + "1" * 15])))
 def test_the_linear_searches_find_what_the_plain_patterns_do(pieces):
     assert pattern_spans("".join(pieces)) == plain_spans("".join(pieces))
 

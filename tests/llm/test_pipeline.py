@@ -17,7 +17,7 @@ def test_odd_and_empty_tables_pass_through_all_stages(spark, corpus):
 
 def test_each_stage_acts_on_what_the_last_one_kept(spark, folder):
     bodies = {n: prose(n, 100) for n in range(28)} | {28: prose(0, 100).upper()}
-    rows = [(n, f"{body}\nAll rights reserved {n}", "en", "ab"[n % 2]) for n, body in bodies.items()]
+    rows = [(n, f"{bodies[n]}\nAll rights reserved {n}", "en", "ab"[n % 2]) for n in bodies]
     docs = table(spark, [*rows, (29, "12345", "en", "a")])
     results = [docs]
     for name, stage in corpus_pipeline.STAGES:

@@ -66,7 +66,8 @@ def test_a_crowd_cut_into_tiles_loses_no_link(spark, monkeypatch, distance):
     dice = random.Random(distance)
     centre = dice.getrandbits(64)
     crowd = {signed(centre ^ dice.getrandbits(18) << 46) for _ in range(150)}
-    crowd |= {signed(centre ^ sum(1 << b for b in dice.sample(range(64), n % 5))) for n in range(150)}
+    flips = (sum(1 << bit for bit in dice.sample(range(64), n % 5)) for n in range(150))
+    crowd |= {signed(centre ^ flipped) for flipped in flips}
     fingerprints = spark.createDataFrame([(value,) for value in crowd], "fingerprint long")
     links = simhash.spanning_links(fingerprints, distance).collect()
     assert classes(crowd, links) == classes(crowd, near_pairs(crowd, distance))
@@ -76,12 +77,13 @@ def test_components_of_a_chain_a_hub_and_stray_links(spark):
     chain = random.Random(0).sample(range(40), 40)
     links = [*zip(chain, chain[1:]), *((150, n) for n in range(100, 200)), (7, None), (300, 300)]
     roots = component_roots(spark.createDataFrame(links * 2, "x long, y long"))
-    assert sorted(roots.collect()) == [(n, 0) for n in range(1, 40)] + [(n, 100) for n in range(101, 200)]
+    expected = [(n, 0) for n in range(1, 40)] + [(n, 100) for n in range(101, 200)]
+    assert sorted(roots.collect()) == expected
 
 
 def test_one_row_of_each_class_stays_with_all_its_columns(spark):
     text = prose(0, 4_000)
-    rows = [(None, text), (5, text), (2, f"{text} more"), (2, f"{text} more"), (2, "apart"), (9, None)]
+    rows = [(None, text), (5, text), *[(2, f"{text} more")] * 2, (2, "apart"), (9, None)]
     docs = with_clashing_columns(table(spark, rows + [(n, "a hot copy") for n in range(100, 200)]))
     kept = simhash.drop_near_duplicates(docs)
     assert kept.columns == docs.columns

@@ -17,7 +17,7 @@ HTML = "<p>best garden news, lucky spins and loads of <b>roses</b></p><script>be
 
 # A URL, then its host, path, rule and verdict.
 CASES = [
-    ("https://WWW.Example.NET/en/1?q=/de/#x", "www.example.net", "/en/1", "example.net/en/", "allow"),
+    ("https://W.Example.NET/en/1?q=/de/#x", "w.example.net", "/en/1", "example.net/en/", "allow"),
     ("https://casino.example.net/en/", "casino.example.net", "/en/", "example.net/en/", "allow"),
     ("https://example.net/EN/", "example.net", "/EN/", "net/", "block"),
     ("https://notexample.net/en/", "notexample.net", "/en/", "net/", "block"),
@@ -59,7 +59,9 @@ def test_a_classifier_carries_over_to_unseen_names_made_of_known_words(spark):
 
     text = url_filter.visible_text(F.lit(HTML))
     unigrams = segmentation.unigram_model(spark.range(1), text, ["casino"])
-    known = tokenized("luckycasino/spins", "casinospins/lucky", "gardennews/roses", "bestroses/news")
+    known = tokenized(
+        "luckycasino/spins", "casinospins/lucky", "gardennews/roses", "bestroses/news"
+    )
     classifier = url_filter.UrlClassifier.fit(known, url_filter.has_unwanted_host())
     scored = classifier.score(tokenized("luckyspins24/zzz", "rosesgarden/news")).orderBy("host")
     unwanted, wanted = scored.select("host_words", "block_log_odds").collect()
