@@ -69,7 +69,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``. Each result is stored; a stage's scratch tables are not."""
+    """Apply the stages to ``documents``. Results are stored; a stage's scratch tables are not."""
     docs, results = read_table(spark, sf_dir, "documents"), scratch_folder(spark)
     for name, stage in STAGES:
         with scratch_scope():
