@@ -89,7 +89,7 @@ def _shorten_block(block: pa.Table) -> pa.Table:
 def _shorten(
     links: DataFrame, start_block: Column, end_block: Column, chosen: Column | None = None
 ) -> DataFrame:
-    """Run one pass over the ``chosen`` links. Any link that enters a block tells it of that entry."""
+    """Run one pass over the ``chosen`` links. Any link that enters a block announces that entry."""
     leaves = start_block != end_block
     placed = links.withColumns({"block": start_block, "leaves": leaves})
     placed = placed if chosen is None else placed.where(chosen)
@@ -134,7 +134,8 @@ def _crowds(links: DataFrame, keys: list[str]) -> Stored:
 
 def _shorten_blocks(links: DataFrame, narrowest: int) -> DataFrame:
     """Shorten each block that fits a task, and leave the links of the others as they are."""
-    sized = join_side(links, store(_block_widths(links, narrowest)), READER, spread_by="from_offset")
+    widths = store(_block_widths(links, narrowest))
+    sized = join_side(links, widths, READER, spread_by="from_offset")
     block, crowded = [*READER, "block"], F.col("crowded").isNotNull()
     sized = sized.withColumn("block", _block("from_offset"))
     marked = join_side(sized, _crowds(sized, block), block, "left", spread_by="end_offset")
@@ -158,7 +159,8 @@ def _pruned(links: DataFrame) -> DataFrame:
 
 def _best(links: GroupedData) -> DataFrame:
     """Of each group of links with a common start, the furthest; among equals, the shortest."""
-    best = links.agg(F.max(F.struct("end_offset", (-F.col("n_links")).alias("merit"))).alias("best"))
+    merit = F.struct("end_offset", (-F.col("n_links")).alias("merit"))
+    best = links.agg(F.max(merit).alias("best"))
     n_links = (-F.col("best.merit")).alias("n_links")
     return best.select(*READER, "from_offset", "best.end_offset", n_links)
 

@@ -104,7 +104,7 @@ def as_states(records: DataFrame) -> DataFrame:
 def with_state_at_arrival(records: DataFrame, states: DataFrame) -> DataFrame:
     """Decode each record beside the newest state of its key that arrived no later than it did.
 
-    The ``status`` is ``unknown`` without a state, ``deleted`` if its value is null, else ``matched``.
+    ``status`` is ``unknown`` without a state, ``deleted`` if its value is null, else ``matched``.
     """
     probed = probe(
         records,

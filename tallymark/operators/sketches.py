@@ -79,7 +79,8 @@ def _trim_counters(counts: DataFrame, share: float) -> DataFrame:
     bucket = F.pmod(F.hash("value_text"), F.lit(TRIM_BUCKETS))
     leaders = _largest_counters(_largest_counters(counts, n_counters + 1, bucket), n_counters + 1)
     first_out = F.max(F.when(F.col("place") > n_counters, F.col("counter")))
-    lowered = F.col("counter") - F.zeroifnull(first_out.over(Window.partitionBy("topic", "is_total")))
+    topic = Window.partitionBy("topic", "is_total")
+    lowered = F.col("counter") - F.zeroifnull(first_out.over(topic))
     return leaders.withColumn("counter", lowered).where(F.col("counter") > 0).drop("place")
 
 

@@ -39,7 +39,8 @@ def topic_subscribe_multi(
     """Report what each job's comma list of topics delivers; all jobs share one read of the log."""
     data = Dataset(spark, data_dir)
     wanted = store(subscriptions(data.job_settings).select("group_id", "topic"))
-    records = join_side(data.log.stream(), wanted, ["topic"], "left_semi", "record_offset", data.records)
+    stream = data.log.stream()
+    records = join_side(stream, wanted, ["topic"], "left_semi", "record_offset", like=data.records)
     partitions = SummaryJob(records, partition_totals(), output_folder(spark, output)).run()
     delivered = partitions.groupBy("topic").agg(
         F.count("*").alias("n_partitions"), F.sum("n_records").alias("n_records")

@@ -63,7 +63,7 @@ class TrackedCounts:
         return self._read("counts", _RUN_COUNT_SCHEMA)
 
     def _recounted_spans(self) -> DataFrame:
-        """Per run and partition, the spans of its offsets for which later runs have stored counts."""
+        """Per run and partition, the spans of its offsets that later runs have stored again."""
         spans = store(
             self.as_counted()
             .groupBy(*PARTITION, "run_no")

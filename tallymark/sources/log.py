@@ -51,7 +51,7 @@ class Log(Protocol):
         """Each existing partition's ``latest`` or ``earliest`` offset as its ``start_offset``."""
 
     def created_partitions(self, topics: Topics) -> DataFrame:
-        """Partitions known to exist without asking for records, with their first ``start_offset``."""
+        """Partitions known without asking for records, each with its first ``start_offset``."""
 
     def tail(self, topics: Topics) -> Start:
         """A start just after the last offset that each partition has so far."""

@@ -37,7 +37,8 @@ def _scan_filter(offsets: DataFrame) -> Column:
     low, so the partitions that have come furthest also get floors of their own.
     """
     topic, offset = F.col("topic"), F.col("record_offset")
-    floors = sorted(offsets.groupBy("topic").agg(F.min("start_offset")).collect(), key=lambda r: r[1])
+    lowest = offsets.groupBy("topic").agg(F.min("start_offset").alias("floor"))
+    floors = sorted(lowest.collect(), key=lambda row: row.floor)
     wanted, step = F.lit(False), max(math.ceil(len(floors) / FILTER_CLAUSES), 1)
     for first in range(0, len(floors), step):
         names, starts = zip(*floors[first : first + step])
@@ -142,7 +143,8 @@ class LogTable(Log):
     def bounds(self, topics: Topics = None) -> DataFrame:
         """Every partition's ``log_start`` and ``log_end``; both are 0 if it is still empty."""
         held = partition_bounds(self.read(topics))
-        return held.join(self.created_partitions(topics).select(PARTITION), PARTITION, "full").fillna(0)
+        created = self.created_partitions(topics).select(PARTITION)
+        return held.join(created, PARTITION, "full").fillna(0)
 
     def reset_offsets(self, topics: Topics, offset_reset: str) -> DataFrame:
         bound = {"earliest": "log_start", "latest": "log_end"}[offset_reset]

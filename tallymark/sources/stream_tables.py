@@ -112,7 +112,7 @@ class Timeline:
     slot_seconds: int
 
     def add_and_recall(self, delivery: int, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """File a delivery. Return it, and at least all others' rows within a slot's length of it."""
+        """File a delivery. Return it, and at least all other rows within a slot's length of it."""
         with self.folder.staging() as staging:
             slotted = rows.withColumn("slot", interval_no(self.slot_seconds))
             staging.write(slotted, partition_by=["slot"])

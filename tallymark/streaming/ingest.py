@@ -83,7 +83,8 @@ class TypedIngest:
         return start_offsets(own, "next").drop("group_id")
 
     def _sorted_out(self, records: DataFrame) -> DataFrame:
-        read = records.select("*", F.inline(F.array(read_members(F.col("record_value"), self.members))))
+        outcome = read_members(F.col("record_value"), self.members)
+        read = records.select("*", F.inline(F.array(outcome)))
         is_bad = ~F.col("status").isin("ok", "deleted")
         raw = [F.when(is_bad, F.col(name)).alias(name) for name in _RAW_COLUMNS]
         destination = F.when(is_bad, "quarantine").otherwise("table").alias("destination")

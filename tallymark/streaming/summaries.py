@@ -71,7 +71,8 @@ class SummaryJob:
         self.table.upsert(delivery, self._summary.reduce(rows))
         if self._on_change:
             before = self._summary.report(self.table.read(before=delivery))
-            self._on_change(append_delivery(self._changes, delivery, self.result().subtract(before)))
+            changed = self.result().subtract(before)
+            self._on_change(append_delivery(self._changes, delivery, changed))
 
     def start(self, trigger_seconds: int | None = None) -> StreamingQuery:
         return each_delivery(self._rows, self._update, self._checkpoint, trigger_seconds)

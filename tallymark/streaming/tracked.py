@@ -148,7 +148,8 @@ class TrackedRun:
 
         records = log.stream(self._start).select(*RECORD_ID, "record_value", "arrived_at")
         checkpoint = scratch_folder(records.sparkSession)
-        return FinishingQuery(each_delivery(records, handle, checkpoint, trigger_seconds), gate.finish)
+        query = each_delivery(records, handle, checkpoint, trigger_seconds)
+        return FinishingQuery(query, gate.finish)
 
     def _store(self, table: str, number: int, rows: DataFrame) -> DataFrame:
         return append_delivery(self._job.results.of_run(table, self.run_no), number, rows)
@@ -157,8 +158,9 @@ class TrackedRun:
         """Give a start row to each partition that has appeared, with records or still without."""
         busy = counts.select(*PARTITION, F.col("first_offset").alias("start_offset"))
         met = busy.unionByName(log.created_partitions(self._start.topics))
+        known = self._positions.withColumn("known", F.lit(True))
         new = (
-            met.unionByName(self._positions.withColumn("known", F.lit(True)), allowMissingColumns=True)
+            met.unionByName(known, allowMissingColumns=True)
             .groupBy(PARTITION)
             .agg(F.min("start_offset").alias("start_offset"), F.count("known").alias("known"))
             .where(F.col("known") == 0)
@@ -173,7 +175,8 @@ class TrackedRun:
         """Store, record and report the ranges of some complete batches."""
         job = self._job
         ranges = batches.offset_ranges(batches.merge_activity(counts), span, self._positions)
-        progress = self._store("progress", next(self._steps), reports.with_batch_totals(ranges, counts))
+        totalled = reports.with_batch_totals(ranges, counts)
+        progress = self._store("progress", next(self._steps), totalled)
         self._ledger.append(progress.withColumn("group_id", F.lit(job.group_id)))
 
         newest = progress.where(F.col("batch_id") == span[-1])

@@ -62,7 +62,8 @@ def test_no_python_group_gets_the_links_of_an_oversized_reader(spark, as_if_larg
     monkeypatch.setattr(chains, "MAX_GROUP_LINKS", 30)
     monkeypatch.setattr(chains, "BLOCK_BITS", (16, 56))
     fan = [(0, end) for end in range(1, 5_000)] + [(7, 2**20), (2**20, 2**21), (9_000, 2**22)]
-    braid = [(a, b) for a in range(30) for b in range(a + 1, a + 12)] + [(12, 2**17), (2**17, 2**18)]
+    braid = [(a, b) for a in range(30) for b in range(a + 1, a + 12)]
+    braid += [(12, 2**17), (2**17, 2**18)]
     readers = [fan, braid, [(0, 1), (1, 2)]]
     rows = [("g", "t", number, *ends) for number, ranges in enumerate(readers) for ends in ranges]
     assert rows_of(longest_chains(frame(spark, RANGES, rows))) == bag(

@@ -24,6 +24,7 @@ def test_a_crash_before_the_ledger_write_loses_and_doubles_nothing(folder, monke
         job.start(log).awaitTermination()
     job.start(log_of(folder, [record(5, None)])).awaitTermination()
 
-    assert rows_of(job.table(), "record_offset", "status", "n") == bag((3, "ok", 1), (5, "deleted", None))
+    typed = rows_of(job.table(), "record_offset", "status", "n")
+    assert typed == bag((3, "ok", 1), (5, "deleted", None))
     assert rows_of(job.quarantine()) == bag((0, 4, "k", "malformed", b"k", b'{"n": \xff'))
     assert rows_of(ledger.read(), "from_offset", "end_offset") == bag((3, 5), (5, 6))

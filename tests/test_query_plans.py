@@ -87,7 +87,8 @@ def test_a_well_compressed_table_of_many_rows_is_not_broadcast(spark, plan_of):
 
 def test_only_the_stored_log_s_hot_partitions_are_salted_in_a_stream(data, as_if_large):
     stream = data.log.stream(Start(offsets=store(data.log.reset_offsets(None, "earliest"))))
-    assert re.search(r"CASE WHEN xxhash64\(.* IN ", stream._jdf.queryExecution().analyzed().toString())
+    plan = stream._jdf.queryExecution().analyzed().toString()
+    assert re.search(r"CASE WHEN xxhash64\(.* IN ", plan)
 
 
 def test_offsets_reach_the_log_scan_however_many_topics_there_are(spark, data, plan_of):

@@ -12,9 +12,9 @@ RECORDS = [
     *(record(offset, second=s) for offset, s in [(10, 0), (11, 10), (12, 20), (15, 70), (16, 80)]),
     *(record(2 * n, second=90, partition=1) for n in range(250)),
 ]
-LEDGER = [("g", "t", 0, 11, 13), ("g", "t", 0, 12, 13), ("g", "t", 0, 12, 13), ("g", "t", 1, 39, 39)]
+LEDGER = [("g", "t", 0, 11, 13), *[("g", "t", 0, 12, 13)] * 2, ("g", "t", 1, 39, 39)]
 COMMITS = [("c", "t", 0, offset, at(s)) for offset, s in [(12, 30), (16, 75), (11, 100), (11, 700)]]
-JOBS = [("g", "other", 5, "latest", None), ("new", " t,t ", 5, None, False), ("c", "t", 5, None, True)]
+JOBS = [("g", "x", 5, "latest", None), ("new", " t,t ", 5, None, False), ("c", "t", 5, None, True)]
 
 EXPECTED = {
     "resume_or_subscribe": [
