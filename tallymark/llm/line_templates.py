@@ -91,7 +91,7 @@ class TemplateTree:
         row = F.col("row").withField(text_col, cleaned)
         if count_col:
             row = row.withField(count_col, F.coalesce(F.array_size(dropped), F.lit(0)).cast("long"))
-        return keyed.join(drops, "key", "left").select(F.inline(F.array(row)))
+        return keyed.join(drops.hint("merge"), "key", "left").select(F.inline(F.array(row)))
 
     def _recurring(self, docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
         parsed = _parsed_lines(F.col(text_col), self.depth, self.max_fields)

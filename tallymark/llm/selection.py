@@ -26,6 +26,6 @@ def take_copies(docs: DataFrame, key: Column, decisions: DataFrame) -> DataFrame
     )
     keyed = docs.select(key.alias("key"), F.struct(*map(column_named, docs.columns)).alias("row"))
     turn = F.row_number().over(Window.partitionBy("key").orderBy("key"))
-    dealt = keyed.join(wanted, "key").withColumn("turn", turn).where("turn <= twins")
+    dealt = keyed.join(wanted.hint("merge"), "key").withColumn("turn", turn).where("turn <= twins")
     share = F.expr("int((copies + twins - turn) DIV twins)")
     return dealt.select("row", F.explode(positions(share))).select("row.*")

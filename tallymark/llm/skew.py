@@ -19,12 +19,13 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], uses: str) ->
 
     ``uses`` names the table's column that says how many rows ask for each key; it is not returned.
     The ``HOT_KEYS`` most used entries are broadcast, so their rows are never shuffled. Every other
-    key holds at most one in ``HOT_KEYS`` of the rows, and takes an ordinary join.
+    key holds at most one in ``HOT_KEYS`` of the rows, and takes a shuffle join at any size of
+    the table, which grows with the corpus and which Spark would judge by its compressed bytes.
     """
     keys = list(keys)
     busiest = table.where(F.col(uses) >= MIN_HOT_ROWS).orderBy(F.desc(uses), *keys).limit(HOT_KEYS)
     hot = F.broadcast(busiest.drop(uses))
-    cold = rows.join(hot, keys, "left_anti").join(table.drop(uses), keys)
+    cold = rows.join(hot, keys, "left_anti").join(table.drop(uses).hint("merge"), keys)
     return rows.join(hot, keys).unionByName(cold)
 
 
