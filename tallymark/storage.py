@@ -242,7 +242,8 @@ class Stored:
     @cached_property
     def fits_broadcast(self) -> bool:
         """Whether the rows are small enough to broadcast. Large files need no closer look."""
-        return self.size_in_bytes <= _broadcast_limit(self.rows) and fits_broadcast(self.rows)
+        is_small = self.size_in_bytes <= _broadcast_limit(self.rows)
+        return is_small and fits_broadcast(self.rows.coalesce(1))
 
 
 def _broadcast_limit(rows: DataFrame) -> int:

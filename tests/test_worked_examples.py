@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from tallymark.plans.catalog import all_jobs
+from tallymark.sources.ledger import ParquetLedger
 from tests.tables import FIRST_BATCH, at, bag, record, rows_of, write_dataset
 
 # Partition 0 has a hole at offsets 13 and 14. Partition 1 has 250 records at even offsets.
@@ -32,8 +33,8 @@ EXPECTED = {
         ("g", "t", 1, 2, 439, 499, 30),
     ],
     "lag_history": [("c", "t", at(60), 1, 1, 1), ("c", "t", at(120), 1, 6, 6)],
-    # The delays of offsets 10, 11, 12 and 15 are 30, 20, 10 and 5 seconds.
-    "commit_delay": [("c", "t", 4, 1, 10_000, 30_000, 30_000)],
+    # The delays of offsets 10, 11, 12 and 15 are 30, 20, 55 and 5 seconds.
+    "commit_delay": [("c", "t", 4, 1, 20_000, 55_000, 55_000)],
     "commit_rewinds": [("c", "t", 0, at(100), 16, 11, 3)],
     "stalled_readers": [("c", "t", 0, at(100), at(700), 11, 2, True)],
 }
@@ -62,3 +63,10 @@ def test_volumes_are_scored_against_the_median_and_spread_before_midnight(spark,
         ("t", midnight + 1, 0, 4.0, 3.0, -4 / 3, False),
         ("t", midnight + 2, 19, 4.0, 3.0, 5.0, True),
     )
+
+
+def test_the_fanout_shows_ranges_only_if_the_ledger_has_them(spark, tmp_path, monkeypatch):
+    data_dir = write_dataset(tmp_path, topic_records=RECORDS[:1])
+    assert rows_of(all_jobs()["batch_fanout"](spark, data_dir)) == bag((FIRST_BATCH, 1, 1, 1, 1))
+    monkeypatch.setattr(ParquetLedger, "append", lambda self, rows: None)
+    assert rows_of(all_jobs()["batch_fanout"](spark, data_dir)) == bag((FIRST_BATCH, 0, 0, 1, 1))
