@@ -24,6 +24,8 @@ def take_copies(docs: DataFrame, key: Column, decisions: DataFrame) -> DataFrame
         .agg(F.sum("copies").alias("copies"), F.count("*").alias("twins"))
         .where(F.col("copies") > 0)
     )
+    # Stored keys have nullable fields. Were the join to cast, the window would shuffle again.
+    key = key.cast(wanted.schema["key"].dataType)
     keyed = docs.select(key.alias("key"), F.struct(*map(column_named, docs.columns)).alias("row"))
     turn = F.row_number().over(Window.partitionBy("key").orderBy("key"))
     dealt = keyed.join(wanted.hint("merge"), "key").withColumn("turn", turn).where("turn <= twins")

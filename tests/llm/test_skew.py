@@ -5,6 +5,9 @@ from collections import defaultdict
 from pyspark.sql import functions as F
 
 from tallymark.llm import skew
+from tallymark.llm.selection import row_key, take_copies
+from tallymark.storage import store
+from tests.llm.corpus import table
 
 
 def test_lookup_equals_a_join_with_more_hot_keys_than_it_broadcasts(spark, monkeypatch):
@@ -23,3 +26,11 @@ def test_totals_run_through_the_buckets_of_each_group(spark):
         assert row.before == totals[row.g]
         totals[row.g] += row.amount
     assert sum(totals.values()) == sum(n % 7 for n in range(3_000))
+
+
+def test_taking_copies_shuffles_the_texts_and_the_decisions_once_each(spark, plan_of):
+    docs, key = table(spark, [(1, "a"), (1, "a"), (None, "b"), (2, "c")]), row_key("doc_id", "text")
+    decided = docs.where("text < 'c'").select(key.alias("key"), F.lit(2).alias("copies"))
+    taken = take_copies(docs, key, store(decided).rows)
+    assert plan_of(taken).count("Exchange") == 2
+    assert sorted(row.text for row in taken.collect()) == [*"aaaabb"]
