@@ -30,8 +30,11 @@ def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
 
 def drop_boilerplate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove recurring lines, correct ``n_chars``, and drop the documents left without a word."""
-    cleaned = TemplateTree().drop_lines(docs).where(F.col("text").rlike(WORD))
+    """Remove recurring lines, correct ``n_chars``, and drop the documents left without a word.
+
+    The first of many near copies keeps its content, so that one of each group can stay.
+    """
+    cleaned = TemplateTree(keep_originals=True).drop_lines(docs).where(F.col("text").rlike(WORD))
     return cleaned.withColumn("n_chars", F.length("text").cast("long"))
 
 

@@ -52,6 +52,10 @@ class TemplateTree:
 
     Equal texts count as one document, so copies do not erase each other, and a line that repeats
     only within a document stays. Blank lines always stay.
+
+    Near copies do count, so a large group of them would lose its content altogether. With
+    ``keep_originals``, a document keeps the lines whose template no smaller id has, provided they
+    are over half of its text. A document with a null id is never an original.
     """
 
     min_documents: int = 10
@@ -59,6 +63,7 @@ class TemplateTree:
     similarity: float = 0.7
     min_constants: int = 4
     max_fields: int = 16
+    keep_originals: bool = False
 
     def __post_init__(self) -> None:
         if self.min_documents < 2 or self.max_fields < 1 or not 0 < self.similarity <= 1:
@@ -83,10 +88,15 @@ class TemplateTree:
         A null text stays null, and a text that loses all its lines becomes empty.
         """
         found = self._recurring(docs, id_col, text_col)
-        drops = found.groupBy("key").agg(F.collect_set("line").alias("dropped"))
+        own_line = F.when(F.col("key.id") == F.col("first_id"), F.col("line"))
+        drops = found.groupBy("key").agg(
+            F.collect_set("line").alias("dropped"), F.collect_set(own_line).alias("own")
+        )
         whole_row = F.struct(*map(column_named, docs.columns))
         keyed = docs.select(row_key(id_col, text_col).alias("key"), whole_row.alias("row"))
         text, dropped = F.col("row")[text_col], F.col("dropped")
+        if self.keep_originals:
+            dropped = _sparing_original(text, dropped, F.col("own"))
         cleaned = F.when(dropped.isNull(), text).otherwise(_without_lines(text, dropped))
         row = F.col("row").withField(text_col, cleaned)
         if count_col:
@@ -103,10 +113,12 @@ class TemplateTree:
         candidates = store(lookup(lines, leaves, ["leaf"], "n_lines")).rows
         located = candidates.select("key", "line", "variant")
         templated = store(lookup(located, self._templates(candidates), ["variant"], "n_lines")).rows
-        return lookup(templated, self._widespread(templated, "template"), ["template"], "n_lines")
+        recurring = self._widespread(templated, "template", F.min("key.id").alias("first_id"))
+        return lookup(templated, recurring, ["template"], "n_lines")
 
-    def _widespread(self, lines: DataFrame, column: str) -> DataFrame:
-        return store(_spread(lines, column).where(F.col("n_documents") >= self.min_documents)).rows
+    def _widespread(self, lines: DataFrame, column: str, *measures: Column) -> DataFrame:
+        spread = _spread(lines, [column], *measures)
+        return store(spread.where(F.col("n_documents") >= self.min_documents)).rows
 
     def _templates(self, lines: DataFrame) -> DataFrame:
         """The ``template`` of each distinct line that has enough common fields to have one.
@@ -114,7 +126,7 @@ class TemplateTree:
         A line's most common fields, as many as a template needs, set a level of support. Fields
         with over half that support are its constants.
         """
-        variants = store(_spread(lines, "leaf", "variant", "fields")).rows
+        variants = store(_spread(lines, ["leaf", "variant", "fields"])).rows
         cells = variants.select(
             "leaf",
             "variant",
@@ -143,11 +155,10 @@ class TemplateTree:
         return store(ranked.where(level.isNotNull()).select("variant", "n_lines", template)).rows
 
 
-def _spread(lines: DataFrame, *columns: str) -> DataFrame:
+def _spread(lines: DataFrame, columns: list[str], *measures: Column) -> DataFrame:
     """How many different texts, and how many lines, have each value of the columns."""
-    return lines.groupBy(*columns).agg(
-        F.count_distinct("key.content").alias("n_documents"), F.count("*").alias("n_lines")
-    )
+    n_documents = F.count_distinct("key.content").alias("n_documents")
+    return lines.groupBy(columns).agg(n_documents, F.count("*").alias("n_lines"), *measures)
 
 
 def _parsed_lines(text: Column, depth: int, max_fields: int) -> Column:
@@ -176,6 +187,13 @@ def _parse(text: bytes, depth: int, max_fields: int) -> Iterator[tuple]:
         yield number, leaf - 2**63, variant - 2**63, [xxh32_intdigest(f) - 2**31 for f in fields]
 
 
+def _sparing_original(text: Column, dropped: Column, own: Column) -> Column:
+    """The lines to drop, less the document's ``own`` if those are most of its text."""
+    rest = _without_lines(text, own)
+    is_original = (F.array_size(own) > 0) & (F.length(rest) < F.length(text) / 2)
+    return F.when(is_original, F.array_except(dropped, own)).otherwise(dropped)
+
+
 def _without_lines(text: Column, dropped: Column) -> Column:
     def rejoined(lines: Column) -> Column:
         kept = F.array_except(positions(F.size(lines)), dropped)

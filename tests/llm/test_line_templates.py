@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 from collections import Counter, defaultdict
+from dataclasses import replace
 
 from tallymark.llm import jobs
 from tallymark.llm.line_templates import TemplateTree
@@ -52,3 +53,21 @@ def test_only_different_texts_count_towards_recurrence(spark):
     rows += [(None, "thrice"), (6, "thrice\nthrice")]
     found = TREE.recurring_lines(table(spark, rows)).select("doc_id", "line", "n_documents")
     assert Counter(found.collect()) == Counter([(6, 1, 3), (None, 0, 3), (6, 0, 3), (6, 1, 3)])
+
+
+def test_the_first_of_many_near_copies_can_keep_its_content(spark):
+    footer, body = "Share this page", [prose(n, 40) for n in range(3)]
+    others = {n: prose(100 + n, 40) for n in range(3)}
+    copies = {n: "\n".join([*body, prose(200 + (n or 0), 3)]) for n in (None, 7, 8, 9)}
+    docs = table(spark, [(n, f"{text}\n{footer}") for n, text in (others | copies).items()])
+    docs = with_clashing_columns(docs.union(docs.where("doc_id = 7")))
+
+    def cleaned(tree: TemplateTree) -> set[tuple]:
+        rows = tree.drop_lines(docs, count_col="n").select("doc_id", "text", "n").collect()
+        return set(map(tuple, rows))
+
+    stripped = {n: (n, text, 1) for n, text in others.items()}
+    stripped |= {n: (n, text.split("\n")[-1], 4) for n, text in copies.items()}
+    assert cleaned(TREE) == set(stripped.values())
+    spared = stripped | {7: (7, copies[7], 1)}
+    assert cleaned(replace(TREE, keep_originals=True)) == set(spared.values())

@@ -31,3 +31,9 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark, folder):
     assert sorted(row.doc_id for row in distinct) == list(range(28))
     assert Counter(row.source for row in mixed) == {"a": 20, "b": 8}
     assert Counter(row.doc_id for row in tokens) == Counter(row.doc_id for row in mixed)
+
+
+def test_a_large_group_of_near_copies_is_not_erased(spark, folder):
+    rows = [(n, f"{prose(0, 60)} {n}\n{prose(1, 60)}", "en", "a") for n in range(12)]
+    cleaned = corpus_pipeline.drop_boilerplate_lines(spark, table(spark, rows), folder.path)
+    assert [row[:4] for row in cleaned.collect()] == rows[:1]
