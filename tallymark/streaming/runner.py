@@ -114,6 +114,7 @@ def to_standard_error(text: str) -> None:
 
 
 def echo_rows(texts: DataFrame, echo: Echo) -> None:
-    """Show the rows of a single text column in order, fetching one partition at a time."""
-    for (text,) in texts.toLocalIterator():
-        echo(text)
+    """Show one column of texts, or arrays of texts, in order; two partitions are held at most."""
+    for (entry,) in texts.toLocalIterator(prefetchPartitions=True):
+        for text in entry if isinstance(entry, list) else [entry]:
+            echo(text)

@@ -64,6 +64,14 @@ def test_every_waiting_batch_is_reported_after_a_line_on_where_the_job_resumes(f
     assert sum("Time: " in text for text in printed) == 30
 
 
+def test_progress_lines_follow_the_numbers_of_the_partitions(folder):
+    partitions, printed = [2, 10, 1023, 1024, 10_000], []
+    log = log_of(folder, [record(0, partition=number) for number in reversed(partitions)])
+    counter(folder, echo=printed.append).start(log).awaitTermination()
+    assert printed[1:-1] == [f"batch {FIRST_BATCH} count 5: t {n} 0 1" for n in partitions]
+    assert printed[-1].splitlines()[3:] == ["(a,5)"]
+
+
 def test_a_live_run_records_its_open_batch_when_it_is_stopped(folder):
     job = counter(folder)
     query = job.start(log_of(folder, [record(0)]), trigger_seconds=0)
