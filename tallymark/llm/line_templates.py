@@ -2,7 +2,8 @@
 
 A line descends the tree by its token count and then by its leading tokens; tokens with digits are
 variables from the start. Within a leaf, the fields that many lines agree on are constant, and the
-others become variables too. Lines whose template recurs in many documents are dropped.
+others become variables too. Lines that vary in different places have their templates merged if
+they agree on enough fields. Lines whose template recurs in many documents are dropped.
 
 A log parser grows its templates line by line. Here a leaf counts how often each field has each
 value instead, which is a plain aggregation: the result does not depend on the order of the lines,
@@ -12,7 +13,7 @@ and no leaf has to fit in a task. Only hashes are shuffled until the texts are r
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -21,6 +22,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh32_intdigest, xxh64_intdigest
 
 from tallymark.llm.batches import in_batches
+from tallymark.llm.components import component_roots
 from tallymark.llm.expressions import column_named, let, or_empty, positions
 from tallymark.llm.selection import row_key
 from tallymark.llm.skew import lookup
@@ -29,26 +31,19 @@ from tallymark.storage import store
 VARIABLE = b"<*>"
 
 _DIGIT = re.compile(rb"[0-9]")
-_PARSED_TYPE = "array<struct<line: int, leaf: long, variant: long, fields: array<int>>>"
-_PARSED_ARROW = pa.list_(
-    pa.struct(
-        {
-            "line": pa.int32(),
-            "leaf": pa.int64(),
-            "variant": pa.int64(),
-            "fields": pa.list_(pa.int32()),
-        }
-    )
-)
+_PLACED_TYPE = "array<struct<line: int, leaf: long, variant: long>>"
+_PLACED_ARROW = pa.list_(pa.struct(dict(line=pa.int32(), leaf=pa.int64(), variant=pa.int64())))
+_FIELDS_TYPE = "array<struct<variant: long, fields: array<int>>>"
+_FIELDS_ARROW = pa.list_(pa.struct(dict(variant=pa.int64(), fields=pa.list_(pa.int32()))))
 
 
 @dataclass(frozen=True)
 class TemplateTree:
     """Finds and drops the lines whose template occurs in ``min_documents`` different texts or more.
 
-    ``depth`` leading tokens choose the leaf. A field is a token; a line of over ``max_fields``
-    tokens is cut into that many runs of tokens at most, so all of it is compared. A template keeps
-    at least ``similarity`` of a line's fields constant, and at least ``min_constants`` or all.
+    ``depth`` leading tokens choose the leaf. Every token is a field, however long the line. A
+    template keeps at least ``similarity`` of a line's fields constant, and at least
+    ``min_constants`` or all.
 
     Equal texts count as one document, so copies do not erase each other, and a line that repeats
     only within a document stays. Blank lines always stay.
@@ -62,12 +57,11 @@ class TemplateTree:
     depth: int = 2
     similarity: float = 0.7
     min_constants: int = 4
-    max_fields: int = 16
     keep_originals: bool = False
 
     def __post_init__(self) -> None:
-        if self.min_documents < 2 or self.max_fields < 1 or not 0 < self.similarity <= 1:
-            raise ValueError("a template needs two documents, a field, and a similarity up to 1")
+        if self.min_documents < 2 or not 0 < self.similarity <= 1:
+            raise ValueError("a template needs two documents and a similarity up to 1")
 
     def recurring_lines(
         self, docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
@@ -104,15 +98,20 @@ class TemplateTree:
         return keyed.join(drops.hint("merge"), "key", "left").select(F.inline(F.array(row)))
 
     def _recurring(self, docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-        parsed = _parsed_lines(F.col(text_col), self.depth, self.max_fields)
-        per_text = docs.select(row_key(id_col, text_col).alias("key"), parsed.alias("lines"))
+        text = F.col(text_col)
+        placed = _placed_lines(text, self.depth).alias("lines")
+        per_text = docs.select(row_key(id_col, text_col).alias("key"), placed)
         lines = store(per_text.select("key", F.inline_outer("lines"))).rows.dropna(subset="line")
 
-        # Most lines are alone in their leaf, and need no further look.
-        leaves = self._widespread(lines, "leaf").drop("n_documents")
+        # Most lines are alone in their leaf or among equals, and need no look at their fields.
+        is_mixed = (F.min("variant") != F.max("variant")).alias("is_mixed")
+        leaves = self._widespread(lines, "leaf", is_mixed).drop("n_documents")
         candidates = store(lookup(lines, leaves, ["leaf"], "n_lines")).rows
-        located = candidates.select("key", "line", "variant")
-        templated = store(lookup(located, self._templates(candidates), ["variant"], "n_lines")).rows
+        mixed = candidates.where("is_mixed")
+        fields = docs.select(_line_fields(text).alias("lines")).select(F.inline_outer("lines"))
+        generalised = lookup(mixed, self._templates(mixed, fields), ["variant"], "n_lines")
+        literal = candidates.where("NOT is_mixed").withColumn("template", F.col("variant"))
+        templated = store(generalised.unionByName(literal).drop("leaf", "variant", "is_mixed")).rows
         recurring = self._widespread(templated, "template", F.min("key.id").alias("first_id"))
         return lookup(templated, recurring, ["template"], "n_lines")
 
@@ -120,13 +119,34 @@ class TemplateTree:
         spread = _spread(lines, [column], *measures)
         return store(spread.where(F.col("n_documents") >= self.min_documents)).rows
 
-    def _templates(self, lines: DataFrame) -> DataFrame:
+    def _templates(self, lines: DataFrame, fields: DataFrame) -> DataFrame:
         """The ``template`` of each distinct line that has enough common fields to have one.
 
+        Two templates are one if a line of either agrees on enough fields with a peer of the other.
+        """
+        counted = _spread(lines, ["leaf", "variant"]).hint("merge")
+        variants = store(fields.dropDuplicates(["variant"]).join(counted, "variant")).rows
+        drafts = store(self._drafts(variants)).rows
+        spelled = store(drafts.join(variants.select("variant", "fields").hint("merge"), "variant"))
+        pairs = spelled.rows.select("template", "fields", F.explode("peers").alias("variant"))
+        theirs = spelled.rows.select("variant", F.struct("template", "fields").alias("peer"))
+        peers = store(pairs.groupBy("variant").count().join(theirs.hint("merge"), "variant")).rows
+        agrees = F.zip_with("fields", "peer.fields", lambda own, other: own == other)
+        alike = lookup(pairs, peers, ["variant"], "count").where(
+            F.size(F.array_remove(agrees, False)) >= self._needed(F.size("fields"))
+        )
+        roots = component_roots(alike.select("template", "peer.template")).hint("merge")
+        merged = drafts.join(roots, F.col("template") == F.col("node"), "left")
+        template = F.coalesce("root", "template").alias("template")
+        return store(merged.select("variant", "n_lines", template)).rows
+
+    def _drafts(self, variants: DataFrame) -> DataFrame:
+        """Each distinct line's own ``template``, and the ``peers`` to compare it with.
+
         A line's most common fields, as many as a template needs, set a level of support. Fields
-        with over half that support are its constants.
+        with over half that support are its constants. A similar line must share a field from the
+        last of the needed ones on, so the first line that has each of those is a peer.
         """
-        variants = store(_spread(lines, ["leaf", "variant", "fields"])).rows
         cells = variants.select(
             "leaf",
             "variant",
@@ -137,22 +157,31 @@ class TemplateTree:
         )
         cell = ["leaf", "place", "value"]
         supports = cells.groupBy(cell).agg(
-            F.sum("n_documents").alias("support"), F.count("*").alias("n_variants")
+            F.sum("n_documents").alias("support"),
+            F.count("*").alias("n_variants"),
+            F.min("variant").alias("peer"),
         )
         common = store(supports.where(F.col("support") >= self.min_documents)).rows
+        listed = F.collect_list(F.struct("support", "place", "value", "peer"))
         ranked = (
             lookup(cells, common, cell, "n_variants")
             .groupBy("leaf", "variant", "n_lines", "n_fields")
-            .agg(F.sort_array(F.collect_list(F.struct("support", *cell)), False).alias("cells"))
+            .agg(F.sort_array(listed, False).alias("cells"))
         )
-        needed = F.greatest(
-            F.ceil(F.col("n_fields") * self.similarity),
-            F.least("n_fields", F.lit(self.min_constants)),
-        ).cast("int")
+        needed = self._needed(F.col("n_fields"))
         level = F.get("cells", needed - 1)["support"]
         constants = F.filter("cells", lambda c: 2 * c["support"] > level)
-        template = F.xxhash64(constants).alias("template")
-        return store(ranked.where(level.isNotNull()).select("variant", "n_lines", template)).rows
+        peers = F.array_distinct(F.slice("cells.peer", needed, F.col("n_fields")))
+        return ranked.where(level.isNotNull()).select(
+            "variant",
+            "n_lines",
+            F.xxhash64("leaf", constants).alias("template"),
+            F.array_remove(peers, F.col("variant")).alias("peers"),
+        )
+
+    def _needed(self, n_fields: Column) -> Column:
+        share = F.ceil(n_fields * self.similarity)
+        return F.greatest(share, F.least(n_fields, F.lit(self.min_constants))).cast("int")
 
 
 def _spread(lines: DataFrame, columns: list[str], *measures: Column) -> DataFrame:
@@ -161,16 +190,40 @@ def _spread(lines: DataFrame, columns: list[str], *measures: Column) -> DataFram
     return lines.groupBy(columns).agg(n_documents, F.count("*").alias("n_lines"), *measures)
 
 
-def _parsed_lines(text: Column, depth: int, max_fields: int) -> Column:
+def _placed_lines(text: Column, depth: int) -> Column:
+    """For each line with a token: its number, and hashes of its leaf and of all its tokens."""
+
+    def place(number: int, tokens: list[bytes]) -> tuple:
+        return number, _digest(tokens[:depth], len(tokens)), _digest(tokens)
+
+    return _per_line(text, place, _PLACED_TYPE, _PLACED_ARROW)
+
+
+def _line_fields(text: Column) -> Column:
+    """For each line with a token: a hash of all its tokens, and one of each."""
+
+    def spell(_: int, tokens: list[bytes]) -> tuple:
+        return _digest(tokens), [xxh32_intdigest(token) - 2**31 for token in tokens]
+
+    return _per_line(text, spell, _FIELDS_TYPE, _FIELDS_ARROW)
+
+
+def _per_line(
+    text: Column, describe: Callable[..., tuple], result_type: str, arrow_type: pa.DataType
+) -> Column:
     def parser(texts: pa.Array) -> pa.Array:
-        parsed = [list(_parse(content, depth, max_fields)) for content in texts.to_pylist()]
-        return pa.array(parsed, _PARSED_ARROW)
+        parsed = [[describe(*line) for line in _parse(content)] for content in texts.to_pylist()]
+        return pa.array(parsed, arrow_type)
+
+    return in_batches(or_empty(text).cast("binary"), lambda: parser, result_type)
+
 
-    return in_batches(or_empty(text).cast("binary"), lambda: parser, _PARSED_TYPE)
+def _digest(tokens: list[bytes], seed: int = 0) -> int:
+    return xxh64_intdigest(b" ".join(tokens), seed) - 2**63
 
 
-def _parse(text: bytes, depth: int, max_fields: int) -> Iterator[tuple]:
-    """For each line with a token: its number, and hashes of its leaf, its tokens and its fields."""
+def _parse(text: bytes) -> Iterator[tuple[int, list[bytes]]]:
+    """The number and the tokens of each line that has any."""
     for number, line in enumerate(text.split(b"\n")):
         tokens = line.split()
         if not tokens:
@@ -180,11 +233,7 @@ def _parse(text: bytes, depth: int, max_fields: int) -> Iterator[tuple]:
             # A line that is mostly numbers is data, and would match any other of its length.
             if 2 * masked.count(VARIABLE) <= len(tokens):
                 tokens = masked
-        leaf = xxh64_intdigest(b" ".join(tokens[:depth]), len(tokens))
-        width = -(-len(tokens) // max_fields)
-        fields = [b" ".join(tokens[i : i + width]) for i in range(0, len(tokens), width)]
-        variant = xxh64_intdigest(b" ".join(fields))
-        yield number, leaf - 2**63, variant - 2**63, [xxh32_intdigest(f) - 2**31 for f in fields]
+        yield number, tokens
 
 
 def _sparing_original(text: Column, dropped: Column, own: Column) -> Column:

@@ -3,6 +3,8 @@ from __future__ import annotations
 from collections import Counter, defaultdict
 from dataclasses import replace
 
+import pytest
+
 from tallymark.llm import jobs
 from tallymark.llm.line_templates import TemplateTree
 from tests.llm.corpus import prose, split_words, table, with_clashing_columns
@@ -47,6 +49,19 @@ def test_variable_fields_are_generalised(spark):
     assert sorted(row[:2] for row in cleaned.collect()) == expected
 
 
+@pytest.mark.parametrize("shift", [0, 1], ids=["same places", "different places"])
+def test_scattered_variable_words_do_not_hide_a_long_template(spark, shift):
+    def line(n: int) -> str:
+        words = prose(0, 80).split()
+        words[2 + n * shift :: 16] = prose(100 + n, 5).split()
+        return " ".join(words)
+
+    half_alike = f"{prose(0, 40)} {prose(1, 40)}"
+    docs = table(spark, enumerate([*map(line, range(12)), half_alike]))
+    found = TemplateTree().recurring_lines(docs).select("doc_id", "n_documents")
+    assert sorted(found.collect()) == [(n, 12) for n in range(12)]
+
+
 def test_only_different_texts_count_towards_recurrence(spark):
     rows = [(n, "a copied text\nof two lines") for n in range(5)]
     rows += [(5, "refrain\nrefrain\nrefrain\ntwice"), (6, "twice\nthrice")]
