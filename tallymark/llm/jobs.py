@@ -63,9 +63,9 @@ def language_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each text without the lines whose templates recur across documents."""
+    """Each text without the lines whose templates recur across documents; originals stay."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    return TemplateTree().drop_lines(docs, count_col="n_dropped_lines")
+    return TemplateTree(keep_originals=True).drop_lines(docs, count_col="n_dropped_lines")
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

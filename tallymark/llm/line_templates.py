@@ -3,7 +3,7 @@
 A line descends the tree by its token count and then by its leading tokens; tokens with digits are
 variables from the start. Within a leaf, the fields that many lines agree on are constant, and the
 others become variables too. Lines that vary in different places have their templates merged if
-they agree on enough fields. Lines whose template recurs in many documents are dropped.
+they agree on enough fields. Lines whose template recurs across documents are dropped.
 
 A log parser grows its templates line by line. Here a leaf counts how often each field has each
 value instead, which is a plain aggregation: the result does not depend on the order of the lines,
@@ -31,15 +31,21 @@ from tallymark.storage import store
 VARIABLE = b"<*>"
 
 _DIGIT = re.compile(rb"[0-9]")
-_PLACED_TYPE = "array<struct<line: int, leaf: long, variant: long>>"
-_PLACED_ARROW = pa.list_(pa.struct(dict(line=pa.int32(), leaf=pa.int64(), variant=pa.int64())))
+_PLACED_TYPE = "array<struct<line: int, leaf: long, variant: long, n_words: int>>"
+_PLACED_ARROW = pa.list_(
+    pa.struct(dict(line=pa.int32(), leaf=pa.int64(), variant=pa.int64(), n_words=pa.int32()))
+)
 _FIELDS_TYPE = "array<struct<variant: long, fields: array<int>>>"
 _FIELDS_ARROW = pa.list_(pa.struct(dict(variant=pa.int64(), fields=pa.list_(pa.int32()))))
 
 
 @dataclass(frozen=True)
 class TemplateTree:
-    """Finds and drops the lines whose template occurs in ``min_documents`` different texts or more.
+    """Finds and drops the lines whose template occurs in two different texts or more.
+
+    A template in ``min_documents`` texts or more is boilerplate, and goes from all of them. A rarer
+    one may be content, so it stays in its first holder: the smallest id, with null last. It stays
+    in all if it has under ``min_words`` words besides numbers, since such lines match by chance.
 
     ``depth`` leading tokens choose the leaf. Every token is a field, however long the line. A
     template keeps at least ``similarity`` of a line's fields constant, and at least
@@ -50,13 +56,14 @@ class TemplateTree:
 
     Near copies do count, so a large group of them would lose its content altogether. With
     ``keep_originals``, a document keeps the lines whose template no smaller id has, provided they
-    are over half of its text. A document with a null id is never an original.
+    are over half of its text.
     """
 
     min_documents: int = 10
     depth: int = 2
     similarity: float = 0.7
     min_constants: int = 4
+    min_words: int = 3
     keep_originals: bool = False
 
     def __post_init__(self) -> None:
@@ -67,7 +74,7 @@ class TemplateTree:
         self, docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     ) -> DataFrame:
         """A row per line to drop: id, ``line`` from 0, ``template`` and its ``n_documents``."""
-        found = self._recurring(docs, id_col, text_col)
+        found = self._recurring(docs, id_col, text_col).where("is_dropped")
         return found.select(F.col("key.id").alias(id_col), "line", "template", "n_documents")
 
     def drop_lines(
@@ -82,9 +89,9 @@ class TemplateTree:
         A null text stays null, and a text that loses all its lines becomes empty.
         """
         found = self._recurring(docs, id_col, text_col)
-        own_line = F.when(F.col("key.id") == F.col("first_id"), F.col("line"))
         drops = found.groupBy("key").agg(
-            F.collect_set("line").alias("dropped"), F.collect_set(own_line).alias("own")
+            F.collect_set(F.when(F.col("is_dropped"), F.col("line"))).alias("dropped"),
+            F.collect_set(F.when(F.col("is_first"), F.col("line"))).alias("own"),
         )
         whole_row = F.struct(*map(column_named, docs.columns))
         keyed = docs.select(row_key(id_col, text_col).alias("key"), whole_row.alias("row"))
@@ -105,19 +112,27 @@ class TemplateTree:
 
         # Most lines are alone in their leaf or among equals, and need no look at their fields.
         is_mixed = (F.min("variant") != F.max("variant")).alias("is_mixed")
-        leaves = self._widespread(lines, "leaf", is_mixed).drop("n_documents")
+        leaves = _shared(lines, "leaf", is_mixed).drop("n_documents")
         candidates = store(lookup(lines, leaves, ["leaf"], "n_lines")).rows
         mixed = candidates.where("is_mixed")
         fields = docs.select(_line_fields(text).alias("lines")).select(F.inline_outer("lines"))
         generalised = lookup(mixed, self._templates(mixed, fields), ["variant"], "n_lines")
         literal = candidates.where("NOT is_mixed").withColumn("template", F.col("variant"))
         templated = store(generalised.unionByName(literal).drop("leaf", "variant", "is_mixed")).rows
-        recurring = self._widespread(templated, "template", F.min("key.id").alias("first_id"))
-        return lookup(templated, recurring, ["template"], "n_lines")
-
-    def _widespread(self, lines: DataFrame, column: str, *measures: Column) -> DataFrame:
-        spread = _spread(lines, [column], *measures)
-        return store(spread.where(F.col("n_documents") >= self.min_documents)).rows
+        recurring = _shared(
+            templated,
+            "template",
+            F.min("key.id").alias("first_id"),
+            F.min("key.content").alias("first_content"),
+            F.max("n_words").alias("most_words"),
+        )
+        is_boilerplate = F.col("n_documents") >= self.min_documents
+        telling = recurring.where(is_boilerplate | (F.col("most_words") >= self.min_words))
+        is_first = F.when(
+            F.col("first_id").isNull(), F.col("key.content") == F.col("first_content")
+        ).otherwise(F.col("key.id").eqNullSafe(F.col("first_id")))
+        found = lookup(templated, telling, ["template"], "n_lines")
+        return found.withColumns({"is_first": is_first, "is_dropped": is_boilerplate | ~is_first})
 
     def _templates(self, lines: DataFrame, fields: DataFrame) -> DataFrame:
         """The ``template`` of each distinct line that has enough common fields to have one.
@@ -161,7 +176,7 @@ class TemplateTree:
             F.count("*").alias("n_variants"),
             F.min("variant").alias("peer"),
         )
-        common = store(supports.where(F.col("support") >= self.min_documents)).rows
+        common = store(supports.where(F.col("support") > 1)).rows
         listed = F.collect_list(F.struct("support", "place", "value", "peer"))
         ranked = (
             lookup(cells, common, cell, "n_variants")
@@ -184,6 +199,10 @@ class TemplateTree:
         return F.greatest(share, F.least(n_fields, F.lit(self.min_constants))).cast("int")
 
 
+def _shared(lines: DataFrame, column: str, *measures: Column) -> DataFrame:
+    return store(_spread(lines, [column], *measures).where(F.col("n_documents") > 1)).rows
+
+
 def _spread(lines: DataFrame, columns: list[str], *measures: Column) -> DataFrame:
     """How many different texts, and how many lines, have each value of the columns."""
     n_documents = F.count_distinct("key.content").alias("n_documents")
@@ -191,10 +210,11 @@ def _spread(lines: DataFrame, columns: list[str], *measures: Column) -> DataFram
 
 
 def _placed_lines(text: Column, depth: int) -> Column:
-    """For each line with a token: its number, and hashes of its leaf and of all its tokens."""
+    """Per line with a token: its number, hashes of its leaf and tokens, and its word count."""
 
     def place(number: int, tokens: list[bytes]) -> tuple:
-        return number, _digest(tokens[:depth], len(tokens)), _digest(tokens)
+        n_words = len(tokens) - tokens.count(VARIABLE)
+        return number, _digest(tokens[:depth], len(tokens)), _digest(tokens), n_words
 
     return _per_line(text, place, _PLACED_TYPE, _PLACED_ARROW)
 

@@ -1,7 +1,9 @@
 from __future__ import annotations
 
+import re
 from collections import Counter, defaultdict
 from dataclasses import replace
+from itertools import combinations
 
 import pytest
 
@@ -13,20 +15,59 @@ TREE = TemplateTree(min_documents=3)
 
 
 def test_widespread_lines_go_and_unique_prose_stays(spark, corpus):
-    rows, holders = corpus.rows, defaultdict(set)
+    def tokens(line: str) -> tuple:
+        words = split_words(line)
+        masked = [None if re.search("[0-9]", word) else word for word in words]
+        return tuple(masked if 2 * masked.count(None) <= len(words) else words)
+
+    rows, holders, leaves = corpus.rows, defaultdict(set), defaultdict(set)
     for row in rows:
-        for line in (row["text"] or "").split("\n"):
-            holders[line].add(row["text"])
+        for line in filter(None, map(tokens, (row["text"] or "").split("\n"))):
+            holders[line].add((row["doc_id"], row["text"]))
+            leaves[len(line), line[:2]].add(line)
+    for leaf in leaves.values():
+        for a, b in list(combinations(leaf, 2)) * len(leaf):
+            if sum(x == y for x, y in zip(a, b)) >= max(0.7 * len(a), 4):
+                holders[a] = holders[b] = holders[a] | holders[b]
 
     def expected(row: dict) -> tuple:
-        lines = (row["text"] or "").split("\n")
-        kept = [line for line in lines if len(holders[line]) < 10 or not split_words(line)]
+        lines, dropped, own = (row["text"] or "").split("\n"), set(), set()
+        for line in lines:
+            group = holders[tokens(line)]
+            n_texts = len({text for _, text in group})
+            if n_texts >= (2 if sum(map(bool, tokens(line))) >= 3 else 10):
+                if row["doc_id"] == min(group)[0]:
+                    own.add(line)
+                if n_texts >= 10 or line not in own:
+                    dropped.add(line)
+        if own and 2 * len("\n".join(x for x in lines if x not in own)) < len(row["text"]):
+            dropped -= own
+        kept = [line for line in lines if line not in dropped]
         return row["doc_id"], row["text"] and "\n".join(kept), len(lines) - len(kept)
 
     found = jobs.deduplicated_lines(spark, corpus.path).collect()
     assert Counter(map(tuple, found)) == Counter(map(expected, rows))
 
 
+def test_a_line_in_few_texts_stays_only_in_its_first_holder(spark):
+    notice, passage, orphan = "All rights reserved.", prose(0, 60), prose(1, 20)
+    shared = [
+        (1, [notice, "Yes."], [notice, "Yes."]),
+        (2, [notice, passage, "Yes."], [passage, "Yes."]),
+        (3, [f"{prose(0, 59)} edited"], []),
+        (None, [notice], []),
+    ]
+    texts = [
+        (doc_id, *("\n".join([prose(100 + n, 90), *lines]) for lines in versions))
+        for n, (doc_id, *versions) in enumerate(shared)
+    ]
+    nameless = [(None, f"{orphan}\n{prose(200 + n, 90)}") for n in range(2)]
+    docs = table(spark, [row[:2] for row in texts] + nameless)
+    cleaned = [row[:2] for row in TemplateTree().drop_lines(docs).collect()]
+    assert {(doc_id, after) for doc_id, _, after in texts} <= set(cleaned)
+    assert sum(orphan in text for _, text in cleaned) == 1
+
+
 def test_variable_fields_are_generalised(spark):
     def boilerplate(n: int) -> list[str]:
         user = prose(n % 40, 1)
