@@ -3,8 +3,8 @@
 The kernel of two texts counts the character n-grams, of all lengths up to a limit, that are present
 in both (a blended spectrum), normalised to 1 for equal texts. One regression per language, against
 the rest, is solved in the span of a few landmark texts (the Nyström method). The kernel is an inner
-product of presence vectors, so the landmarks fold into one weight matrix, and scoring a batch of
-texts is a single matrix product without any shuffle.
+product of presence vectors, so the landmarks fold into one weight matrix with a row for each of their
+n-grams, and scoring a text is a sum of rows without any shuffle.
 """
 
 from __future__ import annotations
@@ -27,7 +27,6 @@ UNDETERMINED = "und"
 MAX_LANGUAGES = 512
 MIN_LANDMARKS_PER_LANGUAGE = 2
 FITTING_TASKS = 8
-TEXTS_PER_PRODUCT = 64
 
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _FIRST_COMBINING_MARK = 0x300
@@ -35,18 +34,13 @@ _FIRST_COMBINING_MARK = 0x300
 
 @dataclass(frozen=True)
 class SpectrumKernel:
-    """N-grams of 1 to ``max_length`` characters, hashed to ``2 ** feature_bits`` features."""
+    """N-grams of 1 to ``max_length`` characters, told apart by 64-bit hashes."""
 
     max_length: int = 4
-    feature_bits: int = 15
-
-    @property
-    def features(self) -> int:
-        return 1 << self.feature_bits
 
 
 class _Spectra:
-    """Turns texts into presence vectors. Case is ignored; digits and punctuation are spaces."""
+    """Turns texts into sets of n-grams. Case is ignored; digits and punctuation are spaces."""
 
     def __init__(self, kernel: SpectrumKernel) -> None:
         self.kernel = kernel
@@ -55,41 +49,71 @@ class _Spectra:
         is_kept = self.is_letter | (code_points >= _FIRST_COMBINING_MARK)
         self.normal_form = np.where(is_kept, code_points, ord(" ")).astype(np.uint64)
 
-    def blocks(self, texts: pa.Array) -> Iterator[np.ndarray]:
-        """Boolean matrices with a row for each text in turn; all false if it has no letter."""
-        for start in range(0, len(texts), TEXTS_PER_PRODUCT):
-            block = texts.slice(start, TEXTS_PER_PRODUCT).to_pylist()
-            presence = np.zeros((len(block), self.kernel.features), bool)
-            for row, text in zip(presence, block):
-                self._mark(row, text)
-            yield presence
-
-    def _mark(self, row: np.ndarray, text: str) -> None:
+    def of(self, text: str) -> np.ndarray:
+        """The sorted hashes of a text's distinct n-grams; none if it has no letter."""
         codes = np.frombuffer(f" {text.lower()} ".encode("utf-32-le"), np.uint32).astype(np.intp)
         if not self.is_letter[codes].any():
-            return
+            return np.zeros(0, np.uint64)
         characters = self.normal_form[codes]
-        shift = np.uint64(64 - self.kernel.feature_bits)
-        hashes = np.zeros(len(characters) + 1, np.uint64)
+        hashes = [np.zeros(len(characters) + 1, np.uint64)]
         for lag in range(self.kernel.max_length):
-            hashes = (hashes[:-1] + characters[lag:]) * _MULTIPLIER
-            row[(hashes >> shift).view(np.int64)] = True
+            hashes.append((hashes[-1][:-1] + characters[lag:]) * _MULTIPLIER)
+        return _distinct(np.concatenate(hashes[1:]))
+
+
+class _Landmarks:
+    """The sorted ``ngrams`` of all landmarks, and for each landmark the ``places`` of its own."""
+
+    def __init__(self, spectra: list[np.ndarray]) -> None:
+        self.ngrams = _distinct(np.concatenate(spectra))
+        self.places = [_places(spectrum, self.ngrams) for spectrum in spectra]
+        self.norms = np.sqrt([len(spectrum) for spectrum in spectra])
+
+    def kernels(self, spectrum: np.ndarray) -> np.ndarray:
+        """The kernel of a text with each landmark."""
+        presence = np.zeros(len(self.ngrams), bool)
+        presence[_places(spectrum, self.ngrams)] = True
+        shared = [np.count_nonzero(presence.take(own)) for own in self.places]
+        return shared / self.norms / _norm(spectrum)
+
+    def gram(self) -> np.ndarray:
+        return np.stack([self.kernels(self.ngrams[own]) for own in self.places])
+
+    def weights(self, dual: np.ndarray) -> np.ndarray:
+        """Turn a row of coefficients per landmark into one per n-gram."""
+        weights = np.zeros((len(self.ngrams), dual.shape[1]))
+        for own, coefficients in zip(self.places, dual / self.norms[:, None]):
+            weights[own] += coefficients
+        return weights
+
+
+def _distinct(hashes: np.ndarray) -> np.ndarray:
+    ordered = np.sort(hashes)
+    return np.concatenate([ordered[:1], ordered[1:][ordered[1:] != ordered[:-1]]])
+
+
+def _places(spectrum: np.ndarray, ngrams: np.ndarray) -> np.ndarray:
+    """Where a text's n-grams are in the sorted ``ngrams``, leaving out those that are not."""
+    places = np.searchsorted(ngrams, spectrum)
+    places = places[places < len(ngrams)]
+    return places[ngrams[places] == spectrum[: len(places)]]
 
 
 def _has_letter(text: Column) -> Column:
     return text.rlike(r"\p{L}")
 
 
-def _norms(presence: np.ndarray) -> np.ndarray:
-    return np.sqrt([max(np.count_nonzero(row), 1) for row in presence])[:, None]
+def _norm(spectrum: np.ndarray) -> float:
+    return max(len(spectrum), 1) ** 0.5
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """The languages learned, and for each a column of weights over the kernel's features."""
+    """The languages learned, and for each a column of weights over the landmarks' n-grams."""
 
     kernel: SpectrumKernel
     languages: tuple[str, ...]
+    ngrams: np.ndarray
     weights: np.ndarray
 
     def predict(self, text: Column) -> Column:
@@ -118,12 +142,12 @@ class LanguageModel:
         spectra = _Spectra(self.kernel)
         names = pa.array([*self.languages, UNDETERMINED])
 
-        def outputs(presence: np.ndarray) -> np.ndarray:
-            undetermined = np.where(presence.any(axis=1), -np.inf, np.inf)
-            return np.column_stack([presence @ self.weights / _norms(presence), undetermined])
+        def outputs(spectrum: np.ndarray) -> list[float]:
+            sums = self.weights.take(_places(spectrum, self.ngrams), axis=0).sum(axis=0)
+            return [*sums / _norm(spectrum), -np.inf if len(spectrum) else np.inf]
 
         def score(texts: pa.Array) -> pa.Array:
-            scores = np.concatenate([outputs(block) for block in spectra.blocks(texts)])
+            scores = np.array([outputs(spectra.of(text)) for text in texts.to_pylist()])
             best = scores[:, :-1].max(axis=1, initial=0).clip(max=1).round(6)
             winners = names.take(scores.argmax(axis=1))
             return pa.StructArray.from_arrays([winners, pa.array(best)], ["lang_pred", "score"])
@@ -143,7 +167,7 @@ def fit(
     """Learn from a sample of at most ``max_texts_per_language`` distinct whole texts per language.
 
     Rows with a null label, or with a text that has no letter, are not learned from. The landmarks
-    are shared equally among the languages. Only their presence bits and the normal equations,
+    are shared equally among the languages. Only their n-gram hashes and the normal equations,
     whose size depends on the landmarks alone, leave the executors.
     """
     examples = labelled.select(
@@ -155,19 +179,17 @@ def fit(
         raise ValueError(f"{label_col} has over {MAX_LANGUAGES} values; is it a language column?")
     languages = tuple(sorted(distinct_texts))
     if not languages:
-        return LanguageModel(kernel, (), np.zeros((kernel.features, 0)))
+        return LanguageModel(kernel, (), np.zeros(0, np.uint64), np.zeros((0, 0)))
 
     with scratch_scope():
         sample = store(_sample(examples, distinct_texts, max_texts_per_language)).rows
         per_language = max(landmarks // len(languages), MIN_LANDMARKS_PER_LANGUAGE)
-        packed = _packed_presence(sample.where(F.col("rank") <= per_language), kernel)
-        moments = _moments(sample, kernel, packed, languages)
+        basis = _landmarks(sample.where(F.col("rank") <= per_language), kernel)
+        moments = _moments(sample, kernel, basis, languages)
 
-    presence = np.unpackbits(packed, axis=1)
-    unit = presence / _norms(presence).astype(np.float32)
-    squares, products = np.hsplit(moments, [len(unit)])
-    dual = np.linalg.lstsq(squares + ridge * (unit @ unit.T), products)[0]
-    return LanguageModel(kernel, languages, (unit.T @ dual.astype(np.float32)).astype(np.float64))
+    squares, products = np.hsplit(moments, [len(moments)])
+    dual = np.linalg.lstsq(squares + ridge * basis.gram(), products)[0]
+    return LanguageModel(kernel, languages, basis.ngrams, basis.weights(dual))
 
 
 def _sample(examples: DataFrame, distinct_texts: dict[str, int], limit: int) -> DataFrame:
@@ -179,31 +201,27 @@ def _sample(examples: DataFrame, distinct_texts: dict[str, int], limit: int) ->
     return drawn.withColumn("rank", rank).where(F.col("rank") <= limit)
 
 
-def _packed_presence(landmarks: DataFrame, kernel: SpectrumKernel) -> np.ndarray:
+def _landmarks(chosen: DataFrame, kernel: SpectrumKernel) -> _Landmarks:
     def packer() -> Worker:
         spectra = _Spectra(kernel)
-        return lambda texts: pa.array(
-            [np.packbits(row).tobytes() for block in spectra.blocks(texts) for row in block]
-        )
+        return lambda texts: pa.array([spectra.of(text).tobytes() for text in texts.to_pylist()])
 
-    rows = landmarks.select(in_batches(F.col("text"), packer, "binary")).collect()
-    return np.stack([np.frombuffer(bits, np.uint8) for (bits,) in sorted(rows)])
+    rows = chosen.select(in_batches(F.col("text"), packer, "binary")).collect()
+    return _Landmarks([np.frombuffer(hashes, np.uint64) for (hashes,) in sorted(rows)])
 
 
 def _moments(
-    sample: DataFrame, kernel: SpectrumKernel, packed: np.ndarray, languages: tuple[str, ...]
+    sample: DataFrame, kernel: SpectrumKernel, landmarks: _Landmarks, languages: tuple[str, ...]
 ) -> np.ndarray:
     """KᵀK beside KᵀY, for the kernels K of texts and landmarks and the one-hot labels Y."""
-    shape = (len(packed), len(packed) + len(languages))
+    shape = (len(landmarks.places), len(landmarks.places) + len(languages))
 
     def accumulate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         spectra = _Spectra(kernel)
-        landmarks = np.unpackbits(packed, axis=1).astype(np.float32)
-        landmark_norms = _norms(landmarks).T
         total = np.zeros(shape)
         for batch in batches:
-            blocks = spectra.blocks(batch["text"])
-            kernels = np.concatenate([b @ landmarks.T / _norms(b) / landmark_norms for b in blocks])
+            texts = batch["text"].to_pylist()
+            kernels = np.stack([landmarks.kernels(spectra.of(text)) for text in texts])
             labels = batch["label"].to_pylist()
             targets = [[label == name for name in languages] for label in labels]
             total += kernels.T @ np.hstack([kernels, targets])

@@ -46,6 +46,13 @@ def test_the_whole_text_decides_and_not_its_start(spark, model):
     assert values(spark, [text], model.predict)[0].lang_pred == "greek"
 
 
+def test_a_flood_of_unseen_ngrams_does_not_change_the_language(spark, model):
+    # A blob made up for the test: random ideographs, nearly all of whose n-grams are distinct.
+    blob = prose(0, 40_000, "".join(map(chr, range(0x4E00, 0x6E00))))
+    texts = [f"{prose(99, 60, letters)} {blob}" for letters in ALPHABETS.values()]
+    assert [row.lang_pred for row in values(spark, texts, model.predict)] == list(ALPHABETS)
+
+
 def test_unknown_scripts_and_letterless_texts_are_not_accepted(spark, model):
     texts = [prose(99, 30, ALPHABETS["late"]), prose(99, 30, "жзийкл"), "12 34", None]
     docs = with_clashing_columns(table(spark, enumerate(texts)))
@@ -72,7 +79,7 @@ def test_with_every_text_as_a_landmark_it_is_plain_kernel_ridge_regression(spark
     gram = np.array([[kernel(a, b) for b in texts] for a in texts])
     dual = np.linalg.solve(gram + ridge * np.eye(4), [label == "x" for label in labels])
     docs = table(spark, zip(range(4), texts, labels))
-    fitted = language.fit(docs, kernel=language.SpectrumKernel(2, 16), ridge=ridge)
+    fitted = language.fit(docs, kernel=language.SpectrumKernel(2), ridge=ridge)
     prediction = values(spark, [query], fitted.predict)[0]
     assert prediction.lang_pred == "x"
     assert prediction.score == pytest.approx(dual @ [kernel(query, t) for t in texts], abs=1e-4)
