@@ -19,11 +19,15 @@ A node may be the left end of many edges of a kind, and the right end of one.
 
 # A fixed number of sweeps keeps a text's result independent of the other texts in its batch.
 SWEEPS = 5
+# Training teaches a cue only just to outweigh its bare repeats, so prediction leaves a margin.
+REPEAT_VOTE = 0.5
 
 _LEARNING_RATE = 0.3
 _MOMENTUM, _SQUARE_MOMENTUM = 0.8, 0.95
 _INITIAL_AGREEMENT = 16.0
 _LOWEST_LOG = -40.0
+# So many nodes or edges are worked on at a time, which keeps the arrays in the processor's cache.
+_BLOCK = 4096
 
 
 class _Links:
@@ -31,32 +35,45 @@ class _Links:
 
     What a left node receives is averaged rather than summed. Repeats of a token are not independent
     evidence, and a long text's hundreds would otherwise outweigh the one mention that tells.
+    ``sharing`` lists the left ends of all edges in that average, those of other kinds included.
     """
 
-    def __init__(self, log_potential: np.ndarray, left: np.ndarray, right: np.ndarray) -> None:
+    def __init__(
+        self, log_potential: np.ndarray, left: np.ndarray, right: np.ndarray, sharing: np.ndarray
+    ) -> None:
         self.potential, self.left, self.right = np.exp(log_potential), left, right
-        self.degrees = np.bincount(left)[left].astype(np.float32)
-        self.to_left = self.to_right = np.zeros((len(log_potential), len(left)), np.float32)
+        self.degrees = np.bincount(sharing)[left].astype(np.float32)
+        self.to_left, self.to_right = np.zeros((2, len(log_potential), len(left)), np.float32)
 
     def send(self, beliefs: np.ndarray) -> None:
-        from_left, from_right = self._cavities(beliefs)
-        self.to_left = np.log(self.potential @ from_right) / self.degrees
-        self.to_right = np.log(self.potential.T @ from_left)
+        for block in _blocks(len(self.left)):
+            from_left, from_right = self._cavities(beliefs, block)
+            self.to_left[:, block] = np.log(self.potential @ from_right) / self.degrees[block]
+            self.to_right[:, block] = np.log(self.potential.T @ from_left)
 
     def deliver(self, beliefs: np.ndarray) -> None:
         for belief, to_left, to_right in zip(beliefs, self.to_left, self.to_right):
             np.add.at(belief, self.left, to_left)
-            belief[self.right] += to_right
+            np.add.at(belief, self.right, to_right)
 
     def expected_pairs(self, beliefs: np.ndarray) -> np.ndarray:
-        from_left, from_right = self._cavities(beliefs)
-        mass = (from_left * (self.potential @ from_right)).sum(axis=0)
-        return (from_left / mass) @ from_right.T * self.potential
-
-    def _cavities(self, beliefs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        pairs = np.zeros(self.potential.shape)
+        for block in _blocks(len(self.left)):
+            from_left, from_right = self._cavities(beliefs, block)
+            mass = (from_left * (self.potential @ from_right)).sum(axis=0)
+            pairs += (from_left / mass) @ from_right.T
+        return pairs * self.potential
+
+    def observed_pairs(self, labels: np.ndarray) -> np.ndarray:
+        pairs = labels[self.left] * len(self.potential) + labels[self.right]
+        return np.bincount(pairs, minlength=self.potential.size).reshape(self.potential.shape)
+
+    def _cavities(self, beliefs: np.ndarray, block: slice) -> tuple[np.ndarray, np.ndarray]:
         """What the two ends of each edge believe without that edge."""
-        left, right = beliefs.take(self.left, axis=1), beliefs.take(self.right, axis=1)
-        return _softmax(left - self.to_left), _softmax(right - self.to_right)
+        left, right = (beliefs.take(ends[block], axis=1) for ends in (self.left, self.right))
+        # The whole message is taken out, or a repeat would hear its own doubt back from its equals.
+        left -= self.to_left[:, block] * self.degrees[block]
+        return _softmax(left), _softmax(right - self.to_right[:, block])
 
 
 @dataclass(frozen=True)
@@ -68,7 +85,7 @@ class PairwiseCrf:
 
     def marginals(self, features: np.ndarray, link: Linker) -> np.ndarray:
         """The probability of each label at each node."""
-        return _softmax(self._propagate(features, link)[0])
+        return _softmax(self._propagate(features, link, REPEAT_VOTE)[0])
 
     def gradients(self, features: np.ndarray, link: Linker, labels: np.ndarray) -> list[np.ndarray]:
         """Expected minus observed counts, of the unary and of the pairwise potentials."""
@@ -78,21 +95,31 @@ class PairwiseCrf:
         say = np.ones(len(labels), np.float32)
         for links in all_links[1:]:
             say[links.right] = 1 / links.degrees
-        unary = [
-            np.bincount(features.ravel(), np.tile(excess, len(features)), self.unary.shape[1])
-            for excess in (_softmax(beliefs) - truth) * say
-        ]
+        unary = np.zeros(self.unary.shape)
+        for slope, excess in zip(unary, ((_softmax(beliefs) - truth) * say).astype(np.float64)):
+            for template in features:
+                slope += np.bincount(template, excess, len(slope))
         pairwise = [
-            links.expected_pairs(beliefs) - truth[:, links.left] @ truth[:, links.right].T
-            for links in all_links
+            links.expected_pairs(beliefs) - links.observed_pairs(labels) for links in all_links
         ]
-        return [np.stack(unary), np.stack(pairwise)]
+        return [unary, np.stack(pairwise)]
 
-    def _propagate(self, features: np.ndarray, link: Linker) -> tuple[np.ndarray, list[_Links]]:
+    def _propagate(
+        self, features: np.ndarray, link: Linker, repeat_vote: float = 1.0
+    ) -> tuple[np.ndarray, list[_Links]]:
         """Pass sum-product messages along all edges at once, and return the log beliefs."""
-        beliefs = evidence = sum(self.unary.take(template, axis=1) for template in features)
+        beliefs = evidence = np.empty((len(self.unary), features.shape[1]), np.float32)
+        by_feature = np.ascontiguousarray(self.unary.T)
+        for block in _blocks(features.shape[1]):
+            evidence[:, block] = by_feature.take(features[:, block], axis=0).sum(axis=0).T
         edges = link(evidence[1:].max(axis=0, initial=-np.inf) - evidence[0])
-        all_links = [_Links(potential, *ends) for potential, ends in zip(self.pairwise, edges)]
+        hubs = np.concatenate([np.zeros(0, np.intp), *(left for left, _ in edges[1:])])
+        all_links = [
+            _Links(self.pairwise[kind], left, right, hubs if kind else left)
+            for kind, (left, right) in enumerate(edges)
+        ]
+        for links in all_links[1:]:
+            links.degrees /= repeat_vote
         for _ in range(SWEEPS):
             updated = evidence.copy()
             for links in all_links:
@@ -127,6 +154,10 @@ def train(
     return field
 
 
+def _blocks(length: int) -> list[slice]:
+    return [slice(start, start + _BLOCK) for start in range(0, length, _BLOCK)]
+
+
 def _softmax(logs: np.ndarray) -> np.ndarray:
     weights = np.exp(np.maximum(logs - logs.max(axis=0), _LOWEST_LOG))
     return weights / weights.sum(axis=0)

@@ -38,10 +38,19 @@ PHONE_CUES = ("phone: {}", "Tel. {}", "call {}", "call me at {}", "fax {}", "mob
 PLACE_CUES = ("in {}", "near {}", "the {} project", "St. {}", "Topic: {}", "{} Street", "{}")
 HASH_CUES = ("commit {}", "checksum: {}", 'id = "{}"', "{}")
 NUMBER_CUES = ("order {}", "No. {}", "on {}", "total: {}", "{}")
+# A repeat may follow a common word, which must not speak against its being a name.
+REPEAT_CUES = ("{}", "{}", "{}", "the {}", "and {}", "with {}")
+# What shows where a name ends when no capital does.
+NAME_ENDINGS = (
+    ",", ",", ",", ".", ".", ".", " and", " from", " in", " said", " was", " und", " et", " y",
+)
 # Number formats; # is a digit.
 PHONE_FORMATS = ("(###) ###-####", "###-###-####", "0### ######", "0# ## ## ## ##", "###-####")
 NUMBER_FORMATS = ("####", "###", "####-##-##", "#.#.#", "##,###", "####-####", "################")
 
+_SECRET_ALPHABETS = (
+    string.hexdigits[:16], string.ascii_letters + string.digits, string.ascii_lowercase,
+)
 _ASSIGNED_SECRET = re.compile(r"(?i)\b(?:token|password|secret|api_key) ?[=:] ?\"?(\w{8,})")
 _EXAMPLE_TYPE = "struct<text: string, spans: array<struct<kind: string, start: int, end: int>>>"
 
@@ -74,7 +83,7 @@ def _passage(text: str) -> str:
 
 def _example(passage: str, dice: random.Random) -> tuple[str, list[Span]]:
     others = (_place, _headline, _secret, _phone, _checked_number)
-    stories = (_person, _false_cue, *dice.sample(others, 2))
+    stories = (_person, _false_cue, _lower_case_nouns, *dice.sample(others, 2))
     phrases = [phrase for story in stories for phrase in story(dice)]
     dice.shuffle(phrases)
     # Cutting before lower-case words leaves ordinary text between any two phrases.
@@ -107,8 +116,18 @@ def _false_cue(dice: random.Random) -> Iterator[Phrase]:
     return _proper_noun(dice, (scrambled,), None)
 
 
-def _made_up_word(dice: random.Random) -> str:
-    return "".join(dice.choices(string.ascii_lowercase, k=dice.randint(3, 12))).title()
+def _lower_case_nouns(dice: random.Random) -> Iterator[Phrase]:
+    """A name and a look-alike without capitals, which is also how uncased scripts look."""
+    for story in (_person, dice.choice((_false_cue, _place))):
+        (cue, mention, kind), *repeats = story(dice)
+        if " " not in mention or dice.random() < 0.5:
+            cue += dice.choice(NAME_ENDINGS)
+        yield dice.choice((cue, cue.lower())), mention.lower(), kind
+        yield from [("{}", form.lower(), kind) for _, form, _ in repeats[:1]]
+
+
+def _made_up_word(dice: random.Random, shortest: int = 3) -> str:
+    return "".join(dice.choices(string.ascii_lowercase, k=dice.randint(shortest, 12))).title()
 
 
 def _headline(dice: random.Random) -> Iterator[Phrase]:
@@ -117,16 +136,18 @@ def _headline(dice: random.Random) -> Iterator[Phrase]:
 
 
 def _proper_noun(dice: random.Random, cues: tuple[str, ...], kind: str | None) -> Iterator[Phrase]:
-    first, last = _made_up_word(dice), _made_up_word(dice)
+    first, last = _made_up_word(dice, shortest=2), _made_up_word(dice)
     yield dice.choice(cues), dice.choice((last, f"{first} {last}")), kind
+    plural = f"{last}s" if len(last) > 4 else last
+    spell = dice.choice((str, str, str.lower))
     for _ in range(dice.choice((0, 1, 1, 2, 3, 8))):
-        form = dice.choice((last, last, last, last.upper(), f"{last}s" if len(last) > 4 else last))
-        yield "{}", form, kind
+        form = dice.choice((last, last, last, last.upper(), plural))
+        yield dice.choice(REPEAT_CUES), spell(form), kind
 
 
 def _secret(dice: random.Random) -> Iterator[Phrase]:
     for cues, kind in ((SECRET_CUES, "secret"), (HASH_CUES, None)):
-        alphabet = dice.choice((string.hexdigits[:16], string.ascii_letters + string.digits))
+        alphabet = dice.choice(_SECRET_ALPHABETS)
         value = "".join(dice.choices(alphabet, k=dice.choice((8, 12, 16, 24, 32, 40))))
         yield dice.choice(cues), value, kind
         yield from [("{}", value, kind)] * dice.randint(0, 2)

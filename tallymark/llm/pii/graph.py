@@ -1,7 +1,7 @@
 """The skip-chain graph of a batch of texts, built with array operations.
 
-A token is a run of letters, digits and underscores. Only tokens with a capital or a digit become
-nodes; the others are fixed to "not personal", and serve as context in their neighbours' features.
+A token is a run of letters, digits and underscores. Every token is a node, whatever its case or
+script, and serves as context in its neighbours' features.
 """
 
 from __future__ import annotations
@@ -14,7 +14,6 @@ import numpy as np
 
 from tallymark.llm.pii.patterns import PATTERN_KINDS, Span
 
-FEATURE_BITS = 20
 MAX_NEIGHBOUR_GAP = 2
 MIN_LINKED_LENGTH = 3
 STEM_LENGTH = 5
@@ -31,8 +30,8 @@ _MARGIN = "\n\n\n"
 class TokenGraph:
     """Nodes in reading order. Positions count through the whole batch, from ``text_starts`` on.
 
-    ``features`` has a row per template and a column per node. ``words`` and ``stems`` are
-    hashes, or -1 where a token is too short to be linked by them.
+    ``features`` has a row per template and a column per node. ``words`` and ``stems`` number
+    the forms of each text, or are -1 where a token is too short to be linked by them.
     """
 
     text_starts: np.ndarray
@@ -51,11 +50,10 @@ class TokenGraph:
         Mentions are linked to the one of greatest ``strength`` rather than to each other, so any
         two are two steps apart and there are no more edges than nodes.
         """
-        strongest_first = np.argsort(-strength, kind="stable")
-        repeats = _stars(self.owners, self.words, strongest_first)
+        repeats = _stars(self.words, strength)
         stems = self.stems.copy()
         stems[repeats[1]] = -1
-        return [self.neighbours, repeats, _stars(self.owners, stems, strongest_first)]
+        return [self.neighbours, repeats, _stars(stems, strength)]
 
     def marks(self, spans: Sequence[Sequence[Span]], kinds: Sequence[str]) -> np.ndarray:
         """For each node, 1 plus the place in ``kinds`` of a span that contains it, or else 0."""
@@ -81,34 +79,35 @@ class GraphBuilder:
         text_starts = np.cumsum([len(_MARGIN), *(len(text) + len(_MARGIN) for text in texts)])
         classes = self.classes[codes]
         bounds = np.flatnonzero(np.diff(classes > 0)) + 1
-        all_starts, all_ends = bounds[::2], bounds[1::2]
-        tokens_per_text = np.diff(np.searchsorted(all_starts, text_starts))
-        all_owners = np.repeat(np.arange(len(texts)), tokens_per_text)
-        mixes = np.bitwise_or.reduceat(classes, all_starts)
-        nodes = np.flatnonzero(mixes & (_UPPER | _DIGIT))
-        starts, ends, owners = all_starts[nodes], all_ends[nodes], all_owners[nodes]
+        starts, ends = bounds[::2], bounds[1::2]
+        tokens_per_text = np.diff(np.searchsorted(starts, text_starts))
+        owners = np.repeat(np.arange(len(texts)), tokens_per_text)
+        mixes = np.bitwise_or.reduceat(classes, starts)
+        nodes = np.arange(len(starts))
         digest = _SubstringHashes(self.folded[codes])
+        word = digest(starts, ends)
+        shape = np.digitize(ends - starts, _LENGTH_CLASSES) << 8 | mixes << 4 | classes[starts]
 
         def token_at(offset: int) -> tuple[np.ndarray, np.ndarray]:
             """The word and shape of the token so far from each node; 0 beyond its text."""
-            at = np.clip(nodes + offset, 0, len(all_starts) - 1)
-            present = (at == nodes + offset) & (all_owners[at] == owners)
-            start, end = all_starts[at], all_ends[at]
-            shape = np.digitize(end - start, _LENGTH_CLASSES) << 8 | mixes[at] << 4 | classes[start]
-            return digest(start, end) * present, shape * present
+            at = np.clip(nodes + offset, 0, len(starts) - 1)
+            present = (at == nodes + offset) & (owners[at] == owners)
+            return word[at] * present, shape[at] * present
 
-        (word, shape), (second_last, _) = token_at(0), token_at(-2)
+        (third_last, _), (second_last, _) = token_at(-3), token_at(-2)
         (last, last_shape), (_, following_shape) = token_at(-1), token_at(1)
         before = codes[starts - 1] << 16 ^ codes[starts - 2] * (classes[starts - 2] == 0)
         after = codes[ends] << 16 ^ codes[ends + 1] * (classes[ends + 1] == 0)
         pattern = _marks(text_starts, starts, ends, matched, PATTERN_KINDS)
+        cases = (last_shape & _UPPER) << 1 | shape & _UPPER
         templates = [
             (pattern,),
             (shape,),
             (word,),
             (last, before),
             (second_last, last),
-            (second_last, last_shape & _UPPER, before),
+            (second_last, cases, before),
+            (third_last, second_last, cases, before),
             (before, shape),
             (shape, after),
             (last_shape, before, shape),
@@ -116,9 +115,9 @@ class GraphBuilder:
         ]
         features = np.stack([_feature(number, parts) for number, parts in enumerate(templates)])
 
-        close = (np.diff(nodes) == 1) & (starts[1:] - ends[:-1] <= MAX_NEIGHBOUR_GAP)
+        close = starts[1:] - ends[:-1] <= MAX_NEIGHBOUR_GAP
         linked = np.flatnonzero(close & (codes[starts[1:] - 1] != ord("\n")))
-        has_stem = (ends - starts >= STEM_LENGTH) & (mixes[nodes] & _DIGIT == 0)
+        has_stem = (ends - starts >= STEM_LENGTH) & (mixes & _DIGIT == 0)
         stem = digest(starts, np.minimum(starts + STEM_LENGTH, ends))
         return TokenGraph(
             text_starts,
@@ -128,8 +127,8 @@ class GraphBuilder:
             in_pattern=pattern > 0,
             features=features,
             neighbours=(linked, linked + 1),
-            words=np.where(ends - starts >= MIN_LINKED_LENGTH, word.astype(np.int64), -1),
-            stems=np.where(has_stem, stem.astype(np.int64), -1),
+            words=_forms(owners, word, ends - starts >= MIN_LINKED_LENGTH),
+            stems=_forms(owners, stem, has_stem),
         )
 
 
@@ -151,17 +150,23 @@ def _feature(template: int, parts: Sequence[np.ndarray]) -> np.ndarray:
     hashes = np.full(len(parts[0]), template << 32, np.uint64)
     for part in parts:
         hashes = (hashes + part.astype(np.uint64)) * _FEATURE_BASE
-    return (hashes >> np.uint64(64 - FEATURE_BITS)).astype(np.intp)
+    return hashes
 
 
-def _stars(
-    owners: np.ndarray, forms: np.ndarray, order: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
-    """Link each node to the one that comes first in ``order`` among those of its form and text."""
-    nodes = order[forms[order] >= 0]
-    keys = owners[nodes] << 32 | forms[nodes]
-    _, firsts, groups = np.unique(keys, return_index=True, return_inverse=True)
-    hubs = nodes[firsts[groups]]
+def _forms(owners: np.ndarray, hashes: np.ndarray, is_linked: np.ndarray) -> np.ndarray:
+    return np.where(is_linked, np.unique(owners << 32 | hashes, return_inverse=True)[1], -1)
+
+
+def _stars(forms: np.ndarray, strength: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Link each node to the strongest of its form, or to the first of the equally strong."""
+    nodes = np.flatnonzero(forms >= 0)
+    groups, strength = forms[nodes], strength[nodes]
+    greatest = np.full(len(forms), -np.inf, strength.dtype)
+    np.maximum.at(greatest, groups, strength)
+    is_strongest = strength == greatest[groups]
+    firsts = np.full(len(forms), len(forms))
+    np.minimum.at(firsts, groups[is_strongest], nodes[is_strongest])
+    hubs = firsts[groups]
     return hubs[hubs != nodes], nodes[hubs != nodes]
 
 

@@ -7,13 +7,14 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallymark.llm.batches import Worker, in_batches, readable
 from tallymark.llm.expressions import let
 from tallymark.llm.pii.crf import PairwiseCrf, train
-from tallymark.llm.pii.graph import FEATURE_BITS, GraphBuilder, TokenGraph
+from tallymark.llm.pii.graph import GraphBuilder, TokenGraph
 from tallymark.llm.pii.patterns import PATTERN_KINDS, Span, pattern_spans
 from tallymark.llm.sampling import sample_rows
 
@@ -84,8 +85,10 @@ def fit(examples: DataFrame, max_examples: int = 1000, max_example_chars: int =
 def _fit_in_memory(texts: Sequence[str], spans: Sequence[Sequence[Span]]) -> PiiModel:
     kinds = tuple(sorted({kind for own in spans for kind, _, _ in own}))
     graph = GraphBuilder().build(texts, [pattern_spans(text) for text in texts])
-    uses = np.unique(graph.features << 32 | graph.owners) >> 32
-    features = np.flatnonzero(np.bincount(uses) >= MIN_TEXTS_PER_FEATURE)
+    seen, numbers = np.unique(graph.features, return_inverse=True)
+    uses = np.sort(numbers.reshape(graph.features.shape) << 32 | graph.owners, axis=None)
+    n_texts = np.bincount(uses[np.diff(uses, prepend=-1) > 0] >> 32)
+    features = seen[n_texts >= MIN_TEXTS_PER_FEATURE]
     shape = (len(kinds) + 1, len(graph.features) + len(features))
     field = train(_columns(graph, features), graph.edges, graph.marks(spans, kinds), shape)
     return PiiModel(kinds, features, field)
@@ -94,9 +97,10 @@ def _fit_in_memory(texts: Sequence[str], spans: Sequence[Sequence[Span]]) -> Pii
 def _columns(graph: TokenGraph, features: np.ndarray) -> np.ndarray:
     """Where the weights of each node's features are. A template's rare features share a column."""
     templates = np.arange(len(graph.features))
-    own_column = np.zeros(1 << FEATURE_BITS, np.int32)
-    own_column[features] = len(templates) + np.arange(len(features))
-    return np.maximum(own_column[graph.features], templates[:, None])
+    # Whole hashes are matched: among so many tokens, shortened ones would collide with the cues'.
+    places = pc.index_in(graph.features.ravel(), pa.array(features)).fill_null(-len(templates))
+    own_columns = len(templates) + places.to_numpy().reshape(graph.features.shape)
+    return np.maximum(own_columns, templates[:, None])
 
 
 def redact(text: Column, spans: Column) -> Column:

@@ -90,6 +90,19 @@ def test_one_telling_mention_labels_distant_repeats_and_similar_tokens(spark, mo
     assert untold == []
 
 
+def test_mentions_without_a_capital_or_a_digit_are_found(spark, model):
+    texts = ("password: correcthorse", "my name is john smith", "my name is محمد")
+    expected = [[("secret", "correcthorse")], [("name", "john smith")], [("name", "محمد")]]
+    assert mentions(spark, model, *texts) == expected
+
+
+def test_a_telling_mention_labels_its_lower_case_repeat(spark, model):
+    later = f"{FILLER} and smith left"
+    told, untold = mentions(spark, model, f"we met Dr. Smith there{later}", later)
+    assert told == [("name", "Smith"), ("name", "smith")]
+    assert untold == []
+
+
 def test_many_bare_mentions_neither_drown_a_cue_nor_add_up_to_one(spark, model):
     bare = "and then Quimby said so. " * 200
     told, untold = mentions(spark, model, f"{bare}we met Dr. Quimby there", bare)
