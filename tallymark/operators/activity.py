@@ -18,6 +18,8 @@ from tallymark.functions.clock import (
 )
 from tallymark.schemas import PARTITION
 
+SLIDES_PER_BLOCK = 4096
+
 
 def timeliness(tolerance_seconds: int) -> Column:
     """``timely``, ``untimed``, ``late`` or ``ahead``, judged by a record's own two times alone."""
@@ -34,16 +36,32 @@ def timeliness(tolerance_seconds: int) -> Column:
 def sliding_counts(panes: DataFrame, window_seconds: int, slide_seconds: int) -> DataFrame:
     """Sum counts per ``pane_start`` into overlapping windows.
 
-    A value's panes are brought together first, so that each is shuffled once, not once per window.
+    A pane enters its value's running total at its first window and leaves after its last. Tasks
+    sort these two changes and stream the windows out, so their memory does not follow the overlap.
+    Totals start afresh in each block of time, which spreads a long-lived value over tasks.
     """
     first = floor_div(F.unix_seconds("pane_start") - window_seconds, slide_seconds) + 1
     last = interval_no(slide_seconds, "pane_start")
+    blocks = F.sequence(floor_div(first, SLIDES_PER_BLOCK), floor_div(last, SLIDES_PER_BLOCK))
+    block_start, n = F.col("block") * SLIDES_PER_BLOCK, F.col("n")
+    enters = F.greatest(first, block_start)
+    leaves = F.least(last + 1, block_start + SLIDES_PER_BLOCK)
+    key = ["value_text", "block"]
+    changes = (
+        panes.where(first <= last)
+        .withColumn("block", F.explode(blocks))
+        .repartition(*key)
+        .select(*key, F.stack(F.lit(2), enters, n, leaves, -n).alias("slide", "change"))
+    )
+    in_turn = Window.partitionBy(key).orderBy("slide")
+    levels = changes.withColumns(
+        {"n": F.sum("change").over(in_turn), "until": F.lead("slide").over(in_turn)}
+    )
+    window_start = F.timestamp_seconds(F.col("slide") * slide_seconds)
     return (
-        panes.repartition("value_text")
-        .withColumn("slide", F.explode(F.when(first <= last, F.sequence(first, last))))
-        .withColumn("window_start", F.timestamp_seconds(F.col("slide") * slide_seconds))
-        .groupBy("window_start", "value_text")
-        .agg(F.sum("n").alias("n"))
+        levels.where("n > 0 AND slide < until")
+        .withColumn("slide", F.explode(F.sequence("slide", F.col("until") - 1)))
+        .select(window_start.alias("window_start"), "value_text", "n")
     )
 
 
