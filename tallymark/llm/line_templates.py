@@ -7,13 +7,14 @@ they agree on enough fields. Lines whose template recurs across documents are dr
 
 A log parser grows its templates line by line. Here a leaf counts how often each field has each
 value instead, which is a plain aggregation: the result does not depend on the order of the lines,
-and no leaf has to fit in a task. Only hashes are shuffled until the texts are rewritten.
+and no leaf has to fit in a task. Texts are shuffled twice: to fetch the lines whose fields matter,
+and to be rewritten. All other steps move only hashes and counts.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -24,6 +25,7 @@ from xxhash import xxh32_intdigest, xxh64_intdigest
 from tallymark.llm.batches import in_batches
 from tallymark.llm.components import component_roots
 from tallymark.llm.expressions import column_named, let, or_empty, positions
+from tallymark.llm.leaf_cells import with_common_cells
 from tallymark.llm.selection import row_key
 from tallymark.llm.skew import lookup
 from tallymark.storage import store
@@ -35,8 +37,9 @@ _PLACED_TYPE = "array<struct<line: int, leaf: long, variant: long, n_words: int>
 _PLACED_ARROW = pa.list_(
     pa.struct(dict(line=pa.int32(), leaf=pa.int64(), variant=pa.int64(), n_words=pa.int32()))
 )
-_FIELDS_TYPE = "array<struct<variant: long, fields: array<int>>>"
-_FIELDS_ARROW = pa.list_(pa.struct(dict(variant=pa.int64(), fields=pa.list_(pa.int32()))))
+
+# Maps bytes to characters one to one, so that splitting a text leaves malformed bytes as they are.
+_BYTEWISE = "ISO-8859-1"
 
 
 @dataclass(frozen=True)
@@ -95,28 +98,27 @@ class TemplateTree:
         )
         whole_row = F.struct(*map(column_named, docs.columns))
         keyed = docs.select(row_key(id_col, text_col).alias("key"), whole_row.alias("row"))
+        judged = keyed.join(drops.hint("merge"), "key", "left")
         text, dropped = F.col("row")[text_col], F.col("dropped")
         if self.keep_originals:
-            dropped = _sparing_original(text, dropped, F.col("own"))
+            judged = judged.withColumn("dropped", _sparing_original(text, dropped, F.col("own")))
         cleaned = F.when(dropped.isNull(), text).otherwise(_without_lines(text, dropped))
         row = F.col("row").withField(text_col, cleaned)
         if count_col:
             row = row.withField(count_col, F.coalesce(F.array_size(dropped), F.lit(0)).cast("long"))
-        return keyed.join(drops.hint("merge"), "key", "left").select(F.inline(F.array(row)))
+        return judged.select(F.inline(F.array(row)))
 
     def _recurring(self, docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-        text = F.col(text_col)
-        placed = _placed_lines(text, self.depth).alias("lines")
-        per_text = docs.select(row_key(id_col, text_col).alias("key"), placed)
+        text = or_empty(F.col(text_col)).cast("binary")
+        texts = docs.select(row_key(id_col, text_col).alias("key"), text.alias("text"))
+        per_text = texts.select("key", _placed_lines(F.col("text"), self.depth).alias("lines"))
         lines = store(per_text.select("key", F.inline_outer("lines"))).rows.dropna(subset="line")
 
         # Most lines are alone in their leaf or among equals, and need no look at their fields.
-        is_mixed = (F.min("variant") != F.max("variant")).alias("is_mixed")
-        leaves = _shared(lines, "leaf", is_mixed).drop("n_documents")
-        candidates = store(lookup(lines, leaves, ["leaf"], "n_lines")).rows
+        candidates = store(lookup(lines, _shared_leaves(lines), ["leaf"], "n_lines")).rows
         mixed = candidates.where("is_mixed")
-        fields = docs.select(_line_fields(text).alias("lines")).select(F.inline_outer("lines"))
-        generalised = lookup(mixed, self._templates(mixed, fields), ["variant"], "n_lines")
+        templates = self._templates(_variants(mixed, texts))
+        generalised = lookup(mixed, templates, ["variant"], "n_lines")
         literal = candidates.where("NOT is_mixed").withColumn("template", F.col("variant"))
         templated = store(generalised.unionByName(literal).drop("leaf", "variant", "is_mixed")).rows
         recurring = _shared(
@@ -134,17 +136,14 @@ class TemplateTree:
         found = lookup(templated, telling, ["template"], "n_lines")
         return found.withColumns({"is_first": is_first, "is_dropped": is_boilerplate | ~is_first})
 
-    def _templates(self, lines: DataFrame, fields: DataFrame) -> DataFrame:
+    def _templates(self, variants: DataFrame) -> DataFrame:
         """The ``template`` of each distinct line that has enough common fields to have one.
 
         Two templates are one if a line of either agrees on enough fields with a peer of the other.
         """
-        counted = _spread(lines, ["leaf", "variant"]).hint("merge")
-        variants = store(fields.dropDuplicates(["variant"]).join(counted, "variant")).rows
         drafts = store(self._drafts(variants)).rows
-        spelled = store(drafts.join(variants.select("variant", "fields").hint("merge"), "variant"))
-        pairs = spelled.rows.select("template", "fields", F.explode("peers").alias("variant"))
-        theirs = spelled.rows.select("variant", F.struct("template", "fields").alias("peer"))
+        pairs = drafts.select("template", "fields", F.explode("peers").alias("variant"))
+        theirs = drafts.select("variant", F.struct("template", "fields").alias("peer"))
         peers = store(pairs.groupBy("variant").count().join(theirs.hint("merge"), "variant")).rows
         agrees = F.zip_with("fields", "peer.fields", lambda own, other: own == other)
         alike = lookup(pairs, peers, ["variant"], "count").where(
@@ -162,34 +161,16 @@ class TemplateTree:
         with over half that support are its constants. A similar line must share a field from the
         last of the needed ones on, so the first line that has each of those is a peer.
         """
-        cells = variants.select(
-            "leaf",
-            "variant",
-            "n_documents",
-            "n_lines",
-            F.size("fields").alias("n_fields"),
-            F.posexplode("fields").alias("place", "value"),
-        )
-        cell = ["leaf", "place", "value"]
-        supports = cells.groupBy(cell).agg(
-            F.sum("n_documents").alias("support"),
-            F.count("*").alias("n_variants"),
-            F.min("variant").alias("peer"),
-        )
-        common = store(supports.where(F.col("support") > 1)).rows
-        listed = F.collect_list(F.struct("support", "place", "value", "peer"))
-        ranked = (
-            lookup(cells, common, cell, "n_variants")
-            .groupBy("leaf", "variant", "n_lines", "n_fields")
-            .agg(F.sort_array(listed, False).alias("cells"))
-        )
-        needed = self._needed(F.col("n_fields"))
+        n_fields = F.size("fields")
+        needed = self._needed(n_fields)
         level = F.get("cells", needed - 1)["support"]
         constants = F.filter("cells", lambda c: 2 * c["support"] > level)
-        peers = F.array_distinct(F.slice("cells.peer", needed, F.col("n_fields")))
+        peers = F.array_distinct(F.slice("cells.peer", needed, n_fields))
+        ranked = with_common_cells(variants)
         return ranked.where(level.isNotNull()).select(
             "variant",
             "n_lines",
+            "fields",
             F.xxhash64("leaf", constants).alias("template"),
             F.array_remove(peers, F.col("variant")).alias("peers"),
         )
@@ -199,6 +180,38 @@ class TemplateTree:
         return F.greatest(share, F.least(n_fields, F.lit(self.min_constants))).cast("int")
 
 
+def _shared_leaves(lines: DataFrame) -> DataFrame:
+    """The leaves that different texts reach; one ``is_mixed`` if its lines are not all equal."""
+    leaves = lines.groupBy("leaf").agg(
+        F.count("*").alias("n_lines"),
+        (F.min("variant") != F.max("variant")).alias("is_mixed"),
+        (F.min("key.content") != F.max("key.content")).alias("is_shared"),
+    )
+    shared = store(leaves.where("is_shared").drop("is_shared")).rows
+    return shared.withColumn("leaf_lines", F.col("n_lines"))
+
+
+def _variants(lines: DataFrame, texts: DataFrame) -> DataFrame:
+    """Each distinct line with its counts and its ``fields``, read from one text that holds it."""
+    content = F.col("key.content")
+    # Equal texts have the line in the same place, so it does not matter how ties are broken.
+    key = F.struct(F.min_by("key.id", content).alias("id"), F.min(content).alias("content"))
+    holder = key.alias("holder"), F.min_by("line", content).alias("line")
+    counted = _spread(lines, ["leaf", "leaf_lines", "variant"], *holder)
+    listed = F.collect_list(F.struct(*counted.drop("holder").columns))
+    wanted = counted.groupBy(F.col("holder").alias("key")).agg(listed.alias("wanted"))
+
+    def fetched(all_lines: Column) -> Column:
+        return F.transform("wanted", lambda each: each.withField("line", all_lines[each["line"]]))
+
+    # The holders' fields are nullable. Were the join to cast, the texts would be shuffled again.
+    keyed = texts.withColumn("key", F.col("key").cast(wanted.schema["key"].dataType))
+    holders = keyed.dropDuplicates(["key"]).join(wanted.hint("merge"), "key")
+    found = holders.select(F.inline(let(F.split(F.decode("text", _BYTEWISE), "\n"), fetched)))
+    fields = _line_fields(F.encode("line", _BYTEWISE))
+    return store(found.withColumn("fields", fields).drop("line")).rows
+
+
 def _shared(lines: DataFrame, column: str, *measures: Column) -> DataFrame:
     return store(_spread(lines, [column], *measures).where(F.col("n_documents") > 1)).rows
 
@@ -216,44 +229,44 @@ def _placed_lines(text: Column, depth: int) -> Column:
         n_words = len(tokens) - tokens.count(VARIABLE)
         return number, _digest(tokens[:depth], len(tokens)), _digest(tokens), n_words
 
-    return _per_line(text, place, _PLACED_TYPE, _PLACED_ARROW)
+    def place_all(content: bytes) -> list[tuple]:
+        lines = enumerate(map(_tokens, content.split(b"\n")))
+        return [place(number, tokens) for number, tokens in lines if tokens]
+
+    return _per_row(text, place_all, _PLACED_TYPE, _PLACED_ARROW)
 
 
-def _line_fields(text: Column) -> Column:
-    """For each line with a token: a hash of all its tokens, and one of each."""
+def _line_fields(line: Column) -> Column:
+    """A hash of each token of a line."""
 
-    def spell(_: int, tokens: list[bytes]) -> tuple:
-        return _digest(tokens), [xxh32_intdigest(token) - 2**31 for token in tokens]
+    def spell(content: bytes) -> list[int]:
+        return [xxh32_intdigest(token) - 2**31 for token in _tokens(content)]
 
-    return _per_line(text, spell, _FIELDS_TYPE, _FIELDS_ARROW)
+    return _per_row(line, spell, "array<int>", pa.list_(pa.int32()))
 
 
-def _per_line(
-    text: Column, describe: Callable[..., tuple], result_type: str, arrow_type: pa.DataType
+def _per_row(
+    content: Column, describe: Callable[[bytes], list], result_type: str, arrow_type: pa.DataType
 ) -> Column:
-    def parser(texts: pa.Array) -> pa.Array:
-        parsed = [[describe(*line) for line in _parse(content)] for content in texts.to_pylist()]
-        return pa.array(parsed, arrow_type)
+    def parser(contents: pa.Array) -> pa.Array:
+        return pa.array(list(map(describe, contents.to_pylist())), arrow_type)
 
-    return in_batches(or_empty(text).cast("binary"), lambda: parser, result_type)
+    return in_batches(content, lambda: parser, result_type)
 
 
 def _digest(tokens: list[bytes], seed: int = 0) -> int:
     return xxh64_intdigest(b" ".join(tokens), seed) - 2**63
 
 
-def _parse(text: bytes) -> Iterator[tuple[int, list[bytes]]]:
-    """The number and the tokens of each line that has any."""
-    for number, line in enumerate(text.split(b"\n")):
-        tokens = line.split()
-        if not tokens:
-            continue
-        if _DIGIT.search(line):
-            masked = [VARIABLE if _DIGIT.search(token) else token for token in tokens]
-            # A line that is mostly numbers is data, and would match any other of its length.
-            if 2 * masked.count(VARIABLE) <= len(tokens):
-                tokens = masked
-        yield number, tokens
+def _tokens(line: bytes) -> list[bytes]:
+    """The tokens of a line, with variables for those that have a digit."""
+    tokens = line.split()
+    # Deleting digits and testing for letters are both much faster than a search that finds nothing.
+    if len(line.translate(None, b"0123456789")) == len(line):
+        return tokens
+    masked = [word if word.isalpha() or not _DIGIT.search(word) else VARIABLE for word in tokens]
+    # A line that is mostly numbers is data, and would match any other of its length.
+    return masked if 2 * masked.count(VARIABLE) <= len(tokens) else tokens
 
 
 def _sparing_original(text: Column, dropped: Column, own: Column) -> Column:

@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+import random
 import re
 from collections import Counter, defaultdict
 from dataclasses import replace
@@ -7,7 +8,7 @@ from itertools import combinations
 
 import pytest
 
-from tallymark.llm import jobs
+from tallymark.llm import jobs, leaf_cells, line_templates
 from tallymark.llm.line_templates import TemplateTree
 from tests.llm.corpus import prose, split_words, table, with_clashing_columns
 
@@ -127,3 +128,62 @@ def test_the_first_of_many_near_copies_can_keep_its_content(spark):
     assert cleaned(TREE) == set(stripped.values())
     spared = stripped | {7: (7, copies[7], 1)}
     assert cleaned(replace(TREE, keep_originals=True)) == set(spared.values())
+
+
+def test_fields_are_read_once_and_only_where_a_leaf_has_different_lines(spark, monkeypatch):
+    hashed, digest = spark.sparkContext.accumulator(0), line_templates.xxh32_intdigest
+
+    def counting(token: bytes) -> int:
+        hashed.add(1)
+        return digest(token)
+
+    monkeypatch.setattr(line_templates, "xxh32_intdigest", counting)
+    footers = ["This page was printed today", "This page was printed yesterday"]
+    rows = [(n, f"{prose(n, 50 + n)}\n\nShare this page\n{footers[n % 2]}") for n in range(6)]
+    found = TREE.recurring_lines(table(spark, rows * 2)).select("doc_id", "line", "n_documents")
+    assert Counter(found.collect()) == {(n, line, 6): 2 for n in range(6) for line in (2, 3)}
+    assert hashed.value == 10
+
+
+def test_a_repeated_line_is_its_own_template_among_unlike_lines_of_its_leaf(spark):
+    lines = ["We use cookies on this site"] * 3 + ["We use flour and some butter"] * 4
+    lines += ["We use none of those things"]
+    docs = table(spark, [(n, f"{prose(n, 20 + n)}\n{line}") for n, line in enumerate(lines)])
+    found = TREE.recurring_lines(docs).select("doc_id", "line", "n_documents")
+    assert sorted(found.collect()) == [(n, 1, 3 if n < 3 else 4) for n in range(7)]
+
+
+def test_fields_with_different_malformed_bytes_differ(spark):
+    # The malformed bytes are made up for the test.
+    unlike = [b"Unlike lines" + (b" " + bytes([byte])) * 4 for byte in (0x85, 0xA0, 0xFF)]
+    alike = [b"\x85\nAlike lines \xff \xfe \xfd " + word for word in (b"one", b"two", b"three")]
+    raw = spark.createDataFrame(list(enumerate(unlike + alike)), "doc_id long, text binary")
+    found = TREE.recurring_lines(raw.selectExpr("doc_id", "string(text) AS text"))
+    expected = [(n, line) for n in (3, 4, 5) for line in (0, 1)]
+    assert sorted(found.select("doc_id", "line").collect()) == expected
+
+
+@pytest.mark.parametrize("limit", [0, 100, 10**6], ids=["large leaves", "both", "small leaves"])
+def test_cells_are_counted_alike_in_leaves_of_any_size(spark, monkeypatch, limit):
+    monkeypatch.setattr(leaf_cells, "SMALL_LEAF_FIELDS", limit)
+    rng, values = random.Random(1), [-(2**31), -1, 0, 1, 2**31 - 1]
+    rows = [
+        (rng.getrandbits(64) - 2**63, leaf, rng.choices(values, k=1 + leaf % 7), n_texts, leaf)
+        for leaf in range(2, 40)
+        for n_texts in rng.choices([1, 1, 1, 5], k=leaf)
+    ]
+    holders = defaultdict(dict)
+    for variant, leaf, fields, n_texts, _ in rows:
+        for place, value in enumerate(fields):
+            holders[leaf, place, value][variant] = n_texts
+    expected = defaultdict(list)
+    for (_, place, _), counts in holders.items():
+        if (support := sum(counts.values())) > 1:
+            for variant in counts:
+                expected[variant].append((support, place, min(counts)))
+
+    schema = "variant long, leaf long, fields array<int>, n_documents long, leaf_lines long"
+    found = leaf_cells.with_common_cells(spark.createDataFrame(rows, schema))
+    assert sorted(found.select("variant", "cells").collect()) == sorted(
+        (variant, sorted(cells, reverse=True)) for variant, cells in expected.items()
+    )
