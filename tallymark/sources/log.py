@@ -8,6 +8,7 @@ from typing import Protocol
 
 from pyspark.sql import DataFrame
 
+from tallymark.schemas import PARTITION
 from tallymark.storage import Stored, store
 
 OFFSET_RESETS = ("latest", "earliest")
@@ -50,6 +51,14 @@ class Log(Protocol):
     def reset_offsets(self, topics: Topics, offset_reset: str) -> DataFrame:
         """Each existing partition's ``latest`` or ``earliest`` offset as its ``start_offset``."""
 
+    def bounds(self, topics: Topics = None) -> DataFrame:
+        """Each existing partition's earliest offset ``log_start`` and its latest, ``log_end``."""
+        first, end = (
+            self.reset_offsets(topics, side).withColumnRenamed("start_offset", name)
+            for side, name in (("earliest", "log_start"), ("latest", "log_end"))
+        )
+        return first.join(end, PARTITION)
+
     def created_partitions(self, topics: Topics) -> DataFrame:
         """Partitions known without asking for records, each with its first ``start_offset``."""
 

@@ -81,12 +81,8 @@ class TrackedCounter:
         An offset outside the log is moved to its nearer end, and an unknown partition is ignored,
         so that the ledger never gets a position that does not exist.
         """
-        first, end = (
-            log.reset_offsets(None, side).withColumnRenamed("start_offset", side)
-            for side in ("earliest", "latest")
-        )
-        inside = F.least(F.greatest("start_offset", "earliest"), "latest")
-        known = offsets.join(first, PARTITION).join(end, PARTITION)
+        inside = F.least(F.greatest("start_offset", "log_start"), "log_end")
+        known = offsets.join(log.bounds(), PARTITION)
         run_no, starts = self.results.open_run(known.withColumn("start_offset", inside))
         self._announce("assign", starts)
         return TrackedRun(self, run_no, Start.assign(starts))

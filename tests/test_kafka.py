@@ -54,6 +54,12 @@ def test_earliest_offsets_are_found_without_reading_records(cluster_with, monkey
     assert rows_of(log.reset_offsets(("t",), "earliest")) == bag(("t", 0, 0), ("t", 1, 0))
 
 
+def test_both_ends_of_each_partition_are_found_without_reading_records(cluster_with, monkeypatch):
+    monkeypatch.setattr(KafkaLog, "read", None)
+    bounds = cluster_with(t={"0": ["a", "b"], "1": []}).bounds(("t",))
+    assert rows_of(bounds, "partition_id", "log_start", "log_end") == bag((0, 0, 2), (1, 0, 0))
+
+
 def test_a_group_subscribes_at_the_end_and_later_resumes_by_assignment(folder, cluster_with):
     job = TrackedCounter.in_folder(folder, "g", topics="t")
     job.start(cluster_with(t={"0": ["old"], "1": []})).awaitTermination()
