@@ -21,6 +21,9 @@ _RUN_COUNT_SCHEMA = (
     "batch_id bigint, topic string, partition_id bigint, value_text string, n_records bigint, "
     "first_offset bigint, last_offset bigint, offset_bits bigint, run_no int"
 )
+_EXTENT_SCHEMA = (
+    "topic string, partition_id bigint, first_offset bigint, last_offset bigint, run_no int"
+)
 _PROGRESS_SCHEMA = (
     "batch_id bigint, topic string, partition_id bigint, from_offset bigint, end_offset bigint, "
     "n_records bigint, batch_total bigint, run_no int"
@@ -30,7 +33,10 @@ _BACKFILL_SCHEMA = "batch_seconds int, batch_id bigint, value_text string, n big
 
 @dataclass(frozen=True)
 class TrackedCounts:
-    """What all runs of one group's resumable job have stored: starts, counts and progress."""
+    """What all runs of one group's resumable job have stored: starts, counts and progress.
+
+    Beside a delivery's counts lies its ``activity``: their sum per batch and partition.
+    """
 
     folder: Folder
 
@@ -62,10 +68,25 @@ class TrackedCounts:
         """Every run's counts per batch, partition, value and block of offsets, replays included."""
         return self._read("counts", _RUN_COUNT_SCHEMA)
 
+    def _extents(self) -> DataFrame:
+        """First and last offsets of all stored counts, from the smaller activity where it is whole.
+
+        A run that died between storing counts and summing them up has its counts read instead.
+        """
+
+        def n_deliveries(table: str, run_no: int) -> int:
+            return self.of_run(table, run_no).count_entries()
+
+        runs = (self.folder / "counts").numbers("run_no")
+        unsummed = [n for n in runs if n_deliveries("activity", n) < n_deliveries("counts", n)]
+        summed = self._read("activity", _EXTENT_SCHEMA)
+        rest = self.as_counted().where(F.col("run_no").isin(unsummed))
+        return summed.unionByName(rest.select(summed.columns))
+
     def _recounted_spans(self) -> DataFrame:
         """Per run and partition, the spans of its offsets that later runs have stored again."""
         spans = store(
-            self.as_counted()
+            self._extents()
             .groupBy(*PARTITION, "run_no")
             .agg(F.min("first_offset").alias("low"), F.max("last_offset").alias("high"))
         ).rows

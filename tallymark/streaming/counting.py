@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import replace
 from functools import reduce
 from threading import Lock
@@ -33,28 +33,32 @@ class BatchGate:
     """Passes whole batches on, each once, however the deliveries cut them.
 
     The newest batch may still grow, so its rows wait until a later batch begins or the run ends.
-    ``close`` is given the rows of a span of batches, and the span, which takes in idle batches too.
-    Only a log that is out of arrival order can bring a batch that was closed before.
+    ``close`` is given each table's rows of a span of batches, and the span, which takes in idle
+    batches too. Only a log that is out of arrival order can bring a batch that was closed before.
     """
 
-    def __init__(self, close: Callable[[DataFrame, range], None]) -> None:
+    def __init__(self, close: Callable[..., None]) -> None:
         self._close = close
-        self._held: list[DataFrame] = []
+        self._held: list[Sequence[DataFrame]] = []
         self._open: list[int] = []
         # Stopping a stream does not wait for the delivery that Python is handling.
         self._lock = Lock()
 
-    def add(self, rows: DataFrame, is_last: bool = False) -> None:
-        """Take a delivery's stored rows. After one that ``is_last``, nothing needs to wait."""
+    def add(self, *tables: DataFrame, is_last: bool = False) -> None:
+        """Take a delivery's stored tables. After one that ``is_last``, nothing needs to wait.
+
+        All must have the same batches. The first is scanned for them, so it should be the smallest.
+        """
         with self._lock:
-            span = span_of(rows)
+            span = span_of(tables[0])
             if not span:
                 return
             ends = [span[0], span[-1], *self._open]
             newest = max(ends)
-            self._pass([*self._held, rows], range(min(ends), newest + is_last))
+            self._pass([*self._held, tables], range(min(ends), newest + is_last))
             still_held = self._held if self._open == [newest] else []
-            fresh = [rows.where(F.col("batch_id") == newest)] if newest in span else []
+            is_newest = F.col("batch_id") == newest
+            fresh = [[rows.where(is_newest) for rows in tables]] if newest in span else []
             self._held, self._open = ([], []) if is_last else (still_held + fresh, [newest])
 
     def finish(self) -> None:
@@ -64,9 +68,10 @@ class BatchGate:
                 self._pass(self._held, range(newest, newest + 1))
             self._held, self._open = [], []
 
-    def _pass(self, parts: list[DataFrame], span: range) -> None:
+    def _pass(self, deliveries: list[Sequence[DataFrame]], span: range) -> None:
         if span:
-            self._close(reduce(DataFrame.union, parts).where(F.col("batch_id") < span.stop), span)
+            tables = (reduce(DataFrame.union, parts) for parts in zip(*deliveries))
+            self._close(*(rows.where(F.col("batch_id") < span.stop) for rows in tables), span)
 
 
 def _summed(counts: DataFrame) -> DataFrame:

@@ -131,16 +131,23 @@ class TrackedRun:
         self._steps = itertools.count()
 
     def start(self, log: Log, trigger_seconds: int | None = None) -> FinishingQuery:
-        gate = BatchGate(self._record)
         has_one_delivery = trigger_seconds is None and not log.delivers_in_steps
 
+        def close(activity: DataFrame, counts: DataFrame, span: range) -> None:
+            """Where there are several deliveries, each may have brought a part of a batch."""
+            merged = activity if has_one_delivery else batches.merge_activity(activity)
+            self._record(merged, counts, span)
+
+        gate = BatchGate(close)
+
         def handle(records: DataFrame, delivery: int) -> None:
-            """Read the records once: all else is worked out from the counts as they were stored."""
+            """Read the records once and their counts once; offsets follow from the activity."""
             counted = batches.traceable_counts(records, self._job.batch_seconds)
             counts = self._store("counts", delivery, counted)
+            activity = self._store("activity", delivery, batches.merge_activity(counts))
             if not self._start.assigned:
-                self._adopt_new_partitions(log, counts, delivery)
-            gate.add(counts, is_last=has_one_delivery)
+                self._adopt_new_partitions(log, activity, delivery)
+            gate.add(activity, counts, is_last=has_one_delivery)
 
         records = log.stream(self._start).select(*RECORD_ID, "record_value", "arrived_at")
         checkpoint = scratch_folder(records.sparkSession)
@@ -150,9 +157,9 @@ class TrackedRun:
     def _store(self, table: str, number: int, rows: DataFrame) -> DataFrame:
         return append_delivery(self._job.results.of_run(table, self.run_no), number, rows)
 
-    def _adopt_new_partitions(self, log: Log, counts: DataFrame, delivery: int) -> None:
+    def _adopt_new_partitions(self, log: Log, activity: DataFrame, delivery: int) -> None:
         """Give a start row to each partition that has appeared, with records or still without."""
-        busy = counts.select(*PARTITION, F.col("first_offset").alias("start_offset"))
+        busy = activity.select(*PARTITION, F.col("first_offset").alias("start_offset"))
         met = busy.unionByName(log.created_partitions(self._start.topics))
         known = self._positions.withColumn("known", F.lit(True))
         new = (
@@ -167,11 +174,11 @@ class TrackedRun:
             self._job.record_starts(new)
             self._positions = self._positions.unionByName(new)
 
-    def _record(self, counts: DataFrame, span: range) -> None:
+    def _record(self, activity: DataFrame, counts: DataFrame, span: range) -> None:
         """Store, record and report the ranges of some complete batches."""
         job = self._job
-        ranges = batches.offset_ranges(batches.merge_activity(counts), span, self._positions)
-        totalled = reports.with_batch_totals(ranges, counts)
+        ranges = batches.offset_ranges(activity, span, self._positions)
+        totalled = reports.with_batch_totals(ranges, activity, span)
         progress = self._store("progress", next(self._steps), totalled)
         self._ledger.append(progress.withColumn("group_id", F.lit(job.group_id)))
 

@@ -2,17 +2,20 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from tallymark.schemas import START_SCHEMA
 from tallymark.storage import Folder
 from tallymark.streaming.tracked import TrackedCounter
-from tests.tables import bag, frame, log_of, record, rows_of
+from tests.tables import FIRST_BATCH, bag, frame, log_of, record, rows_of
 
 
 @pytest.fixture
-def written_plans(monkeypatch):
-    """The physical plan of every table that is written."""
+def written_plans(spark, monkeypatch):
+    """The physical plan of every table that is written, with the whole path of each scan."""
     plans, write = [], Folder.write
 
     def note_and_write(self, rows, *args, **settings):
@@ -20,7 +23,13 @@ def written_plans(monkeypatch):
         write(self, rows, *args, **settings)
 
     monkeypatch.setattr(Folder, "write", note_and_write)
-    return plans
+    spark.conf.set("spark.sql.maxMetadataStringLength", 2000)
+    yield plans
+    spark.conf.unset("spark.sql.maxMetadataStringLength")
+
+
+def n_scans(plans, table):
+    return sum("FileScan" in line and table.path in line for line in "\n".join(plans).splitlines())
 
 
 def test_a_recount_finds_both_ends_of_the_log_in_one_scan(spark, folder, written_plans):
@@ -33,3 +42,40 @@ def test_a_recount_finds_both_ends_of_the_log_in_one_scan(spark, folder, written
     starts = rows_of(job.results.starts(), "partition_id", "start_offset")
     assert starts == bag((0, 10), (1, 15), (1, 15), (2, 21), (3, 10))
     assert "".join(written_plans).count("record_offset:bigint") == 1
+
+
+def test_ranges_and_replays_are_worked_out_from_one_scan_of_the_counts(folder, written_plans):
+    records = [record(0, None), record(0, None), record(1, b"", 10), record(5, partition=1)]
+    log = replace(log_of(folder, records), files_per_delivery=None)
+    job = TrackedCounter.in_folder(folder, "g", offset_reset="earliest")
+    for _ in range(2):
+        job.start(log).awaitTermination()
+
+    # In a replayed partition, an offset that the log holds twice counts once.
+    assert rows_of(job.results.value_counts()) == bag(
+        (FIRST_BATCH, None, 1), (FIRST_BATCH, "a", 1), (FIRST_BATCH + 2, "", 1)
+    )
+    progress = job.results.progress().where("run_no = 1 AND partition_id = 0")
+    assert rows_of(progress, "from_offset", "end_offset", "n_records", "batch_total") == bag(
+        (0, 1, 2, 3), (1, 1, 0, 0), (1, 2, 1, 1)
+    )
+    assert n_scans(written_plans, folder / "counts") == 2
+
+
+def test_counts_are_replaced_even_if_their_run_died_before_summing_them(folder, monkeypatch):
+    def commit_or_crash(self, rows):
+        if self.path.endswith("activity/run_no=1/delivery=1"):
+            raise OSError("no space left")
+        commit(self, rows)
+
+    commit, log = Folder.commit, log_of(folder, [record(0)], [record(1, None)])
+    monkeypatch.setattr(Folder, "commit", commit_or_crash)
+    job = TrackedCounter.in_folder(folder, "g", offset_reset="earliest")
+    with pytest.raises(StreamingQueryException, match="no space left"):
+        job.start(log).awaitTermination()
+    starts = frame(folder.spark, START_SCHEMA, [("t", 0, 1)])
+    job.open_run_at(log, starts).start(log).awaitTermination()
+
+    assert job.results.as_counted().count() == 3
+    in_force = rows_of(job.results.in_force(), "run_no", "value_text", "n_records")
+    assert in_force == bag((1, "a", 1), (2, None, 1))
