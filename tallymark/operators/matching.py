stream_drop_retries: stop reading and joining the sightings over and over

Symptom: After a restart, the join that recalls earlier twins ran three times against all of the delivery's fingerprints, and every delivery was scanned once more just to find hot keys.
Evidence: On a log of 3.6 M records, finding the second delivery's repeated fingerprints read 13.0 M rows and shuffled 418 MB, for 1.7 M sightings.
Fix: Earlier twins are recalled once and stored, using only the keys in time slots next to another delivery; reply matching shares this step. Hot fingerprints come from the counts already made.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 859 -> 626 s, shuffle 2.63 -> 0.85 GB, spill 0.00 -> 0.00 GB, read 8.95 -> 7.24 GB, longest task 11 -> 12 s, peak JVM execution memory of a task 436 -> 436 MB; at 6 GB of input CPU 4672 -> 3434 s, shuffle 45.77 -> 30.76 GB, spill 0.00 -> 0.00 GB, read 64.31 -> 42.97 GB, longest task 14 -> 18 s, peak JVM execution memory of a task 573 -> 573 MB; with hot keys, at 1 GB of input CPU 799 -> 613 s, shuffle 2.63 -> 0.85 GB, spill 0.00 -> 0.00 GB, read 8.95 -> 7.24 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 436 -> 436 MB.

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tallymark.functions.clock import MICROS_PER_SECOND, floor_div, interval_no, micros_between
 from tallymark.functions.text import decode_text, key_text, value_text
+from tallymark.operators.batches import repeat_for
 from tallymark.operators.folds import highest, lowest, row_count
 from tallymark.operators.joins import join_side
 from tallymark.operators.records import between_probes
@@ -20,6 +21,9 @@ STATE_SCHEMA = (
     "record_offset: bigint, record_value: binary>"
 )
 
+# Hot fingerprints are told by their sightings in lots of this size; less than a lot is never hot.
+LOT_SIZE = 1_024
+
 
 def _fingerprint() -> Column:
     """A SHA-256 of what a retry repeats. The lengths keep fields, and null and empty, apart."""
@@ -45,8 +49,11 @@ def retries(seen: DataFrame, within_seconds: int) -> DataFrame:
     seen = seen.withColumns(
         {"short": F.xxhash64("fingerprint"), "interval": interval_no(within_seconds)}
     )
-    repeated = store(seen.groupBy("short").count().where(F.col("count") > 1).select("short"))
-    suspects = store(join_side(seen, repeated, ["short"], "left_semi", "record_offset")).rows
+    counts = store(seen.groupBy("short").count().where(F.col("count") > 1))
+    repeated = counts.derived(counts.rows.select("short"))
+    # A row per lot has the hot keys of the sightings, which spares those a scan.
+    lots = repeat_for(counts.rows, "lot", F.lit(1), floor_div(F.col("count"), LOT_SIZE))
+    suspects = store(join_side(seen, repeated, ["short"], "left_semi", "record_offset", lots)).rows
 
     twins, interval = ["fingerprint", "interval"], F.col("interval")
     lowest_nearby = store(

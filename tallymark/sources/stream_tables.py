@@ -7,7 +7,7 @@ the same number; each table here recognises the number and takes the delivery on
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass, field
 from functools import reduce
 
@@ -104,6 +104,10 @@ class MergedTable:
         return (self.merge(rows) if len(parts) > 1 else rows).select(self.schema.names)
 
 
+def _with_neighbours(slots: Iterable[int]) -> list[int]:
+    return sorted({slot + step for slot in slots for step in (-1, 0, 1)})
+
+
 @dataclass(frozen=True)
 class Timeline:
     """Rows filed in slots of arrival time, so that a delivery reads only its own neighbourhood."""
@@ -111,8 +115,17 @@ class Timeline:
     folder: Folder
     slot_seconds: int
 
-    def add_and_recall(self, delivery: int, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """File a delivery. Return it, and at least all other rows within a slot's length of it."""
+    def add_and_recall(
+        self,
+        delivery: int,
+        rows: DataFrame,
+        narrow: Callable[[DataFrame, DataFrame], DataFrame] | None = None,
+    ) -> tuple[DataFrame, DataFrame]:
+        """File a delivery. Return it, and at least all other rows within a slot's length of it.
+
+        If there are such rows, ``narrow`` chooses among them. It is given them and the part of the
+        delivery that borders on them, which after a long stop is a small part.
+        """
         with self.folder.staging() as staging:
             slotted = rows.withColumn("slot", interval_no(self.slot_seconds))
             staging.write(slotted, partition_by=["slot"])
@@ -121,11 +134,15 @@ class Timeline:
                 target = self.folder / f"slot={slot}/delivery={delivery}"
                 if not target.exists():
                     (staging / f"slot={slot}").move_to(target)
-        near = sorted({slot + step for slot in touched for step in (-1, 0, 1)})
-        slots = [self.folder / f"slot={slot}" for slot in near]
+        slots = {slot: self.folder / f"slot={slot}" for slot in _with_neighbours(touched)}
         if not slots:
             return (empty_table(self.folder.spark, rows.schema),) * 2
         reader = self.folder.spark.read.schema(rows.schema).option("basePath", self.folder.path)
-        filed = reader.parquet(*(slot.path for slot in slots if slot.exists()))
+        filed = reader.parquet(*(slot.path for slot in slots.values() if slot.exists()))
         is_own = filed["delivery"] == delivery
-        return filed.where(is_own).select(rows.columns), filed.where(~is_own).select(rows.columns)
+        own, others = (filed.where(part).select(rows.columns) for part in (is_own, ~is_own))
+        with_others = [n for n, slot in slots.items() if slot.count_entries() > int(n in touched)]
+        if narrow and with_others:
+            bordering = filed.where(is_own & filed["slot"].isin(_with_neighbours(with_others)))
+            others = narrow(others, bordering.select(rows.columns))
+        return own, others

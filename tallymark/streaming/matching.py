@@ -31,11 +31,14 @@ def _memory(output: Folder, reach_seconds: int) -> Timeline:
 
 def _recall_kin(memory: Timeline, delivery: int, rows: DataFrame, key: str) -> DataFrame:
     """File a delivery, and return it with just those nearby rows that share a key with it."""
-    own, earlier = memory.add_and_recall(delivery, rows)
-    if delivery == 0:
-        return own
-    keys = store(own.select(key).distinct())
-    return own.unionByName(join_side(earlier, keys, [key], "left_semi", "record_offset"))
+
+    def sharing_a_key(earlier: DataFrame, bordering: DataFrame) -> DataFrame:
+        """The result is stored, since matching reads it more than once."""
+        keys = store(bordering.select(key).distinct())
+        return store(join_side(earlier, keys, [key], "left_semi", "record_offset")).rows
+
+    own, kin = memory.add_and_recall(delivery, rows, sharing_a_key)
+    return own if delivery == 0 else own.unionByName(kin)
 
 
 @dataclass(frozen=True)

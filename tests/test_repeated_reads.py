@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
+import re
 from dataclasses import replace
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tallymark.schemas import START_SCHEMA
+from tallymark.operators.matching import LOT_SIZE, retries, sightings
+from tallymark.schemas import RECORD_SCHEMA, START_SCHEMA
+from tallymark.sources.stream_tables import Timeline
 from tallymark.storage import Folder
+from tallymark.streaming.matching import RetryFilter
 from tallymark.streaming.tracked import TrackedCounter
-from tests.tables import FIRST_BATCH, bag, frame, log_of, record, rows_of
+from tests.tables import FIRST_BATCH, at, bag, frame, log_of, record, rows_of
 
 
 @pytest.fixture
@@ -79,3 +83,39 @@ def test_counts_are_replaced_even_if_their_run_died_before_summing_them(folder,
     assert job.results.as_counted().count() == 3
     in_force = rows_of(job.results.in_force(), "run_no", "value_text", "n_records")
     assert in_force == bag((1, "a", 1), (2, None, 1))
+
+
+def test_earlier_sightings_are_joined_to_a_delivery_once(folder, written_plans):
+    first = [record(0, None, 599, made=0), record(1, None, 599), record(2, b"late", 5400, made=0)]
+    again = [record(3, None, 1199, made=0)] * 2 + [record(4, b"late", 4800, made=0)]
+    new = [record(5, b"", 1199, made=0)] * 2 + [record(6, None, 600), record(7, None, 3000, made=0)]
+    job = RetryFilter(folder, 600)
+    job.start(log_of(folder, first, again + new, []).stream()).awaitTermination()
+
+    assert rows_of(job.kept.read()) == bag(*first, *new)
+    assert sum(bool(re.search(r"NOT \(delivery#\d+ = 1\)", plan)) for plan in written_plans) == 1
+
+
+def test_only_the_slots_next_to_other_deliveries_decide_what_is_recalled(spark, folder):
+    def bordering(delivery, *seconds):
+        rows = frame(spark, "arrived_at timestamp", [(at(second),) for second in seconds])
+        _, chosen = Timeline(folder, 600).add_and_recall(delivery, rows, lambda others, own: own)
+        return rows_of(chosen)
+
+    assert bordering(0, 1500) == bag()
+    assert bordering(1, 599, 600, 1300, 2399, 2400) == bag((at(600),), (at(1300),), (at(2399),))
+
+
+def test_a_hot_fingerprint_is_spread_without_a_third_scan(spark, written_plans, as_if_large):
+    def tally(row):
+        n_read.add(1)
+        return row
+
+    n_read, n_twins = spark.sparkContext.accumulator(0), 2 * LOT_SIZE
+    records = [record(n, None, made=0) for n in range(n_twins)] + [record(n_twins, made=0)]
+    seen = sightings(frame(spark, RECORD_SCHEMA, records)).coalesce(1)
+    dropped = retries(spark.createDataFrame(seen.rdd.map(tally), seen.schema), 600)
+
+    assert rows_of(dropped, "record_offset") == bag(*((n,) for n in range(1, n_twins)))
+    assert re.search(r"CASE WHEN \(?xxhash64\(short.* THEN 128", "".join(written_plans))
+    assert n_read.value == 2 * len(records)
